@@ -105,8 +105,7 @@ def unknown_stores(stores: DataFrame, geography: Geography) -> DataFrame:
     listed = (
         flatten_locations(geography)
         .withColumnRenamed("loc_name", "store")
-        .select(*(or_empty(stripped(name)).alias(name) for name in STORE_COLUMNS))
-        .withColumn("postal_code", F.upper("postal_code"))
+        .select(*(or_empty(stripped_key(name)).alias(name) for name in STORE_COLUMNS))
     )
     known = with_wildcards(listed, STORE_COLUMNS, patterns).distinct()
     return join_null_safe(stores, known, STORE_COLUMNS, "left_anti")
