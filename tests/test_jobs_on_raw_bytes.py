@@ -10,7 +10,7 @@ from hashlib import sha256
 import pytest
 
 from tests.support.compare import assert_same, records
-from tests.support.one_by_one import NOTIFIER, unpack
+from tests.support.one_by_one import NOTIFIER, csv_records, unpack
 from tillfeed.jobs import files, mail, streams, warehouse
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
@@ -205,9 +205,11 @@ def test_transforms(spark, data_dir, one_by_one, tmp_path, job, layout):
     actual = job(spark, data_dir, tmp_path)
     expected = one_by_one.canonical_rows(one_by_one.landed, layout)
     assert_same(actual.drop("prod_id") if layout == "syndicated" else actual, expected)
-    outputs = tmp_path.glob("pos_transformed/*/vendor=*/batch_label=*/base_name=*")
-    written = sorted(int(folder.name.rpartition(".")[2]) for folder in outputs)
-    assert written == sorted({row["object_id"] for row in expected})
+    written = {
+        (path.parts[-3], int(path.stem.rpartition(".")[2])): len(csv_records(path.read_bytes())) - 1
+        for path in tmp_path.glob("pos_transformed/*/*/*.csv")
+    }
+    assert written == Counter((row["vendor"], row["object_id"]) for row in expected)
 
 
 def test_stream_transform_landing(spark, data_dir, one_by_one):

@@ -6,6 +6,7 @@ import hashlib
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyarrow import fs
@@ -13,6 +14,12 @@ from pyarrow import fs
 _MAX_NAME_BYTES = 255
 
 
+def safe_path(*names: str) -> str:
+    """Join names that senders chose, so that none leaves its folder or is too long to store."""
+    cleaned = (re.sub(r"[/\\\x00-\x1f]", "_", name).encode()[-_MAX_NAME_BYTES:] for name in names)
+    return "/".join(name.decode(errors="ignore") if name.strip(b".") else "_" for name in cleaned)
+
+
 class FileStore:
     """A folder given as a URI. The connection is opened by the task that first uses it."""
 
@@ -28,28 +35,26 @@ class FileStore:
         with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
             return stream.read()
 
-    def put(self, vendor: str, label: str, file_name: str, content: bytes) -> str:
-        """Store a file as ``vendor/label-digest/file_name`` and return that path.
+    def write(self, path: str, chunks: Iterable[bytes]) -> None:
+        """Write under a hidden name and then rename, so the file appears whole or not at all."""
+        system, root = self._location
+        target = posixpath.join(root, path)
+        folder = posixpath.dirname(target)
+        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        system.create_dir(folder)
+        with system.open_output_stream(draft, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        system.move(draft, target)
+
+    def land(self, vendor: str, label: str, file_name: str, content: bytes) -> str:
+        """Store a delivery as ``vendor/label-digest/file_name`` and return that path.
 
         The digest of the bytes keeps different files apart, so nothing is ever overwritten, and a
-        task that runs again finds its own work done. A file appears whole or not at all.
+        task that runs again finds its own work done.
         """
-        digest = hashlib.sha256(content).hexdigest()[:16]
-        path = "/".join(map(_safe_name, (vendor, f"{label}-{digest}", file_name)))
+        path = safe_path(vendor, f"{label}-{hashlib.sha256(content).hexdigest()[:16]}", file_name)
         system, root = self._location
-        target = posixpath.join(root, path)
-        if not system.get_file_info(target).is_file:
-            folder = posixpath.dirname(target)
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content)
-            system.move(draft, target)
+        if not system.get_file_info(posixpath.join(root, path)).is_file:
+            self.write(path, [content])
         return path
-
-
-def _safe_name(name: str) -> str:
-    """Senders choose these names, so none may leave its folder or exceed the length limit."""
-    name = re.sub(r"[/\\\x00-\x1f]", "_", name)
-    name = name.encode()[-_MAX_NAME_BYTES:].decode(errors="ignore")
-    return name if name.strip(".") else "unnamed"

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNKNOWN_VENDOR = "unknown"
-_MAX_LABEL_LENGTH = 120
 
 
 def decode_key(key: Column | str) -> Column:
@@ -43,8 +42,3 @@ def base_name(file_name: Column) -> Column:
 def extension(file_name: Column) -> Column:
     """The lower-cased text after the last dot; '' without one."""
     return F.lower(F.regexp_extract(file_name, r"\.([^.]*)\z", 1))
-
-
-def folder_label(text: Column) -> Column:
-    """A sender's text as a folder name that every file system takes. It need not be unique."""
-    return F.substring(F.regexp_replace(text, "[^A-Za-z0-9 ._()+-]", "_"), 1, _MAX_LABEL_LENGTH)

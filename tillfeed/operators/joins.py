@@ -15,7 +15,7 @@ _GRAM_WIDTHS = [1, 2, 4, 8, 16, 32]
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -33,7 +33,7 @@ def resolve_distinct(
 
 def filled_pattern(columns: Sequence[str]) -> Column:
     """A bit mask of the columns that are not null."""
-    return sum(F.col(name).isNotNull().cast("int") * (1 << i) for i, name in enumerate(columns))
+    return F.expr(" + ".join(f"nvl2({name}, {1 << i}, 0)" for i, name in enumerate(columns)))
 
 
 def with_wildcards(

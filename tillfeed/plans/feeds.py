@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.dates import time_label
-from tillfeed.functions.paths import base_name, folder_label
+from tillfeed.functions.paths import base_name
 from tillfeed.functions.text import non_empty
 from tillfeed.operators import validation, weeks
 from tillfeed.operators.alerts import file_events
@@ -23,7 +23,7 @@ from tillfeed.scratch import materialize
 from tillfeed.session import concurrently
 from tillfeed.settings import LAYOUTS, LONG, SYNDICATED, WIDE, Settings
 from tillfeed.sinks import tables
-from tillfeed.sinks.csv import write_sales_csv
+from tillfeed.sinks.csv import PART_ROWS, write_sales_csv
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
 from tillfeed.sources.grids import read_grid_blocks
@@ -107,15 +107,14 @@ def publish_csv(batch: Batch, rows: DataFrame) -> None:
 
     The file's id follows its base name, since different deliveries may agree in all three.
     """
-    folders = {
-        "vendor": folder_label(F.col("vendor")),
-        "batch_label": folder_label(F.col("batch_label")),
-        "base_name": F.concat_ws(".", folder_label(F.col("base_name")), "file_id"),
-    }
-    batch.publish(
-        tables.CANONICAL_CSV_FOLDER,
-        lambda path: write_sales_csv(rows.withColumns(folders), list(folders), path),
+    manifest = write_sales_csv(
+        rows,
+        batch.lake.path(tables.CANONICAL_CSV_FOLDER),
+        name=F.concat_ws(".", "base_name", "file_id"),
+        part=F.floor(F.col("row_idx") / PART_ROWS),
+        order=["row_idx", "col_idx", "prod_id"],
     )
+    batch.append(tables.CANONICAL_FILES, manifest)
 
 
 def _loadable(

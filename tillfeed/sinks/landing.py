@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.codecs.batches import expand_rows
@@ -10,6 +10,13 @@ from tillfeed.codecs.store import FileStore
 from tillfeed.folders import Folder
 from tillfeed.sources.objects import LandedFiles
 
+_FILES_PER_TASK = 5_000
+
+
+def file_store(spark: SparkSession, root: str) -> FileStore:
+    """The folder that the session means by ``root``, in a form that tasks can use."""
+    return FileStore(Folder(spark, root).uri())
+
 
 def land_files(files: DataFrame, root: str, label: Column) -> DataFrame:
     """Write each row's ``content`` under ``root``, in a folder of its ``vendor`` and ``label``.
@@ -18,11 +25,11 @@ def land_files(files: DataFrame, root: str, label: Column) -> DataFrame:
     cannot be written gets a ``landing_error`` instead, and rows without content pass through.
     Tasks write as the result is computed; computing it again changes nothing.
     """
-    store = FileStore(Folder(files.sparkSession, root).uri())
+    store = file_store(files.sparkSession, root)
 
     def land(place: list[str], content: bytes | None) -> list[tuple[str | None, str | None]]:
         try:
-            return [(None if content is None else store.put(*place, content), None)]
+            return [(None if content is None else store.land(*place, content), None)]
         except (OSError, ValueError) as error:
             return [(None, str(error))]
 
@@ -36,26 +43,26 @@ def land_files(files: DataFrame, root: str, label: Column) -> DataFrame:
     return expand_rows(described, land, ["place", "content"], "path string, landing_error string")
 
 
-def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
-    """Numbered rows of ``land_files`` as files to transform. Only paths are ever shuffled."""
+def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
+    """Replace each row's ``path`` by the file's ``content``. No folder has to be listed."""
     spark = manifest.sparkSession
-    store = FileStore(Folder(spark, root).uri())
-
-    def with_content(rows: DataFrame) -> DataFrame:
-        # A few bytes of path stand for a whole file, so sizes would suggest far too few tasks.
-        located = rows.join(manifest.select("file_id", "path"), "file_id").repartition(
-            spark.sparkContext.defaultParallelism, "path", "file_id"
-        )
-        return expand_rows(
-            located,
-            lambda path: [(store.read(path),)],
-            ["path"],
-            "content binary",
-            weigh=lambda record: len(record[0]),
-        )
+    store = file_store(spark, root)
+    # A few bytes of path stand for a whole file, so by size Spark would start far too few tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _FILES_PER_TASK)
+    return expand_rows(
+        manifest.repartition(tasks, "path"),
+        lambda path: [(store.read(path),)],
+        ["path"],
+        "content binary",
+        weigh=lambda record: len(record[0]),
+    )
+
 
+def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
+    """Numbered rows of ``land_files`` as files to transform. Only their paths are shuffled."""
+    paths = manifest.select("file_id", "path")
     listing = manifest.select(
         *("file_id", "vendor", F.lit(None).cast("string").alias("batch_label")),
         *("file_name", "modified_at", "size_bytes", "sha256"),
     )
-    return LandedFiles(listing, with_content)
+    return LandedFiles(listing, lambda rows: fetch_files(rows.join(paths, "file_id"), root))

@@ -73,6 +73,7 @@ CANONICAL_ROWS = Table(
     f"{_FILE}, batch_label string, base_name string, row_idx bigint, col_idx int, {SALE_DDL}, "
     "match_tier int",
 )
+CANONICAL_FILES = Table("canonical_files", f"{_FILE}, batch_label string, path string")
 BACKFILLED_ROWS = Table(
     "backfilled_rows",
     "file_id bigint, line_no bigint, vendor string, week_ending date, store_code string, "
@@ -98,7 +99,7 @@ STAGED_FILES = Table("staged_files", f"{_FILE}, file_name string")
 STAGING = Table(STAGED_ROWS.name, f"{STAGED_ROWS.ddl}, row_idx bigint")
 STAGING_CHANGES = Table("staging_changes", STAGED_ROWS.ddl)
 REPAIRED_STAGING = Table("repaired_staging", STAGED_ROWS.ddl)
-EXPORTED_FILES = Table("exported_files", f"{_FILE}, batch_label string")
+EXPORTED_FILES = Table("exported_files", CANONICAL_FILES.ddl)
 AUDIT_COLUMNS = (
     *("loc_id", "prod_id", "store_code", "city_id", "state_id", "county_id", "address"),
     *("keys_used", "product_upc", "trans_date", "trans_qty", "total_sales"),

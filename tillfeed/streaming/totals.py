@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillfeed.functions.measures import as_money, as_quantity
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
-from tillfeed.scratch import materialize
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.tables import WEEKLY_TOTALS
@@ -53,7 +52,10 @@ def start_weekly_totals(staged: DataFrame, lake: Lake, every: str | None = None)
     """
 
     def flow(batch: Batch, changed: DataFrame) -> None:
-        # Computing the changes is what commits the state, so it happens once, also in a replay.
-        totals_table(lake).upsert(batch, materialize(changed))
+        table = totals_table(lake)
+        if table.holds(batch):
+            # Computing the changes is what commits the state, so a replay has to do it too.
+            changed.write.format("noop").mode("append").save()
+        table.upsert(batch, changed)
 
     return start_flow(weekly_totals(staged), lake, "totals_stream", flow, every, "update")
