@@ -24,12 +24,15 @@ from tillfeed.settings import constant
 
 # Names of up to this many distinct words count as short.
 SHORT_WORDS = 11
+# Products that share one name are paired in tiles of this size, so no task makes all their pairs.
+TILE_PRODUCTS = 64
 
 
 def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """Every pair of products whose names are at least ``threshold`` similar."""
     named = _with_words(products, "prod_name")
-    sets = materialize(named.select("set_id", "words").distinct())
+    n_tiles = F.ceil(F.count("*") / TILE_PRODUCTS).alias("n_tiles")
+    sets = materialize(named.groupBy("set_id", "words").agg(n_tiles))
 
     def overlaps(size: int) -> Iterable[tuple[int, int]]:
         for partner in range(1, SHORT_WORDS + 1):
@@ -52,10 +55,21 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
         .toDF("set_a", "set_b", "similarity")
         .distinct()
     )
-    members = named.select("set_id", "prod_id")
+    tiles = sets.select("set_id", "n_tiles")
+    members = named.join(tiles, "set_id").select(
+        "set_id", F.pmod(F.xxhash64("prod_id"), "n_tiles").alias("tile"), "prod_id"
+    )
+
+    def with_members(pairs: DataFrame, side: str) -> DataFrame:
+        return (
+            pairs.join(tiles.toDF(f"set_{side}", "n_tiles"), f"set_{side}")
+            .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+            .join(members.toDF(f"set_{side}", "tile", side), [f"set_{side}", "tile"])
+            .drop("n_tiles", "tile")
+        )
+
     return (
-        set_pairs.join(members.toDF("set_a", "a"), "set_a")
-        .join(members.toDF("set_b", "b"), "set_b")
+        with_members(with_members(set_pairs, "a"), "b")
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
         .toDF("prod_id_a", "prod_id_b", "similarity")

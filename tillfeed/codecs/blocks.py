@@ -8,14 +8,15 @@ from itertools import islice
 from typing import NamedTuple
 
 from tillfeed.codecs.delimited import csv_rows
+from tillfeed.codecs.legacy_workbook import legacy_rows
 from tillfeed.codecs.workbook import Workbook
 
 BLOCK_ROWS = 1_000
 HEAD_ROWS = 50
 # A file of up to this many blocks is read once and held; a longer one is read twice instead.
-HELD_BLOCKS = 100
+HELD_BLOCKS = 128
 
-GridRow = tuple[int, list[str | None]]
+GridRow = tuple[int, tuple[str | None, ...]]
 
 
 class Block(NamedTuple):
@@ -45,8 +46,9 @@ def read_blocks(extension: str, content: bytes, missing: frozenset[str]) -> Iter
 
 def _blocks(extension: str, content: bytes, missing: frozenset[str]) -> Iterator[Block]:
     repaired, raw_rows = _open(extension, content)
+    blanks = dict.fromkeys(missing)
     rows = (
-        (row_idx, [None if cell in missing else cell for cell in cells])
+        (row_idx, tuple(map(blanks.get, cells, cells)))
         for row_idx, cells in raw_rows
         if not missing.issuperset(cells)
     )
@@ -62,4 +64,6 @@ def _open(extension: str, content: bytes) -> tuple[bool, Iterator[tuple[int, lis
     if extension == "xlsx":
         workbook = Workbook(content)
         return workbook.repaired, workbook.rows()
+    if extension == "xls":
+        return False, legacy_rows(content)
     raise ValueError(f"no reader for .{extension} files")

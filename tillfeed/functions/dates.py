@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.text import stripped
 
+EPOCH = "1970-01-01"
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -62,6 +63,12 @@ def nearest_saturday(moment: Column) -> Column:
     return F.next_day(F.date_sub(moment.cast("date"), 4), "SAT")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as the zone-less UTC time that all tables hold."""
+    elapsed = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.lit(EPOCH).cast("timestamp_ntz") + elapsed
+
+
 def iso_text(moment: Column) -> Column:
     return F.translate(moment.cast("string"), " ", "T")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.functions.paths import base_name, extension
+from tillfeed.operators.alerts import file_events
 from tillfeed.operators.headers import header_changes, list_headers
 from tillfeed.operators.keys import highest_id
 from tillfeed.operators.layouts import WIDE_COLUMNS, extract_lines, only_lines
@@ -61,6 +62,15 @@ def read_workbook_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _select(cells, "object_id", "row_idx", "col_idx", "cell", "repaired")
 
 
+def read_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the first sheet of landed binary ``.xls`` workbooks as one row per cell.
+
+    A file that cannot be read gives one row with its ``error`` instead.
+    """
+    cells = grid_cells(_blocks(_landed(Inputs(spark, data_dir), ("xls",))))
+    return _select(cells, "object_id", "row_idx", "col_idx", "cell", "error")
+
+
 def detect_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the header row of each landed file beneath its title lines."""
     headers = list_headers(_blocks(_landed(Inputs(spark, data_dir), Settings.formats)))
@@ -102,6 +112,14 @@ def validate_landed_files(
     return _select(ledger, "object_id", "vendor", "verdict", "n_lines")
 
 
+def file_event_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
+) -> DataFrame:
+    """Validate new landed files, and give the verdict on each as a JSON event."""
+    events = file_events(_validated(Inputs(spark, data_dir), out_dir, options))
+    return _select(events, "object_id", "event", "vendor", "file_name", "event_at", "event_json")
+
+
 def transform_long_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
@@ -162,7 +180,7 @@ def _cells(inputs: Inputs, out_dir: str | None, file_format: str) -> DataFrame:
     blocks = materialize(_blocks(_landed(inputs, (file_format,))).drop("head"))
     with Lake(inputs.spark, out_dir).next_batch(f"{file_format}_grid") as batch:
         batch.append(tables.UNREADABLE_FILES, blocks.where(F.col("error").isNotNull()))
-    return grid_cells(blocks)
+    return grid_cells(blocks.where(F.col("error").isNull()))
 
 
 def _validated(inputs: Inputs, out_dir: str | None, options: dict[str, Any]) -> DataFrame:

@@ -50,9 +50,10 @@ def first_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def grid_cells(blocks: DataFrame) -> DataFrame:
-    """One row per cell that has a value."""
+    """One row per cell that has a value, and one with the ``error`` per unreadable file."""
+    kept = ["file_id", "repaired", "error"]
     return (
-        blocks.select("file_id", "repaired", F.inline("rows"))
-        .select("file_id", "repaired", "row_idx", F.posexplode("cells").alias("col_idx", "cell"))
-        .where(F.col("cell").isNotNull())
+        blocks.select(*kept, F.inline_outer("rows"))
+        .select(*kept, "row_idx", F.posexplode_outer("cells").alias("col_idx", "cell"))
+        .where(F.col("cell").isNotNull() | F.col("error").isNotNull())
     )

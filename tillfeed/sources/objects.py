@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions import paths
+from tillfeed.functions.dates import EPOCH
 
 MAIL_PREFIX = "mail/"
 LANDING_PREFIX = "pos-files/"
@@ -80,7 +81,7 @@ def with_first_delivery(listing: DataFrame) -> DataFrame:
 
 def latest_per_prefix(objects: DataFrame) -> DataFrame:
     """The newest object under each top-level prefix; ties go to the smallest key, then id."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("modified_at")
+    age = F.lit(EPOCH).cast("timestamp_ntz") - F.col("modified_at")
     newest = F.min(F.struct(age.alias("age"), "object_key", "object_id", "modified_at"))
     return (
         objects.groupBy(F.regexp_extract("object_key", r"\A[^/]*/", 0).alias("prefix"))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillfeed.functions.text import stripped
 from tillfeed.operators.stores import Geography, store_mentions
-from tillfeed.plans import dimensions, end_to_end, feeds, mail, staging, warehouse
+from tillfeed.plans import dimensions, end_to_end, feeds, intake, mail, staging, warehouse
 from tillfeed.schemas import REPORT_RUNS, Table
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch, Lake
@@ -30,6 +30,11 @@ from tillfeed.streaming.runner import start_flow
 WAREHOUSE_INTERVAL = "2 minutes"
 
 
+def start_intake(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append the files of a streaming ``scan_folder`` to the object store."""
+    return start_flow(files, lake, "intake_stream", intake.store_objects, every)
+
+
 def start_mail_routing(
     objects: DataFrame, lake: Lake, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
