@@ -1,13 +1,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.one_by_one import OneByOne
+from tillfeed.folders import Folder
+from tillfeed.schemas import Table
 from tillfeed.session import build_session
+from tillfeed.sinks.lake import START
 
 
 def pytest_addoption(parser):
@@ -59,3 +63,39 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def one_by_one(data_dir) -> OneByOne:
     return OneByOne(data_dir)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, object]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_before(monkeypatch):
+    """Expect a run to break off just as it would publish a batch of a table."""
+
+    @contextmanager
+    def crash(table: Table):
+        move = Folder.move_to
+
+        def failing_move(draft: Folder, target: Folder) -> None:
+            folder, batch = target.qualified().split("/")[-2:]
+            if folder == table.folder and not batch.endswith(START):
+                raise OSError("simulated crash")
+            move(draft, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+            patch.setattr(Folder, "move_to", failing_move)
+            yield
+
+    return crash

@@ -52,7 +52,8 @@ def add_rows(data_dir: Path | str, table: Table, rows: Rows = ()) -> None:
     """Add one Parquet file to an input table, as an arrival would."""
     folder = Path(data_dir, table.folder)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / ".draft")
+    (folder / ".draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def read_rows(data_dir: Path | str, table: Table) -> list[dict]:

@@ -240,3 +240,11 @@ def test_landing_to_fact(spark, data_dir, one_by_one):
 @pytest.mark.parametrize("job", [warehouse.mail_to_fact, streams.stream_mail_to_fact])
 def test_mail_to_fact(spark, data_dir, one_by_one, job):
     assert_same(job(spark, data_dir), one_by_one.load_totals(one_by_one.mailed))
+
+
+def test_file_event_log(spark, data_dir, one_by_one):
+    events = [json.loads(row.event_json) for row in files.file_event_log(spark, data_dir).collect()]
+    assert sorted((event["file_id"], event["event"], event["file_name"]) for event in events) == [
+        (file["object_id"], f"file_{file['verdict']}", file["file_name"])
+        for file in one_by_one.landed
+    ]

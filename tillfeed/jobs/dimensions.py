@@ -21,6 +21,7 @@ from tillfeed.operators.stores import (
     find_new_stores,
     flatten_locations,
     store_mentions,
+    stores_per_file,
 )
 from tillfeed.plans import dimensions
 from tillfeed.schemas import (
@@ -45,6 +46,13 @@ def known_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_locations(Geography.read(Inputs(spark, data_dir).read)).drop("loc_type")
 
 
+def list_file_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stores that each file reports, and mark the unlisted ones, to review a delivery."""
+    inputs = Inputs(spark, data_dir)
+    mentions = store_mentions(inputs.read(FEED_LINES), inputs.settings())
+    return stores_per_file(mentions, Geography.read(inputs.read))
+
+
 def detect_new_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stores in the feeds that are not listed, comparing only the columns that a file has."""
     inputs = Inputs(spark, data_dir)

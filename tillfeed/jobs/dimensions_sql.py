@@ -54,6 +54,13 @@ new_products AS (
     QUALIFY row_number() OVER (PARTITION BY upc ORDER BY file_id, line_no) = 1
 )"""
 
+LIST_FILE_STORES_SQL = f"""
+WITH {VENDOR_CTES}, {STORE_CTES}
+SELECT file_id, vendor, {STORE}, count(*) AS n_lines,
+    to_json([{STORE}]) IN (SELECT to_json([{STORE}]) FROM new_stores) AS is_new
+FROM store_lines GROUP BY file_id, vendor, {STORE}
+"""
+
 DETECT_NEW_STORES_SQL = f"""
 WITH {VENDOR_CTES}, {STORE_CTES}
 SELECT {STORE}, n_lines, first_file_id FROM new_stores

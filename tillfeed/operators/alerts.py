@@ -9,16 +9,9 @@ from tillfeed.functions.dates import iso_text
 from tillfeed.functions.text import or_empty, sorted_listing
 from tillfeed.operators import routing
 from tillfeed.operators.conform import content_problem, profile_files, stamp_week_ending
-from tillfeed.operators.joins import join_null_safe
 from tillfeed.operators.matching import summarize_matches
 from tillfeed.operators.products import find_new_products
-from tillfeed.operators.stores import (
-    STORE_COLUMNS,
-    Geography,
-    distinct_stores,
-    store_mentions,
-    unknown_stores,
-)
+from tillfeed.operators.stores import Geography, store_mentions, stores_per_file
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
 from tillfeed.session import concurrently
@@ -122,18 +115,9 @@ def file_metrics(
         return profiles.select(*FILE_KEY, "status", "n_lines").join(rows_out, FILE_KEY, "left")
 
     def store_counts() -> DataFrame:
-        mentions = materialize(store_mentions(lines, settings))
-        unknown = unknown_stores(distinct_stores(mentions), geography)
-        named = mentions.where(F.concat_ws("", *STORE_COLUMNS) != "")
-        return (
-            join_null_safe(
-                named.select(*FILE_KEY, *STORE_COLUMNS).distinct(),
-                unknown.select(*STORE_COLUMNS, F.lit(True).alias("is_new")),
-                STORE_COLUMNS,
-                "left",
-            )
-            .groupBy(*FILE_KEY)
-            .agg(F.count("*").alias("n_stores"), F.count("is_new").alias("n_new_stores"))
+        stores = stores_per_file(store_mentions(lines, settings), geography)
+        return stores.groupBy(*FILE_KEY).agg(
+            F.count("*").alias("n_stores"), F.count_if("is_new").alias("n_new_stores")
         )
 
     rows, stores = concurrently(lines.sparkSession, row_counts, store_counts)

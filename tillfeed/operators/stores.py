@@ -79,7 +79,6 @@ def store_mentions(lines: DataFrame, settings: Settings) -> DataFrame:
 def distinct_stores(mentions: DataFrame) -> DataFrame:
     """One row per store that is not all blank, with the file and vendor that first named it."""
     first = F.min(F.struct("file_id", "line_no", "vendor"))
-    is_named = F.max(F.concat_ws("", *STORE_COLUMNS) != "")
     return (
         mentions.groupBy(*STORE_COLUMNS)
         .agg(
@@ -87,13 +86,23 @@ def distinct_stores(mentions: DataFrame) -> DataFrame:
             first.file_id.alias("first_file_id"),
             first.vendor.alias("vendor"),
             F.min("spelling").alias("spelling"),
-            is_named.alias("is_named"),
+            F.max(_is_named()).alias("is_named"),
         )
         .where("is_named")
         .drop("is_named")
     )
 
 
+def stores_per_file(mentions: DataFrame, geography: Geography) -> DataFrame:
+    """Each file's distinct stores that are not all blank, with ``is_new`` set for unlisted ones."""
+    per_file = materialize(
+        mentions.groupBy(*FILE_KEY, *STORE_COLUMNS).agg(F.sum("n_lines").alias("n_lines"))
+    ).where(_is_named())
+    unknown = unknown_stores(per_file.select(*STORE_COLUMNS).distinct(), geography)
+    flagged = unknown.withColumn("is_new", F.lit(True))
+    return join_null_safe(per_file, flagged, STORE_COLUMNS, "left").fillna({"is_new": False})
+
+
 def unknown_stores(stores: DataFrame, geography: Geography) -> DataFrame:
     """The stores that no location equals in all the columns that their file has.
 
@@ -114,3 +123,7 @@ def unknown_stores(stores: DataFrame, geography: Geography) -> DataFrame:
 def find_new_stores(lines: DataFrame, geography: Geography, settings: Settings) -> DataFrame:
     """The distinct stores in feed lines that are not listed yet."""
     return unknown_stores(distinct_stores(store_mentions(lines, settings)), geography)
+
+
+def _is_named() -> Column:
+    return F.concat_ws("", *STORE_COLUMNS) != ""

@@ -58,8 +58,9 @@ def judge_files(arrivals: DataFrame, extracted: DataFrame, settings: Settings) -
 
 
 def reject_unmatched(verdicts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Also reject the files among ``lines`` that have a barcode without a product."""
-    strict = summarize_matches(lines, products).select(*FILE_KEY, "strict_ok")
+    """Also reject the files that have a barcode without a product."""
+    summary = summarize_matches(of_accepted(lines, verdicts), products)
+    strict = summary.select(*FILE_KEY, "strict_ok")
     verdict = F.when(~F.col("strict_ok"), UNMATCHED_PRODUCTS).otherwise(F.col("verdict"))
     judged = verdicts.join(strict, FILE_KEY, "left").withColumn("verdict", verdict)
     return judged.withColumns(_accepted_only()).select(*verdicts.columns)
@@ -69,6 +70,11 @@ def accepted(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("verdict") == ACCEPTED)
 
 
+def of_accepted(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that belong to accepted files."""
+    return rows.join(accepted(verdicts), FILE_KEY, "left_semi")
+
+
 def rejected(verdicts: DataFrame) -> DataFrame:
     """The faulty files. Redeliveries and files of unconfigured vendors are merely skipped."""
     return verdicts.where(~F.col("verdict").isin(ACCEPTED, DUPLICATE, UNCONFIGURED))

@@ -75,31 +75,29 @@ def transform_files(
         return batch.read(tables.CANONICAL_ROWS)
     require_products(star.read(DIM_PRODUCT))
     verdicts, lines = inspect_files(batch, files, settings)
-    verdicts = materialize(verdicts)
+    valid = verdicts = materialize(verdicts)
 
-    def of_accepted(rows: DataFrame) -> DataFrame:
-        return rows.join(validation.accepted(verdicts), FILE_KEY, "left_semi")
+    def grown_products() -> DataFrame:
+        if SYNDICATED in layouts:
+            grow_products(batch, star, validation.of_accepted(lines, valid), settings)
+        return star.read(DIM_PRODUCT)
+
+    if settings.reject_unmatched:
+        verdicts = materialize(validation.reject_unmatched(valid, lines, grown_products()))
 
     def grow_stores() -> None:
         if LONG in layouts or WIDE in layouts:
-            grow_locations(batch, star, of_accepted(store_mentions(lines, settings)))
+            mentions = validation.of_accepted(store_mentions(lines, settings), verdicts)
+            grow_locations(batch, star, mentions)
 
-    def sales() -> DataFrame:
-        if SYNDICATED in layouts:
-            grow_products(batch, star, of_accepted(lines), settings)
-        products, final = star.read(DIM_PRODUCT), verdicts
-        if settings.reject_unmatched:
-            final = materialize(validation.reject_unmatched(final, of_accepted(lines), products))
-        matched, loadable, _ = concurrently(
-            batch.spark,
-            lambda: match_products(lines, products),
-            lambda: _loadable(batch, validation.accepted(final), star, settings, layouts),
-            lambda: record_verdicts(batch, files, final),
-        )
-        return _canonical_rows(matched, loadable, settings)
-
-    rows, _ = concurrently(batch.spark, sales, grow_stores)
-    return batch.append(tables.CANONICAL_ROWS, rows)
+    matched, loadable, *_ = concurrently(
+        batch.spark,
+        lambda: match_products(lines, grown_products()),
+        lambda: _loadable(batch, validation.accepted(verdicts), star, settings, layouts),
+        lambda: record_verdicts(batch, files, verdicts),
+        grow_stores,
+    )
+    return batch.append(tables.CANONICAL_ROWS, _canonical_rows(matched, loadable, settings))
 
 
 def publish_csv(batch: Batch, rows: DataFrame) -> None:
