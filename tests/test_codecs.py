@@ -168,9 +168,9 @@ def test_an_archive_with_one_damaged_member_gives_no_files():
 
 def test_landing_never_overwrites_or_leaves_its_folder(tmp_path):
     store = FileStore(tmp_path.as_uri())
-    first, second = (store.land("alpha", "m1", "pos.csv.gz", data) for data in (b"1", b"2"))
+    first, second = (store.land("alpha", "m1", "pos.csv.gz", data)[0] for data in (b"1", b"2"))
     assert (store.read(first), store.read(second)) == (b"1", b"2")
-    assert store.land("alpha", "m1", "pos.csv.gz", b"1") == first
+    assert store.land("alpha", "m1", "pos.csv.gz", b"1") == (first, None)
     assert safe_path("..", "../../etc/x", "") == "_/.._.._etc_x/_"
-    assert store.read(store.land("alpha", "m1", "é" * 300 + ".csv", b"3")) == b"3"
+    assert store.read(store.land("alpha", "m1", "é" * 300 + ".csv", b"3")[0]) == b"3"
     assert len([path for path in tmp_path.rglob("*") if path.is_file()]) == 3

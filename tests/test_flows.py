@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import legacy_workbook as xls
 from tests.support.awkward import LONG_MAP, RULES
-from tests.support.builders import add_rows, csv_bytes, rule, stored
+from tests.support.builders import add_rows, csv_bytes, mail_bytes, rule, stored
 from tests.support.compare import assert_same, tuples
 from tests.support.one_by_one import OneByOne
 from tillfeed import cli, schemas
@@ -144,6 +144,44 @@ def test_options_for_strict_matching_binary_workbooks_and_fixed_headers(spark, s
     assert {code for (code,) in tuples(lake.read(schemas.DIM_LOCATION), "store_code")} == {"7"}
 
 
+def test_files_that_were_not_accepted_can_be_tried_again(spark, shop, tmp_path):
+    dotted = csv_bytes(LONG_ROWS).replace(b"1/6/2026", b"06.01.2026")
+    land(shop, 1, {"alpha/a.csv": csv_bytes(LONG_ROWS), "alpha/b.csv": dotted, "alpha/t/b.csv": dotted})
+    assert files.transform_long_feed(spark, shop, tmp_path / "out").count() == 2
+    options = {"retry_rejected": True, "date_formats": ["dd.MM.yyyy"]}
+    for _ in range(2):
+        rows = files.transform_long_feed(spark, shop, tmp_path / "out", **options)
+        assert tuples(rows, "object_id") == [(1,), (1,), (2,), (2,)]
+
+
+def test_an_attachment_that_failed_to_land_is_landed_by_the_next_run(spark, shop, tmp_path):
+    # The message is made up for the test.
+    message = mail_bytes("feed@alpha.example", attachments=[("logo.png", b"1"), ("pos.csv", b"2")])
+    add_rows(shop, schemas.STORED_OBJECTS, [stored(1, "mail/m", message)])
+    (tmp_path / "out/pos-files").mkdir(parents=True)
+    (tmp_path / "out/pos-files/alpha").symlink_to(tmp_path / "volume")
+    events = [(-1, "email_processed"), (0, "file_skipped"), (1, "upload_error")]
+    assert tuples(mail.mail_event_log(spark, shop, tmp_path / "out"), "position", "event") == events
+    (tmp_path / "volume").mkdir()
+    for _ in range(2):
+        log = mail.mail_event_log(spark, shop, tmp_path / "out")
+        assert tuples(log, "position", "event") == sorted([*events, (1, "file_uploaded")])
+
+
+def test_a_second_repair_looks_only_at_what_is_still_unknown_or_new(spark, shop, tmp_path):
+    sale = {"file_id": 1, "vendor": "alpha", "loaded_at": datetime(2026, 1, 5), "prod_id": 0}
+    add_rows(shop, schemas.STAGED_ROWS, [{**sale, "product_upc": u} for u in ("111", "111", "404")])
+
+    def repair() -> list[tuple]:
+        tried = warehouse.rematch_unknown_products(spark, shop, tmp_path / "out")
+        return tuples(tried, "product_upc", "prod_id", "n_rows")
+
+    assert repair() == [("111", 1, 2), ("404", 0, 1)]
+    assert repair() == [("404", 0, 1)]
+    add_rows(shop, schemas.STAGED_ROWS, [{**sale, "file_id": 2, "product_upc": "111"}])
+    assert repair() == [("111", 1, 1), ("404", 0, 1)]
+
+
 def test_binary_workbooks_give_cells_or_an_error(spark, shop):
     content = xls.legacy_workbook(xls.text_cells([["a", "NA", "c"]]))
     land(shop, 1, {"alpha/old.XLS": content, "alpha/stub.xls": content[:512]})

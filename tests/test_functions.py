@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -71,6 +71,11 @@ def test_other_dates_are_refused(check):
     check(dates.parse_feed_date, dict.fromkeys(impossible + times + misspelled))
 
 
+def test_further_date_formats_apply_to_what_is_left_over(check):
+    cases = {" 06.01.2024": datetime(2024, 1, 6), "1/6/2024": datetime(2024, 1, 6), "31.02.2024": None}
+    check(lambda cell: dates.parse_feed_date(cell, ["d/M/yyyy", "dd.MM.yyyy"]), cases)
+
+
 def test_year_weeks_agree_with_the_calendar(check):
     labels = [f"{year}{week:02d}" for year in range(1995, 2031) for week in range(1, 54)]
     mondays = {label: datetime.strptime(label + "1", "%Y%W%w") for label in labels}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import frame
 from tillfeed.cli import JOBS
 from tillfeed.jobs import files, lines
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.matching import match_products
 from tillfeed.operators.resolve import locate
 from tillfeed.schemas import DIM_LOCATION, DIM_PRODUCT
@@ -55,8 +56,8 @@ def test_no_step_needs_all_pairs_a_broadcast_or_one_big_window(
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize("lookup", ["barcode", "location"])
-def test_a_key_with_a_third_of_all_rows_is_split_among_tasks(spark, no_broadcasts, set_conf, lookup):
+@pytest.mark.parametrize("lookup", ["barcode", "location", "aggregate"])
+def test_a_key_with_a_third_of_all_rows_is_split(spark, no_broadcasts, set_conf, lookup):
     set_conf(
         {
             "spark.sql.shuffle.partitions": 64,
@@ -70,8 +71,10 @@ def test_a_key_with_a_third_of_all_rows_is_split_among_tasks(spark, no_broadcast
     rows = rows.withColumn("product", F.md5(F.col("id").cast("string")))
     if lookup == "barcode":
         joined = match_products(rows, frame(spark, DIM_PRODUCT, [(1, "hot")]))
-    else:
+    elif lookup == "location":
         joined = locate(rows, frame(spark, DIM_LOCATION, [(1, 2, "hot")]))
+    else:
+        joined = join_aggregate(rows, rows.groupBy("store").count(), ["store"])
     assert joined.toArrow().num_rows == 60_000
     assert "SortMergeJoin(skew=true)" in explain(joined)
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.barcodes import as_whole_number, without_check_digit
 from tillfeed.functions.text import name_key, non_blank
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.schemas import MARKET_TYPE
 from tillfeed.scratch import materialize
 
 
 def product_clusters(products: DataFrame) -> DataFrame:
-    """Cluster products by equal name, equal barcode, or one barcode lacking the other's last digit."""
+    """Cluster products by name or by barcode, with or without its check digit."""
     code = F.col("code")
     keys = F.array(
         _link_key("name", name_key("prod_name")),
@@ -89,10 +90,12 @@ def _clusters(rows: DataFrame, id_column: str, keys: Column) -> DataFrame:
         F.forall("key", lambda part: part.isNotNull())
     )
     hubs = holders.where("is_own").groupBy("key").agg(F.min("b").alias("a"))
-    edges = holders.join(hubs, "key").where(F.col("a") != F.col("b")).select("a", "b")
+    edges = join_aggregate(holders, hubs, ["key"]).where(F.col("a") != F.col("b")).select("a", "b")
     labels = connected_components(edges)
-    clusters = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    members = labels.join(clusters, "label").withColumnRenamed("node", id_column)
+    clusters = labels.groupBy("label").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
+    members = join_aggregate(labels, clusters, ["label"]).withColumnRenamed("node", id_column)
     return rows.join(members, id_column, "left").select(
         id_column,
         F.coalesce("lowest", id_column).alias("cluster_id"),

@@ -17,7 +17,7 @@ from tillfeed.analytics.scope import (
     sold,
 )
 from tillfeed.functions.text import words
-from tillfeed.operators.joins import join_null_safe
+from tillfeed.operators.joins import join_aggregate, join_null_safe
 from tillfeed.schemas import CELL_KEY
 from tillfeed.scratch import materialize
 from tillfeed.settings import Settings
@@ -55,7 +55,7 @@ def predict_brands(products: DataFrame, held_out: Column) -> DataFrame:
     )
     predictions = (
         _name_clues(asked.drop("brand_id"))
-        .join(votes, "clue")
+        .transform(join_aggregate, votes, ["clue"])
         .groupBy("prod_id", "brand_id")
         .agg(F.sum("weight").alias("count"))
         .groupBy("prod_id")

@@ -12,7 +12,7 @@ from tillfeed.analytics.scope import SERIES_KEY, of_listed_products, sold
 from tillfeed.functions.dates import nearest_saturday
 from tillfeed.functions.measures import as_money, total_money
 from tillfeed.functions.text import trimmed_key
-from tillfeed.operators.joins import filled_pattern
+from tillfeed.operators.joins import filled_pattern, join_aggregate
 from tillfeed.operators.resolve import LOCATION_KEY, count_locations
 from tillfeed.schemas import (
     CELL_KEY,
@@ -57,7 +57,7 @@ def repeated_loads(staged: DataFrame) -> DataFrame:
         F.min("file_id").alias("original_file_id"), F.count("*").alias("n_copies")
     )
     is_repeat = (F.col("file_id") != F.col("original_file_id")).alias("is_repeat")
-    return files.join(copies, content).select(
+    return join_aggregate(files, copies, content).select(
         *FILE_KEY, "n_rows", "original_file_id", "n_copies", is_repeat
     )
 

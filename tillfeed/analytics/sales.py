@@ -20,6 +20,7 @@ from tillfeed.analytics.scope import (
 )
 from tillfeed.functions.measures import QUANTITY_TOTAL, ratio, total_money, total_quantity
 from tillfeed.functions.text import report_label
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.stores import Geography, flatten_locations
 from tillfeed.schemas import MARKET_TYPE, STORE_TYPE
 
@@ -122,7 +123,7 @@ def distribution(facts: DataFrame, locations: DataFrame, products: DataFrame) ->
     share = (F.col("n_selling") / F.col("n_active")).alias("distribution")
     return (
         of_listed_products(selling, products)
-        .join(active, ["chain", "month_start"])
+        .transform(join_aggregate, active, ["chain", "month_start"])
         .select("chain", "month_start", "prod_id", "n_selling", "n_active", share, "velocity")
     )
 

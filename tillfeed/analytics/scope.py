@@ -29,7 +29,8 @@ def of_listed_products(rows: DataFrame, products: DataFrame) -> DataFrame:
 def with_chain(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows at named stores, with that name as their ``chain``."""
     stores = locations.where(F.col("loc_type") == STORE_TYPE)
-    return rows.join(stores.select("loc_id", name_key("loc_name").alias("chain")).dropna(), "loc_id")
+    chains = stores.select("loc_id", name_key("loc_name").alias("chain"))
+    return rows.join(chains.dropna(), "loc_id")
 
 
 def sold(facts: DataFrame) -> DataFrame:

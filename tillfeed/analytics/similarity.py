@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfeed.functions.text import name_key, word_set
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.scratch import materialize
 from tillfeed.session import concurrently
 from tillfeed.settings import constant
@@ -92,7 +93,8 @@ def suggest_products(
         .agg(F.sum("count").alias("n_rows"))
         .dropna()
     )
-    named = _with_words(products, "prod_name").groupBy("words").agg(F.min("prod_id").alias("set_id"))
+    lowest = F.min("prod_id").alias("set_id")
+    named = _with_words(products, "prod_name").groupBy("words").agg(lowest)
     descriptions, listed = concurrently(
         staged.sparkSession, lambda: materialize(unknown), lambda: materialize(named)
     )
@@ -112,15 +114,15 @@ def suggest_products(
     best = F.min(F.struct((-F.col("similarity")).alias("distance"), "set_b"))
     suggestions = (
         _word_subsets(sets, overlaps)
-        .join(tightest, "subset")
+        .transform(join_aggregate, tightest, ["subset"])
         .select("set_id", F.col("product.set_id").alias("set_b"), similarity.alias("similarity"))
         .where(F.col("similarity") >= float(threshold))
         .union(_long_matches(sets, listed, threshold))
         .groupBy("set_id")
         .agg(best.set_b.alias("prod_id"), F.max("similarity").alias("similarity"))
     )
-    answers = asked.join(suggestions, "set_id").select("description", "prod_id", "similarity")
-    return descriptions.join(answers, "description", "left")
+    answers = join_aggregate(asked.select("description", "set_id"), suggestions, ["set_id"])
+    return descriptions.join(answers.drop("set_id"), "description", "left")
 
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
@@ -168,7 +170,7 @@ def _long_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     rank = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy("count", "word"))
     remaining = size - F.col("rank") + 1
     prefixes = materialize(
-        postings.join(postings.groupBy("word").count(), "word")
+        join_aggregate(postings, postings.groupBy("word").count(), ["word"])
         .withColumn("rank", rank)
         .where(remaining * threshold.denominator >= size * threshold.numerator)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.analytics.scope import measured_sales, of_listed_products, sold
 from tillfeed.functions.text import stripped
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.scratch import materialize
 from tillfeed.settings import Settings
 
@@ -59,7 +60,8 @@ def frequent_barcodes(staged: DataFrame, one_in: int = 500) -> DataFrame:
         .where(F.col("product_upc") != "")
     )
     totals = counts.groupBy("vendor").agg(F.sum("n_rows").alias("vendor_rows"))
-    return counts.join(totals, "vendor").where(F.col("n_rows") * one_in >= F.col("vendor_rows"))
+    is_frequent = F.col("n_rows") * one_in >= F.col("vendor_rows")
+    return join_aggregate(counts, totals, ["vendor"]).where(is_frequent)
 
 
 def _estimate(sketches: str) -> Column:

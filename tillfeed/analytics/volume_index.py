@@ -99,7 +99,7 @@ def _date_matrix(stores: DataFrame, days: np.ndarray) -> np.ndarray:
                 seen[np.repeat(np.arange(len(lists)), lengths), columns] = 1
                 total += np.diag(seen.sum(axis=0)) - seen.T @ (seen / lengths[:, None])
         rows, columns = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([rows * n + columns, total[rows, columns]], ["at", "value"])
+        yield pa.record_batch({"at": rows * n + columns, "value": total[rows, columns]})
 
     entries = (
         stores.select("days")

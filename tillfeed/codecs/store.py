@@ -47,14 +47,19 @@ class FileStore:
                 stream.write(chunk)
         system.move(draft, target)
 
-    def land(self, vendor: str, label: str, file_name: str, content: bytes) -> str:
-        """Store a delivery as ``vendor/label-digest/file_name`` and return that path.
+    def land(
+        self, vendor: str, label: str, file_name: str, content: bytes
+    ) -> tuple[str | None, str | None]:
+        """Store a delivery as ``vendor/label-digest/file_name``; return that path or an error.
 
         The digest of the bytes keeps different files apart, so nothing is ever overwritten, and a
-        task that runs again finds its own work done.
+        task that runs again finds its own work done. A store that cannot be opened at all raises.
         """
-        path = safe_path(vendor, f"{label}-{hashlib.sha256(content).hexdigest()[:16]}", file_name)
         system, root = self._location
-        if not system.get_file_info(posixpath.join(root, path)).is_file:
-            self.write(path, [content])
-        return path
+        path = safe_path(vendor, f"{label}-{hashlib.sha256(content).hexdigest()[:16]}", file_name)
+        try:
+            if not system.get_file_info(posixpath.join(root, path)).is_file:
+                self.write(path, [content])
+        except (OSError, ValueError) as error:
+            return None, str(error)
+        return path, None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ def parse_year_week(text: Column) -> Column:
     return F.date_add(first_monday, (text.substr(5, 2).cast("int") - 1) * 7 - 2)
 
 
-def parse_feed_date(cell: Column | str) -> Column:
+def parse_feed_date(cell: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """A feed's date cell as a timestamp; null if it is blank, impossible or oddly spelled.
 
     Accepted are ISO days with an optional time, ``YYYYWW``, ``M/d/yyyy``, ``M/d/yy``,
     ``yyyyMMdd`` and ``MMM d, yyyy``. The shape picks the spelling, so no parser is tried in vain.
+    What is left over is tried against ``other_formats``, which are Spark datetime patterns.
     """
     text = stripped(cell)
     iso = F.when(text.rlike(rf"\A{_ISO_DAY}(?:[ T]{_TIME})?\z"), text)
@@ -45,7 +48,8 @@ def parse_feed_date(cell: Column | str) -> Column:
     month = F.find_in_set(F.lower(text.substr(1, 3)), F.lit(MONTHS)).cast("string")
     day = F.regexp_extract(text, _MONTH_NAME_FIRST, 1)
     iso = iso.when(text.rlike(_MONTH_NAME_FIRST), F.concat_ws("-", text.substr(-4, 4), month, day))
-    return iso.try_cast("timestamp_ntz")
+    others = (F.try_to_timestamp(text, F.lit(pattern)) for pattern in other_formats)
+    return F.coalesce(*(parsed.try_cast("timestamp_ntz") for parsed in (iso, *others)))
 
 
 def parse_iso_timestamp(text: Column) -> Column:

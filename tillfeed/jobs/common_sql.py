@@ -72,7 +72,8 @@ rule_documents AS (
     FROM feed_rules
 ),
 vendors AS (
-    SELECT vendor, layout, chain, CASE WHEN {number("price")} > 0 THEN {number("price")} END AS price
+    SELECT vendor, layout, chain,
+        CASE WHEN {number("price")} > 0 THEN {number("price")} END AS price
     FROM (
         SELECT vendor, layout, json_extract_string(rules, '$.missing.Store[0]') AS chain,
             json_extract_string(rules, '$.missing."EQ Units"[0]') AS price

@@ -41,7 +41,9 @@ new_stores AS (
 )"""
 
 PRODUCT_CTES = f"""
-brand_ids AS (SELECT {key("brand_name")} AS name, max(brand_id) AS brand_id FROM dim_brand GROUP BY 1),
+brand_ids AS (
+    SELECT {key("brand_name")} AS name, max(brand_id) AS brand_id FROM dim_brand GROUP BY 1
+),
 first_lines AS (
     SELECT * FROM (SELECT *, {strip("product_upc")} AS upc FROM feed_lines) l
     WHERE vendor IN (SELECT vendor FROM feed_rules WHERE layout = 'syndicated') AND upc <> ''

@@ -12,6 +12,7 @@ from tillfeed.operators.alerts import file_events
 from tillfeed.operators.headers import header_changes, list_headers
 from tillfeed.operators.keys import highest_id
 from tillfeed.operators.layouts import WIDE_COLUMNS, extract_lines, only_lines
+from tillfeed.operators.validation import with_first_delivery
 from tillfeed.plans import feeds
 from tillfeed.schemas import DIM_PRODUCT, FILE_KEY, LINE_COLUMNS, PLACE_COLUMNS, STORED_OBJECTS
 from tillfeed.scratch import materialize
@@ -40,7 +41,7 @@ def catalog_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = objects.landing_zone(Inputs(spark, data_dir).read(STORED_OBJECTS)).drop("content")
     name = F.col("file_name")
     return _select(
-        objects.with_first_delivery(materialize(listing)),
+        with_first_delivery(listing),
         *("object_id", "vendor", "batch_label", "file_name"),
         *(base_name(name).alias("base_name"), extension(name).alias("extension")),
         *("size_bytes", "sha256", "first_object_id"),

@@ -108,7 +108,9 @@ GROUP BY chain, month_start, prod_id, n_active
 
 SAME_STORE_GROWTH_SQL = f"""
 WITH {_CHAIN_CTES},
-weekly AS (SELECT chain, loc_id, trans_date, {QUANTITY_SUM} AS qty FROM chain_facts GROUP BY 1, 2, 3)
+weekly AS (
+    SELECT chain, loc_id, trans_date, {QUANTITY_SUM} AS qty FROM chain_facts GROUP BY 1, 2, 3
+)
 SELECT w.chain, w.trans_date, count(*) AS n_stores, sum(w.qty)::DECIMAL(28,2) AS qty_now,
     sum(e.qty)::DECIMAL(28,2) AS qty_year_ago,
     CASE WHEN sum(e.qty) > 0 THEN sum(w.qty)::DOUBLE / sum(e.qty)::DOUBLE END AS year_ratio

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.functions.text import stripped_key
+from tillfeed.plans.end_to_end import loaded_totals
+from tillfeed.plans.staging import staged_records
 from tillfeed.schemas import (
+    BATCH_ID,
     DIM_LOCATION,
     DIM_PRODUCT,
     FACT_POS,
@@ -20,8 +23,6 @@ from tillfeed.schemas import (
     STAGED_ROWS,
     STORED_OBJECTS,
 )
-from tillfeed.plans.end_to_end import loaded_totals
-from tillfeed.plans.staging import staged_records
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import START, Lake
 from tillfeed.sinks.star import Star
@@ -60,8 +61,8 @@ def stream_transform_landing(
         star.lake.read(tables.FILE_LEDGER)
         .groupBy(*DELIVERY_KEY)
         .agg(
-            F.count("*").alias("n_arrivals"),
-            F.min_by("verdict", "is_repeat").alias("verdict"),
+            F.count_distinct("file_id").alias("n_arrivals"),
+            F.max_by("verdict", F.struct(~F.col("is_repeat"), BATCH_ID)).alias("verdict"),
             F.max("week_ending").alias("week_ending"),
             F.max("n_kept").alias("n_lines"),
         )
@@ -89,7 +90,10 @@ def stream_staging_changes(
 def stream_load_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Resolve new staging rows against the current dimensions, into audit and then fact."""
+    """Resolve new staging rows against the current dimensions, into audit and then fact.
+
+    In production this runs with ``every="2 minutes"``.
+    """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, out_dir)
     staged = inputs.stream(STAGED_ROWS)
     ingest.start_warehouse_load(staged, lake, inputs.read, every).awaitTermination()
@@ -160,7 +164,7 @@ def stream_mail_to_fact(
     every: str | None = None,
     **options: Any,
 ) -> DataFrame:
-    """Run the flow from mail to facts as one restartable chain; return totals per vendor and week."""
+    """Run the flow from mail to facts as one restartable chain; return its control totals."""
     inputs = Inputs(spark, data_dir)
     star = Star(Lake(spark, out_dir), inputs.read)
     objects, settings = inputs.stream(STORED_OBJECTS), inputs.settings(**options)

@@ -11,7 +11,7 @@ from tillfeed.operators import routing
 from tillfeed.operators.conform import content_problem, profile_files, stamp_week_ending
 from tillfeed.operators.matching import summarize_matches
 from tillfeed.operators.products import find_new_products
-from tillfeed.operators.stores import Geography, store_mentions, stores_per_file
+from tillfeed.operators.stores import STORE_COLUMNS, Geography, store_mentions, stores_per_file
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
 from tillfeed.session import concurrently
@@ -130,7 +130,7 @@ def file_metrics(
 
 
 def load_summary(facts: DataFrame, last_starting_loc_id: Column) -> DataFrame:
-    """Control totals of loaded facts per vendor and week. Later location ids were added by feeds."""
+    """Control totals per vendor and week. Locations after the starting ones came from feeds."""
     return facts.groupBy("vendor", F.col("trans_date").alias("week_ending")).agg(
         F.count_distinct("file_id").alias("n_files"),
         F.count("*").alias("n_rows"),

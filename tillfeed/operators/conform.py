@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillfeed.functions.dates import nearest_saturday, parse_feed_date
 from tillfeed.functions.measures import coerce_measure, derive_units, parse_number
 from tillfeed.functions.text import non_blank, normalize_zip
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
 from tillfeed.settings import Settings
@@ -16,6 +17,11 @@ BAD_DATE = "bad_date"
 BAD_SALES = "bad_sales"
 
 
+def sold_at(settings: Settings) -> Column:
+    """A line's date cell as a timestamp."""
+    return parse_feed_date("trans_date", settings.date_formats)
+
+
 def profile_files(lines: DataFrame, settings: Settings) -> DataFrame:
     """One row per file, with everything that is decided by looking at all its lines.
 
@@ -28,7 +34,7 @@ def profile_files(lines: DataFrame, settings: Settings) -> DataFrame:
     per_date = (
         lines.groupBy(*FILE_KEY, "trans_date")
         .agg(F.count("*").alias("n_lines"), F.max(underivable).alias(BAD_SALES))
-        .withColumn("sold_at", parse_feed_date("trans_date"))
+        .withColumn("sold_at", sold_at(settings))
         .groupBy(*FILE_KEY, "sold_at")
         .agg(
             F.sum("n_lines").alias("n_lines"),
@@ -61,8 +67,8 @@ def stamp_week_ending(lines: DataFrame, profiles: DataFrame, settings: Settings)
     gets the columns of its file's profile, ``week_ending`` among them.
     """
     return (
-        lines.withColumn("trans_date", parse_feed_date("trans_date"))
-        .join(profiles, FILE_KEY)
+        lines.withColumn("trans_date", sold_at(settings))
+        .transform(join_aggregate, profiles, FILE_KEY)
         .where(~is_wide(settings) | (F.col("trans_date") == F.col("latest_at")))
     )
 

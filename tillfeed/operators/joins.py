@@ -1,4 +1,4 @@
-"""Equi-join forms of the conditions that Spark would otherwise plan as nested loops."""
+"""Joins that Spark would otherwise plan as nested loops, or leave to one task for a hot key."""
 
 from __future__ import annotations
 
@@ -19,6 +19,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ordinary join to something grouped by the same ``keys``, in which hot keys still split.
+
+    Spark splits a skewed join only if both sides come straight out of a shuffle, but it would reuse
+    the aggregate's partitioning. Null-safe keys hash differently, so it shuffles that side anew.
+    """
+    return join_null_safe(rows, aggregate.dropna(subset=list(keys)), keys, how)
+
+
 def resolve_distinct(
     rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -69,7 +80,7 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
     widest = F.array_max(F.filter(F.lit(_GRAM_WIDTHS), lambda width: width <= F.length("needle")))
     rarest = (
         _with_grams(needles.select("needle").distinct().withColumn("width", widest), "needle")
-        .join(postings.groupBy("gram").count(), "gram", "left")
+        .transform(join_aggregate, postings.groupBy("gram").count(), ["gram"], "left")
         .groupBy("needle")
         .agg(F.min(F.struct("count", "gram")).gram.alias("gram"))
     )

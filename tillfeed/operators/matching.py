@@ -16,7 +16,7 @@ from tillfeed.functions.barcodes import (
     tier_keys,
 )
 from tillfeed.functions.text import non_blank, or_empty, sorted_listing, stripped
-from tillfeed.operators.joins import resolve_distinct
+from tillfeed.operators.joins import join_aggregate, resolve_distinct
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 
 
@@ -53,7 +53,7 @@ def best_matches(barcodes: DataFrame, products: DataFrame) -> DataFrame:
     )
     hit_tier = F.when(F.col("n_products").isNotNull(), tier)
     return (
-        probes.join(barcode_index(products), ["match_tier", "match_key"], "left")
+        join_aggregate(probes, barcode_index(products), ["match_tier", "match_key"], "left")
         .groupBy(*barcodes.columns)
         .agg(
             F.coalesce(F.min_by("lowest_prod_id", hit_tier), F.lit(UNKNOWN_PRODUCT)).alias(
@@ -118,7 +118,7 @@ def rematch_unknown(staged: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def repair_products(staged: DataFrame, products: DataFrame, rematched: DataFrame) -> DataFrame:
-    """The staged rows, with the products that ``rematch_unknown`` found in place of unknown ones."""
+    """The staged rows, with unknown products replaced by those that ``rematch_unknown`` found."""
     found = rematched.where(F.col("match_tier").isNotNull()).select(
         F.col("product_upc").alias("barcode"), F.col("prod_id").alias("found_id")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.text import name_key, non_empty, stripped, zip_digits
-from tillfeed.operators.joins import join_null_safe, with_wildcards
+from tillfeed.operators.joins import join_aggregate, join_null_safe, with_wildcards
 from tillfeed.operators.keys import with_new_ids
 from tillfeed.operators.stores import STORE_COLUMNS, Geography
 from tillfeed.schemas import STORE_TYPE
@@ -81,10 +81,12 @@ def missing_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
 
 def with_place_ids(rows: DataFrame, geography: Geography) -> DataFrame:
     """Add the lowest ``city_id``, ``state_id`` and ``county_id`` for normalized place names."""
+    states = lowest_ids(area_keys(geography.states, "state"))
+    counties = lowest_ids(area_keys(geography.counties, "county"))
     return (
         join_null_safe(rows, lowest_ids(city_keys(geography.cities)), CITY_KEY, "left")
-        .join(lowest_ids(area_keys(geography.states, "state")), "state", "left")
-        .join(lowest_ids(area_keys(geography.counties, "county")), "county", "left")
+        .transform(join_aggregate, states, ["state"], "left")
+        .transform(join_aggregate, counties, ["county"], "left")
     )
 
 

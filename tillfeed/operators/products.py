@@ -12,6 +12,7 @@ from tillfeed.functions.attributes import (
     pouch_count,
 )
 from tillfeed.functions.text import name_key, non_blank, stripped
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.keys import with_new_ids
 from tillfeed.schemas import FILE_KEY
 from tillfeed.settings import SYNDICATED, Settings
@@ -33,16 +34,17 @@ def find_new_products(
     is_competitor = F.col("brand_id").isNull() | (
         F.col("brand") != name_key(F.lit(settings.house_brand))
     )
+    barcodes = products.select(stripped("upc").alias("upc")).distinct()
     unlisted = (
         lines.where(F.col("vendor").isin(settings.vendors(SYNDICATED)))
         .withColumn("upc", stripped("product_upc"))
         .where(F.col("upc") != "")
-        .join(products.select(stripped("upc").alias("upc")).distinct(), "upc", "left_anti")
+        .transform(join_aggregate, barcodes, ["upc"], "left_anti")
     )
     candidates = (
         _first(unlisted, [*FILE_KEY, "upc"], ["line_no", *_DESCRIPTION])
         .withColumn("brand", name_key("brand"))
-        .join(brand_ids, "brand", "left")
+        .transform(join_aggregate, brand_ids, ["brand"], "left")
         .where(is_competitor)
     )
     return _first(candidates, ["upc"], ["file_id", "line_no", "vendor", "brand_id", *_DESCRIPTION])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.notices import extract_report_name, is_notice
 from tillfeed.functions.text import stripped
-from tillfeed.operators.joins import containment_pairs, greatest_so_far
+from tillfeed.operators.joins import containment_pairs, greatest_so_far, join_aggregate
 
 COMPLETE = "run complete"
 
@@ -32,7 +32,7 @@ def latest_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
     names = requests.groupBy(F.lower("report_name").alias("needle")).count()
     by_report = (
         containment_pairs(names, by_name)
-        .join(by_name, "text")
+        .transform(join_aggregate, by_name, ["text"])
         .groupBy("needle")
         .agg(F.sum("n_runs").alias("n_runs"), newest)
     )

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.measures import as_money, as_quantity
 from tillfeed.functions.text import trimmed_key
-from tillfeed.operators.joins import join_null_safe, resolve_distinct, with_wildcards
+from tillfeed.operators.joins import (
+    join_aggregate,
+    join_null_safe,
+    resolve_distinct,
+    with_wildcards,
+)
 from tillfeed.operators.places import area_keys, city_keys, lowest_ids
 from tillfeed.operators.stores import Geography
 from tillfeed.schemas import PLACE_COLUMNS, STORE_TYPE
@@ -111,7 +116,7 @@ def fact_rows(audit: DataFrame) -> DataFrame:
 def _match_code_or_name(
     sites: DataFrame, code_keys: Mapping[str, Column], by_code: DataFrame, locations: DataFrame
 ) -> DataFrame:
-    """Match by ``code_keys`` or by name. An OR would be a nested loop, so each site probes twice."""
+    """Match by ``code_keys`` or by name. An OR is a nested loop, so each site probes twice."""
     by_name = locations.select("loc_id", trimmed_key("loc_name").alias("_name"))
     has_key = F.col("_code").isNotNull() | F.col("_name").isNotNull()
     index = by_code.unionByName(by_name, allowMissingColumns=True).where(has_key)
@@ -140,8 +145,8 @@ def _with_places(
     )
     return (
         join_null_safe(sites.withColumns(keys), cities, ["_city", "_postal_code"], "left")
-        .join(states, "_state", "left")
-        .join(counties, "_county", "left")
+        .transform(join_aggregate, states, ["_state"], "left")
+        .transform(join_aggregate, counties, ["_county"], "left")
         .drop(*keys)
     )
 

@@ -50,6 +50,8 @@ def with_scores(messages: DataFrame, settings: Settings) -> DataFrame:
 
 def route_messages(messages: DataFrame, settings: Settings) -> DataFrame:
     """Add each message's ``status``, and its ``vendor`` and ``score`` or its ``report_name``."""
+    if not settings.feeds:
+        raise ValueError("there are no vendor rules")
     notice = is_notice("sender", settings.notifier)
     status = (
         F.when(F.col("is_empty"), EMPTY_EMAIL)
@@ -109,6 +111,22 @@ def message_rows(journal: DataFrame, *statuses: str) -> DataFrame:
     return rows.where(F.col("status").isin(*statuses)) if statuses else rows
 
 
+def unfinished_mail(mail: DataFrame, journal: DataFrame) -> DataFrame:
+    """The raw messages that are new to a journal, or have attachments that it failed to land.
+
+    ``retry`` lists the positions of those attachments, and is null for a new message.
+    """
+    failed = F.min(F.col("landing_error").isNotNull()).alias("failed")
+    retries = (
+        journal.groupBy("object_id", "position")
+        .agg(failed)
+        .groupBy("object_id")
+        .agg(F.collect_list(F.when(F.col("failed"), F.col("position"))).alias("retry"))
+    )
+    is_unfinished = F.col("retry").isNull() | (F.size("retry") > 0)
+    return mail.join(retries, "object_id", "left").where(is_unfinished)
+
+
 def _score(rule: Column) -> Column:
     """``texts`` holds the lower-cased ``TEXT_FIELDS``, followed by the attachments' names."""
     texts = F.col("texts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.text import non_empty, or_empty, stripped, stripped_key, zip_digits
@@ -99,7 +99,7 @@ def stores_per_file(mentions: DataFrame, geography: Geography) -> DataFrame:
         mentions.groupBy(*FILE_KEY, *STORE_COLUMNS).agg(F.sum("n_lines").alias("n_lines"))
     ).where(_is_named())
     unknown = unknown_stores(per_file.select(*STORE_COLUMNS).distinct(), geography)
-    flagged = unknown.withColumn("is_new", F.lit(True))
+    flagged = materialize(unknown).withColumn("is_new", F.lit(True))
     return join_null_safe(per_file, flagged, STORE_COLUMNS, "left").fillna({"is_new": False})
 
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.paths import extension
 from tillfeed.operators.conform import content_problem, profile_files
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import MISSING_COLUMN, is_wide, only_lines
 from tillfeed.operators.matching import summarize_matches
 from tillfeed.schemas import FILE_KEY
+from tillfeed.scratch import materialize
 from tillfeed.settings import LAYOUTS, Settings
-from tillfeed.sources.objects import DELIVERY_KEY, with_first_delivery
+from tillfeed.sources.objects import DELIVERY_KEY
 
 ACCEPTED = "accepted"
 DUPLICATE = "duplicate"
@@ -21,15 +23,26 @@ EMPTY_AFTER_CLEAN = "empty_after_clean"
 UNMATCHED_PRODUCTS = "unmatched_products"
 
 
+def with_first_delivery(listing: DataFrame) -> DataFrame:
+    """Add ``first_file_id``, the lowest id under which the same delivery arrived."""
+    listing = materialize(listing)
+    firsts = listing.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("first_file_id"))
+    return join_aggregate(listing, firsts, DELIVERY_KEY)
+
+
 def new_arrivals(listing: DataFrame, earlier: DataFrame) -> DataFrame:
     """The listed files that are not among ``earlier``, with ``is_repeat`` set for redeliveries."""
-    seen = earlier.where(~F.col("is_repeat")).select(*DELIVERY_KEY, F.lit(True).alias("seen"))
-    is_repeat = F.col("seen").isNotNull() | (F.col("file_id") != F.col("first_file_id"))
-    return (
-        with_first_delivery(listing.join(earlier, "file_id", "left_anti"))
-        .join(seen, DELIVERY_KEY, "left")
-        .select(*listing.columns, is_repeat.alias("is_repeat"))
-    )
+    originals = earlier.where(~F.col("is_repeat")).groupBy(*DELIVERY_KEY).count()
+    unseen = with_first_delivery(listing.join(earlier, "file_id", "left_anti"))
+    is_repeat = F.col("count").isNotNull() | (F.col("file_id") != F.col("first_file_id"))
+    compared = join_aggregate(unseen, originals, DELIVERY_KEY, "left")
+    return compared.select(*listing.columns, is_repeat.alias("is_repeat"))
+
+
+def settled_arrivals(earlier: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The earlier arrivals that no change of settings could give another verdict."""
+    final = ledger.where(F.col("verdict").isin(ACCEPTED, DUPLICATE))
+    return earlier.join(final, "file_id", "left_semi")
 
 
 def worth_opening(arrivals: DataFrame, settings: Settings) -> DataFrame:

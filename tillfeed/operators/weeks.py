@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfeed.functions.dates import nearest_saturday, parse_feed_date
+from tillfeed.functions.dates import nearest_saturday
 from tillfeed.functions.measures import coerce_measure
 from tillfeed.functions.text import non_blank
-from tillfeed.operators.conform import BAD_DATE, profile_files
+from tillfeed.operators.conform import sold_at
+from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
 from tillfeed.scratch import materialize
@@ -19,6 +20,7 @@ ALREADY_LOADED = "already_loaded"
 REPEAT_IN_BATCH = "repeat_in_batch"
 
 _CLAIM_KEY = ["owner", "week_ending"]
+_LABEL_KEY = [*FILE_KEY, "trans_date"]
 
 
 def loaded_weeks(
@@ -63,7 +65,7 @@ def decide_weeks(profiles: DataFrame, taken: DataFrame, settings: Settings) -> D
         .when(F.col("winner") == F.struct(*FILE_KEY), LOAD)
         .otherwise(REPEAT_IN_BATCH)
     )
-    return files.join(winners, _CLAIM_KEY, "left").select(
+    return join_aggregate(files, winners, _CLAIM_KEY, "left").select(
         *FILE_KEY, "week_ending", F.col("n_kept").alias("n_lines"), decision.alias("decision")
     )
 
@@ -71,18 +73,19 @@ def decide_weeks(profiles: DataFrame, taken: DataFrame, settings: Settings) -> D
 def backfill_weeks(lines: DataFrame, taken: DataFrame, settings: Settings) -> DataFrame:
     """The lines of every free week in wide files, each week from the first file that has it."""
     wide = lines.where(is_wide(settings) & settings.chain().isNotNull())
-    labels = materialize(wide.select(*FILE_KEY, "trans_date").distinct())
+    labels = wide.select(*_LABEL_KEY).distinct().withColumn("sold_at", sold_at(settings))
+    labels = materialize(labels.where(non_blank("trans_date").isNotNull()))
     offers = (
-        labels.join(_files_with_bad_dates(labels, settings), FILE_KEY, "left_anti")
-        .withColumn("week_ending", nearest_saturday(parse_feed_date("trans_date")))
+        labels.join(labels.where(F.col("sold_at").isNull()), FILE_KEY, "left_anti")
+        .withColumn("week_ending", nearest_saturday(F.col("sold_at")))
         .withColumn("owner", _owner(settings))
     )
     chosen = (
-        offers.join(_first_files(offers, taken, settings), _CLAIM_KEY)
+        join_aggregate(offers, _first_files(offers, taken, settings), _CLAIM_KEY)
         .where(F.col("file_id") == F.col("winner.file_id"))
-        .select(*labels.columns, "week_ending")
+        .select(*_LABEL_KEY, "week_ending")
     )
-    return wide.join(chosen, labels.columns).select(
+    return join_aggregate(wide, chosen, _LABEL_KEY).select(
         "file_id",
         "line_no",
         "vendor",
@@ -92,10 +95,6 @@ def backfill_weeks(lines: DataFrame, taken: DataFrame, settings: Settings) -> Da
     )
 
 
-def _files_with_bad_dates(labels: DataFrame, settings: Settings) -> DataFrame:
-    return profile_files(labels.withColumn("sales", F.lit("")), settings).where(BAD_DATE)
-
-
 def _first_files(offers: DataFrame, taken: DataFrame, settings: Settings) -> DataFrame:
     """The first file, as ``winner``, for each owner and week that is not taken."""
     return (

@@ -40,7 +40,11 @@ def inspect_files(
     Returns a verdict per file, and the feed lines of all files that were opened.
     """
     earlier = batch.lake.read(tables.ARRIVALS)
-    arrivals = batch.append(tables.ARRIVALS, validation.new_arrivals(files.listing, earlier))
+    if settings.retry_rejected:
+        earlier = validation.settled_arrivals(earlier, batch.lake.read(tables.FILE_LEDGER))
+    arrivals = batch.append(
+        tables.ARRIVALS, lambda: validation.new_arrivals(files.listing, earlier)
+    )
     wanted = validation.worth_opening(arrivals, settings).select(*FILE_KEY, "file_name")
     extracted = materialize(extract_lines(read_grid_blocks(files.with_content(wanted)), settings))
     return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)

@@ -23,14 +23,15 @@ from tillfeed.sources.objects import LandedFiles
 def journal_mail(batch: Batch, objects: DataFrame, settings: Settings) -> DataFrame:
     """Decode, route and land the messages that no earlier batch has seen, all in one pass.
 
-    Returns the batch's journal, with a row per message and per attachment that was considered.
+    Attachments that could not be written before are tried again. Returns the batch's journal, with
+    a row per message and per attachment that was considered.
     """
-    handled = routing.message_rows(batch.lake.read(tables.MAIL_JOURNAL))
-    unseen = inbox(objects).join(handled, "object_id", "left_anti")
-    routed = routing.route_messages(parse_messages(unseen, with_content=True), settings)
+    mail = routing.unfinished_mail(inbox(objects), batch.lake.read(tables.MAIL_JOURNAL))
+    routed = routing.route_messages(parse_messages(mail, with_content=True), settings)
+    is_due = F.col("retry").isNull() | F.array_contains("retry", F.col("position"))
+    due = routing.mail_journal(routed, settings).where(is_due)
     label = F.concat(F.lit("mail-"), F.col("object_id").cast("string"))
-    landed = land_files(routing.mail_journal(routed, settings), _landing_root(batch), label)
-    return batch.append(tables.MAIL_JOURNAL, landed)
+    return batch.append(tables.MAIL_JOURNAL, land_files(due, _landing_root(batch), label))
 
 
 def publish_outcomes(batch: Batch, journal: DataFrame) -> None:
@@ -64,7 +65,9 @@ def land_runs(batch: Batch, runs: DataFrame, vendor: str) -> DataFrame:
     """Unpack the runs' downloads and land their files under ``vendor``."""
     members = expand_archives(runs).withColumn("vendor", F.lit(vendor))
     label = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
-    return batch.append(tables.RUN_FILES, land_files(members, _landing_root(batch), label))
+    status = F.when(F.col("landing_error").isNull(), F.col("status")).otherwise("landing_failed")
+    landed = land_files(members, _landing_root(batch), label)
+    return batch.append(tables.RUN_FILES, landed.withColumn("status", status))
 
 
 def fetch_reports(batch: Batch, requests: DataFrame, runs: DataFrame, vendor: str) -> DataFrame:
@@ -95,6 +98,8 @@ def register_landed(
         tables.LANDED_FILES,
         lambda: with_ordered_ids(stored, ["object_id", "position"], earlier, "file_id"),
     )
+    if settings.retry_rejected:
+        manifest = batch.lake.read(tables.LANDED_FILES)
     return landed_in_folder(manifest, _landing_root(batch))
 
 

@@ -64,10 +64,10 @@ class Settings:
     recent_weeks: int | None = 5
     # Whether one unknown barcode rejects its file, instead of loading under product 0.
     reject_unmatched: bool = False
-
-    def __post_init__(self) -> None:
-        if not self.feeds:
-            raise ValueError("there are no vendor rules")
+    # Whether files that earlier runs did not accept get another try, after settings were fixed.
+    retry_rejected: bool = False
+    # Spark datetime patterns, such as "dd.MM.yyyy", for dates that no built-in spelling fits.
+    date_formats: tuple[str, ...] = ()
 
     @classmethod
     def from_rules(cls, feed_rules: DataFrame, **options: Any) -> Settings:

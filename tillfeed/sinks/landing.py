@@ -28,10 +28,7 @@ def land_files(files: DataFrame, root: str, label: Column) -> DataFrame:
     store = file_store(files.sparkSession, root)
 
     def land(place: list[str], content: bytes | None) -> list[tuple[str | None, str | None]]:
-        try:
-            return [(None if content is None else store.land(*place, content), None)]
-        except (OSError, ValueError) as error:
-            return [(None, str(error))]
+        return [(None, None) if content is None else store.land(*place, content)]
 
     described = files.withColumns(
         {

@@ -34,5 +34,5 @@ class Star:
         return batch.append(table, rows)
 
     def without(self, table: Table, batch_id: str) -> DataFrame:
-        """A grown dimension less one batch: as it was before it, or with ``START`` all additions."""
+        """A grown dimension less one batch. Less ``START``, that is everything that was added."""
         return self.lake.read(table).where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)

@@ -99,6 +99,11 @@ STAGED_FILES = Table("staged_files", f"{_FILE}, file_name string")
 STAGING = Table(STAGED_ROWS.name, f"{STAGED_ROWS.ddl}, row_idx bigint")
 STAGING_CHANGES = Table("staging_changes", STAGED_ROWS.ddl)
 REPAIRED_STAGING = Table("repaired_staging", STAGED_ROWS.ddl)
+REMATCHED_BARCODES = Table(
+    "rematched_barcodes",
+    "product_upc string, prod_id bigint, match_tier int, n_rows bigint, n_files bigint, "
+    "first_week date, last_week date",
+)
 EXPORTED_FILES = Table("exported_files", CANONICAL_FILES.ddl)
 AUDIT_COLUMNS = (
     *("loc_id", "prod_id", "store_code", "city_id", "state_id", "county_id", "address"),

@@ -30,15 +30,9 @@ def parse_messages(mail: DataFrame, with_content: bool = False) -> DataFrame:
     Attachment bytes are left out unless ``with_content`` asks for them. A message that cannot be
     decoded has empty fields and a ``decode_error``, and does not stop the others.
     """
-    raw = mail.select(
-        "object_id",
-        last_segment("object_key").alias("message_id"),
-        "modified_at",
-        (F.octet_length("content") == 0).alias("is_empty"),
-        "content",
-    )
+    known = {"message_id": last_segment("object_key"), "is_empty": F.octet_length("content") == 0}
     messages = expand_rows(
-        raw,
+        mail.withColumns(known).drop("object_key"),
         lambda content: [decode_mail(content, with_content)],
         ["content"],
         _MAIL_DDL,

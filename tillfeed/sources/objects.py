@@ -73,12 +73,6 @@ def landed_in_store(objects: DataFrame) -> LandedFiles:
     return LandedFiles(files.drop("content"), lambda rows: contents.join(rows, "file_id"))
 
 
-def with_first_delivery(listing: DataFrame) -> DataFrame:
-    """Add ``first_file_id``, the lowest id under which the same delivery arrived."""
-    firsts = listing.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("first_file_id"))
-    return listing.join(firsts, DELIVERY_KEY)
-
-
 def latest_per_prefix(objects: DataFrame) -> DataFrame:
     """The newest object under each top-level prefix; ties go to the smallest key, then id."""
     age = F.lit(EPOCH).cast("timestamp_ntz") - F.col("modified_at")
