@@ -6,6 +6,7 @@ drawn from short lists, so that ties, repeats and near misses are common.
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -56,7 +57,7 @@ RULES = [
         subject_filter=["weekly report"],
         missing={"Store": ["Bravo's"], "EQ Units": ["-1"]},
     ),
-    rule("panelith", 1, "syndicated", PANEL_MAP, keywords=["panel"], file_filter=["pos"], extra=[1]),
+    rule("panelith", 1, "syndicated", PANEL_MAP, keywords=["panel"], file_filter=["pos"], odd=[1]),
     rule("delta", 3, "wide", WIDE_MAP, keywords=["delta"], missing={"Store": ["BRAVO'S"]}),
     rule("echo", 4, "wide", {**WIDE_MAP, "store_name": "Store_Name"}, file_filter=[]),
     rule("golf", 5, "long", {"notes": "Shop", **LONG_MAP}, missing={"Store": [" Golf "]}),
@@ -80,7 +81,7 @@ SPELLINGS = [
     *(" 850000000017\t", "085000000002", "850000000024", "85000000001.0", "850000000031.0"),
     *("0.0", ".5", "5.", ".", "777000000001", "777000000002", "90071992547409931234"),
 ]
-WORDS = ["Torvelle", "kesk", "Mint", "MINT,", "crème", "6mg", "20CT", "5 pk", "3 PACKS", "ice", "x2"]
+WORDS = "Torvelle|kesk|Mint|MINT,|crème|6mg|20CT|5 pk|3 PACKS|ice|x2".split("|")
 BRANDS = ["TORVELLE", " torvelle", "Kesk", "KESK\t", "Unheard"]
 STRENGTHS = ["6mg", " 12 MG", "1.5mg", "Strong", "3 MILLIGRAM"]
 DATES = [
@@ -90,7 +91,7 @@ DATES = [
 BAD_DATES = ["2026-02-30", "202654", "202600", "3.1.2026", "2026-1-6", "Sept 1, 2025", "13/1/26"]
 NUMBERS = ["5", "7", " 3.50 ", "-1", "1e2", "+.5", "6.", "0"]
 NOT_NUMBERS = ["$5", "1,234", "1d", "NaN", "1e999", "", "."]
-DOUBLES = [1.005, 2.5, 3.0, 12.34565, -4.0, 0.0, 1e-7, 1e15, 1e300, float("nan"), float("inf"), None]
+DOUBLES = [1.005, 2.5, 3.0, 12.34565, -4.0, 0.0, 1e-7, 1e15, 1e300, math.nan, math.inf, None]
 REPORTS = ["Weekly Cut", "weekly cut (5%)", "Región", "x", "Never Run"]
 SATURDAY = date(2025, 12, 27)
 NOON = datetime(2026, 1, 5, 12)
@@ -308,7 +309,8 @@ def _objects(draw: _Draw) -> list[tuple]:
         name, content = _feed_file(draw, vendor)
         name = name.replace("+", "%2B").replace(" ", "+").replace("ñ", "%C3%B1")
         folders = draw.sample([f"{vendor}/", f"{vendor}/2026-01-05T08-00-00/"] * 9 + [""], 2)
-        objects += [(f"pos-files/{f}{name}", content) for f in folders[: draw.choice([1] * 5 + [2])]]
+        arrivals = draw.choice([1] * 5 + [2])
+        objects += [(f"pos-files/{folder}{name}", content) for folder in folders[:arrivals]]
     for _ in range(20):
         ending = draw.choice(["csv"] * 6 + ["csv.tmp", "CSV"])
         objects.append((f"pos_transformed/caf%C3%A9+x/t/rows.{ending}", _canonical_csv(draw)))
@@ -320,7 +322,8 @@ def _runs(draw: _Draw) -> list[tuple]:
     runs = []
     for run_id in range(40):
         name, content = _feed_file(draw, "panelith")
-        members = [("a/", b""), (f"a/{name}", content), (f"b/{name}", b""), ("in.zip", zip_bytes([]))]
+        members = [("a/", b""), (f"a/{name}", content), (f"b/{name}", b"")]
+        members.append(("in.zip", zip_bytes([])))
         downloads = [(name, content), ("run.ZIP", zip_bytes(members))] * 3
         downloads += [("cut.zip", zip_bytes(members)[:-30]), ("none.zip", zip_bytes(members[:1]))]
         runs.append(

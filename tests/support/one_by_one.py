@@ -204,8 +204,8 @@ class OneByOne:
         rows = []
         for message in self.messages:
             if message["report_name"]:
-                runs = self.finished_runs(message["report_name"])
-                runs = [r for r in runs if r["ended_at"] and r["ended_at"] <= message["modified_at"]]
+                runs, now = self.finished_runs(message["report_name"]), message["modified_at"]
+                runs = [r for r in runs if r["ended_at"] and r["ended_at"] <= now]
                 files = unpack(runs[-1]) if runs else [_member(None, 0, "no_run")]
                 rows += [{**message, **file} for file in files]
         return rows
@@ -259,7 +259,7 @@ class OneByOne:
             tier, found = next(((t, index[t, s]) for t, s in tried if index[t, s]), (None, [0]))
             for prod_id in found if tier == 1 else found[:1]:
                 known = -1 if prod_id > highest else prod_id
-                rows.append({**sale, "prod_id": prod_id, "known_prod_id": known, "match_tier": tier})
+                rows.append(dict(sale, prod_id=prod_id, known_prod_id=known, match_tier=tier))
         return rows
 
     def _new_barcodes(self, files: list[dict]) -> set[str]:
@@ -546,5 +546,5 @@ def _conform(lines: list[dict], rules: dict) -> list[dict]:
 
 
 def _total(values: list[float | None], step: str) -> Decimal | None:
-    exact = [Decimal(repr(v)).quantize(Decimal(step), ROUND_HALF_UP) for v in values if v is not None]
-    return sum(exact) if exact else None
+    exact = [Decimal(repr(value)) for value in values if value is not None]
+    return sum(value.quantize(Decimal(step), ROUND_HALF_UP) for value in exact) if exact else None

@@ -52,7 +52,10 @@ def test_files_differ_by_where_a_null_is_and_by_how_often_a_row_occurs(spark):
 
 def test_reach_of_a_large_brand_ignores_repeats_and_order(spark):
     facts = spark.range(60_000).selectExpr(
-        "id % 25000 AS loc_id", "id % 3 AS prod_id", "DATE '2024-01-06' AS trans_date", "1 AS trans_qty"
+        "id % 25000 AS loc_id",
+        "id % 3 AS prod_id",
+        "DATE '2024-01-06' AS trans_date",
+        "1 AS trans_qty",
     )
     products = frame(spark, DIM_PRODUCT, [(n, None, None, 7) for n in range(3)])
     once = tuples(brand_reach(facts.coalesce(1), products), "n_locations", "n_listings")
@@ -75,8 +78,9 @@ def test_index_recovers_date_effects_within_each_connected_group(spark, max_dens
 
 
 def test_held_out_brands_do_not_reach_the_model(spark):
+    taught = [(1, None, "Kesk mint", 1), (2, None, "Kesk ice", 1), (3, None, "Torvelle mint", 2)]
+
     def predictions(held_out_brand: int):
-        taught = [(1, None, "Kesk mint", 1), (2, None, "Kesk ice", 1), (3, None, "Torvelle mint", 2)]
         names = ["TORVEL berry", " kesk berry", "KESK BERRY", "", None]
         asked = [(10 + n, None, name, held_out_brand) for n, name in enumerate(names)]
         products = frame(spark, DIM_PRODUCT, taught + asked)
@@ -100,15 +104,18 @@ def test_held_out_units_do_not_reach_the_model(spark):
 
 
 def test_later_weeks_do_not_reach_the_forecast(spark):
+    products = frame(spark, DIM_PRODUCT, [(1,)])
+
     def forecast(later_units: int):
         draw = random.Random(3)
         facts = [(1, 1, week(n), draw.randint(8, 12) if n < 26 else later_units) for n in range(30)]
-        result = models.forecast_units(frame(spark, FACT_POS, facts), frame(spark, DIM_PRODUCT, [(1,)]))
+        result = models.forecast_units(frame(spark, FACT_POS, facts), products)
         return result.select("trans_date", "forecast_qty")
 
     modest = forecast(10)
     assert_same(modest, forecast(1_000))
-    assert [day for day, units in tuples(modest) if 8 < units < 12] == [week(n) for n in range(26, 30)]
+    plausible = [day for day, units in tuples(modest) if 8 < units < 12]
+    assert plausible == [week(n) for n in range(26, 30)]
 
 
 @pytest.mark.parametrize("n_mixes", [1, 2, 4])

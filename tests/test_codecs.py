@@ -143,7 +143,8 @@ def test_mail_parts_are_told_apart():
         b'Content-Type: text/csv; name="=?utf-8?Q?=C3=A9.csv?="\n'
         b"Content-Transfer-Encoding: base64\n\nMSwy",
         b'Content-Disposition: attachment; filename="empty.csv"\n\n',
-        b"Content-Type: message/rfc822\nContent-Disposition: attachment; filename=fw.eml\n\n" + inner,
+        b"Content-Type: message/rfc822\nContent-Disposition: attachment; filename=fw.eml\n\n"
+        + inner,
     ]
     body = b"".join(b"--cut\n" + part + b"\n" for part in parts) + b"--cut--\n"
     mail = decode_mail(b"Content-Type: multipart/mixed; boundary=cut\n\n" + body)

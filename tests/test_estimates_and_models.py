@@ -59,7 +59,8 @@ def test_volume_index_equals_a_dense_least_squares_fit(spark, data_dir):
 
 def test_brands_are_learned_from_names(spark, data_dir):
     result = models.learn_product_brands(spark, data_dir)
-    assert_same(result.select("prod_id", "brand_id"), run_sql(models_sql.HELD_OUT_PRODUCTS_SQL, data_dir))
+    held_out = run_sql(models_sql.HELD_OUT_PRODUCTS_SQL, data_dir)
+    assert_same(result.select("prod_id", "brand_id"), held_out)
     rows = records(result)
     taught = {row["brand_id"] for row in read_rows(data_dir, DIM_PRODUCT) if row["prod_id"] % 5}
     assert {row["predicted_brand_id"] for row in rows} <= taught - {None}

@@ -136,7 +136,8 @@ def test_options_for_strict_matching_binary_workbooks_and_fixed_headers(spark, s
         "fixed/short.csv": csv_bytes(unique_leads),
     }
     land(shop, 1, deliveries)
-    lake, options = Lake(spark, tmp_path / "out"), {"formats": ("csv", "xls"), "reject_unmatched": True}
+    lake = Lake(spark, tmp_path / "out")
+    options = {"formats": ("csv", "xls"), "reject_unmatched": True}
     rows = files.transform_long_feed(spark, shop, lake.root, **options)
     assert tuples(rows, "object_id", "row_idx") == [(1, 1), (1, 2), (4, 2)]
     rejects = tuples(lake.read(tables.QUARANTINE), "file_id", "reason")
@@ -145,8 +146,9 @@ def test_options_for_strict_matching_binary_workbooks_and_fixed_headers(spark, s
 
 
 def test_files_that_were_not_accepted_can_be_tried_again(spark, shop, tmp_path):
-    dotted = csv_bytes(LONG_ROWS).replace(b"1/6/2026", b"06.01.2026")
-    land(shop, 1, {"alpha/a.csv": csv_bytes(LONG_ROWS), "alpha/b.csv": dotted, "alpha/t/b.csv": dotted})
+    sound = csv_bytes(LONG_ROWS)
+    dotted = sound.replace(b"1/6/2026", b"06.01.2026")
+    land(shop, 1, {"alpha/a.csv": sound, "alpha/b.csv": dotted, "alpha/t/b.csv": dotted})
     assert files.transform_long_feed(spark, shop, tmp_path / "out").count() == 2
     options = {"retry_rejected": True, "date_formats": ["dd.MM.yyyy"]}
     for _ in range(2):
@@ -185,14 +187,15 @@ def test_a_second_repair_looks_only_at_what_is_still_unknown_or_new(spark, shop,
 def test_binary_workbooks_give_cells_or_an_error(spark, shop):
     content = xls.legacy_workbook(xls.text_cells([["a", "NA", "c"]]))
     land(shop, 1, {"alpha/old.XLS": content, "alpha/stub.xls": content[:512]})
-    cells = files.read_legacy_workbooks(spark, shop).selectExpr("object_id", "cell", "isnull(error)")
+    grid = files.read_legacy_workbooks(spark, shop)
+    cells = grid.selectExpr("object_id", "cell", "isnull(error)")
     assert tuples(cells) == [(1, "a", True), (1, "c", True), (2, None, False)]
 
 
 def test_a_file_of_many_blocks_is_mapped_by_its_one_header(spark, shop):
     land(shop, 1, {"alpha/long.csv": csv_bytes([["Title"], *LONG_ROWS, *LONG_ROWS[1:] * 1_300])})
-    mapped = files.map_feed_columns(spark, shop)
-    assert tuples(mapped.groupBy("sales", "county").count()) == [("5", None, 1301), ("7", None, 1301)]
+    counts = files.map_feed_columns(spark, shop).groupBy("sales", "county").count()
+    assert tuples(counts) == [("5", None, 1301), ("7", None, 1301)]
 
 
 def test_written_csv_loads_into_staging_as_the_direct_route_does(spark, awkward_dir, tmp_path):
@@ -205,20 +208,20 @@ def test_written_csv_loads_into_staging_as_the_direct_route_does(spark, awkward_
 
 @pytest.mark.parametrize("job", [intake.import_folder, intake.stream_import_folder])
 def test_a_folder_is_imported_oldest_first_and_once(spark, tmp_path, job):
-    def put(name: str, seconds: int) -> None:
+    def put(name: str, day: int) -> None:
         path = tmp_path / "my bucket" / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(b"%d" % seconds)
-        os.utime(path, (seconds, seconds))
+        path.write_bytes(b"%d" % day)
+        os.utime(path, (0, (day - 1) * 86_400))
 
     put("pos-files/alpha/a b+5%.csv", 10)
     put("mail/m1", 20)
     job(spark, tmp_path / "my bucket", tmp_path / "store")
     put("mail/late", 5)
     assert tuples(job(spark, tmp_path / "my bucket", tmp_path / "store")) == [
-        (1, "pos-files/alpha/a+b%2B5%25.csv", datetime(1970, 1, 1, 0, 0, 10), b"10"),
-        (2, "mail/m1", datetime(1970, 1, 1, 0, 0, 20), b"20"),
-        (3, "mail/late", datetime(1970, 1, 1, 0, 0, 5), b"5"),
+        (1, "pos-files/alpha/a+b%2B5%25.csv", datetime(1970, 1, 10), b"10"),
+        (2, "mail/m1", datetime(1970, 1, 20), b"20"),
+        (3, "mail/late", datetime(1970, 1, 5), b"5"),
     ]
 
 

@@ -61,7 +61,8 @@ def test_every_date_spelling_is_read(check):
     check(dates.parse_feed_date, dict.fromkeys(spellings, datetime(2024, 1, 6)))
     skipped_by_daylight_saving = datetime(2025, 3, 9, 2, 30)
     check(dates.parse_feed_date, {"2025-03-09T02:30:00": skipped_by_daylight_saving})
-    check(dates.parse_feed_date, {"12/31/99": datetime(2099, 12, 31), "2/29/24": datetime(2024, 2, 29)})
+    short_years = {"12/31/99": datetime(2099, 12, 31), "2/29/24": datetime(2024, 2, 29)}
+    check(dates.parse_feed_date, short_years)
 
 
 def test_other_dates_are_refused(check):
@@ -72,7 +73,8 @@ def test_other_dates_are_refused(check):
 
 
 def test_further_date_formats_apply_to_what_is_left_over(check):
-    cases = {" 06.01.2024": datetime(2024, 1, 6), "1/6/2024": datetime(2024, 1, 6), "31.02.2024": None}
+    day = datetime(2024, 1, 6)
+    cases = {" 06.01.2024": day, "1/6/2024": day, "31.02.2024": None}
     check(lambda cell: dates.parse_feed_date(cell, ["d/M/yyyy", "dd.MM.yyyy"]), cases)
 
 
@@ -94,7 +96,7 @@ def test_times_become_labels_and_utc(check):
 
 
 def test_measures_are_numbers_or_zero(check):
-    check(measures.coerce_measure, {" 7\t": 7.0, "1e3": 1000.0, "-.5": -0.5, "+6.": 6.0, None: None})
+    check(measures.coerce_measure, {" 7\t": 7.0, "1e3": 1e3, "-.5": -0.5, "+6.": 6.0, None: None})
     others = ["$5", "1,234", "1d", "NaN", "Infinity", "1e999", "0x10", ".", ""]
     check(measures.coerce_measure, dict.fromkeys(others, 0.0))
 
@@ -111,8 +113,8 @@ def test_decimals_follow_the_shortest_text(check):
 
 
 def test_keys_are_decoded_once(check):
-    cases = {"a+b%2B%C3%B1.csv": "a b+ñ.csv", "100%+of%2": "100% of%2", "%2541": "%41", "%zz": "%zz"}
-    check(paths.decode_key, cases)
+    cases = {"a+b%2B%C3%B1.csv": "a b+ñ.csv", "100%+of%2": "100% of%2", "%2541": "%41"}
+    check(paths.decode_key, {**cases, "%zz": "%zz"})
     check(lambda p: paths.decode_key(paths.encode_key(p)), {"a b/5%+ñ.csv": "a b/5%+ñ.csv"})
 
 

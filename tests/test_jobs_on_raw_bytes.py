@@ -53,7 +53,8 @@ def test_routing_publishes_outcomes_requests_and_alerts(spark, data_dir, one_by_
     assert_same(requests, [message for message in messages if message["report_name"]])
     alerts = lake.read(tables.UNKNOWN_VENDOR_ALERTS).drop("batch_id")
     zeros = [{"vendor": vendor, "score": 0} for vendor in one_by_one.vendors]
-    assert_same(alerts, [{**m, "scores": zeros} for m in messages if m["status"] == "unknown_vendor"])
+    unknown = [message for message in messages if message["status"] == "unknown_vendor"]
+    assert_same(alerts, [{**message, "scores": zeros} for message in unknown])
 
 
 def test_land_mail_attachments(spark, data_dir, one_by_one, tmp_path):
@@ -150,16 +151,16 @@ def test_grids(spark, data_dir, one_by_one, tmp_path, job, kind):
         for col_idx, cell in cells.items()
     ]
     assert_same(job(spark, data_dir, tmp_path), expected)
-    recorded = Lake(spark, tmp_path).read(tables.UNREADABLE_FILES).selectExpr("file_id AS object_id")
-    assert_same(recorded, [file for file in opened if not file["readable"]])
+    recorded = Lake(spark, tmp_path).read(tables.UNREADABLE_FILES)
+    unreadable = [file for file in opened if not file["readable"]]
+    assert_same(recorded.selectExpr("file_id AS object_id"), unreadable)
 
 
 def test_detect_header_rows(spark, data_dir, one_by_one):
-    expected = [
-        {**file, "header": None if file["header_idx"] is None else "|".join(file["header"].values())}
-        for file in one_by_one.landed
-        if file["grid"]
-    ]
+    def header(file: dict) -> str | None:
+        return None if file["header_idx"] is None else "|".join(file["header"].values())
+
+    expected = [{**file, "header": header(file)} for file in one_by_one.landed if file["grid"]]
     assert_same(files.detect_header_rows(spark, data_dir), expected)
 
 
@@ -190,7 +191,8 @@ def test_validate_landed_files(spark, data_dir, one_by_one, tmp_path):
     assert_same(files.validate_landed_files(spark, data_dir, tmp_path), expected)
     quarantine = Lake(spark, tmp_path / "validation").read(tables.QUARANTINE)
     faulty = [f for f in landed if f["verdict"] not in ("accepted", "duplicate", "unconfigured")]
-    assert_same(quarantine.selectExpr("file_id AS object_id", "reason AS verdict", "content"), faulty)
+    kept_whole = quarantine.selectExpr("file_id AS object_id", "reason AS verdict", "content")
+    assert_same(kept_whole, faulty)
 
 
 @pytest.mark.parametrize(
@@ -234,7 +236,8 @@ def test_staging_loads(spark, data_dir, one_by_one, tmp_path, job):
 
 
 def test_landing_to_fact(spark, data_dir, one_by_one):
-    assert_same(warehouse.landing_to_fact(spark, data_dir), one_by_one.load_totals(one_by_one.landed))
+    expected = one_by_one.load_totals(one_by_one.landed)
+    assert_same(warehouse.landing_to_fact(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("job", [warehouse.mail_to_fact, streams.stream_mail_to_fact])

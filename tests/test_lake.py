@@ -22,13 +22,14 @@ from tillfeed.sources.inputs import Inputs
 
 
 def test_a_batch_is_published_once(spark, tmp_path):
-    lake = Lake(spark, tmp_path)
+    lake = Lake(spark, tmp_path / "sales, 5% off")
     assert lake.read(DIM_STATE).collect() == []
     for batch_id, name in [("007", "first"), ("007", "replayed"), (8, "second")]:
         with lake.batch(batch_id) as batch:
             batch.append(DIM_STATE, frame(spark, DIM_STATE, [(1, name)]))
     assert tuples(lake.read(DIM_STATE)) == [(1, "first", "007"), (1, "second", "8")]
-    assert tuples(Inputs(spark, tmp_path).read(DIM_STATE)) == [(1, "first"), (1, "second")]
+    assert lake.batch_ids(DIM_STATE.folder) == ["007", "8"]
+    assert tuples(Inputs(spark, lake.root).read(DIM_STATE)) == [(1, "first"), (1, "second")]
 
 
 def test_a_broken_run_shows_nothing_and_is_resumed_under_its_id(spark, tmp_path, crash_before):

@@ -33,7 +33,8 @@ def geography(spark, rows: dict) -> Geography:
 
 def test_wildcard_join_means_null_or_equal(spark):
     values = list(product(["x", "y", None], repeat=2))
-    asked = spark.createDataFrame([(i, *v) for i, v in enumerate(values)], "i int, a string, b string")
+    numbered = [(i, *pair) for i, pair in enumerate(values)]
+    asked = spark.createDataFrame(numbered, "i int, a string, b string")
     listed = joins.with_wildcards(asked.withColumnRenamed("i", "j"), ["a", "b"])
     expected = [
         (i, j)
@@ -75,7 +76,9 @@ def test_as_of_join_carries_values_across_hours(spark):
 def test_new_ids_are_distinct_higher_and_independent_of_partitioning(spark, existing, floor):
     table = frame(spark, DIM_STATE, [(state_id,) for state_id in existing])
     names = spark.range(5_000).select(F.col("id").cast("string").alias("name"))
-    one, other = (tuples(with_new_ids(names.repartition(n), ["name"], table, "state_id")) for n in (1, 7))
+    one, other = (
+        tuples(with_new_ids(names.repartition(n), ["name"], table, "state_id")) for n in (1, 7)
+    )
     ids = {state_id for _, state_id in one}
     assert one == other and len(ids) == 5_000 and min(ids) > floor
 
@@ -99,20 +102,23 @@ def test_the_lowest_tier_wins_and_only_exact_matches_multiply(spark):
         "850000000031.0": [(3, 5)],
         **{unknown: [(0, None)] for unknown in ("1.2.3", " ", None)},
     }
-    lines = frame(spark, FEED_LINES, [{"line_no": n, "product_upc": u} for n, u in enumerate(cases)])
+    cells = [{"line_no": n, "product_upc": barcode} for n, barcode in enumerate(cases)]
+    lines = frame(spark, FEED_LINES, cells)
     expected = [(n, *match) for n, matches in enumerate(cases.values()) for match in matches]
     assert tuples(match_products(lines, products), "line_no", "prod_id", "match_tier") == expected
 
 
 def test_repair_touches_only_unknown_products_and_is_final(spark):
     products = frame(spark, DIM_PRODUCT, [(1, "111"), (2, "222"), (3, "222")])
-    rows = [(1, "222"), (0, " 222"), (0, " 222"), (None, "111.0"), (99, "111"), (None, "9"), (0, None)]
+    rows = [(1, "222"), (0, " 222"), (0, " 222"), (None, "111.0"), (99, "111")]
+    rows += [(None, "9"), (0, None)]
     staged = frame(spark, STAGED_ROWS, [{"prod_id": p, "product_upc": u} for p, u in rows])
     repaired = repair_products(staged, products, rematch_unknown(staged, products))
     assert tuples(repaired, "prod_id", "product_upc") == [
         *((0, None), (1, "111"), (1, "111.0"), (1, "222"), (2, " 222"), (2, " 222"), (None, "9"))
     ]
-    assert tuples(rematch_unknown(repaired, products), "product_upc", "prod_id") == [("", 0), ("9", 0)]
+    second_try = rematch_unknown(repaired, products)
+    assert tuples(second_try, "product_upc", "prod_id") == [("", 0), ("9", 0)]
 
 
 def test_sales_resolve_by_code_address_or_name(spark):
@@ -155,4 +161,5 @@ def test_without_locations_every_store_is_new_once(spark):
     lines = [{"file_id": 1, "line_no": 1, "vendor": v, "store_code": code} for v, code in cells]
     settings = Settings((FeedSpec("a", chain="Chain A"),))
     found = find_new_stores(frame(spark, FEED_LINES, lines), geography(spark, {}), settings)
-    assert tuples(found, "store", "store_code", "n_lines") == [("CHAIN A", "", 1), ("CHAIN A", "K2", 2)]
+    expected = [("CHAIN A", "", 1), ("CHAIN A", "K2", 2)]
+    assert tuples(found, "store", "store_code", "n_lines") == expected

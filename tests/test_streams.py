@@ -56,12 +56,14 @@ def _last_commit(folder: str, names: list[str]) -> list[str]:
 
 
 def test_mail_is_routed_once(in_two_arrivals, awkward_dir):
-    result = in_two_arrivals(streams.stream_route_mail, schemas.STORED_OBJECTS, tables.MAIL_OUTCOMES)
+    job = streams.stream_route_mail
+    result = in_two_arrivals(job, schemas.STORED_OBJECTS, tables.MAIL_OUTCOMES)
     assert_same(result, OneByOne(awkward_dir).messages)
 
 
 def test_csv_files_are_staged_once(in_two_arrivals, awkward_dir):
-    result = in_two_arrivals(streams.stream_autoload_staging, schemas.STORED_OBJECTS, tables.STAGING)
+    job = streams.stream_autoload_staging
+    result = in_two_arrivals(job, schemas.STORED_OBJECTS, tables.STAGING)
     assert_same(result, OneByOne(awkward_dir).staged_records())
 
 
@@ -74,7 +76,7 @@ def test_deliveries_and_weeks_are_transformed_once(spark, in_two_arrivals, awkwa
     assert len(claims) == len(dict(claims)) > 0
 
 
-def test_the_change_feed_hands_on_each_row_once(spark, in_two_arrivals, awkward_dir, tmp_path, lake):
+def test_each_insert_is_handed_on_once(spark, in_two_arrivals, awkward_dir, tmp_path, lake):
     job = streams.stream_staging_changes
     result = in_two_arrivals(job, schemas.STAGED_ROWS, tables.STAGING_CHANGES)
     assert_same(result, run_sql(streams_sql.STREAM_STAGING_CHANGES_SQL, awkward_dir))
@@ -83,14 +85,16 @@ def test_the_change_feed_hands_on_each_row_once(spark, in_two_arrivals, awkward_
 
 
 def test_audit_and_fact_equal_the_batch_load(in_two_arrivals, awkward_dir, lake):
-    result = in_two_arrivals(streams.stream_load_warehouse, schemas.STAGED_ROWS, tables.LOADED_FACTS)
+    job = streams.stream_load_warehouse
+    result = in_two_arrivals(job, schemas.STAGED_ROWS, tables.LOADED_FACTS)
     assert_same(result, run_sql(warehouse_sql.LOAD_FACT_SQL, awkward_dir))
     audit = lake.read(tables.AUDIT).select(*tables.AUDIT_COLUMNS)
     assert_same(audit, run_sql(warehouse_sql.LOAD_AUDIT_SQL, awkward_dir))
 
 
 def test_weekly_totals_count_each_row_once(in_two_arrivals, awkward_dir):
-    result = in_two_arrivals(streams.stream_weekly_totals, schemas.STAGED_ROWS, tables.WEEKLY_TOTALS)
+    job = streams.stream_weekly_totals
+    result = in_two_arrivals(job, schemas.STAGED_ROWS, tables.WEEKLY_TOTALS)
     assert_same(result, run_sql(streams_sql.STREAM_WEEKLY_TOTALS_SQL, awkward_dir))
 
 

@@ -12,7 +12,8 @@ class Folder:
     """A path on the file system that the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -33,7 +34,10 @@ class Folder:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # The paths cross over as one text, since asking for each would take a call per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{self.qualified()}/")[1:])
 
     def make(self) -> None:
         self._fs.mkdirs(self._path)

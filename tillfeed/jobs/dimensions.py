@@ -37,7 +37,7 @@ from tillfeed.session import concurrently
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.star import Star
-from tillfeed.sinks.tables import DIMENSION_DIGESTS, NEW_STORE_ALERTS
+from tillfeed.sinks.tables import DIMENSION_DIGESTS
 from tillfeed.sources.inputs import Inputs
 
 
@@ -121,7 +121,7 @@ def insert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = N
     star = Star(Lake(spark, out_dir), inputs.read)
     mentions = store_mentions(inputs.read(FEED_LINES), inputs.settings())
     with star.lake.next_batch("locations") as batch:
-        dimensions.grow_locations(batch, star, mentions)
+        new_stores = dimensions.grow_locations(batch, star, mentions)
     geography = replace(Geography.read(star.read), locations=star.without(DIM_LOCATION, batch.id))
     parents = {"city": DIM_CITY, **dimensions.AREA_TABLES}
     ids = [f"{place}_id" for place in ("city", "county", "state")]
@@ -133,7 +133,7 @@ def insert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = N
         for place, table in parents.items()
     }
     return (
-        places.new_locations(batch.read(NEW_STORE_ALERTS), geography)
+        places.new_locations(new_stores, geography)
         .withColumns(known)
         .select(
             *("loc_id", "loc_type", "loc_name", "store_code", *PLACE_COLUMNS),

@@ -41,7 +41,7 @@ def catalog_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = objects.landing_zone(Inputs(spark, data_dir).read(STORED_OBJECTS)).drop("content")
     name = F.col("file_name")
     return _select(
-        with_first_delivery(listing),
+        with_first_delivery(materialize(listing)),
         *("object_id", "vendor", "batch_label", "file_name"),
         *(base_name(name).alias("base_name"), extension(name).alias("extension")),
         *("size_bytes", "sha256", "first_object_id"),

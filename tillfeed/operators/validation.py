@@ -11,7 +11,6 @@ from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import MISSING_COLUMN, is_wide, only_lines
 from tillfeed.operators.matching import summarize_matches
 from tillfeed.schemas import FILE_KEY
-from tillfeed.scratch import materialize
 from tillfeed.settings import LAYOUTS, Settings
 from tillfeed.sources.objects import DELIVERY_KEY
 
@@ -25,7 +24,6 @@ UNMATCHED_PRODUCTS = "unmatched_products"
 
 def with_first_delivery(listing: DataFrame) -> DataFrame:
     """Add ``first_file_id``, the lowest id under which the same delivery arrived."""
-    listing = materialize(listing)
     firsts = listing.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("first_file_id"))
     return join_aggregate(listing, firsts, DELIVERY_KEY)
 

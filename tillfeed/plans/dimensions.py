@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillfeed.operators import places
 from tillfeed.operators.products import describe_products, find_new_products
-from tillfeed.operators.stores import Geography, distinct_stores, unknown_stores
+from tillfeed.operators.stores import GEOGRAPHY_TABLES, Geography, distinct_stores, unknown_stores
 from tillfeed.schemas import DIM_BRAND, DIM_CITY, DIM_COUNTY, DIM_LOCATION, DIM_PRODUCT, DIM_STATE
 from tillfeed.session import concurrently
 from tillfeed.settings import Settings
@@ -33,24 +33,35 @@ def grow_cities(batch: Batch, star: Star, rows: DataFrame) -> None:
 
 
 def grow_locations(batch: Batch, star: Star, mentions: DataFrame) -> DataFrame:
-    """Add the unknown stores among ``store_mentions``, with their places, and return them."""
-    new_stores = batch.append(
-        NEW_STORE_ALERTS,
-        lambda: unknown_stores(distinct_stores(mentions), Geography.read(star.read)),
-    )
-    concurrently(
+    """Add the unknown stores among ``store_mentions`` with their places; return those stores."""
+
+    def find() -> DataFrame:
+        return unknown_stores(distinct_stores(mentions), Geography.read(star.read))
+
+    new_stores, *_ = concurrently(
         batch.spark,
-        partial(star.adopt, DIM_LOCATION),
-        partial(grow_cities, batch, star, new_stores),
-        *(partial(grow_area, batch, star, new_stores, area) for area in AREA_TABLES),
+        partial(batch.append, NEW_STORE_ALERTS, find),
+        *(partial(star.adopt, table) for table in GEOGRAPHY_TABLES),
     )
-    added = places.new_locations(new_stores, Geography.read(star.read))
-    return star.grow(batch, DIM_LOCATION, added)
+    if not new_stores.isEmpty():
+        concurrently(
+            batch.spark,
+            partial(grow_cities, batch, star, new_stores),
+            *(partial(grow_area, batch, star, new_stores, area) for area in AREA_TABLES),
+        )
+        star.grow(batch, DIM_LOCATION, places.new_locations(new_stores, Geography.read(star.read)))
+    return new_stores
 
 
 def grow_products(batch: Batch, star: Star, lines: DataFrame, settings: Settings) -> DataFrame:
     """Add the competitor products that syndicated lines reveal, and return them."""
     products = star.read(DIM_PRODUCT)
     found = find_new_products(lines, products, star.read(DIM_BRAND), settings)
-    added = batch.append(NEW_PRODUCT_ALERTS, describe_products(found, products))
-    return star.grow(batch, DIM_PRODUCT, added)
+    added, _ = concurrently(
+        batch.spark,
+        partial(batch.append, NEW_PRODUCT_ALERTS, describe_products(found, products)),
+        partial(star.adopt, DIM_PRODUCT),
+    )
+    if not added.isEmpty():
+        star.grow(batch, DIM_PRODUCT, added)
+    return added.select(*DIM_PRODUCT.columns)

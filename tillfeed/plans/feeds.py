@@ -27,7 +27,7 @@ from tillfeed.sinks.csv import PART_ROWS, write_sales_csv
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
 from tillfeed.sources.grids import read_grid_blocks
-from tillfeed.sources.objects import LandedFiles
+from tillfeed.sources.objects import DELIVERY_KEY, LandedFiles
 
 _VERBATIM_COLUMNS = ("store_code", "store_name", "address", "city", "county", "state", "product")
 
@@ -39,12 +39,15 @@ def inspect_files(
 
     Returns a verdict per file, and the feed lines of all files that were opened.
     """
-    earlier = batch.lake.read(tables.ARRIVALS)
-    if settings.retry_rejected:
-        earlier = validation.settled_arrivals(earlier, batch.lake.read(tables.FILE_LEDGER))
-    arrivals = batch.append(
-        tables.ARRIVALS, lambda: validation.new_arrivals(files.listing, earlier)
-    )
+
+    def new_arrivals() -> DataFrame:
+        listing = materialize(files.listing)
+        earlier = batch.lake.recall(tables.ARRIVALS, listing, DELIVERY_KEY)
+        if settings.retry_rejected:
+            earlier = validation.settled_arrivals(earlier, batch.lake.read(tables.FILE_LEDGER))
+        return validation.new_arrivals(listing, earlier)
+
+    arrivals = batch.append(tables.ARRIVALS, new_arrivals)
     wanted = validation.worth_opening(arrivals, settings).select(*FILE_KEY, "file_name")
     extracted = materialize(extract_lines(read_grid_blocks(files.with_content(wanted)), settings))
     return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)

@@ -26,7 +26,9 @@ def journal_mail(batch: Batch, objects: DataFrame, settings: Settings) -> DataFr
     Attachments that could not be written before are tried again. Returns the batch's journal, with
     a row per message and per attachment that was considered.
     """
-    mail = routing.unfinished_mail(inbox(objects), batch.lake.read(tables.MAIL_JOURNAL))
+    received = inbox(objects)
+    earlier = batch.lake.recall(tables.MAIL_JOURNAL, received, ["object_id"])
+    mail = routing.unfinished_mail(received, earlier)
     routed = routing.route_messages(parse_messages(mail, with_content=True), settings)
     is_due = F.col("retry").isNull() | F.array_contains("retry", F.col("position"))
     due = routing.mail_journal(routed, settings).where(is_due)

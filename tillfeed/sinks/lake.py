@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillfeed.folders import Folder
 from tillfeed.schemas import BATCH_ID, Table
-from tillfeed.scratch import fresh_folder, scratch_scope
+from tillfeed.scratch import fresh_folder, materialize, scratch_scope
 
 # The batch that holds a table's starting rows. It sorts before every flow's batches.
 START = "0-start"
@@ -55,6 +55,15 @@ class Lake:
         reader = self.spark.read.schema(f"{table.ddl}, {BATCH_ID} string")
         return reader.option("basePath", root).parquet(*paths)
 
+    def recall(self, table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The published rows that share their ``keys`` with one of ``rows``.
+
+        For a small batch, a long history is then only scanned and never shuffled.
+        """
+        if not Folder(self.spark, self.path(table.folder)).exists():
+            return self.read(table)
+        return self.read(table).join(materialize(rows.select(*keys).distinct()), keys, "left_semi")
+
     @contextmanager
     def batch(self, batch_id: str | int) -> Iterator[Batch]:
         """Work on the batch with this id. Scratch data of the block is removed after it."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillfeed.folders import Folder
 from tillfeed.functions.dates import in_utc
 from tillfeed.functions.paths import encode_key
-from tillfeed.sources.inputs import BYTES_PER_TRIGGER
+from tillfeed.sources.inputs import ANY_AGE
 
+_BYTES_PER_TRIGGER = 64 << 30
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -20,7 +21,7 @@ def scan_folder(spark: SparkSession, root: str, streaming: bool = False) -> Data
     that start with ``.`` or ``_``, and a stream does not notice a file being overwritten.
     """
     if streaming:
-        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+        reader = spark.readStream.options(maxBytesPerTrigger=_BYTES_PER_TRIGGER, maxFileAge=ANY_AGE)
     else:
         reader = spark.read
     files = reader.schema(_BINARY_FILE_DDL).load(str(root), "binaryFile", recursiveFileLookup=True)

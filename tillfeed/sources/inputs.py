@@ -11,8 +11,10 @@ from tillfeed.schemas import BATCH_ID, FEED_RULES, Table
 from tillfeed.session import split_hot_keys
 from tillfeed.settings import Settings
 
-# A backlog is worked off in micro-batches of about this size, so a restart repeats little work.
-BYTES_PER_TRIGGER = 64 << 30
+# A backlog is worked off in micro-batches of this many files per core, so a restart repeats little.
+FILES_PER_CORE = 4
+# By default a file stream passes over files that are a week older than the newest it has seen.
+ANY_AGE = "36500d"
 
 
 class Inputs:
@@ -32,8 +34,9 @@ class Inputs:
         if Folder(self.spark, path).is_file():
             # A file stream takes a folder or a pattern; this pattern matches the one file.
             path = f"{self._data_dir}/{{{table.folder}}}"
-        reader = self.spark.readStream.schema(table.ddl)
-        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(path).drop(BATCH_ID)
+        files = FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files)
+        return reader.option("maxFileAge", ANY_AGE).parquet(path).drop(BATCH_ID)
 
     def settings(self, **options: Any) -> Settings:
         return Settings.from_rules(self.read(FEED_RULES), **options)
