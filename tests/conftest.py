@@ -37,7 +37,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any step that passes through zoned time.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("local[*]", conf)
+    # Two attempts per task, so that a test can lose the first.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.builders import add_rows, frame
-from tests.support.compare import tuples
+from tests.support.compare import assert_same, tuples
+from tillfeed.parallel import concurrently
 from tillfeed.plans.staging import export_files, read_exports
 from tillfeed.schemas import DIM_STATE, STAGED_ROWS
 from tillfeed.scratch import materialize, scratch_scope, shared_folder
-from tillfeed.session import concurrently
+from tillfeed.sinks.csv import read_sales_csv, write_sales_csv
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.landing import land_files
@@ -106,3 +110,34 @@ def test_a_long_file_is_exported_in_parts_and_a_new_export_replaces_them(spark,
     assert (folder / "2.csv").read_text().splitlines()[1] == ',,,,,,,,,,"a ""b""",,,,'
     second = [{**row, "file_id": 1, "product": "new"}]
     assert export("second", second) == [(1, "new", 1), (2, 'a "b"', 1)]
+
+
+def test_tasks_that_die_after_writing_leave_each_file_once(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    def after_a_loss(manifest):
+        return materialize(manifest.mapInArrow(lose_first_attempt, manifest.schema))
+
+    sales = [{"file_id": n % 5, "vendor": "v", "product": str(n)} for n in range(20)]
+    rows = frame(spark, STAGED_ROWS, sales).withColumn("batch_label", F.lit("t"))
+    files = rows.selectExpr("vendor", "product AS file_name", "CAST(product AS BINARY) AS content")
+    landed = after_a_loss(land_files(files, str(tmp_path / "landing"), F.lit("m")))
+    name, root = F.col("file_id").cast("string"), str(tmp_path / "csv")
+    written = after_a_loss(write_sales_csv(rows, root, name, part=F.lit(0)))
+    assert_same(read_sales_csv(written, root), rows)
+    assert (landed.count(), written.count()) == (20, 5)
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == 25
+
+
+def test_concurrent_actions_do_not_share_thread_local_properties(spark):
+    both_have_set = Barrier(2)
+
+    def set_and_get(value: str) -> str:
+        spark.sparkContext.setLocalProperty("owner", value)
+        both_have_set.wait(timeout=30)
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert concurrently(spark, lambda: set_and_get("a"), lambda: set_and_get("b")) == ["a", "b"]

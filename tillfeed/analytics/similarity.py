@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.text import name_key, word_set
 from tillfeed.operators.joins import join_aggregate
+from tillfeed.parallel import concurrently, spread
 from tillfeed.scratch import materialize
-from tillfeed.session import concurrently
 from tillfeed.settings import constant
 
 # Names of up to this many distinct words count as short.
@@ -41,7 +41,7 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
             if needed <= min(size, partner):
                 yield needed, partner
 
-    subsets = _word_subsets(sets, overlaps)
+    subsets = _word_subsets(spread(sets, "set_id"), overlaps)
     smaller = subsets.where(F.col("size") <= F.col("tag")).select(
         "subset", "size", "tag", *_side("a")
     )
@@ -99,13 +99,13 @@ def suggest_products(
         staged.sparkSession, lambda: materialize(unknown), lambda: materialize(named)
     )
     asked = _with_words(descriptions, "description")
-    sets = asked.select("set_id", "words").distinct()
+    sets = spread(asked.select("set_id", "words"), "set_id").distinct()
 
     def overlaps(size: int) -> Iterable[tuple[int, int]]:
         return ((shared, shared) for shared in range(ceil(size * threshold), size + 1))
 
     tightest = (
-        _word_subsets(listed, overlaps)
+        _word_subsets(spread(listed, "set_id"), overlaps)
         .groupBy("subset")
         .agg(F.min(F.struct("size", "set_id")).alias("product"))
     )

@@ -22,10 +22,13 @@ def last_segment(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def second_segment(path: Column) -> Column:
+    return F.get(F.split(path, "/"), 1)
+
+
 def path_vendor(path: Column) -> Column:
     """The vendor in ``prefix/vendor/[label/]name``."""
-    segments = F.split(path, "/")
-    return F.when(F.size(segments) >= 3, F.get(segments, 1)).otherwise(UNKNOWN_VENDOR)
+    return F.when(F.size(F.split(path, "/")) >= 3, second_segment(path)).otherwise(UNKNOWN_VENDOR)
 
 
 def path_batch_label(path: Column) -> Column:

@@ -23,6 +23,7 @@ from tillfeed.operators.stores import (
     store_mentions,
     stores_per_file,
 )
+from tillfeed.parallel import concurrently
 from tillfeed.plans import dimensions
 from tillfeed.schemas import (
     DIM_BRAND,
@@ -33,7 +34,6 @@ from tillfeed.schemas import (
     PLACE_COLUMNS,
 )
 from tillfeed.scratch import materialize
-from tillfeed.session import concurrently
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.star import Star

@@ -13,6 +13,7 @@ from tillfeed.operators.headers import header_changes, list_headers
 from tillfeed.operators.keys import highest_id
 from tillfeed.operators.layouts import WIDE_COLUMNS, extract_lines, only_lines
 from tillfeed.operators.validation import with_first_delivery
+from tillfeed.parallel import spread
 from tillfeed.plans import feeds
 from tillfeed.schemas import DIM_PRODUCT, FILE_KEY, LINE_COLUMNS, PLACE_COLUMNS, STORED_OBJECTS
 from tillfeed.scratch import materialize
@@ -169,7 +170,7 @@ def _landed(inputs: Inputs, formats: tuple[str, ...]) -> DataFrame:
 
 
 def _blocks(files: DataFrame) -> DataFrame:
-    return read_grid_blocks(objects.spread(files, "file_id"))
+    return read_grid_blocks(spread(files, "file_id"))
 
 
 def _feed_blocks(inputs: Inputs, settings: Settings, *layouts: str) -> DataFrame:

@@ -12,9 +12,9 @@ from tillfeed.operators.conform import content_problem, profile_files, stamp_wee
 from tillfeed.operators.matching import summarize_matches
 from tillfeed.operators.products import find_new_products
 from tillfeed.operators.stores import STORE_COLUMNS, Geography, store_mentions, stores_per_file
+from tillfeed.parallel import concurrently
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
-from tillfeed.session import concurrently
 from tillfeed.settings import Settings, constant
 
 MESSAGE_EVENTS = {

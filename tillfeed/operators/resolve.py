@@ -59,9 +59,8 @@ def audit_rows_by_geography(
 
     def resolve(sites: DataFrame) -> DataFrame:
         placed = _with_places(sites, geography, lambda every_id: every_id)
-        by_code = with_wildcards(stores, list(details))
-        located = _match_code_or_name(placed, keys, by_code, geography.locations)
-        return located.withColumn("keys_used", _keys_used())
+        index = _index(with_wildcards(stores, list(details)), geography.locations)
+        return _matches(placed, keys, index).withColumn("keys_used", _keys_used())
 
     barcodes = products.select(F.col("upc").alias("product_upc"), "prod_id")
     resolved = resolve_distinct(staged.drop("prod_id"), SITE_KEY, resolve)
@@ -79,21 +78,18 @@ def match_locations(sites: DataFrame, locations: DataFrame) -> DataFrame:
     A store matches by chain and code, and by address if the site has one. Any location matches if
     it is called what the site's ``store_name`` says, which is how markets are found.
     """
-
-    def keys(chain: str) -> dict[str, Column]:
-        name = trimmed_key(chain)
-        code = F.when(name.isNotNull(), F.col("store_code"))
-        return {"_code": code, "_chain": name, "_address": trimmed_key("address")}
-
-    stores = locations.where(F.col("loc_type") == STORE_TYPE)
-    by_code = with_wildcards(stores.select("loc_id", *_aliased(keys("loc_name"))), ["_address"])
-    return _match_code_or_name(sites, keys("store"), by_code, locations)
+    return _matches(sites, _site_code_keys(), _chain_index(locations))
 
 
 def count_locations(sites: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``n_locations``, the number of locations that match, to each distinct site."""
-    matches = match_locations(sites, locations)
-    return matches.groupBy(*sites.columns).agg(F.count("loc_id").alias("n_locations"))
+    """Add ``n_locations`` to each distinct site: its ``match_locations``, without listing them."""
+    keys = [*_site_code_keys(), "_name"]
+    counts = _chain_index(locations).groupBy(*keys).count()
+    return (
+        join_null_safe(_probes(sites, _site_code_keys()), counts, keys, "left")
+        .groupBy(*sites.columns)
+        .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_locations"))
+    )
 
 
 def with_fact_types(rows: DataFrame) -> DataFrame:
@@ -113,20 +109,45 @@ def fact_rows(audit: DataFrame) -> DataFrame:
     return audit.where(F.col("trans_date").isNotNull() & has_key)
 
 
-def _match_code_or_name(
-    sites: DataFrame, code_keys: Mapping[str, Column], by_code: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """Match by ``code_keys`` or by name. An OR is a nested loop, so each site probes twice."""
+def _code_keys(chain: Column) -> dict[str, Column]:
+    code = F.when(chain.isNotNull(), F.col("store_code"))
+    return {"_code": code, "_chain": chain, "_address": trimmed_key("address")}
+
+
+def _site_code_keys() -> dict[str, Column]:
+    """A site that is named after its chain finds all those stores by name, and none twice."""
+    return _code_keys(F.nullif(trimmed_key("store"), trimmed_key("store_name")))
+
+
+def _chain_index(locations: DataFrame) -> DataFrame:
+    stores = locations.where(F.col("loc_type") == STORE_TYPE)
+    keyed = stores.select("loc_id", *_aliased(_code_keys(trimmed_key("loc_name"))))
+    return _index(with_wildcards(keyed, ["_address"]), locations)
+
+
+def _index(by_code: DataFrame, locations: DataFrame) -> DataFrame:
+    """Location ids under their code keys with a null ``_name``, and under their name alone."""
     by_name = locations.select("loc_id", trimmed_key("loc_name").alias("_name"))
-    has_key = F.col("_code").isNotNull() | F.col("_name").isNotNull()
-    index = by_code.unionByName(by_name, allowMissingColumns=True).where(has_key)
+    return by_code.unionByName(by_name, allowMissingColumns=True).where(_has_key())
+
+
+def _probes(sites: DataFrame, code_keys: Mapping[str, Column]) -> DataFrame:
+    """Each site twice, keyed in both ways of ``_index``. An OR in a join would be a nested loop."""
     use_name = F.col("_use_name")
     keys = {name: F.when(~use_name, key) for name, key in code_keys.items()}
     keys["_name"] = F.when(use_name, trimmed_key("store_name"))
-    probes = sites.withColumn("_use_name", F.explode(F.lit([False, True]))).withColumns(keys)
-    matches = join_null_safe(probes.where(has_key), index, list(keys), "inner")
-    distinct_matches = matches.select(*sites.columns, "loc_id").distinct()
-    return join_null_safe(sites, distinct_matches, sites.columns, "left")
+    return sites.withColumn("_use_name", F.explode(F.lit([False, True]))).withColumns(keys)
+
+
+def _matches(sites: DataFrame, code_keys: Mapping[str, Column], index: DataFrame) -> DataFrame:
+    probes = _probes(sites, code_keys).where(_has_key())
+    hits = join_null_safe(probes, index, [*code_keys, "_name"], "inner")
+    found = hits.select(*sites.columns, "loc_id").distinct()
+    return join_null_safe(sites, found, sites.columns, "left")
+
+
+def _has_key() -> Column:
+    return F.coalesce("_code", "_name").isNotNull()
 
 
 def _with_places(

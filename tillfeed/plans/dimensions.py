@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tillfeed.operators import places
 from tillfeed.operators.products import describe_products, find_new_products
 from tillfeed.operators.stores import GEOGRAPHY_TABLES, Geography, distinct_stores, unknown_stores
+from tillfeed.parallel import concurrently
 from tillfeed.schemas import DIM_BRAND, DIM_CITY, DIM_COUNTY, DIM_LOCATION, DIM_PRODUCT, DIM_STATE
-from tillfeed.session import concurrently
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star

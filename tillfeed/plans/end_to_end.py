@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tillfeed.operators.alerts import load_summary
 from tillfeed.operators.keys import highest_id
 from tillfeed.operators.stores import Geography
+from tillfeed.parallel import concurrently
 from tillfeed.plans import feeds, mail
 from tillfeed.plans.staging import stage_rows
 from tillfeed.plans.warehouse import load_warehouse
 from tillfeed.schemas import DIM_LOCATION
-from tillfeed.session import concurrently
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star

@@ -16,11 +16,11 @@ from tillfeed.operators.conform import conform_measures, stamp_week_ending
 from tillfeed.operators.layouts import extract_lines, only_lines
 from tillfeed.operators.matching import match_products, require_products
 from tillfeed.operators.stores import store_mentions
+from tillfeed.parallel import concurrently
 from tillfeed.plans.dimensions import grow_locations, grow_products
 from tillfeed.plans.mail import publish_events
 from tillfeed.schemas import DIM_LOCATION, DIM_PRODUCT, FACT_POS, FILE_KEY
 from tillfeed.scratch import materialize
-from tillfeed.session import concurrently
 from tillfeed.settings import LAYOUTS, LONG, SYNDICATED, WIDE, Settings
 from tillfeed.sinks import tables
 from tillfeed.sinks.csv import PART_ROWS, write_sales_csv

@@ -9,8 +9,8 @@ from tillfeed.operators import routing
 from tillfeed.operators.alerts import mail_events
 from tillfeed.operators.keys import with_ordered_ids
 from tillfeed.operators.reports import choose_runs
+from tillfeed.parallel import concurrently
 from tillfeed.scratch import materialize
-from tillfeed.session import concurrently
 from tillfeed.settings import Settings
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Batch

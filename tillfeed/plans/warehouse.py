@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillfeed.operators import resolve, restatement
 from tillfeed.operators.stores import Geography
+from tillfeed.parallel import concurrently
 from tillfeed.schemas import CELL_KEY
-from tillfeed.session import concurrently
 from tillfeed.sinks import tables
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import START, Batch

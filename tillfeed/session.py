@@ -1,13 +1,9 @@
-"""Session set-up, and running independent Spark actions side by side."""
+"""Session set-up."""
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No join in this library carries a broadcast hint. Spark broadcasts a side whose size it has
@@ -45,14 +41,3 @@ def split_hot_keys(spark: SparkSession) -> None:
     for key, value in SKEW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions at once, so that a small write does not leave the cluster idle.
-
-    Results come in the order of ``actions``. All of them finish before an error is raised.
-    """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(contextvars.copy_context().run, inherit(a)) for a in actions]
-    return [action.result() for action in running]

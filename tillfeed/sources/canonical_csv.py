@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.dates import parse_iso_date, parse_iso_timestamp
 from tillfeed.functions.measures import parse_exact_number, parse_integer
+from tillfeed.functions.paths import second_segment
 from tillfeed.functions.text import non_empty
+from tillfeed.parallel import spread
 from tillfeed.schemas import FILE_KEY, SALE_COLUMNS
 from tillfeed.sources.grids import file_head, read_grid_blocks
-from tillfeed.sources.objects import CANONICAL_PREFIX, describe_files, spread, under
+from tillfeed.sources.objects import CANONICAL_PREFIX, describe_files, under
 
 _PARSERS = {
     "trans_date": parse_iso_timestamp,
@@ -28,7 +30,7 @@ _PARSERS = {
 def canonical_files(objects: DataFrame) -> DataFrame:
     """The finished CSV files in the store, without the leftovers of interrupted writes."""
     finished = under(objects, CANONICAL_PREFIX).where(F.col("object_key").endswith(".csv"))
-    return describe_files(spread(finished, "object_id"))
+    return describe_files(spread(finished, "object_id"), vendor_in=second_segment)
 
 
 def read_by_name(files: DataFrame) -> DataFrame:

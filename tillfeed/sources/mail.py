@@ -9,8 +9,9 @@ from tillfeed.codecs.batches import expand_rows
 from tillfeed.codecs.mime import decode_mail
 from tillfeed.functions.paths import last_segment
 from tillfeed.functions.text import stripped
+from tillfeed.parallel import spread
 from tillfeed.schemas import strings
-from tillfeed.sources.objects import MAIL_PREFIX, spread, under
+from tillfeed.sources.objects import MAIL_PREFIX, under
 
 TEXT_FIELDS = ("sender", "reply_to", "subject", "body")
 _MAIL_DDL = (

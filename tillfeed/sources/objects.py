@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions import paths
 from tillfeed.functions.dates import EPOCH
+from tillfeed.parallel import spread
 
 MAIL_PREFIX = "mail/"
 LANDING_PREFIX = "pos-files/"
@@ -36,23 +37,14 @@ def under(objects: DataFrame, prefix: str) -> DataFrame:
     return objects.where(F.col("object_key").startswith(prefix))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a small scan among all cores, since opening payloads costs far more than reading them.
-
-    A scan with more splits than there are cores stays as it is, so bulk bytes are never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
-
-
-def describe_files(objects: DataFrame) -> DataFrame:
+def describe_files(
+    objects: DataFrame, vendor_in: Callable[[Column], Column] = paths.path_vendor
+) -> DataFrame:
     """Objects as files: their id, what their key says, and their bytes with size and digest."""
     path, name = F.col("path"), paths.last_segment("path")
     return objects.withColumn("path", paths.decode_key("object_key")).select(
         F.col("object_id").alias("file_id"),
-        paths.path_vendor(path).alias("vendor"),
+        vendor_in(path).alias("vendor"),
         paths.path_batch_label(path).alias("batch_label"),
         name.alias("file_name"),
         "modified_at",
