@@ -45,14 +45,20 @@ PANEL_MAP = {
 }
 RULES = [
     rule(
-        *("alpha", 0, "long", LONG_MAP),
+        "alpha",
+        0,
+        "long",
+        LONG_MAP,
         keywords=["alpha", "alpha", "AMART"],
         from_email=["Feed@Alpha.example"],
         file_filter=["pos"],
         missing={"Store": ["Alpha Mart", "unused"], "EQ Units": ["2"]},
     ),
     rule(
-        *("bravo", 1, "wide", WIDE_MAP),
+        "bravo",
+        1,
+        "wide",
+        WIDE_MAP,
         keywords=["bravo"],
         subject_filter=["weekly report"],
         missing={"Store": ["Bravo's"], "EQ Units": ["-1"]},
@@ -78,15 +84,34 @@ ZIPS = ["01234", " 01234", "01234-5678", "1234.0", "99999", "none"]
 BARCODES = ["850000000017", "00850000000024", "0850000000031", "5", "55", "0", "X9", "x9", "1.2.3"]
 SPELLINGS = [
     *BARCODES,
-    *(" 850000000017\t", "085000000002", "850000000024", "85000000001.0", "850000000031.0"),
-    *("0.0", ".5", "5.", ".", "777000000001", "777000000002", "90071992547409931234"),
+    " 850000000017\t",
+    "085000000002",
+    "850000000024",
+    "85000000001.0",
+    "850000000031.0",
+    "0.0",
+    ".5",
+    "5.",
+    ".",
+    "777000000001",
+    "777000000002",
+    "90071992547409931234",
 ]
 WORDS = "Torvelle|kesk|Mint|MINT,|crème|6mg|20CT|5 pk|3 PACKS|ice|x2".split("|")
 BRANDS = ["TORVELLE", " torvelle", "Kesk", "KESK\t", "Unheard"]
 STRENGTHS = ["6mg", " 12 MG", "1.5mg", "Strong", "3 MILLIGRAM"]
 DATES = [
-    *("2026-01-06", "2026-01-07 ", "2026-01-07T02:30:00", "2025-03-09 02:30:00", "1/3/2026"),
-    *("12/27/25", "20251220", "dEc 13, 2025", "202601", "202553", "202548"),
+    "2026-01-06",
+    "2026-01-07 ",
+    "2026-01-07T02:30:00",
+    "2025-03-09 02:30:00",
+    "1/3/2026",
+    "12/27/25",
+    "20251220",
+    "dEc 13, 2025",
+    "202601",
+    "202553",
+    "202548",
 ]
 BAD_DATES = ["2026-02-30", "202654", "202600", "3.1.2026", "2026-1-6", "Sept 1, 2025", "13/1/26"]
 NUMBERS = ["5", "7", " 3.50 ", "-1", "1e2", "+.5", "6.", "0"]

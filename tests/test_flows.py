@@ -82,6 +82,19 @@ def test_later_runs_load_only_new_deliveries_weeks_stores_and_products(spark, sh
     assert lake.read(tables.FILE_LEDGER).count() == 8
 
 
+def test_the_chain_carries_on_what_earlier_jobs_left_in_its_lake(spark, shop, tmp_path):
+    # The message is made up for the test.
+    message = mail_bytes("feed@alpha.example", attachments=[("pos.csv", csv_bytes(LONG_ROWS))])
+    add_rows(shop, schemas.STORED_OBJECTS, [stored(50, "mail/m", message)])
+    land(shop, 1, {"bravo/w.csv": wide_file("202601")})
+    mail.route_mail(spark, shop, tmp_path / "mailed")
+    totals = warehouse.mail_to_fact(spark, shop, tmp_path / "mailed")
+    assert tuples(totals, "vendor", "n_rows") == [("alpha", 2)]
+    files.transform_wide_feed(spark, shop, tmp_path / "landed")
+    totals = warehouse.landing_to_fact(spark, shop, tmp_path / "landed")
+    assert tuples(totals, "vendor", "n_rows") == [("bravo", 2)]
+
+
 def test_the_chain_survives_a_crash_at_each_stage(spark, awkward_dir, tmp_path, crash_before):
     stages = [tables.FETCHED_REPORTS, tables.ARRIVALS, schemas.DIM_CITY, schemas.DIM_LOCATION]
     for table in [*stages, tables.STAGING, tables.LOADED_FACTS]:

@@ -23,6 +23,14 @@ def check(spark):
     return apply
 
 
+def read_date(cell, other_formats=()):
+    return dates.parse_feed_date(text.stripped(cell), other_formats)
+
+
+def read_measure(cell):
+    return measures.coerce_measure(text.stripped(cell))
+
+
 def test_stripping_removes_unicode_white_space_only(check):
     spaces = {c for c in map(chr, range(sys.maxunicode)) if c.isspace()} - set("\x1c\x1d\x1e\x1f")
     assert set(text.WHITE_SPACE) == spaces
@@ -49,7 +57,11 @@ def test_barcodes_become_whole_numbers_exactly(check):
 def test_each_tier_has_its_own_key(check):
     cases = {
         "00850000000024": [
-            *("00850000000024", "085000000002", "850000000024", "0085000000002", "850000000024")
+            "00850000000024",
+            "085000000002",
+            "850000000024",
+            "0085000000002",
+            "850000000024",
         ],
         "7": ["7", "", "7", "", "7"],
     }
@@ -58,7 +70,7 @@ def test_each_tier_has_its_own_key(check):
 
 def test_every_date_spelling_is_read(check):
     spellings = ["2024-01-06", "1/6/2024", "01/06/24 ", "20240106", "Jan 6, 2024", "JAN 06, 2024"]
-    check(dates.parse_feed_date, dict.fromkeys(spellings, datetime(2024, 1, 6)))
+    check(read_date, dict.fromkeys(spellings, datetime(2024, 1, 6)))
     skipped_by_daylight_saving = datetime(2025, 3, 9, 2, 30)
     check(dates.parse_feed_date, {"2025-03-09T02:30:00": skipped_by_daylight_saving})
     short_years = {"12/31/99": datetime(2099, 12, 31), "2/29/24": datetime(2024, 2, 29)}
@@ -75,7 +87,7 @@ def test_other_dates_are_refused(check):
 def test_further_date_formats_apply_to_what_is_left_over(check):
     day = datetime(2024, 1, 6)
     cases = {" 06.01.2024": day, "1/6/2024": day, "31.02.2024": None}
-    check(lambda cell: dates.parse_feed_date(cell, ["d/M/yyyy", "dd.MM.yyyy"]), cases)
+    check(lambda cell: read_date(cell, ["d/M/yyyy", "dd.MM.yyyy"]), cases)
 
 
 def test_year_weeks_agree_with_the_calendar(check):
@@ -96,7 +108,7 @@ def test_times_become_labels_and_utc(check):
 
 
 def test_measures_are_numbers_or_zero(check):
-    check(measures.coerce_measure, {" 7\t": 7.0, "1e3": 1e3, "-.5": -0.5, "+6.": 6.0, None: None})
+    check(read_measure, {" 7\t": 7.0, "1e3": 1e3, "-.5": -0.5, "+6.": 6.0, None: None})
     others = ["$5", "1,234", "1d", "NaN", "Infinity", "1e999", "0x10", ".", ""]
     check(measures.coerce_measure, dict.fromkeys(others, 0.0))
 

@@ -115,7 +115,13 @@ def test_repair_touches_only_unknown_products_and_is_final(spark):
     staged = frame(spark, STAGED_ROWS, [{"prod_id": p, "product_upc": u} for p, u in rows])
     repaired = repair_products(staged, products, rematch_unknown(staged, products))
     assert tuples(repaired, "prod_id", "product_upc") == [
-        *((0, None), (1, "111"), (1, "111.0"), (1, "222"), (2, " 222"), (2, " 222"), (None, "9"))
+        (0, None),
+        (1, "111"),
+        (1, "111.0"),
+        (1, "222"),
+        (2, " 222"),
+        (2, " 222"),
+        (None, "9"),
     ]
     second_try = rematch_unknown(repaired, products)
     assert tuples(second_try, "product_upc", "prod_id") == [("", 0), ("9", 0)]

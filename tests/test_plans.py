@@ -36,8 +36,13 @@ def no_broadcasts(set_conf):
 @pytest.mark.parametrize(
     "name",
     [
-        *("score_vendors", "latest_completed_runs", "mail_to_fact", "load_audit_by_geography"),
-        *("suggest_product_matches", "similar_product_names", "missing_store_weeks"),
+        "score_vendors",
+        "latest_completed_runs",
+        "mail_to_fact",
+        "load_audit_by_geography",
+        "suggest_product_matches",
+        "similar_product_names",
+        "missing_store_weeks",
     ],
 )
 def test_no_step_needs_all_pairs_a_broadcast_or_one_big_window(

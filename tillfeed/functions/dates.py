@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillfeed.functions.text import stripped
-
 EPOCH = "1970-01-01"
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
@@ -33,14 +31,13 @@ def parse_year_week(text: Column) -> Column:
     return F.date_add(first_monday, (text.substr(5, 2).cast("int") - 1) * 7 - 2)
 
 
-def parse_feed_date(cell: Column | str, other_formats: Sequence[str] = ()) -> Column:
-    """A feed's date cell as a timestamp; null if it is blank, impossible or oddly spelled.
+def parse_feed_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A stripped date cell as a timestamp; null if it is empty, impossible or oddly spelled.
 
     Accepted are ISO days with an optional time, ``YYYYWW``, ``M/d/yyyy``, ``M/d/yy``,
     ``yyyyMMdd`` and ``MMM d, yyyy``. The shape picks the spelling, so no parser is tried in vain.
     What is left over is tried against ``other_formats``, which are Spark datetime patterns.
     """
-    text = stripped(cell)
     iso = F.when(text.rlike(rf"\A{_ISO_DAY}(?:[ T]{_TIME})?\z"), text)
     iso = iso.when(text.rlike(_YEAR_WEEK), parse_year_week(text).cast("string"))
     for pattern, rewrite in DAY_SPELLINGS.items():

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillfeed.functions.text import stripped
-
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 QUANTITY_TOTAL = "decimal(28,2)"
@@ -18,23 +16,18 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def parse_exact_number(text: Column) -> Column:
+def parse_number(text: Column) -> Column:
     """A finite decimal number, else null. A plain cast would also take ``1d`` and ``NaN``."""
     value = text.try_cast("double")
     return F.when(text.rlike(_NUMBER) & is_finite(value), value)
 
 
-def parse_number(cell: Column | str) -> Column:
-    """``parse_exact_number`` for a cell that may be padded."""
-    return parse_exact_number(stripped(cell))
-
-
 def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def coerce_measure(cell: Column) -> Column:
-    """A cell's number; 0 if it holds anything else, and null if the file has no such column."""
+    """A stripped cell's number; 0 for other text, and null if the file has no such column."""
     return F.when(cell.isNotNull(), F.coalesce(parse_number(cell), F.lit(0.0)))
 
 

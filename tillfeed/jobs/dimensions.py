@@ -136,7 +136,11 @@ def insert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = N
         places.new_locations(new_stores, geography)
         .withColumns(known)
         .select(
-            *("loc_id", "loc_type", "loc_name", "store_code", *PLACE_COLUMNS),
+            "loc_id",
+            "loc_type",
+            "loc_name",
+            "store_code",
+            *PLACE_COLUMNS,
             *(f"known_{name}" for name in ids),
             *ids,
         )

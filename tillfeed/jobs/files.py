@@ -27,7 +27,8 @@ from tillfeed.sources.inputs import Inputs
 
 # A file in the object store is known to users by its object, and a line by its grid row.
 _STORE_NAMES = {"file_id": "object_id", "first_file_id": "first_object_id", "line_no": "row_idx"}
-_DATES = ("trans_date", "week_ending")
+_LINE = ("object_id", "row_idx")
+_BOOKING = ("vendor", "trans_date", "week_ending")
 _PRODUCT = ("product", "product_upc", "prod_id")
 _MEASURES = ("match_tier", "eq_units", "sales")
 
@@ -43,9 +44,15 @@ def catalog_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("file_name")
     return _select(
         with_first_delivery(materialize(listing)),
-        *("object_id", "vendor", "batch_label", "file_name"),
-        *(base_name(name).alias("base_name"), extension(name).alias("extension")),
-        *("size_bytes", "sha256", "first_object_id"),
+        "object_id",
+        "vendor",
+        "batch_label",
+        "file_name",
+        base_name(name).alias("base_name"),
+        extension(name).alias("extension"),
+        "size_bytes",
+        "sha256",
+        "first_object_id",
     )
 
 
@@ -119,29 +126,25 @@ def file_event_log(
 ) -> DataFrame:
     """Validate new landed files, and give the verdict on each as a JSON event."""
     events = file_events(_validated(Inputs(spark, data_dir), out_dir, options))
-    return _select(events, "object_id", "event", "vendor", "file_name", "event_at", "event_json")
+    return _select(events, "*")
 
 
 def transform_long_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Turn daily store files into canonical rows and CSV, adding new stores on the way."""
-    return _select(
-        _transformed(Inputs(spark, data_dir), out_dir, LONG, options),
-        *("object_id", "row_idx", "vendor", *_DATES, "store_code", "store", *PLACE_COLUMNS),
-        *(*_PRODUCT, *_MEASURES),
-    )
+    rows = _transformed(Inputs(spark, data_dir), out_dir, LONG, options)
+    store = ("store_code", "store", *PLACE_COLUMNS)
+    return _select(rows, *_LINE, *_BOOKING, *store, *_PRODUCT, *_MEASURES)
 
 
 def transform_wide_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Turn the latest week of week-per-column files into canonical rows, unless it is loaded."""
-    return _select(
-        _transformed(Inputs(spark, data_dir), out_dir, WIDE, options),
-        *("object_id", "row_idx", "col_idx", "vendor", *_DATES),
-        *("store_code", "store", "store_name", "city", *_PRODUCT, *_MEASURES),
-    )
+    rows = _transformed(Inputs(spark, data_dir), out_dir, WIDE, options)
+    store = ("store_code", "store", "store_name", "city")
+    return _select(rows, *_LINE, "col_idx", *_BOOKING, *store, *_PRODUCT, *_MEASURES)
 
 
 def transform_syndicated_feed(
@@ -154,10 +157,8 @@ def transform_syndicated_feed(
     inputs = Inputs(spark, data_dir)
     is_added = F.col("prod_id") > highest_id(inputs.read(DIM_PRODUCT), "prod_id")
     known = F.when(is_added, -1).otherwise(F.col("prod_id")).alias("known_prod_id")
-    return _select(
-        _transformed(inputs, out_dir, SYNDICATED, options),
-        *("object_id", "row_idx", "vendor", *_DATES, "store_name", *_PRODUCT, known, *_MEASURES),
-    )
+    rows = _transformed(inputs, out_dir, SYNDICATED, options)
+    return _select(rows, *_LINE, *_BOOKING, "store_name", *_PRODUCT, known, *_MEASURES)
 
 
 def _select(rows: DataFrame, *columns: Any) -> DataFrame:

@@ -17,6 +17,7 @@ from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
 from tillfeed.settings import Settings, constant
 
+EVENT_COLUMNS = ("event", "vendor", "file_name", "event_at", "event_json")
 MESSAGE_EVENTS = {
     routing.EMPTY_EMAIL: "email_empty",
     routing.NO_SENDER: "email_no_sender",
@@ -27,46 +28,32 @@ MESSAGE_EVENTS = {
 }
 
 
-def event_json(*fields: str) -> Column:
-    """A row's ``event`` and ``event_at`` as one line of JSON, with its non-null ``fields``."""
-    members = F.struct("event", iso_text(F.col("event_at")).alias("timestamp"), *fields)
-    return F.to_json(members, {"ignoreNullFields": "true"})
+def with_event(rows: DataFrame, event: Column, *details: str) -> DataFrame:
+    """Add ``event``, ``event_at``, and both as one line of JSON with the non-null ``details``."""
+    members = F.struct("event", iso_text(F.col("event_at")).alias("timestamp"), *details)
+    named = rows.withColumns({"event": event, "event_at": F.col("modified_at")})
+    return named.withColumn("event_json", F.to_json(members, {"ignoreNullFields": "true"}))
 
 
 def mail_events(journal: DataFrame) -> DataFrame:
     """One event per row of a landed mail journal."""
-    failure = F.col("landing_error")
+    is_message = F.col("position") == routing.MESSAGE_POSITION
     event = (
-        F.when(
-            F.col("position") == routing.MESSAGE_POSITION,
-            constant(MESSAGE_EVENTS, "map<string,string>")[F.col("status")],
-        )
-        .when(failure.isNotNull(), "upload_error")
+        F.when(is_message, constant(MESSAGE_EVENTS, "map<string,string>")[F.col("status")])
+        .when(F.col("landing_error").isNotNull(), "upload_error")
         .when(F.col("wanted"), "file_uploaded")
         .otherwise("file_skipped")
     )
-    details = ("object_id", "message_id", "vendor", "file_name", "report_name", "error")
-    return journal.withColumns(
-        {
-            "event": event,
-            "event_at": F.col("modified_at"),
-            "error": F.coalesce("decode_error", failure),
-        }
-    ).select(
-        *("object_id", "position", "event", "vendor", "file_name", "event_at"),
-        event_json(*details).alias("event_json"),
-    )
+    details = ("object_id", "message_id", "vendor", "file_name", "path", "report_name")
+    events = with_event(journal, event, *details, "decode_error", "landing_error")
+    return events.select("object_id", "position", *EVENT_COLUMNS)
 
 
 def file_events(verdicts: DataFrame) -> DataFrame:
     """One event per landed file, named after its verdict."""
     details = ("file_id", "vendor", "file_name", "size_bytes", "n_lines", "week_ending")
-    return verdicts.withColumns(
-        {"event": F.concat(F.lit("file_"), "verdict"), "event_at": F.col("modified_at")}
-    ).select(
-        *("file_id", "event", "vendor", "file_name", "event_at"),
-        event_json(*details).alias("event_json"),
-    )
+    events = with_event(verdicts, F.concat(F.lit("file_"), "verdict"), *details)
+    return events.select("file_id", *EVENT_COLUMNS)
 
 
 def unknown_senders(unrouted: DataFrame) -> DataFrame:

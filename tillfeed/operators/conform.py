@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.dates import nearest_saturday, parse_feed_date
 from tillfeed.functions.measures import coerce_measure, derive_units, parse_number
-from tillfeed.functions.text import non_blank, normalize_zip
+from tillfeed.functions.text import non_blank, normalize_zip, stripped
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
@@ -17,9 +17,10 @@ BAD_DATE = "bad_date"
 BAD_SALES = "bad_sales"
 
 
-def sold_at(settings: Settings) -> Column:
-    """A line's date cell as a timestamp."""
-    return parse_feed_date("trans_date", settings.date_formats)
+def with_sold_at(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``sold_at``, the ``trans_date`` cell as a timestamp; null if it cannot be read."""
+    parsed = parse_feed_date(F.col("sold_at"), settings.date_formats)
+    return lines.withColumn("sold_at", stripped("trans_date")).withColumn("sold_at", parsed)
 
 
 def profile_files(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -29,12 +30,12 @@ def profile_files(lines: DataFrame, settings: Settings) -> DataFrame:
     from money that is not a number. ``n_kept`` counts the lines that ``stamp_week_ending`` keeps.
     Lines are first counted per date cell, so each spelling is parsed once per file.
     """
-    underivable = settings.unit_price().isNotNull() & parse_number("sales").isNull()
+    underivable = settings.unit_price().isNotNull() & parse_number(stripped("sales")).isNull()
     unreadable = F.col("sold_at").isNull() & non_blank("trans_date").isNotNull()
     per_date = (
         lines.groupBy(*FILE_KEY, "trans_date")
         .agg(F.count("*").alias("n_lines"), F.max(underivable).alias(BAD_SALES))
-        .withColumn("sold_at", sold_at(settings))
+        .transform(with_sold_at, settings)
         .groupBy(*FILE_KEY, "sold_at")
         .agg(
             F.sum("n_lines").alias("n_lines"),
@@ -67,18 +68,25 @@ def stamp_week_ending(lines: DataFrame, profiles: DataFrame, settings: Settings)
     gets the columns of its file's profile, ``week_ending`` among them.
     """
     return (
-        lines.withColumn("trans_date", sold_at(settings))
+        with_sold_at(lines, settings)
         .transform(join_aggregate, profiles, FILE_KEY)
-        .where(~is_wide(settings) | (F.col("trans_date") == F.col("latest_at")))
+        .where(~is_wide(settings) | (F.col("sold_at") == F.col("latest_at")))
+        .withColumn("trans_date", F.col("sold_at"))
+        .drop("sold_at")
     )
 
 
+def read_measures(lines: DataFrame) -> DataFrame:
+    """Turn the ``sales`` and ``eq_units`` cells into numbers."""
+    measures = ("sales", "eq_units")
+    texts = lines.withColumns({name: stripped(name) for name in measures})
+    return texts.withColumns({name: coerce_measure(F.col(name)) for name in measures})
+
+
 def conform_measures(lines: DataFrame, settings: Settings) -> DataFrame:
     """Name the chain, read the measures as numbers, derive missing units, and cut postal codes."""
     price = settings.unit_price()
-    units = F.when(price.isNull(), coerce_measure(F.col("eq_units"))).otherwise(
-        derive_units(F.col("sales"), price)
-    )
-    return lines.withColumn("sales", coerce_measure(F.col("sales"))).withColumns(
+    units = F.when(price.isNull(), F.col("eq_units")).otherwise(derive_units(F.col("sales"), price))
+    return read_measures(lines).withColumns(
         {"eq_units": units, "store": settings.chain(), "postal_code": normalize_zip("postal_code")}
     )

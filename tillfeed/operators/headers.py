@@ -54,8 +54,10 @@ def header_changes(blocks: DataFrame, settings: Settings) -> DataFrame:
     """
     sent, mapped = F.col("sent"), F.col("mapped")
     changes = F.create_map(
-        *(F.lit("missing"), F.array_except(mapped, sent)),
-        *(F.lit("unmapped"), F.array_except(sent, mapped)),
+        F.lit("missing"),
+        F.array_except(mapped, sent),
+        F.lit("unmapped"),
+        F.array_except(sent, mapped),
     )
     return (
         with_header(first_blocks(blocks), settings)

@@ -21,8 +21,14 @@ TOTAL_WORDS = ("total", "grand")
 # The names under which a column map finds the parts of an unpivoted wide cell.
 WIDE_HEADERS = ["Week Label", "Sale", "Store_Code", "Store_Name", "Item", "UPC"]
 WIDE_COLUMNS = (
-    *("trans_date", "store_code", "store_name", "city"),
-    *("product", "product_upc", "sales", "eq_units"),
+    "trans_date",
+    "store_code",
+    "store_name",
+    "city",
+    "product",
+    "product_upc",
+    "sales",
+    "eq_units",
 )
 # A wide file starts with the store label and the item, under any headers.
 _WIDE_FIXED_COLUMNS = 2

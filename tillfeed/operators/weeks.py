@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfeed.functions.dates import nearest_saturday
-from tillfeed.functions.measures import coerce_measure
 from tillfeed.functions.text import non_blank
-from tillfeed.operators.conform import sold_at
+from tillfeed.operators.conform import read_measures, with_sold_at
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
@@ -73,7 +72,7 @@ def decide_weeks(profiles: DataFrame, taken: DataFrame, settings: Settings) -> D
 def backfill_weeks(lines: DataFrame, taken: DataFrame, settings: Settings) -> DataFrame:
     """The lines of every free week in wide files, each week from the first file that has it."""
     wide = lines.where(is_wide(settings) & settings.chain().isNotNull())
-    labels = wide.select(*_LABEL_KEY).distinct().withColumn("sold_at", sold_at(settings))
+    labels = with_sold_at(wide.select(*_LABEL_KEY).distinct(), settings)
     labels = materialize(labels.where(non_blank("trans_date").isNotNull()))
     offers = (
         labels.join(labels.where(F.col("sold_at").isNull()), FILE_KEY, "left_anti")
@@ -85,14 +84,8 @@ def backfill_weeks(lines: DataFrame, taken: DataFrame, settings: Settings) -> Da
         .where(F.col("file_id") == F.col("winner.file_id"))
         .select(*_LABEL_KEY, "week_ending")
     )
-    return join_aggregate(wide, chosen, _LABEL_KEY).select(
-        "file_id",
-        "line_no",
-        "vendor",
-        "week_ending",
-        *(non_blank(name).alias(name) for name in ("store_code", "product_upc")),
-        *(coerce_measure(F.col(name)).alias(name) for name in ("sales", "eq_units")),
-    )
+    recovered = read_measures(join_aggregate(wide, chosen, _LABEL_KEY))
+    return recovered.withColumns({name: non_blank(name) for name in ("store_code", "product_upc")})
 
 
 def _first_files(offers: DataFrame, taken: DataFrame, settings: Settings) -> DataFrame:

@@ -10,40 +10,61 @@ from tillfeed.operators.stores import Geography
 from tillfeed.parallel import concurrently
 from tillfeed.plans import feeds, mail
 from tillfeed.plans.staging import stage_rows
-from tillfeed.plans.warehouse import load_warehouse
+from tillfeed.plans.warehouse import load_audit, load_facts
 from tillfeed.schemas import DIM_LOCATION
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
-from tillfeed.sinks.tables import LOADED_FACTS
+from tillfeed.sinks.tables import CANONICAL_ROWS, LOADED_FACTS, MAIL_JOURNAL
 from tillfeed.sources.objects import LandedFiles
 
 
 def load_files(batch: Batch, files: LandedFiles, star: Star, settings: Settings) -> None:
-    """Transform new files of all layouts, and load their rows against the grown dimensions."""
-    rows = feeds.transform_files(batch, files, star, settings)
-    concurrently(
-        batch.spark,
-        lambda: load_warehouse(batch, stage_rows(batch, rows), Geography.read(star.read)),
-        lambda: feeds.publish_csv(batch, rows),
-    )
+    """Transform new files of all layouts, and load their rows against the grown dimensions.
+
+    Rows that a transform job has left in the same lake are loaded too.
+    """
+    feeds.transform_files(batch, files, star, settings)
+    for transformed in batch.lake.pending(CANONICAL_ROWS, LOADED_FACTS):
+        _load_canonical_rows(transformed, star)
 
 
 def load_mail(
     batch: Batch, objects: DataFrame, runs: DataFrame, star: Star, settings: Settings
 ) -> None:
-    """Route new mail, fetch the reports that it announces, and load all files landed that way."""
-    journal = mail.journal_mail(batch, objects, settings)
+    """Route new mail, fetch the reports that it announces, and load all files landed that way.
+
+    Mail that a routing job has left in the same lake is carried on too.
+    """
+    mail.journal_mail(batch, objects, settings)
+    for routed in batch.lake.pending(MAIL_JOURNAL, LOADED_FACTS):
+        load_files(routed, _land_reports(routed, runs, settings), star, settings)
+
+
+def loaded_totals(star: Star) -> DataFrame:
+    """Control totals per vendor and week over all facts that the lake has taken in."""
+    last_starting_id = highest_id(star.starting(DIM_LOCATION), "loc_id")
+    return load_summary(star.lake.read(LOADED_FACTS), last_starting_id)
+
+
+def _land_reports(batch: Batch, runs: DataFrame, settings: Settings) -> LandedFiles:
+    """Fetch a routed batch's reports, and return them together with its attachments."""
+    journal = batch.read(MAIL_JOURNAL)
     requests = mail.report_requests(journal)
     fetched, _ = concurrently(
         batch.spark,
         lambda: mail.fetch_reports(batch, requests, runs, settings.report_vendor),
         lambda: mail.publish_outcomes(batch, journal),
     )
-    load_files(batch, mail.register_landed(batch, journal, fetched, settings), star, settings)
+    return mail.register_landed(batch, journal, fetched, settings)
 
 
-def loaded_totals(star: Star) -> DataFrame:
-    """Control totals per vendor and week over all facts that the lake has taken in."""
-    last_starting_id = highest_id(star.starting(DIM_LOCATION), "loc_id")
-    return load_summary(star.lake.read(LOADED_FACTS), last_starting_id)
+def _load_canonical_rows(batch: Batch, star: Star) -> None:
+    """The facts come last, so a batch that has them is complete."""
+    rows = batch.read(CANONICAL_ROWS)
+    audit, _ = concurrently(
+        batch.spark,
+        lambda: load_audit(batch, stage_rows(batch, rows), Geography.read(star.read)),
+        lambda: feeds.publish_csv(batch, rows),
+    )
+    load_facts(batch, audit)

@@ -19,10 +19,14 @@ def load_audit(batch: Batch, staged: DataFrame, geography: Geography) -> DataFra
     return batch.append(tables.AUDIT, lambda: resolve.audit_rows(staged, geography))
 
 
+def load_facts(batch: Batch, audit: DataFrame) -> DataFrame:
+    """Append the batch's eligible audit rows to the fact table."""
+    return batch.append(tables.LOADED_FACTS, resolve.fact_rows(audit))
+
+
 def load_warehouse(batch: Batch, staged: DataFrame, geography: Geography) -> DataFrame:
     """Append to the audit table, and from the stored audit rows to the fact table."""
-    audit = load_audit(batch, staged, geography)
-    return batch.append(tables.LOADED_FACTS, resolve.fact_rows(audit))
+    return load_facts(batch, load_audit(batch, staged, geography))
 
 
 def merge_weeks(

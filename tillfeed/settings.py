@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillfeed.functions.measures import parse_number
+from tillfeed.functions.text import stripped
 from tillfeed.operators.rules import RULE_LISTS, parse_rules
 
 LONG = "long"
@@ -72,7 +73,7 @@ class Settings:
     @classmethod
     def from_rules(cls, feed_rules: DataFrame, **options: Any) -> Settings:
         """Load the settings from a ``feed_rules`` table."""
-        price = parse_number(F.get(F.col("missing")["EQ Units"], 0))
+        price = parse_number(stripped(F.get(F.col("missing")["EQ Units"], 0)))
         parsed = parse_rules(feed_rules).withColumns(
             {"chain": F.get(F.col("missing")["Store"], 0), "unit_price": F.when(price > 0, price)}
         )

@@ -55,6 +55,11 @@ class Lake:
         reader = self.spark.read.schema(f"{table.ddl}, {BATCH_ID} string")
         return reader.option("basePath", root).parquet(*paths)
 
+    def pending(self, source: Table, target: Table) -> list[Batch]:
+        """The batches that have reached ``source`` but not ``target``, whichever job made them."""
+        done = set(self.batch_ids(target.folder))
+        return [Batch(self, name) for name in self.batch_ids(source.folder) if name not in done]
+
     def recall(self, table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The published rows that share their ``keys`` with one of ``rows``.
 

@@ -58,8 +58,5 @@ def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
 def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
     """Numbered rows of ``land_files`` as files to transform. Only their paths are shuffled."""
     paths = manifest.select("file_id", "path")
-    listing = manifest.select(
-        *("file_id", "vendor", F.lit(None).cast("string").alias("batch_label")),
-        *("file_name", "modified_at", "size_bytes", "sha256"),
-    )
+    listing = manifest.drop("path").withColumn("batch_label", F.lit(None).cast("string"))
     return LandedFiles(listing, lambda rows: fetch_files(rows.join(paths, "file_id"), root))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillfeed.operators.stores import STORE_COLUMNS
-from tillfeed.schemas import DIM_PRODUCT, FACT_POS, SALE_DDL, STAGED_ROWS, Table, strings
+from tillfeed.schemas import DIM_PRODUCT, FACT_POS, FILE_KEY, SALE_DDL, STAGED_ROWS, Table, strings
 
 # Folders of files in other formats.
 LANDING_FOLDER = "pos-files"
@@ -105,15 +105,13 @@ REMATCHED_BARCODES = Table(
     "first_week date, last_week date",
 )
 EXPORTED_FILES = Table("exported_files", CANONICAL_FILES.ddl)
-AUDIT_COLUMNS = (
-    *("loc_id", "prod_id", "store_code", "city_id", "state_id", "county_id", "address"),
-    *("keys_used", "product_upc", "trans_date", "trans_qty", "total_sales"),
-)
 AUDIT = Table(
     "audit_pos",
-    f"{FACT_POS.ddl}, city_id bigint, state_id bigint, county_id bigint, "
-    f"{strings('store_code', 'address', 'keys_used', 'product_upc')}, {_FILE}",
+    "loc_id bigint, prod_id bigint, store_code string, city_id bigint, state_id bigint, "
+    "county_id bigint, address string, keys_used string, product_upc string, trans_date date, "
+    f"trans_qty decimal(18,2), total_sales decimal(18,4), {_FILE}",
 )
+AUDIT_COLUMNS = [name for name in AUDIT.columns if name not in FILE_KEY]
 GEOGRAPHY_AUDIT = Table("audit_pos_by_geography", AUDIT.ddl)
 LOADED_FACTS = Table(FACT_POS.name, f"{FACT_POS.ddl}, {_FILE}")
 

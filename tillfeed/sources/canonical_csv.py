@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.dates import parse_iso_date, parse_iso_timestamp
-from tillfeed.functions.measures import parse_exact_number, parse_integer
+from tillfeed.functions.measures import parse_integer, parse_number
 from tillfeed.functions.paths import second_segment
 from tillfeed.functions.text import non_empty
 from tillfeed.parallel import spread
@@ -22,8 +22,8 @@ _PARSERS = {
     "trans_date": parse_iso_timestamp,
     "week_ending": parse_iso_date,
     "prod_id": parse_integer,
-    "eq_units": parse_exact_number,
-    "sales": parse_exact_number,
+    "eq_units": parse_number,
+    "sales": parse_number,
 }
 
 
