@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder of input tables")
-    parser.add_argument("--out-dir", help="where the job keeps its tables, files and checkpoints")
+    parser.add_argument("--out-dir", help="where the job keeps its output; by default, in scratch")
     parser.add_argument("--batch-id", help="names a load of staged rows, so a replay adds nothing")
     parser.add_argument("--every", help="keep a stream running on this interval, e.g. '2 minutes'")
     parser.add_argument("--save", help="write the result to this new folder instead of showing it")

@@ -17,12 +17,9 @@ def as_whole_number(barcode: Column) -> Column:
 
     This works on the text, so it is exact at any length. Other text is left alone.
     """
-    digits = F.ltrim(F.substring_index(barcode, ".", 1), F.lit("0"))
-    return (
-        F.when(~barcode.rlike(r"\A(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"), barcode)
-        .when(digits == "", "0")
-        .otherwise(digits)
-    )
+    is_number = barcode.rlike(r"\A(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z")
+    digits = F.regexp_extract(F.concat(F.lit("0"), barcode), r"\A0*([0-9]+)", 1)
+    return F.when(is_number, digits).otherwise(barcode)
 
 
 def without_check_digit(barcode: Column) -> Column:
