@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.functions.text import or_empty
-from tillfeed.operators import places
 from tillfeed.operators.alerts import dimension_digests
-from tillfeed.operators.joins import join_null_safe
-from tillfeed.operators.keys import highest_id
+from tillfeed.operators.places import CITY_KEY
 from tillfeed.operators.products import find_new_products
 from tillfeed.operators.stores import (
     STORE_COLUMNS,
@@ -25,17 +20,10 @@ from tillfeed.operators.stores import (
 )
 from tillfeed.parallel import concurrently
 from tillfeed.plans import dimensions
-from tillfeed.schemas import (
-    DIM_BRAND,
-    DIM_CITY,
-    DIM_LOCATION,
-    DIM_PRODUCT,
-    FEED_LINES,
-    PLACE_COLUMNS,
-)
+from tillfeed.schemas import DIM_BRAND, DIM_PRODUCT, FEED_LINES, FILE_KEY
 from tillfeed.scratch import materialize
 from tillfeed.settings import Settings
-from tillfeed.sinks.lake import Lake
+from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.star import Star
 from tillfeed.sinks.tables import DIMENSION_DIGESTS
 from tillfeed.sources.inputs import Inputs
@@ -65,51 +53,33 @@ def upsert_states_counties(
     """Look up every state and county that the feeds name, inserting the missing ones."""
     inputs = Inputs(spark, data_dir)
     star = Star(Lake(spark, out_dir), inputs.read)
-    named = materialize(inputs.read(FEED_LINES).select(*places.AREAS).distinct())
-    with star.lake.next_batch("areas") as batch:
-        grow = partial(dimensions.grow_area, batch, star, named)
-        concurrently(spark, *(partial(grow, area) for area in places.AREAS))
-
-    def looked_up(area: str) -> DataFrame:
-        table, area_id = dimensions.AREA_TABLES[area], F.col(f"{area}_id")
-        ids = places.lowest_ids(places.area_keys(star.read(table), area))
-        added = area_id > highest_id(star.without(table, batch.id), f"{area}_id")
-        return (
-            places.named_areas(named, area)
-            .join(ids, area)
-            .select(
-                F.lit(area).alias("kind"),
-                F.col(area).alias("name"),
-                F.when(~added, area_id).alias("known_id"),
-                added.alias("added"),
-                area_id.alias("area_id"),
-            )
+
+    def look_up(batch: Batch, area: str) -> DataFrame:
+        known_id = F.col(f"known_{area}_id")
+        return dimensions.grow_area(batch, star, inputs.read(FEED_LINES), area).select(
+            F.lit(area).alias("kind"),
+            F.col(area).alias("name"),
+            known_id.alias("known_id"),
+            known_id.isNull().alias("added"),
+            F.col(f"{area}_id").alias("area_id"),
         )
 
-    return looked_up("state").unionByName(looked_up("county"))
+    with star.lake.next_batch("areas") as batch:
+        states, counties = concurrently(
+            spark, lambda: look_up(batch, "state"), lambda: look_up(batch, "county")
+        )
+    return states.unionByName(counties)
 
 
 def upsert_cities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Look up every city and postal code that the feeds name, inserting the missing ones."""
     inputs = Inputs(spark, data_dir)
     star = Star(Lake(spark, out_dir), inputs.read)
-    pairs = materialize(places.named_cities(inputs.read(FEED_LINES)))
     with star.lake.next_batch("cities") as batch:
-        dimensions.grow_cities(batch, star, pairs)
-    ids = places.lowest_ids(places.city_keys(star.read(DIM_CITY)))
-    inserted = batch.read(DIM_CITY).withColumnRenamed("postal_code", "inserted_code")
-    is_new = F.col("city_name").isNotNull()
-    return (
-        join_null_safe(pairs, ids, places.CITY_KEY, "inner")
-        .join(inserted, "city_id", "left")
-        .select(
-            F.col("city").alias("city_name"),
-            or_empty("postal_code").alias("postal_code"),
-            F.when(~is_new, F.col("city_id")).alias("known_id"),
-            (is_new & F.equal_null("postal_code", "inserted_code")).alias("added"),
-            "city_id",
-        )
-    )
+        spellings = materialize(inputs.read(FEED_LINES).select(*CITY_KEY).distinct())
+        looked_up = dimensions.grow_cities(batch, star, spellings)
+    names = {"city": "city_name", "known_city_id": "known_id"}
+    return looked_up.fillna({"postal_code": ""}).withColumnsRenamed(names)
 
 
 def insert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,30 +91,7 @@ def insert_locations(spark: SparkSession, data_dir: str, out_dir: str | None = N
     star = Star(Lake(spark, out_dir), inputs.read)
     mentions = store_mentions(inputs.read(FEED_LINES), inputs.settings())
     with star.lake.next_batch("locations") as batch:
-        new_stores = dimensions.grow_locations(batch, star, mentions)
-    geography = replace(Geography.read(star.read), locations=star.without(DIM_LOCATION, batch.id))
-    parents = {"city": DIM_CITY, **dimensions.AREA_TABLES}
-    ids = [f"{place}_id" for place in ("city", "county", "state")]
-    known = {
-        f"known_{place}_id": F.when(
-            F.col(f"{place}_id") <= highest_id(star.without(table, batch.id), f"{place}_id"),
-            F.col(f"{place}_id"),
-        )
-        for place, table in parents.items()
-    }
-    return (
-        places.new_locations(new_stores, geography)
-        .withColumns(known)
-        .select(
-            "loc_id",
-            "loc_type",
-            "loc_name",
-            "store_code",
-            *PLACE_COLUMNS,
-            *(f"known_{name}" for name in ids),
-            *ids,
-        )
-    )
+        return dimensions.grow_locations(batch, star, mentions).drop(*FILE_KEY)
 
 
 def detect_new_products(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:

@@ -202,6 +202,5 @@ def _transformed(
     landed = objects.landed_in_store(inputs.read(STORED_OBJECTS))
     files = landed.of_vendors(settings.vendors(layout))
     with lake.next_batch(f"{layout}_feed") as batch:
-        rows = feeds.transform_files(batch, files, Star(lake, inputs.read), settings, [layout])
-        feeds.publish_csv(batch, rows)
+        feeds.transform_files(batch, files, Star(lake, inputs.read), settings, [layout])
     return lake.read(tables.CANONICAL_ROWS).where(F.col("vendor").isin(settings.vendors(layout)))

@@ -15,8 +15,8 @@ from tillfeed.operators.joins import join_aggregate, join_null_safe, with_wildca
 from tillfeed.operators.keys import with_new_ids
 from tillfeed.operators.stores import STORE_COLUMNS, Geography
 from tillfeed.schemas import STORE_TYPE
+from tillfeed.scratch import materialize
 
-AREAS = ("state", "county")
 CITY_KEY = ["city", "postal_code"]
 
 Clean = Callable[[str], Column]
@@ -43,65 +43,73 @@ def lowest_ids(keys: DataFrame) -> DataFrame:
     return keys.groupBy(*key).agg(F.min(id_column).alias(id_column))
 
 
-def named_areas(rows: DataFrame, area: str) -> DataFrame:
-    """The distinct, non-blank names of an area."""
-    return rows.select(name_key(area).alias(area)).distinct().dropna()
+def look_up_areas(rows: DataFrame, dimension: DataFrame, area: str) -> DataFrame:
+    """Each distinct, non-blank name of an area with its id, which is new if the name is unlisted.
 
-
-def named_cities(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of a non-blank city and a postal code, which may be null."""
-    return (
-        rows.select(
-            name_key("city").alias("city"),
-            non_empty(zip_digits("postal_code")).alias("postal_code"),
-        )
-        .distinct()
-        .dropna(subset="city")
-    )
+    ``known_state_id`` or ``known_county_id`` repeats the id of a listed name, else it is null.
+    """
+    area_id, known_id = f"{area}_id", f"known_{area}_id"
+    listed = lowest_ids(area_keys(dimension, area)).withColumnRenamed(area_id, known_id)
+    names = rows.select(name_key(area).alias(area)).distinct().dropna().join(listed, area, "left")
+    numbered = with_new_ids(names, [area], dimension, area_id)
+    return numbered.withColumn(area_id, F.coalesce(known_id, area_id))
 
 
-def missing_areas(names: DataFrame, dimension: DataFrame, area: str) -> DataFrame:
-    """New dimension rows for the ``named_areas`` that are not listed."""
-    missing = names.join(area_keys(dimension, area), area, "left_anti")
-    numbered = with_new_ids(missing, [area], dimension, f"{area}_id")
-    return numbered.withColumnRenamed(area, f"{area}_name")
+def look_up_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each distinct pair of a non-blank city and a postal code with its id, like ``look_up_areas``.
 
+    A listed name with a new code is a new city. An unlisted name without a code takes the lowest
+    new id of that name if it also comes with codes; ``added`` is false for it then.
+    """
+    name, code = name_key("city"), non_empty(zip_digits("postal_code"))
+    pairs = rows.select(name, code).toDF(*CITY_KEY).distinct().dropna(subset="city")
+    listed = lowest_ids(city_keys(cities)).withColumnRenamed("city_id", "known_city_id")
+    numbered = with_new_ids(pairs, CITY_KEY, cities, "city_id")
+    namesakes = numbered.dropna().groupBy("city").agg(F.min("city_id").alias("namesake_id"))
+    shared_id = F.coalesce(
+        "known_city_id", F.when(F.col("postal_code").isNull(), F.col("namesake_id"))
+    )
+    return (
+        join_null_safe(numbered, listed, CITY_KEY, "left")
+        .transform(join_aggregate, namesakes, ["city"], "left")
+        .withColumns({"city_id": F.coalesce(shared_id, "city_id"), "added": shared_id.isNull()})
+        .drop("namesake_id")
+    )
 
-def missing_cities(pairs: DataFrame, cities: DataFrame) -> DataFrame:
-    """New city rows for the ``named_cities`` that are not listed.
 
-    A known name with a new code is a new city. A name without a code needs no row of its own if
-    it also comes with one.
-    """
-    coded = pairs.dropna().withColumn("postal_code", F.lit(None).cast("string"))
-    covered = city_keys(cities).select(*CITY_KEY).unionByName(coded).distinct()
-    missing = join_null_safe(pairs, covered, CITY_KEY, "left_anti")
-    return with_new_ids(missing, CITY_KEY, cities, "city_id").withColumnRenamed("city", "city_name")
+def added_areas(looked_up: DataFrame, area: str) -> DataFrame:
+    """The dimension rows behind the new ids of an area."""
+    new = looked_up.where(F.col(area).isNotNull() & F.col(f"known_{area}_id").isNull())
+    return new.select(f"{area}_id", F.col(area).alias(f"{area}_name")).distinct()
 
 
-def with_place_ids(rows: DataFrame, geography: Geography) -> DataFrame:
-    """Add the lowest ``city_id``, ``state_id`` and ``county_id`` for normalized place names."""
-    states = lowest_ids(area_keys(geography.states, "state"))
-    counties = lowest_ids(area_keys(geography.counties, "county"))
-    return (
-        join_null_safe(rows, lowest_ids(city_keys(geography.cities)), CITY_KEY, "left")
-        .transform(join_aggregate, states, ["state"], "left")
-        .transform(join_aggregate, counties, ["county"], "left")
+def added_cities(looked_up: DataFrame) -> DataFrame:
+    """The dimension rows behind new city ids."""
+    new = looked_up.where(F.col("city").isNotNull() & F.col("known_city_id").isNull())
+    return new.groupBy("city_id", F.col("city").alias("city_name")).agg(
+        F.max("postal_code").alias("postal_code")
     )
 
 
 def new_locations(new_stores: DataFrame, geography: Geography) -> DataFrame:
-    """One location per new store, given dimensions that already hold its places.
+    """One location per new store, with a new id and the looked-up ids of its places.
 
     The dimension cannot tell an empty cell from an absent column, so such stores merge here.
     """
-    stores = new_stores.groupBy(*(non_empty(name).alias(name) for name in STORE_COLUMNS)).agg(
-        F.min(non_empty("spelling")).alias("spelling")
+    first = F.min(F.struct("first_file_id", "vendor"))
+    stores = materialize(
+        new_stores.groupBy(*(non_empty(name).alias(name) for name in STORE_COLUMNS)).agg(
+            F.min(non_empty("spelling")).alias("spelling"),
+            first.first_file_id.alias("file_id"),
+            first.vendor.alias("vendor"),
+        )
     )
-    numbered = with_new_ids(stores, STORE_COLUMNS, geography.locations, "loc_id")
+    located = with_new_ids(stores, STORE_COLUMNS, geography.locations, "loc_id")
     return (
-        with_place_ids(numbered, geography)
+        join_null_safe(located, look_up_cities(stores, geography.cities), CITY_KEY, "left")
+        .join(look_up_areas(stores, geography.states, "state"), "state", "left")
+        .join(look_up_areas(stores, geography.counties, "county"), "county", "left")
         .withColumns({"loc_type": F.lit(STORE_TYPE), "store_code": F.col("spelling")})
         .withColumnRenamed("store", "loc_name")
-        .drop("spelling")
+        .drop("spelling", "added")
     )

@@ -1,4 +1,7 @@
-"""Growing the dimensions. Rows are only ever added, and a parent always before its child."""
+"""Growing the dimensions. Rows are only ever added, and a parent always before its child.
+
+Each step first publishes the ids that it has chosen, so a restart inserts exactly the same rows.
+"""
 
 from __future__ import annotations
 
@@ -14,43 +17,44 @@ from tillfeed.schemas import DIM_BRAND, DIM_CITY, DIM_COUNTY, DIM_LOCATION, DIM_
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
-from tillfeed.sinks.tables import NEW_PRODUCT_ALERTS, NEW_STORE_ALERTS
+from tillfeed.sinks.tables import AREA_LOOKUPS, CITY_LOOKUPS, NEW_PRODUCT_ALERTS, NEW_STORE_ALERTS
 
 AREA_TABLES = {"state": DIM_STATE, "county": DIM_COUNTY}
 
 
-def grow_area(batch: Batch, star: Star, rows: DataFrame, area: str) -> None:
-    """Add the states or counties that ``rows`` name and the dimension lacks."""
+def grow_area(batch: Batch, star: Star, rows: DataFrame, area: str) -> DataFrame:
+    """Look up the states or counties that ``rows`` name, and add the unlisted ones."""
     table = AREA_TABLES[area]
-    names = places.named_areas(rows, area)
-    star.grow(batch, table, places.missing_areas(names, star.read(table), area))
+    ids = batch.append(AREA_LOOKUPS[area], places.look_up_areas(rows, star.read(table), area))
+    star.grow(batch, table, places.added_areas(ids, area))
+    return ids
 
 
-def grow_cities(batch: Batch, star: Star, rows: DataFrame) -> None:
-    """Add the cities and postal codes that ``rows`` name and the dimension lacks."""
-    pairs = places.named_cities(rows)
-    star.grow(batch, DIM_CITY, places.missing_cities(pairs, star.read(DIM_CITY)))
+def grow_cities(batch: Batch, star: Star, rows: DataFrame) -> DataFrame:
+    """Look up the cities and postal codes that ``rows`` name, and add the unlisted ones."""
+    ids = batch.append(CITY_LOOKUPS, places.look_up_cities(rows, star.read(DIM_CITY)))
+    star.grow(batch, DIM_CITY, places.added_cities(ids))
+    return ids
 
 
 def grow_locations(batch: Batch, star: Star, mentions: DataFrame) -> DataFrame:
-    """Add the unknown stores among ``store_mentions`` with their places; return those stores."""
+    """Add the unknown stores among ``store_mentions`` with their places, and return them."""
 
-    def find() -> DataFrame:
-        return unknown_stores(distinct_stores(mentions), Geography.read(star.read))
+    def locations() -> DataFrame:
+        geography = Geography.read(star.read)
+        return places.new_locations(unknown_stores(distinct_stores(mentions), geography), geography)
 
-    new_stores, *_ = concurrently(
+    added, *_ = concurrently(
         batch.spark,
-        partial(batch.append, NEW_STORE_ALERTS, find),
+        partial(batch.append, NEW_STORE_ALERTS, locations),
         *(partial(star.adopt, table) for table in GEOGRAPHY_TABLES),
     )
-    if not new_stores.isEmpty():
-        concurrently(
-            batch.spark,
-            partial(grow_cities, batch, star, new_stores),
-            *(partial(grow_area, batch, star, new_stores, area) for area in AREA_TABLES),
-        )
-        star.grow(batch, DIM_LOCATION, places.new_locations(new_stores, Geography.read(star.read)))
-    return new_stores
+    if not added.isEmpty():
+        parents = {table: places.added_areas(added, area) for area, table in AREA_TABLES.items()}
+        parents[DIM_CITY] = places.added_cities(added)
+        concurrently(batch.spark, *(partial(star.grow, batch, *new) for new in parents.items()))
+        star.grow(batch, DIM_LOCATION, added)
+    return added
 
 
 def grow_products(batch: Batch, star: Star, lines: DataFrame, settings: Settings) -> DataFrame:

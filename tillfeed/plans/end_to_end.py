@@ -10,12 +10,12 @@ from tillfeed.operators.stores import Geography
 from tillfeed.parallel import concurrently
 from tillfeed.plans import feeds, mail
 from tillfeed.plans.staging import stage_rows
-from tillfeed.plans.warehouse import load_audit, load_facts
+from tillfeed.plans.warehouse import load_warehouse
 from tillfeed.schemas import DIM_LOCATION
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
-from tillfeed.sinks.tables import CANONICAL_ROWS, LOADED_FACTS, MAIL_JOURNAL
+from tillfeed.sinks.tables import CANONICAL_ROWS, LOADED_FACTS, MAIL_JOURNAL, TRANSFORMED_MARK
 from tillfeed.sources.objects import LandedFiles
 
 
@@ -25,8 +25,9 @@ def load_files(batch: Batch, files: LandedFiles, star: Star, settings: Settings)
     Rows that a transform job has left in the same lake are loaded too.
     """
     feeds.transform_files(batch, files, star, settings)
-    for transformed in batch.lake.pending(CANONICAL_ROWS, LOADED_FACTS):
-        _load_canonical_rows(transformed, star)
+    for transformed in batch.lake.pending(TRANSFORMED_MARK, LOADED_FACTS.folder):
+        staged = stage_rows(transformed, transformed.read(CANONICAL_ROWS))
+        load_warehouse(transformed, staged, Geography.read(star.read))
 
 
 def load_mail(
@@ -37,7 +38,7 @@ def load_mail(
     Mail that a routing job has left in the same lake is carried on too.
     """
     mail.journal_mail(batch, objects, settings)
-    for routed in batch.lake.pending(MAIL_JOURNAL, LOADED_FACTS):
+    for routed in batch.lake.pending(MAIL_JOURNAL.folder, LOADED_FACTS.folder):
         load_files(routed, _land_reports(routed, runs, settings), star, settings)
 
 
@@ -57,14 +58,3 @@ def _land_reports(batch: Batch, runs: DataFrame, settings: Settings) -> LandedFi
         lambda: mail.publish_outcomes(batch, journal),
     )
     return mail.register_landed(batch, journal, fetched, settings)
-
-
-def _load_canonical_rows(batch: Batch, star: Star) -> None:
-    """The facts come last, so a batch that has them is complete."""
-    rows = batch.read(CANONICAL_ROWS)
-    audit, _ = concurrently(
-        batch.spark,
-        lambda: load_audit(batch, stage_rows(batch, rows), Geography.read(star.read)),
-        lambda: feeds.publish_csv(batch, rows),
-    )
-    load_facts(batch, audit)

@@ -72,54 +72,49 @@ def transform_files(
     star: Star,
     settings: Settings,
     layouts: Collection[str] = LAYOUTS,
-) -> DataFrame:
-    """Validate new files, grow the dimensions from the good ones, and publish their rows.
+) -> None:
+    """Validate new files, grow the dimensions from the good ones, and publish rows and CSV.
 
     Products are added before barcodes are matched, so a panel file finds those that it brought.
     ``layouts`` names the layouts among the files; steps that only others need are left out.
     """
-    if batch.holds(tables.CANONICAL_ROWS.folder):
-        return batch.read(tables.CANONICAL_ROWS)
+    if not batch.holds(tables.TRANSFORMED_MARK):
+        _transform(batch, files, star, settings, layouts)
+        batch.mark(tables.TRANSFORMED_MARK)
+
+
+def _transform(
+    batch: Batch, files: LandedFiles, star: Star, settings: Settings, layouts: Collection[str]
+) -> None:
     require_products(star.read(DIM_PRODUCT))
-    verdicts, lines = inspect_files(batch, files, settings)
-    valid = verdicts = materialize(verdicts)
+    judged, lines = inspect_files(batch, files, settings)
+    verdicts = validated = materialize(judged)
 
     def grown_products() -> DataFrame:
         if SYNDICATED in layouts:
-            grow_products(batch, star, validation.of_accepted(lines, valid), settings)
+            grow_products(batch, star, validation.of_accepted(lines, validated), settings)
         return star.read(DIM_PRODUCT)
 
     if settings.reject_unmatched:
-        verdicts = materialize(validation.reject_unmatched(valid, lines, grown_products()))
+        verdicts = materialize(validation.reject_unmatched(validated, lines, grown_products()))
+
+    def publish_rows() -> None:
+        matched, loadable = concurrently(
+            batch.spark,
+            lambda: match_products(lines, grown_products()),
+            lambda: _loadable(batch, validation.accepted(verdicts), star, settings, layouts),
+        )
+        rows = batch.append(tables.CANONICAL_ROWS, _canonical_rows(matched, loadable, settings))
+        _publish_csv(batch, rows)
 
     def grow_stores() -> None:
         if LONG in layouts or WIDE in layouts:
             mentions = validation.of_accepted(store_mentions(lines, settings), verdicts)
             grow_locations(batch, star, mentions)
 
-    matched, loadable, *_ = concurrently(
-        batch.spark,
-        lambda: match_products(lines, grown_products()),
-        lambda: _loadable(batch, validation.accepted(verdicts), star, settings, layouts),
-        lambda: record_verdicts(batch, files, verdicts),
-        grow_stores,
-    )
-    return batch.append(tables.CANONICAL_ROWS, _canonical_rows(matched, loadable, settings))
-
-
-def publish_csv(batch: Batch, rows: DataFrame) -> None:
-    """Publish canonical rows as CSV by vendor, timestamp and base name.
-
-    The file's id follows its base name, since different deliveries may agree in all three.
-    """
-    manifest = write_sales_csv(
-        rows,
-        batch.lake.path(tables.CANONICAL_CSV_FOLDER),
-        name=F.concat_ws(".", "base_name", "file_id"),
-        part=F.floor(F.col("row_idx") / PART_ROWS),
-        order=["row_idx", "col_idx", "prod_id"],
+    concurrently(
+        batch.spark, publish_rows, grow_stores, lambda: record_verdicts(batch, files, verdicts)
     )
-    batch.append(tables.CANONICAL_FILES, manifest)
 
 
 def _loadable(
@@ -150,3 +145,18 @@ def _canonical_rows(matched: DataFrame, files: DataFrame, settings: Settings) ->
         .withColumns({name: non_empty(name) for name in _VERBATIM_COLUMNS})
         .withColumnRenamed("line_no", "row_idx")
     )
+
+
+def _publish_csv(batch: Batch, rows: DataFrame) -> None:
+    """Publish canonical rows as CSV by vendor, timestamp and base name.
+
+    The file's id follows its base name, since different deliveries may agree in all three.
+    """
+    manifest = write_sales_csv(
+        rows,
+        batch.lake.path(tables.CANONICAL_CSV_FOLDER),
+        name=F.concat_ws(".", "base_name", "file_id"),
+        part=F.floor(F.col("row_idx") / PART_ROWS),
+        order=["row_idx", "col_idx", "prod_id"],
+    )
+    batch.append(tables.CANONICAL_FILES, manifest)

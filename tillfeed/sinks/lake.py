@@ -55,10 +55,10 @@ class Lake:
         reader = self.spark.read.schema(f"{table.ddl}, {BATCH_ID} string")
         return reader.option("basePath", root).parquet(*paths)
 
-    def pending(self, source: Table, target: Table) -> list[Batch]:
-        """The batches that have reached ``source`` but not ``target``, whichever job made them."""
-        done = set(self.batch_ids(target.folder))
-        return [Batch(self, name) for name in self.batch_ids(source.folder) if name not in done]
+    def pending(self, source: str, target: str) -> list[Batch]:
+        """The batches in folder ``source`` but not yet in ``target``, whichever job made them."""
+        done = set(self.batch_ids(target))
+        return [Batch(self, name) for name in self.batch_ids(source) if name not in done]
 
     def recall(self, table: Table, rows: DataFrame, keys: list[str]) -> DataFrame:
         """The published rows that share their ``keys`` with one of ``rows``.
@@ -103,6 +103,10 @@ class Batch:
     def holds(self, folder: str) -> bool:
         return Folder(self.spark, self.path(folder)).exists()
 
+    def mark(self, folder: str) -> None:
+        """Enter this batch in ``folder`` without any rows, to say that a group of steps is done."""
+        Folder(self.spark, self.path(folder)).make()
+
     def publish(self, folder: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new path and make that this batch's part of ``folder``, once."""
         if not self.holds(folder):

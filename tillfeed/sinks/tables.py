@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
-from tillfeed.operators.stores import STORE_COLUMNS
-from tillfeed.schemas import DIM_PRODUCT, FACT_POS, FILE_KEY, SALE_DDL, STAGED_ROWS, Table, strings
+from tillfeed.schemas import (
+    DIM_PRODUCT,
+    FACT_POS,
+    FILE_KEY,
+    PLACE_COLUMNS,
+    SALE_DDL,
+    STAGED_ROWS,
+    Table,
+    strings,
+)
 
 # Folders of files in other formats.
 LANDING_FOLDER = "pos-files"
@@ -11,6 +19,8 @@ CANONICAL_CSV_FOLDER = "pos_transformed"
 EXPORT_FOLDER = "staging_export"
 MAIL_EVENTS_FOLDER = "mail_events"
 FILE_EVENTS_FOLDER = "file_events"
+# Lists the batches whose files have been through every step of the transform.
+TRANSFORMED_MARK = "_transformed"
 
 _FILE = "file_id bigint, vendor string"
 _STORED = "size_bytes bigint, sha256 string, path string"
@@ -82,10 +92,19 @@ BACKFILLED_ROWS = Table(
 )
 
 # Dimension upkeep.
+AREA_LOOKUPS = {
+    area: Table(f"{area}_lookups", f"{area} string, known_{area}_id bigint, {area}_id bigint")
+    for area in ("state", "county")
+}
+CITY_LOOKUPS = Table(
+    "city_lookups",
+    "city string, postal_code string, known_city_id bigint, added boolean, city_id bigint",
+)
 NEW_STORE_ALERTS = Table(
     "new_store_alerts",
-    f"vendor string, {strings(*STORE_COLUMNS)}, spelling string, n_lines bigint, "
-    "first_file_id bigint",
+    f"{_FILE}, loc_id bigint, loc_type int, {strings('loc_name', 'store_code', *PLACE_COLUMNS)}, "
+    "known_city_id bigint, known_county_id bigint, known_state_id bigint, "
+    "city_id bigint, county_id bigint, state_id bigint",
 )
 NEW_PRODUCT_ALERTS = Table(
     "new_product_alerts", f"{_FILE}, line_no bigint, brand string, {DIM_PRODUCT.ddl}"

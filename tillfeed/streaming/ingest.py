@@ -52,8 +52,7 @@ def start_transforming(
     """Turn each newly landed delivery into canonical CSV, growing the dimensions on the way."""
 
     def flow(batch: Batch, arrived: DataFrame) -> None:
-        rows = feeds.transform_files(batch, landed_in_store(arrived), star, settings)
-        feeds.publish_csv(batch, rows)
+        feeds.transform_files(batch, landed_in_store(arrived), star, settings)
 
     return start_flow(under(objects, LANDING_PREFIX), star.lake, "landing_stream", flow, every)
 
