@@ -1,19 +1,30 @@
 from __future__ import annotations
 
+import inspect
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.one_by_one import OneByOne
 from tillfeed.folders import Folder
 from tillfeed.schemas import Table
+from tillfeed.scratch import materialize
 from tillfeed.session import build_session
 from tillfeed.sinks.lake import START
 
 
+class Run(NamedTuple):
+    result: DataFrame
+    out_dir: Path
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -33,9 +44,6 @@ def spark(tmp_path_factory):
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny stages, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving shows up any step that passes through zoned time.
         "spark.sql.session.timeZone": "America/Chicago",
@@ -64,6 +72,28 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def runs(request, spark, data_dir, tmp_path_factory) -> dict[Callable, Future[Run]]:
+    """Run every job that a selected test wants, several at a time, as each mostly waits."""
+    root = tmp_path_factory.mktemp("lakes")
+
+    def start(job: Callable) -> Run:
+        out_dir = root / job.__name__
+        options = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
+        return Run(materialize(job(spark, data_dir, **options)), out_dir)
+
+    tests = (test for test in request.session.items if "run" in test.fixturenames)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(start, job) for job in jobs}
+
+
+@pytest.fixture
+def run(runs, job) -> Run:
+    """The finished run of the test's ``job`` parameter on ``data_dir``."""
+    return runs[job].result()
+
+
 @pytest.fixture(scope="session")
 def one_by_one(data_dir) -> OneByOne:
     return OneByOne(data_dir)

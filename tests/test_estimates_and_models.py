@@ -21,20 +21,21 @@ def log_error(pairs) -> float:
     return fmean(abs(math.log(float(guess)) - math.log(float(truth))) for guess, truth in pairs)
 
 
-def test_brand_reach_is_close_to_the_true_counts(spark, data_dir):
-    estimates = sales.approx_brand_reach(spark, data_dir)
+@pytest.mark.parametrize("job", [sales.approx_brand_reach])
+def test_brand_reach_is_close_to_the_true_counts(run, data_dir):
     exact = run_sql(sales_sql.EXACT_BRAND_REACH_SQL, data_dir)
-    assert_same(estimates.select("brand_id", "period", "n_facts"), exact)
+    assert_same(run.result.select("brand_id", "period", "n_facts"), exact)
     truth = {(row["brand_id"], row["period"]): row for row in exact}
-    for row in records(estimates):
+    for row in records(run.result):
         for name in ("n_locations", "n_listings"):
             true_count = truth[row["brand_id"], row["period"]][name]
             assert row[name] >= 1 and abs(row[name] - true_count) <= max(2, true_count / 10)
 
 
-def test_price_quantiles_are_prices_of_about_the_right_rank(spark, data_dir):
+@pytest.mark.parametrize("job", [sales.approx_price_quantiles])
+def test_price_quantiles_are_prices_of_about_the_right_rank(run, data_dir):
     prices = {r["prod_id"]: r["prices"] for r in run_sql(sales_sql.SORTED_PRICES_SQL, data_dir)}
-    rows = records(sales.approx_price_quantiles(spark, data_dir))
+    rows = records(run.result)
     assert {row["prod_id"]: row["n_rows"] for row in rows} == {k: len(v) for k, v in prices.items()}
     for row in rows:
         assert row["p10"] <= row["p50"] <= row["p90"]
@@ -44,45 +45,46 @@ def test_price_quantiles_are_prices_of_about_the_right_rank(spark, data_dir):
             assert first <= last and first - slack <= share * len(own) <= last + slack
 
 
-def test_volume_index_equals_a_dense_least_squares_fit(spark, data_dir):
+@pytest.mark.parametrize("job", [models.like_for_like_index])
+def test_volume_index_equals_a_dense_least_squares_fit(run, data_dir):
     weekly = pd.DataFrame(run_sql(models_sql.WEEKLY_STORE_VOLUME_SQL, data_dir))
     design = pd.get_dummies(weekly.trans_date, dtype=float).assign(target=np.log(weekly.units))
     centred = design - design.groupby(weekly.loc_id).transform("mean")
     target = centred.pop("target")
     effects = np.linalg.lstsq(centred, target, rcond=1e-9)[0]
     stores = weekly.trans_date.value_counts()
-    actual = {row.trans_date: row for row in models.like_for_like_index(spark, data_dir).collect()}
+    actual = {row.trans_date: row for row in run.result.collect()}
     assert {day: row.n_stores for day, row in actual.items()} == stores.to_dict()
     indexes = [actual[day].volume_index for day in centred.columns]
     assert indexes == pytest.approx(np.exp(effects), rel=1e-8)
 
 
-def test_brands_are_learned_from_names(spark, data_dir):
-    result = models.learn_product_brands(spark, data_dir)
+@pytest.mark.parametrize("job", [models.learn_product_brands])
+def test_brands_are_learned_from_names(run, data_dir):
     held_out = run_sql(models_sql.HELD_OUT_PRODUCTS_SQL, data_dir)
-    assert_same(result.select("prod_id", "brand_id"), held_out)
-    rows = records(result)
+    assert_same(run.result.select("prod_id", "brand_id"), held_out)
+    rows = records(run.result)
     taught = {row["brand_id"] for row in read_rows(data_dir, DIM_PRODUCT) if row["prod_id"] % 5}
     assert {row["predicted_brand_id"] for row in rows} <= taught - {None}
     hits = [r["predicted_brand_id"] == r["brand_id"] for r in rows if r["brand_id"] is not None]
     assert len(hits) < 50 or fmean(hits) >= 0.8
 
 
-def test_learned_prices_halve_the_error_of_a_flat_price(spark, data_dir):
-    result = models.learn_units_from_sales(spark, data_dir)
-    assert_same(result.drop("predicted_units"), run_sql(models_sql.HELD_OUT_SALES_SQL, data_dir))
-    rows = result.collect()
+@pytest.mark.parametrize("job", [models.learn_units_from_sales])
+def test_learned_prices_halve_the_error_of_a_flat_price(run, data_dir):
+    assert_same(run.result.drop("predicted_units"), run_sql(models_sql.HELD_OUT_SALES_SQL, data_dir))
+    rows = run.result.collect()
     assert all(0 < row.predicted_units < math.inf for row in rows)
     if len(rows) >= 300:
         flat = log_error((row.sales / 3.67, row.eq_units) for row in rows)
         assert log_error((row.predicted_units, row.eq_units) for row in rows) <= flat / 2
 
 
-def test_forecast_beats_repeating_the_last_week(spark, data_dir):
-    result = models.forecast_weekly_units(spark, data_dir)
+@pytest.mark.parametrize("job", [models.forecast_weekly_units])
+def test_forecast_beats_repeating_the_last_week(run, data_dir):
     expected = run_sql(models_sql.HELD_OUT_WEEKS_SQL, data_dir)
-    assert_same(result.drop("forecast_qty"), expected)
-    rows = result.collect()
+    assert_same(run.result.drop("forecast_qty"), expected)
+    rows = run.result.collect()
     assert all(0 < row.forecast_qty < math.inf for row in rows)
     judged = [(row.forecast_qty, row.actual_qty) for row in rows if row.actual_qty]
     if len(judged) >= 300:
@@ -90,11 +92,12 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
         assert log_error(judged) <= 0.9 * log_error(repeated)
 
 
-def test_segments_are_tight_and_their_distances_true(spark, data_dir):
+@pytest.mark.parametrize("job", [models.segment_stores])
+def test_segments_are_tight_and_their_distances_true(run, data_dir):
     units = pd.DataFrame(run_sql(models_sql.STORE_STRENGTH_UNITS_SQL, data_dir))
     units = units.pivot(index="loc_id", columns="strength", values="units").fillna(0)
     mixes = units.div(units.sum(axis=1), axis=0)
-    result = pd.DataFrame(records(models.segment_stores(spark, data_dir)))
+    result = pd.DataFrame(records(run.result))
     result = result.set_index("loc_id").sort_index()
     assert list(result.index) == list(mixes.index)
     assert list(result.trans_qty.astype(float)) == pytest.approx(list(units.sum(axis=1)))

@@ -24,10 +24,10 @@ def jobs_with_sql():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_returns_what_its_sql_states(spark, data_dir, job, sql):
-    actual, expected = job(spark, data_dir), run_sql(sql, data_dir)
-    assert all(actual.columns == list(row) for row in expected[:1])
-    assert_same(actual, expected)
+def test_job_returns_what_its_sql_states(run, data_dir, sql):
+    expected = run_sql(sql, data_dir)
+    assert all(run.result.columns == list(row) for row in expected[:1])
+    assert_same(run.result, expected)
 
 
 def added_rows(spark, data_dir, out_dir, table) -> dict[int, dict]:
@@ -41,26 +41,26 @@ def added_rows(spark, data_dir, out_dir, table) -> dict[int, dict]:
     return {row[id_column]: row for row in grown if row[id_column] > highest}
 
 
-def test_states_and_counties_are_looked_up_or_added_once(spark, data_dir, tmp_path):
-    result = dimensions.upsert_states_counties(spark, data_dir, tmp_path)
-    assert_same(result.drop("area_id"), run_sql(dimensions_sql.AREA_LOOKUP_SQL, data_dir))
-    rows = records(result)
-    again = records(dimensions.upsert_states_counties(spark, data_dir, tmp_path))
+@pytest.mark.parametrize("job", [dimensions.upsert_states_counties])
+def test_states_and_counties_are_looked_up_or_added_once(run, spark, data_dir, job):
+    assert_same(run.result.drop("area_id"), run_sql(dimensions_sql.AREA_LOOKUP_SQL, data_dir))
+    rows = records(run.result)
+    again = records(job(spark, data_dir, run.out_dir))
     assert_same(again, [{**row, "known_id": row["area_id"], "added": False} for row in rows])
     assert all(row["added"] or row["area_id"] == row["known_id"] for row in rows)
     for kind, table in {"state": schemas.DIM_STATE, "county": schemas.DIM_COUNTY}.items():
-        added = added_rows(spark, data_dir, tmp_path, table)
+        added = added_rows(spark, data_dir, run.out_dir, table)
         assert {area_id: row[f"{kind}_name"] for area_id, row in added.items()} == {
             row["area_id"]: row["name"] for row in rows if row["added"] and row["kind"] == kind
         }
 
 
-def test_cities_are_looked_up_or_added_once(spark, data_dir, tmp_path):
-    result = dimensions.upsert_cities(spark, data_dir, tmp_path)
-    assert_same(result.drop("city_id"), run_sql(dimensions_sql.CITY_LOOKUP_SQL, data_dir))
-    rows = records(result)
-    assert dimensions.upsert_cities(spark, data_dir, tmp_path).where("added").isEmpty()
-    added = added_rows(spark, data_dir, tmp_path, schemas.DIM_CITY)
+@pytest.mark.parametrize("job", [dimensions.upsert_cities])
+def test_cities_are_looked_up_or_added_once(run, spark, data_dir, job):
+    assert_same(run.result.drop("city_id"), run_sql(dimensions_sql.CITY_LOOKUP_SQL, data_dir))
+    rows = records(run.result)
+    assert job(spark, data_dir, run.out_dir).where("added").isEmpty()
+    added = added_rows(spark, data_dir, run.out_dir, schemas.DIM_CITY)
     inserted = [{**row, "postal_code": row["postal_code"] or None} for row in rows if row["added"]]
     assert_same(added.values(), inserted)
     for row in (row for row in rows if not row["added"]):
@@ -68,15 +68,16 @@ def test_cities_are_looked_up_or_added_once(spark, data_dir, tmp_path):
         assert row["city_id"] == (min(namesakes) if row["known_id"] is None else row["known_id"])
 
 
-def test_locations_are_added_once_and_point_to_their_places(spark, data_dir, tmp_path):
-    result = dimensions.insert_locations(spark, data_dir, tmp_path)
-    fixed = result.drop("loc_id", "city_id", "county_id", "state_id")
+@pytest.mark.parametrize("job", [dimensions.insert_locations])
+def test_locations_are_added_once_and_point_to_their_places(run, spark, data_dir, job):
+    fixed = run.result.drop("loc_id", "city_id", "county_id", "state_id")
     assert_same(fixed, run_sql(dimensions_sql.ADDED_LOCATIONS_SQL, data_dir))
-    rows = records(result)
-    assert dimensions.insert_locations(spark, data_dir, tmp_path).isEmpty()
-    assert_same(added_rows(spark, data_dir, tmp_path, schemas.DIM_LOCATION).values(), rows)
+    rows = records(run.result)
+    assert job(spark, data_dir, run.out_dir).isEmpty()
+    assert_same(added_rows(spark, data_dir, run.out_dir, schemas.DIM_LOCATION).values(), rows)
     for table in (schemas.DIM_CITY, schemas.DIM_COUNTY, schemas.DIM_STATE):
-        place, added = table.name.removeprefix("dim_"), added_rows(spark, data_dir, tmp_path, table)
+        place = table.name.removeprefix("dim_")
+        added = added_rows(spark, data_dir, run.out_dir, table)
         for row in rows:
             place_id, known_id = row[f"{place}_id"], row[f"known_{place}_id"]
             if row[place] is None or known_id is not None:
@@ -85,22 +86,22 @@ def test_locations_are_added_once_and_point_to_their_places(spark, data_dir, tmp
                 assert added[place_id][f"{place}_name"] == row[place]
 
 
-def test_products_are_added_once(spark, data_dir, tmp_path):
-    result = dimensions.insert_products(spark, data_dir, tmp_path)
-    assert_same(result.drop("prod_id"), run_sql(dimensions_sql.ADDED_PRODUCTS_SQL, data_dir))
-    assert dimensions.insert_products(spark, data_dir, tmp_path).isEmpty()
-    assert_same(result, added_rows(spark, data_dir, tmp_path, schemas.DIM_PRODUCT).values())
+@pytest.mark.parametrize("job", [dimensions.insert_products])
+def test_products_are_added_once(run, spark, data_dir, job):
+    assert_same(run.result.drop("prod_id"), run_sql(dimensions_sql.ADDED_PRODUCTS_SQL, data_dir))
+    assert job(spark, data_dir, run.out_dir).isEmpty()
+    assert_same(run.result, added_rows(spark, data_dir, run.out_dir, schemas.DIM_PRODUCT).values())
 
 
-def test_product_stream_adds_the_same_products(spark, data_dir, tmp_path):
-    result = streams.stream_grow_products(spark, data_dir, tmp_path)
-    assert_same(result.drop("prod_id"), run_sql(dimensions_sql.ADDED_PRODUCTS_SQL, data_dir))
-    assert_same(result, added_rows(spark, data_dir, tmp_path, schemas.DIM_PRODUCT).values())
+@pytest.mark.parametrize("job", [streams.stream_grow_products])
+def test_product_stream_adds_the_same_products(run, spark, data_dir):
+    assert_same(run.result.drop("prod_id"), run_sql(dimensions_sql.ADDED_PRODUCTS_SQL, data_dir))
+    assert_same(run.result, added_rows(spark, data_dir, run.out_dir, schemas.DIM_PRODUCT).values())
 
 
-def test_store_stream_adds_each_new_pair(spark, data_dir):
-    result = streams.stream_grow_stores(spark, data_dir)
+@pytest.mark.parametrize("job", [streams.stream_grow_stores])
+def test_store_stream_adds_each_new_pair(run, data_dir):
     expected = run_sql(streams_sql.GROWN_STORES_SQL, data_dir)
-    assert_same(result.drop("n_added"), expected)
+    assert_same(run.result.drop("n_added"), expected)
     bounds = {(row["store"], row["store_code"]): row["at_most"] for row in expected}
-    assert all(1 <= row.n_added <= bounds[row.store, row.store_code] for row in result.collect())
+    assert all(1 <= row.n_added <= bounds[row.store, row.store_code] for row in run.result.collect())

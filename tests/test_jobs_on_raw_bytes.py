@@ -27,28 +27,31 @@ def deliveries(rows, vendor=None) -> set[tuple]:
     return {(vendor or r["vendor"], r["file_name"], r["sha256"]) for r in rows if r["sha256"]}
 
 
-def test_parse_mail(spark, data_dir, one_by_one):
-    assert_same(mail.parse_mail(spark, data_dir), one_by_one.messages)
+@pytest.mark.parametrize("job", [mail.parse_mail])
+def test_parse_mail(run, one_by_one):
+    assert_same(run.result, one_by_one.messages)
 
 
-def test_list_mail_attachments(spark, data_dir, one_by_one):
-    assert_same(mail.list_mail_attachments(spark, data_dir), one_by_one.attachments)
+@pytest.mark.parametrize("job", [mail.list_mail_attachments])
+def test_list_mail_attachments(run, one_by_one):
+    assert_same(run.result, one_by_one.attachments)
 
 
-def test_score_vendors(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [mail.score_vendors])
+def test_score_vendors(run, one_by_one):
     expected = [
         {**message, "vendor": vendor, "score": score}
         for message in one_by_one.messages
         for vendor, score in message["scores"].items()
         if message["sender"]
     ]
-    assert_same(mail.score_vendors(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
 @pytest.mark.parametrize("job", [mail.route_mail, streams.stream_route_mail])
-def test_routing_publishes_outcomes_requests_and_alerts(spark, data_dir, one_by_one, tmp_path, job):
-    messages, lake = one_by_one.messages, Lake(spark, tmp_path)
-    assert_same(job(spark, data_dir, tmp_path), messages)
+def test_routing_publishes_outcomes_requests_and_alerts(run, spark, one_by_one):
+    messages, lake = one_by_one.messages, Lake(spark, run.out_dir)
+    assert_same(run.result, messages)
     requests = lake.read(tables.REPORT_REQUESTS).drop("batch_id")
     assert_same(requests, [message for message in messages if message["report_name"]])
     alerts = lake.read(tables.UNKNOWN_VENDOR_ALERTS).drop("batch_id")
@@ -57,13 +60,15 @@ def test_routing_publishes_outcomes_requests_and_alerts(spark, data_dir, one_by_
     assert_same(alerts, [{**message, "scores": zeros} for message in unknown])
 
 
-def test_land_mail_attachments(spark, data_dir, one_by_one, tmp_path):
+@pytest.mark.parametrize("job", [mail.land_mail_attachments])
+def test_land_mail_attachments(run, one_by_one):
     kept = [part for part in one_by_one.attachments if part.get("kept")]
-    assert_same(mail.land_mail_attachments(spark, data_dir, tmp_path), kept)
-    assert landed_on_disk(tmp_path) == deliveries(kept)
+    assert_same(run.result, kept)
+    assert landed_on_disk(run.out_dir) == deliveries(kept)
 
 
-def test_mail_event_log(spark, data_dir, one_by_one, tmp_path):
+@pytest.mark.parametrize("job", [mail.mail_event_log])
+def test_mail_event_log(run, one_by_one):
     names = {
         "empty_email": "email_empty",
         "no_sender": "email_no_sender",
@@ -80,18 +85,19 @@ def test_mail_event_log(spark, data_dir, one_by_one, tmp_path):
         for part in one_by_one.attachments
         if "kept" in part
     ]
-    events = mail.mail_event_log(spark, data_dir, tmp_path)
-    assert_same(events.drop("event_json"), [{**e, "event_at": e["modified_at"]} for e in expected])
-    rows = records(events)
+    assert_same(run.result.drop("event_json"), [{**e, "event_at": e["modified_at"]} for e in expected])
+    rows = records(run.result)
     for row in rows:
         members = json.loads(row["event_json"])
         assert datetime.fromisoformat(members["timestamp"]) == row["event_at"]
         assert all(members.get(n) == row[n] for n in ("event", "object_id", "vendor", "file_name"))
-    written = [x for p in tmp_path.glob("mail_events/*/part-*") for x in p.read_text().splitlines()]
+    logs = run.out_dir.glob("mail_events/*/part-*")
+    written = [line for log in logs for line in log.read_text().splitlines()]
     assert sorted(written) == sorted(row["event_json"] for row in rows)
 
 
-def test_unknown_sender_alerts(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [mail.unknown_sender_alerts])
+def test_unknown_sender_alerts(run, one_by_one):
     senders = defaultdict(list)
     for message in sorted(one_by_one.messages, key=lambda m: (m["modified_at"], m["object_id"])):
         if message["status"] == "unknown_vendor":
@@ -108,41 +114,45 @@ def test_unknown_sender_alerts(spark, data_dir, one_by_one):
         }
         for sender, sent in senders.items()
     ]
-    assert_same(mail.unknown_sender_alerts(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_extract_report_names(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [mail.extract_report_names])
+def test_extract_report_names(run, one_by_one):
     notices = [message for message in one_by_one.messages if NOTIFIER in message["sender"].lower()]
-    assert_same(mail.extract_report_names(spark, data_dir), notices)
+    assert_same(run.result, notices)
 
 
-def test_latest_completed_runs(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [mail.latest_completed_runs])
+def test_latest_completed_runs(run, one_by_one):
     names = Counter(m["report_name"].lower() for m in one_by_one.messages if m["report_name"])
     expected = []
     for name, count in names.items():
         runs = one_by_one.finished_runs(name)
         newest = runs[-1] if runs else dict.fromkeys(["run_id", "run_name", "ended_at"])
         expected.append({**newest, "report_name": name, "n_notices": count, "n_runs": len(runs)})
-    assert_same(mail.latest_completed_runs(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
-def test_expand_report_archives(spark, data_dir, one_by_one, tmp_path):
+@pytest.mark.parametrize("job", [mail.expand_report_archives])
+def test_archives_are_expanded_once(run, spark, data_dir, one_by_one, job):
     expected = [member for run in one_by_one.runs for member in unpack(run)]
-    for _ in range(2):
-        assert_same(mail.expand_report_archives(spark, data_dir, tmp_path), expected)
-    assert landed_on_disk(tmp_path) == deliveries(expected, "panelith")
+    assert_same(run.result, expected)
+    assert_same(job(spark, data_dir, run.out_dir), expected)
+    assert landed_on_disk(run.out_dir) == deliveries(expected, "panelith")
 
 
-def test_fetch_notified_reports(spark, data_dir, one_by_one, tmp_path):
-    for _ in range(2):
-        assert_same(mail.fetch_notified_reports(spark, data_dir, tmp_path), one_by_one.fetched)
-    assert landed_on_disk(tmp_path) == deliveries(one_by_one.fetched, "panelith")
+@pytest.mark.parametrize("job", [mail.fetch_notified_reports])
+def test_notified_reports_are_fetched_once(run, spark, data_dir, one_by_one, job):
+    assert_same(run.result, one_by_one.fetched)
+    assert_same(job(spark, data_dir, run.out_dir), one_by_one.fetched)
+    assert landed_on_disk(run.out_dir) == deliveries(one_by_one.fetched, "panelith")
 
 
 @pytest.mark.parametrize(
     ("job", "kind"), [(files.read_csv_grid, "csv"), (files.read_workbook_grid, "xlsx")]
 )
-def test_grids(spark, data_dir, one_by_one, tmp_path, job, kind):
+def test_grids(run, spark, one_by_one, kind):
     opened = [file for file in one_by_one.landed if file["kind"] == kind]
     expected = [
         {**file, "row_idx": row_idx, "col_idx": col_idx, "cell": cell}
@@ -150,29 +160,31 @@ def test_grids(spark, data_dir, one_by_one, tmp_path, job, kind):
         for row_idx, cells in file["grid"].items()
         for col_idx, cell in cells.items()
     ]
-    assert_same(job(spark, data_dir, tmp_path), expected)
-    recorded = Lake(spark, tmp_path).read(tables.UNREADABLE_FILES)
+    assert_same(run.result, expected)
+    recorded = Lake(spark, run.out_dir).read(tables.UNREADABLE_FILES)
     unreadable = [file for file in opened if not file["readable"]]
     assert_same(recorded.selectExpr("file_id AS object_id"), unreadable)
 
 
-def test_detect_header_rows(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [files.detect_header_rows])
+def test_detect_header_rows(run, one_by_one):
     def header(file: dict) -> str | None:
         return None if file["header_idx"] is None else "|".join(file["header"].values())
 
     expected = [{**file, "header": header(file)} for file in one_by_one.landed if file["grid"]]
-    assert_same(files.detect_header_rows(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
 @pytest.mark.parametrize(
     ("job", "is_wide"), [(files.map_feed_columns, False), (files.unpivot_wide_weeks, True)]
 )
-def test_lines(spark, data_dir, one_by_one, job, is_wide):
+def test_lines(run, one_by_one, is_wide):
     lines = [line for file in one_by_one.landed for line in file["lines"]]
-    assert_same(job(spark, data_dir), [line for line in lines if ("col_idx" in line) == is_wide])
+    assert_same(run.result, [line for line in lines if ("col_idx" in line) == is_wide])
 
 
-def test_header_drift(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [files.header_drift])
+def test_header_drift(run, one_by_one):
     seen = defaultdict(list)
     for file in one_by_one.landed:
         sent, mapped = {*file["header"].values()} - {""}, {*file["rules"]["columns"].values()}
@@ -180,16 +192,16 @@ def test_header_drift(spark, data_dir, one_by_one):
             for header in sent ^ mapped:
                 kind = "missing" if header in mapped else "unmapped"
                 seen[file["vendor"], kind, header].append(file["modified_at"])
-    actual = files.header_drift(spark, data_dir)
     expected = [(*change, len(times), min(times), max(times)) for change, times in seen.items()]
-    assert_same(actual, [dict(zip(actual.columns, row)) for row in expected])
+    assert_same(run.result, [dict(zip(run.result.columns, row)) for row in expected])
 
 
-def test_validate_landed_files(spark, data_dir, one_by_one, tmp_path):
+@pytest.mark.parametrize("job", [files.validate_landed_files])
+def test_validate_landed_files(run, spark, one_by_one):
     landed = one_by_one.landed
     expected = [{**f, "n_lines": len(f["lines"]) * (f["verdict"] == "accepted")} for f in landed]
-    assert_same(files.validate_landed_files(spark, data_dir, tmp_path), expected)
-    quarantine = Lake(spark, tmp_path / "validation").read(tables.QUARANTINE)
+    assert_same(run.result, expected)
+    quarantine = Lake(spark, run.out_dir / "validation").read(tables.QUARANTINE)
     faulty = [f for f in landed if f["verdict"] not in ("accepted", "duplicate", "unconfigured")]
     kept_whole = quarantine.selectExpr("file_id AS object_id", "reason AS verdict", "content")
     assert_same(kept_whole, faulty)
@@ -203,18 +215,18 @@ def test_validate_landed_files(spark, data_dir, one_by_one, tmp_path):
         (files.transform_syndicated_feed, "syndicated"),
     ],
 )
-def test_transforms(spark, data_dir, one_by_one, tmp_path, job, layout):
-    actual = job(spark, data_dir, tmp_path)
+def test_transforms(run, one_by_one, layout):
     expected = one_by_one.canonical_rows(one_by_one.landed, layout)
-    assert_same(actual.drop("prod_id") if layout == "syndicated" else actual, expected)
+    assert_same(run.result.drop("prod_id") if layout == "syndicated" else run.result, expected)
     written = {
         (path.parts[-3], int(path.stem.rpartition(".")[2])): len(csv_records(path.read_bytes())) - 1
-        for path in tmp_path.glob("pos_transformed/*/*/*.csv")
+        for path in run.out_dir.glob("pos_transformed/*/*/*.csv")
     }
     assert written == Counter((row["vendor"], row["object_id"]) for row in expected)
 
 
-def test_stream_transform_landing(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [streams.stream_transform_landing])
+def test_stream_transform_landing(run, one_by_one):
     arrivals = Counter((f["vendor"], f["file_name"], f["sha256"]) for f in one_by_one.landed)
     expected = [
         {
@@ -226,27 +238,30 @@ def test_stream_transform_landing(spark, data_dir, one_by_one):
         for file in one_by_one.landed
         if file["verdict"] != "duplicate"
     ]
-    assert_same(streams.stream_transform_landing(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
 @pytest.mark.parametrize("job", [warehouse.load_staging_csv, streams.stream_autoload_staging])
-def test_staging_loads(spark, data_dir, one_by_one, tmp_path, job):
-    for _ in range(2):
-        assert_same(job(spark, data_dir, tmp_path), one_by_one.staged_records())
+def test_csv_files_are_loaded_once(run, spark, data_dir, one_by_one, job):
+    expected = one_by_one.staged_records()
+    assert_same(run.result, expected)
+    assert_same(job(spark, data_dir, run.out_dir), expected)
 
 
-def test_landing_to_fact(spark, data_dir, one_by_one):
+@pytest.mark.parametrize("job", [warehouse.landing_to_fact])
+def test_landing_to_fact(run, one_by_one):
     expected = one_by_one.load_totals(one_by_one.landed)
-    assert_same(warehouse.landing_to_fact(spark, data_dir), expected)
+    assert_same(run.result, expected)
 
 
 @pytest.mark.parametrize("job", [warehouse.mail_to_fact, streams.stream_mail_to_fact])
-def test_mail_to_fact(spark, data_dir, one_by_one, job):
-    assert_same(job(spark, data_dir), one_by_one.load_totals(one_by_one.mailed))
+def test_mail_to_fact(run, one_by_one):
+    assert_same(run.result, one_by_one.load_totals(one_by_one.mailed))
 
 
-def test_file_event_log(spark, data_dir, one_by_one):
-    events = [json.loads(row.event_json) for row in files.file_event_log(spark, data_dir).collect()]
+@pytest.mark.parametrize("job", [files.file_event_log])
+def test_file_event_log(run, one_by_one):
+    events = [json.loads(row.event_json) for row in run.result.collect()]
     assert sorted((event["file_id"], event["event"], event["file_name"]) for event in events) == [
         (file["object_id"], f"file_{file['verdict']}", file["file_name"])
         for file in one_by_one.landed

@@ -135,12 +135,15 @@ def rolling_trends(facts: DataFrame, locations: DataFrame, products: DataFrame)
         .groupBy("prod_id", "trans_date")
         .agg(total_quantity().alias("trans_qty"))
     )
-    frames = {f"qty_{weeks}w": days_back(["prod_id"], weeks * 7 - 1) for weeks in TRAILING_WEEKS}
-    frames["qty_year_ago"] = days_back(["prod_id"], YEAR_DAYS, YEAR_DAYS)
-    sums = {
-        name: F.sum("trans_qty").over(frame).cast(QUANTITY_TOTAL) for name, frame in frames.items()
-    }
-    trends = of_listed_products(weekly, products).withColumns(sums)
+
+    def sold_until(days_ago: int) -> Column:
+        return F.coalesce(F.sum("trans_qty").over(days_back(["prod_id"], None, days_ago)), F.lit(0))
+
+    # A difference of running totals costs one addition per row, however long the span is.
+    sums = {f"qty_{weeks}w": sold_until(0) - sold_until(weeks * 7) for weeks in TRAILING_WEEKS}
+    sums["qty_year_ago"] = F.max("trans_qty").over(days_back(["prod_id"], YEAR_DAYS, YEAR_DAYS))
+    typed = {name: total.cast(QUANTITY_TOTAL) for name, total in sums.items()}
+    trends = of_listed_products(weekly, products).withColumns(typed)
     return trends.withColumn("year_ratio", _year_ratio("trans_qty"))
 
 

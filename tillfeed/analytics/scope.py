@@ -53,7 +53,8 @@ def measured_sales(staged: DataFrame, settings: Settings) -> DataFrame:
     return staged.where(usable & settings.unit_price().isNull())
 
 
-def days_back(keys: list[str], farthest: int, nearest: int = 0) -> WindowSpec:
+def days_back(keys: list[str], farthest: int | None, nearest: int = 0) -> WindowSpec:
     """A frame by calendar distance, so gaps do not stretch it. It holds one row per date."""
     by_date = Window.partitionBy(*keys).orderBy(F.unix_date("trans_date"))
-    return by_date.rangeBetween(-farthest, -nearest)
+    start = Window.unboundedPreceding if farthest is None else -farthest
+    return by_date.rangeBetween(start, -nearest)

@@ -32,6 +32,12 @@ def summarize_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.summarize_matches(inputs.read(FEED_LINES), inputs.read(DIM_PRODUCT))
 
 
+def list_unmatched_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each vendor's barcodes that find no product, as a work list for the dimension."""
+    inputs = Inputs(spark, data_dir)
+    return matching.unmatched_barcodes(inputs.read(FEED_LINES), inputs.read(DIM_PRODUCT))
+
+
 def stamp_week_ending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse each line's date and book its file to a Saturday; record files with a bad date."""
     inputs = Inputs(spark, data_dir)

@@ -31,7 +31,7 @@ matches AS (
 )"""
 
 _MATCHED_CTES = f"""
-coded AS (SELECT file_id, line_no, vendor, {non_blank("product_upc")} AS u FROM feed_lines),
+coded AS (SELECT file_id, line_no, vendor, product, {non_blank("product_upc")} AS u FROM feed_lines),
 barcodes AS (SELECT DISTINCT u FROM coded),
 {MATCH_CTES},
 matched AS (SELECT * FROM coded LEFT JOIN matches USING (u))"""
@@ -99,6 +99,13 @@ SELECT file_id, vendor, count(DISTINCT line_no) AS n_lines, count(*) AS n_rows,
 FROM matched GROUP BY file_id, vendor
 """
 
+LIST_UNMATCHED_BARCODES_SQL = f"""
+WITH {_MATCHED_CTES}
+SELECT vendor, u AS product_upc, count(*) AS n_lines, count(DISTINCT file_id) AS n_files,
+    min(file_id) AS first_file_id, min({non_blank("product")}) AS description
+FROM matched WHERE tier IS NULL AND u IS NOT NULL GROUP BY vendor, u
+"""
+
 STAMP_WEEK_ENDING_SQL = f"WITH {VENDOR_CTES}, {_DATE_CTES} SELECT * FROM stamped"
 
 CONFORM_MEASURES_SQL = f"""

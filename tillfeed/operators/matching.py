@@ -102,6 +102,26 @@ def summarize_matches(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_barcodes(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per vendor and barcode that no tier matches, with one description as a hint."""
+    quoted = (
+        lines.groupBy(*FILE_KEY, non_blank("product_upc").alias("product_upc"), "product")
+        .count()
+        .dropna(subset="product_upc")
+    )
+    return (
+        resolve_distinct(quoted, ["product_upc"], lambda upcs: best_matches(upcs, products))
+        .where(F.col("match_tier").isNull())
+        .groupBy("vendor", "product_upc")
+        .agg(
+            F.sum("count").alias("n_lines"),
+            F.count_distinct("file_id").alias("n_files"),
+            F.min("file_id").alias("first_file_id"),
+            F.min(non_blank("product")).alias("description"),
+        )
+    )
+
+
 def rematch_unknown(staged: DataFrame, products: DataFrame) -> DataFrame:
     """Match again each barcode of the staged rows whose product is not listed."""
     unknown = (
