@@ -92,6 +92,16 @@ def test_workbook_cells_of_every_kind(with_links):
     ]
 
 
+def test_a_workbook_may_count_its_days_from_1904():
+    content = workbook_from_xml(
+        '<row><c s="0"><v>1</v></c></row>',
+        with_links=False,
+        workbook=("workbook", '<workbookPr date1904="1"/>'),
+        styles=("styleSheet", '<cellXfs><xf numFmtId="14"/></cellXfs>'),
+    )
+    assert list(Workbook(content).rows()) == [(0, ["1904-01-02 00:00:00"])]
+
+
 def test_legacy_workbook_cells_of_every_kind():
     rich = pack("<HBH", 4, 8, 1) + b"rich" + bytes(4)
     strings = xls.record(0xFC, pack("<II", 3, 3) + rich + pack("<HB", 5, 0) + b"caf\xe9")

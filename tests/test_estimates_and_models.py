@@ -72,7 +72,8 @@ def test_brands_are_learned_from_names(run, data_dir):
 
 @pytest.mark.parametrize("job", [models.learn_units_from_sales])
 def test_learned_prices_halve_the_error_of_a_flat_price(run, data_dir):
-    assert_same(run.result.drop("predicted_units"), run_sql(models_sql.HELD_OUT_SALES_SQL, data_dir))
+    held_out = run_sql(models_sql.HELD_OUT_SALES_SQL, data_dir)
+    assert_same(run.result.drop("predicted_units"), held_out)
     rows = run.result.collect()
     assert all(0 < row.predicted_units < math.inf for row in rows)
     if len(rows) >= 300:

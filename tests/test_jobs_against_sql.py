@@ -104,4 +104,5 @@ def test_store_stream_adds_each_new_pair(run, data_dir):
     expected = run_sql(streams_sql.GROWN_STORES_SQL, data_dir)
     assert_same(run.result.drop("n_added"), expected)
     bounds = {(row["store"], row["store_code"]): row["at_most"] for row in expected}
-    assert all(1 <= row.n_added <= bounds[row.store, row.store_code] for row in run.result.collect())
+    for row in run.result.collect():
+        assert 1 <= row.n_added <= bounds[row.store, row.store_code]

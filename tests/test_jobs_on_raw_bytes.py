@@ -85,7 +85,8 @@ def test_mail_event_log(run, one_by_one):
         for part in one_by_one.attachments
         if "kept" in part
     ]
-    assert_same(run.result.drop("event_json"), [{**e, "event_at": e["modified_at"]} for e in expected])
+    timed = [{**event, "event_at": event["modified_at"]} for event in expected]
+    assert_same(run.result.drop("event_json"), timed)
     rows = records(run.result)
     for row in rows:
         members = json.loads(row["event_json"])

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.analytics.scope import SERIES_KEY, at_locations, sold
+from tillfeed.functions.constants import constant
 from tillfeed.functions.measures import total_quantity
 from tillfeed.functions.text import name_key
 from tillfeed.schemas import STORE_TYPE
 from tillfeed.scratch import materialize
-from tillfeed.settings import constant
 
 # Strengths beyond this many share coordinates while segments are formed, to bound a mix's size.
 MAX_COORDINATES = 256

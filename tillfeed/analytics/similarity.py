@@ -1,30 +1,18 @@
-"""Exact similarity joins on product names: shared words over the words in either name.
-
-Most words of a name, such as its flavour and strength, are shared with a large part of the range,
-so blocking on single words would compare nearly all pairs. Short names are instead joined on whole
-subsets of their words, which meet only where the names really are similar. Long names have too many
-subsets, but plenty of rare words, and are joined on those (prefix filtering; Chaudhuri, Ganti and
-Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
-"""
+"""Matching products by name. Names with the same words are compared only once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
 from fractions import Fraction
-from itertools import combinations
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.analytics.word_sets import best_partners, similar_pairs
 from tillfeed.functions.text import name_key, word_set
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.parallel import concurrently, spread
 from tillfeed.scratch import materialize
-from tillfeed.settings import constant
 
-# Names of up to this many distinct words count as short.
-SHORT_WORDS = 11
 # Products that share one name are paired in tiles of this size, so no task makes all their pairs.
 TILE_PRODUCTS = 64
 
@@ -34,28 +22,6 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
     named = _with_words(products, "prod_name")
     n_tiles = F.ceil(F.count("*") / TILE_PRODUCTS).alias("n_tiles")
     sets = materialize(named.groupBy("set_id", "words").agg(n_tiles))
-
-    def overlaps(size: int) -> Iterable[tuple[int, int]]:
-        for partner in range(1, SHORT_WORDS + 1):
-            needed = ceil((size + partner) * threshold / (1 + threshold))
-            if needed <= min(size, partner):
-                yield needed, partner
-
-    subsets = _word_subsets(spread(sets, "set_id"), overlaps)
-    smaller = subsets.where(F.col("size") <= F.col("tag")).select(
-        "subset", "size", "tag", *_side("a")
-    )
-    larger = subsets.where(F.col("size") >= F.col("tag")).select(
-        "subset", F.col("tag").alias("size"), F.col("size").alias("tag"), *_side("b")
-    )
-    set_pairs = (
-        smaller.join(larger, ["subset", "size", "tag"])
-        .select("set_a", "set_b", _jaccard())
-        .unionByName(_long_matches(sets, sets, threshold))
-        .select(F.least("set_a", "set_b"), F.greatest("set_a", "set_b"), "similarity")
-        .toDF("set_a", "set_b", "similarity")
-        .distinct()
-    )
     tiles = sets.select("set_id", "n_tiles")
     members = named.join(tiles, "set_id").select(
         "set_id", F.pmod(F.xxhash64("prod_id"), "n_tiles").alias("tile"), "prod_id"
@@ -70,7 +36,10 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
         )
 
     return (
-        with_members(with_members(set_pairs, "a"), "b")
+        similar_pairs(spread(sets, "set_id"), threshold)
+        .transform(with_members, "a")
+        .repartition(products.sparkSession.sparkContext.defaultParallelism, "a")
+        .transform(with_members, "b")
         .where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b")))
         .select(F.least("a", "b"), F.greatest("a", "b"), "similarity")
         .toDF("prod_id_a", "prod_id_b", "similarity")
@@ -80,11 +49,7 @@ def similar_products(products: DataFrame, threshold: Fraction = Fraction(4, 5))
 def suggest_products(
     staged: DataFrame, products: DataFrame, threshold: Fraction = Fraction(3, 5)
 ) -> DataFrame:
-    """For each description of an unknown product, the product with the most similar name.
-
-    Of all products that have some subset of a description's words, only the one with the fewest
-    words can be the best. So one product is kept per subset, and no pairs are formed at all.
-    """
+    """For each description of an unknown product, the product with the most similar name."""
     unknown = (
         staged.groupBy("prod_id", "product")
         .count()
@@ -100,106 +65,13 @@ def suggest_products(
     )
     asked = _with_words(descriptions, "description")
     sets = spread(asked.select("set_id", "words"), "set_id").distinct()
-
-    def overlaps(size: int) -> Iterable[tuple[int, int]]:
-        return ((shared, shared) for shared in range(ceil(size * threshold), size + 1))
-
-    tightest = (
-        _word_subsets(spread(listed, "set_id"), overlaps)
-        .groupBy("subset")
-        .agg(F.min(F.struct("size", "set_id")).alias("product"))
-    )
-    shared = F.col("tag")
-    similarity = shared / (F.col("size") + F.col("product.size") - shared)
-    best = F.min(F.struct((-F.col("similarity")).alias("distance"), "set_b"))
-    suggestions = (
-        _word_subsets(sets, overlaps)
-        .transform(join_aggregate, tightest, ["subset"])
-        .select("set_id", F.col("product.set_id").alias("set_b"), similarity.alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
-        .union(_long_matches(sets, listed, threshold))
-        .groupBy("set_id")
-        .agg(best.set_b.alias("prod_id"), F.max("similarity").alias("similarity"))
-    )
-    answers = join_aggregate(asked.select("description", "set_id"), suggestions, ["set_id"])
-    return descriptions.join(answers.drop("set_id"), "description", "left")
+    best = best_partners(sets, spread(listed, "set_id"), threshold)
+    answers = join_aggregate(asked, best.toDF("set_id", "prod_id", "similarity"), ["set_id"])
+    suggestions = answers.select("description", "prod_id", "similarity")
+    return descriptions.join(suggestions, "description", "left")
 
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
     """The rows whose text has ``words``, with a ``set_id`` that equal word sets share."""
     worded = rows.withColumn("words", word_set(text)).where(F.size("words") > 0)
     return worded.withColumn("set_id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
-
-
-def _word_subsets(
-    sets: DataFrame, overlaps: Callable[[int], Iterable[tuple[int, int]]]
-) -> DataFrame:
-    """Every ``subset`` of each short set, for each ``(subset size, tag)`` in ``overlaps(size)``."""
-    choices = [
-        [
-            {"mask": sum(1 << i for i in chosen), "tag": tag}
-            for kept, tag in overlaps(size)
-            for chosen in combinations(range(size), kept)
-        ]
-        for size in range(1, SHORT_WORDS + 1)
-    ]
-    by_size = constant(choices, "array<array<struct<mask:int,tag:int>>>")
-    chosen_words = (
-        F.when(F.col("mask").bitwiseAND(1 << i) != 0, F.get("words", i)) for i in range(SHORT_WORDS)
-    )
-    return (
-        sets.withColumn("size", F.size("words"))
-        .select("*", F.inline(F.get(by_size, F.col("size") - 1)))
-        .withColumn("subset", F.concat_ws(" ", *chosen_words))
-    )
-
-
-def _long_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(set_a, set_b, similarity)`` for the similar pairs in which at least one set is long.
-
-    Order all words from rare to common. Two similar sets share a word among the first few of each.
-    """
-    size, is_long = F.col("size"), F.col("size") > SHORT_WORDS
-    postings = (
-        left.select(F.col("set_id").alias("set_a"), "words")
-        .unionByName(right.select(F.col("set_id").alias("set_b"), "words"), True)
-        .withColumn("size", F.size("words"))
-        .where(size >= ceil((SHORT_WORDS + 1) * threshold))
-        .select("set_a", "set_b", "size", F.explode("words").alias("word"))
-    )
-    rank = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy("count", "word"))
-    remaining = size - F.col("rank") + 1
-    prefixes = materialize(
-        join_aggregate(postings, postings.groupBy("word").count(), ["word"])
-        .withColumn("rank", rank)
-        .where(remaining * threshold.denominator >= size * threshold.numerator)
-    )
-    # A long set looks for short and long partners, a short one only for long ones.
-    partners = F.when(is_long, F.lit([False, True])).otherwise(F.lit([True]))
-    probes = prefixes.dropna(subset="set_a").select(
-        "word", "set_a", size.alias("size_a"), remaining.alias("left_a"), F.explode(partners)
-    )
-    index = prefixes.dropna(subset="set_b").select(
-        "word", "set_b", size.alias("size_b"), remaining.alias("left_b"), is_long.alias("col")
-    )
-    most_shared = F.least("left_a", "left_b")
-    ceiling = most_shared / (F.col("size_a") + F.col("size_b") - most_shared)
-    return (
-        probes.join(index, ["word", "col"])
-        .where(ceiling >= float(threshold))
-        .select("set_a", "set_b")
-        .distinct()
-        .join(left.select(*_side("a")), "set_a")
-        .join(right.select(*_side("b")), "set_b")
-        .select("set_a", "set_b", _jaccard())
-        .where(F.col("similarity") >= float(threshold))
-    )
-
-
-def _side(side: str) -> list[Column]:
-    return [F.col("set_id").alias(f"set_{side}"), F.col("words").alias(f"words_{side}")]
-
-
-def _jaccard() -> Column:
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    return (shared / (F.size("words_a") + F.size("words_b") - shared)).alias("similarity")

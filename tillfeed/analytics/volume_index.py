@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.analytics.scope import at_locations, sold
+from tillfeed.functions.constants import constant
 from tillfeed.schemas import STORE_TYPE
 from tillfeed.scratch import materialize
-from tillfeed.settings import constant
 
 # Up to this many dates, the equations are summed once into a matrix of at most 32 MB.
 MAX_DENSE_DATES = 2_000

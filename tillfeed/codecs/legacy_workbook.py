@@ -14,7 +14,6 @@ from tillfeed.codecs.workbook import is_date_format, serial_date
 
 _SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 _SMALL_STREAM_BYTES, _SMALL_SECTOR_BYTES = 4096, 64
-_DAYS_FROM_1900_TO_1904 = 1462
 
 # Record types.
 _BOF, _EOF, _CONTINUE, _PASSWORD = 0x809, 0x0A, 0x3C, 0x2F
@@ -33,14 +32,14 @@ def legacy_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
         raise ValueError("the workbook is encrypted, or older than Excel 97")
     formats = {unpack_from("<H", d)[0]: next(_strings([d[2:]])) for d, *_ in book[_FORMAT]}
     is_date = [is_date_format(unpack_from("<H", d, 2)[0], formats) for d, *_ in book[_STYLE]]
-    offset = sum(_DAYS_FROM_1900_TO_1904 for data, *_ in book[_DATE_1904] if data[0])
+    from_1904 = any(data[0] for data, *_ in book[_DATE_1904])
     shared = [s for first, *rest in book[_SHARED_STRINGS] for s in _strings([first[8:], *rest])]
     sheets = [unpack_from("<I", data)[0] for data, *_ in book[_SHEET] if data[5] == 0]
     rows = defaultdict(dict)
     for row, column, style, value in _cells(_records(stream, sheets[0]), shared):
         if isinstance(value, float):
             plain = repr(value).removesuffix(".0")
-            value = serial_date(str(value + offset)) if is_date[style] else plain
+            value = serial_date(plain, from_1904) if is_date[style] else plain
         rows[row][column] = value
     for row, cells in sorted(rows.items()):
         yield row, [cells.get(column, "") for column in range(max(cells) + 1)]

@@ -14,16 +14,19 @@ _RELATIONSHIPS = "xl/_rels/workbook.xml.rels"
 _DEFAULT_SHEET = "xl/worksheets/sheet1.xml"
 _BUILT_IN_DATE_FORMATS = range(14, 23)
 _DAY_ZERO = datetime(1899, 12, 30)
+# Workbooks that were first made on old Macs say that they count from here instead.
+_DAY_ZERO_1904 = datetime(1904, 1, 1)
 
 
 def is_date_format(format_id: int, custom_formats: dict[int, str]) -> bool:
     return format_id in _BUILT_IN_DATE_FORMATS or "yy" in custom_formats.get(format_id, "").lower()
 
 
-def serial_date(serial: str) -> str:
+def serial_date(serial: str, from_1904: bool) -> str:
     """A day count as ``yyyy-MM-dd HH:mm:ss``; one outside the calendar stays as it is."""
+    day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
     try:
-        return (_DAY_ZERO + timedelta(seconds=round(float(serial) * 86_400))).isoformat(" ")
+        return (day_zero + timedelta(seconds=round(float(serial) * 86_400))).isoformat(" ")
     except (OverflowError, ValueError):
         return serial
 
@@ -41,13 +44,15 @@ class Workbook:
         """Yield ``(row_idx, cells)`` by sheet position, with '' in the gaps."""
         shared = [_string(item) for item in self._optional("xl/sharedStrings.xml", "si")]
         date_styles = self._date_styles()
+        options = self._optional("xl/workbook.xml", "workbookPr")
+        from_1904 = any(option.get("date1904") in ("1", "true") for option in options)
         row_number = 0
         for row in self._elements(self._first_sheet(), "row"):
             row_number = int(row.get("r", row_number + 1))
             cells, column = {}, -1
             for cell in row.findall("c"):
                 column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-                cells[column] = _cell_text(cell, shared, date_styles)
+                cells[column] = _cell_text(cell, shared, date_styles, from_1904)
             yield row_number - 1, [cells.get(i, "") for i in range(max(cells, default=-1) + 1)]
 
     def _first_sheet(self) -> str:
@@ -80,14 +85,14 @@ class Workbook:
                     element.clear()
 
 
-def _cell_text(cell: Element, shared: list[str], date_styles: set[str]) -> str:
+def _cell_text(cell: Element, shared: list[str], date_styles: set[str], from_1904: bool) -> str:
     kind, value = cell.get("t", "n"), cell.findtext("v", "")
     if kind == "inlineStr":
         return "".join(_string(item) for item in cell.findall("is"))
     if value and kind == "s":
         return shared[int(value)]
     if value and kind == "n" and cell.get("s", "0") in date_styles:
-        return serial_date(value)
+        return serial_date(value, from_1904)
     return value
 
 

@@ -31,7 +31,9 @@ matches AS (
 )"""
 
 _MATCHED_CTES = f"""
-coded AS (SELECT file_id, line_no, vendor, product, {non_blank("product_upc")} AS u FROM feed_lines),
+coded AS (
+    SELECT file_id, line_no, vendor, product, {non_blank("product_upc")} AS u FROM feed_lines
+),
 barcodes AS (SELECT DISTINCT u FROM coded),
 {MATCH_CTES},
 matched AS (SELECT * FROM coded LEFT JOIN matches USING (u))"""

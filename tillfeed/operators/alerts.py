@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.functions.dates import iso_text
 from tillfeed.functions.text import or_empty, sorted_listing
 from tillfeed.operators import routing
@@ -15,7 +16,7 @@ from tillfeed.operators.stores import STORE_COLUMNS, Geography, store_mentions,
 from tillfeed.parallel import concurrently
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
-from tillfeed.settings import Settings, constant
+from tillfeed.settings import Settings
 
 EVENT_COLUMNS = ("event", "vendor", "file_name", "event_at", "event_json")
 MESSAGE_EVENTS = {

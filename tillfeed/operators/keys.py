@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.scratch import materialize
-from tillfeed.settings import constant
 
 LANES = 1_024
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.functions.notices import extract_report_name, is_notice
 from tillfeed.functions.text import contains_any
 from tillfeed.operators.rules import RULE_LISTS
-from tillfeed.settings import Settings, constant
+from tillfeed.settings import Settings
 from tillfeed.sources.mail import TEXT_FIELDS
 
 EMPTY_EMAIL = "empty_email"

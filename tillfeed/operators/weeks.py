@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.functions.dates import nearest_saturday
 from tillfeed.functions.text import non_blank
 from tillfeed.operators.conform import read_measures, with_sold_at
@@ -12,7 +13,7 @@ from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
 from tillfeed.scratch import materialize
-from tillfeed.settings import FeedSpec, Settings, constant
+from tillfeed.settings import FeedSpec, Settings
 
 LOAD = "load"
 ALREADY_LOADED = "already_loaded"

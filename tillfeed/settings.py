@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -10,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.functions.measures import parse_number
 from tillfeed.functions.text import stripped
 from tillfeed.operators.rules import RULE_LISTS, parse_rules
@@ -103,11 +103,6 @@ class Settings:
         return self.per_vendor(lambda feed: feed.unit_price, "double")
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """Nested lists and dictionaries as one typed constant, which the optimizer folds."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def _feed_spec(row: Row) -> FeedSpec:
     return FeedSpec(
         vendor=row.vendor,
