@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support.builders import add_rows, read_rows
+from tests.support.builders import add_rows, read_rows, stored
 from tests.support.compare import assert_same, run_sql, tuples
 from tests.support.one_by_one import OneByOne
 from tillfeed import schemas
@@ -16,7 +16,7 @@ from tillfeed.jobs import dimensions_sql, streams, streams_sql, warehouse_sql
 from tillfeed.operators.stores import GEOGRAPHY_TABLES
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
-from tillfeed.sources.inputs import Inputs
+from tillfeed.sources.inputs import FILES_PER_CORE, Inputs
 from tillfeed.streaming.ingest import start_warehouse_load
 
 
@@ -158,3 +158,21 @@ def test_a_scheduled_load_sees_dimensions_change_between_batches(spark, tmp_path
     finally:
         query.stop()
     assert tuples(lake.read(tables.LOADED_FACTS), "loc_id") == [(5,), (None,)]
+
+
+def test_one_stream_can_consume_the_staging_table_of_another(spark, tmp_path, lake):
+    for object_id in (1, 2):
+        arrival = stored(object_id, "pos_transformed/alpha/t/rows.csv", b"Sales\n1.5\n1.5\n")
+        add_rows(tmp_path / "in", schemas.STORED_OBJECTS, [arrival])
+        streams.stream_autoload_staging(spark, tmp_path / "in", tmp_path / "staging")
+        totals = streams.stream_staging_changes(spark, tmp_path / "staging", lake.root)
+    assert tuples(totals, "file_id", "n_rows", "total_sales") == [(1, 2, 3), (2, 2, 3)]
+
+
+def test_a_long_backlog_is_worked_off_in_several_batches(spark, tmp_path, lake):
+    n_files = FILES_PER_CORE * spark.sparkContext.defaultParallelism + 1
+    for _ in range(n_files):
+        add_rows(tmp_path / "in", schemas.STAGED_ROWS, [(1, "alpha")])
+    totals = streams.stream_staging_changes(spark, tmp_path / "in", lake.root)
+    assert tuples(totals, "n_rows") == [(n_files,)]
+    assert len(lake.batch_ids(tables.STAGING_CHANGES.folder)) == 2

@@ -133,7 +133,7 @@ def stream_grow_products(
     """Add unseen competitor products as panel files arrive; return all that were added."""
     inputs = Inputs(spark, data_dir)
     star = Star(Lake(spark, out_dir), inputs.read)
-    lines, settings = inputs.stream(FEED_LINES), inputs.settings(**options)
+    lines, settings = inputs.stream(FEED_LINES, in_slices=False), inputs.settings(**options)
     ingest.start_product_upkeep(lines, star, settings, every).awaitTermination()
     others = (name for name in DIM_PRODUCT.columns if name != "upc")
     return star.without(DIM_PRODUCT, START).select("upc", *others)

@@ -13,7 +13,7 @@ from tillfeed.parallel import concurrently
 from tillfeed.scratch import materialize
 from tillfeed.settings import Settings
 from tillfeed.sinks import tables
-from tillfeed.sinks.lake import Batch
+from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.landing import land_files, landed_in_folder
 from tillfeed.sources.archives import expand_archives
 from tillfeed.sources.mail import inbox, parse_messages
@@ -26,9 +26,7 @@ def journal_mail(batch: Batch, objects: DataFrame, settings: Settings) -> DataFr
     Attachments that could not be written before are tried again. Returns the batch's journal, with
     a row per message and per attachment that was considered.
     """
-    received = inbox(objects)
-    earlier = batch.lake.recall(tables.MAIL_JOURNAL, received, ["object_id"])
-    mail = routing.unfinished_mail(received, earlier)
+    mail = _unfinished(batch.lake, inbox(objects))
     routed = routing.route_messages(parse_messages(mail, with_content=True), settings)
     is_due = F.col("retry").isNull() | F.array_contains("retry", F.col("position"))
     due = routing.mail_journal(routed, settings).where(is_due)
@@ -105,5 +103,14 @@ def register_landed(
     return landed_in_folder(manifest, _landing_root(batch))
 
 
+def _unfinished(lake: Lake, mail: DataFrame) -> DataFrame:
+    """Decide by id what is left to do, so that the bytes of finished mail are never shuffled."""
+    if not lake.has(tables.MAIL_JOURNAL):
+        return mail.withColumn("retry", F.lit(None).cast("array<int>"))
+    ids = mail.select("object_id")
+    due = routing.unfinished_mail(ids, lake.recall(tables.MAIL_JOURNAL, ids, ["object_id"]))
+    return mail.join(materialize(due), "object_id")
+
+
 def _landing_root(batch: Batch) -> str:
     return batch.lake.path(tables.LANDING_FOLDER)

@@ -36,8 +36,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_SETTINGS, **(conf or {})}).getOrCreate()
 
 
-def split_hot_keys(spark: SparkSession) -> None:
-    """Apply ``SKEW_SETTINGS`` to someone else's session, wherever its owner made no choice."""
-    for key, value in SKEW_SETTINGS.items():
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply settings to a session that may be someone else's, wherever its owner made no choice."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -36,6 +36,9 @@ class Lake:
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, self.path(table.folder)).exists()
+
     def batch_ids(self, folder: str) -> list[str]:
         """The batches published in a folder, in order."""
         names = Folder(self.spark, self.path(folder)).names()
@@ -45,7 +48,7 @@ class Lake:
         """The rows published so far, or those of some batches, with their ``batch_id``."""
         root = self.path(table.folder)
         if batch_ids is None:
-            paths = [root] if Folder(self.spark, root).exists() else []
+            paths = [root] if self.has(table) else []
         else:
             paths = [Batch(self, batch_id).path(table.folder) for batch_id in batch_ids]
         if not paths:
@@ -65,7 +68,7 @@ class Lake:
 
         For a small batch, a long history is then only scanned and never shuffled.
         """
-        if not Folder(self.spark, self.path(table.folder)).exists():
+        if not self.has(table):
             return self.read(table)
         return self.read(table).join(materialize(rows.select(*keys).distinct()), keys, "left_semi")
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tillfeed.folders import Folder
 from tillfeed.functions.dates import in_utc
 from tillfeed.functions.paths import encode_key
+from tillfeed.session import set_defaults
 from tillfeed.sources.inputs import ANY_AGE
 
 _BYTES_PER_TRIGGER = 64 << 30
+_LISTING_TASKS_PER_CORE = 2
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -20,6 +22,9 @@ def scan_folder(spark: SparkSession, root: str, streaming: bool = False) -> Data
     Keys are relative and URL-encoded, as in arrival events. Spark passes over empty files and names
     that start with ``.`` or ``_``, and a stream does not notice a file being overwritten.
     """
+    # Spark would otherwise start one task per path to list them.
+    listers = str(_LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers})
     if streaming:
         reader = spark.readStream.options(maxBytesPerTrigger=_BYTES_PER_TRIGGER, maxFileAge=ANY_AGE)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillfeed.folders import Folder
 from tillfeed.schemas import BATCH_ID, FEED_RULES, Table
-from tillfeed.session import split_hot_keys
+from tillfeed.session import SKEW_SETTINGS, set_defaults
 from tillfeed.settings import Settings
 
 # A backlog is worked off in micro-batches of this many files per core, so a restart repeats little.
@@ -21,22 +21,27 @@ class Inputs:
     """Reads input tables with their declared schemas. Every read sees the table as it is then."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        split_hot_keys(spark)
+        set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self._path(table)).drop(BATCH_ID)
 
-    def stream(self, table: Table) -> DataFrame:
-        """The table as a stream, which delivers each of its Parquet files once."""
+    def stream(self, table: Table, in_slices: bool = True) -> DataFrame:
+        """The table as a stream, which delivers each of its Parquet files once.
+
+        Without ``in_slices``, rows that were written together always arrive together.
+        """
         path = self._path(table)
         if Folder(self.spark, path).is_file():
             # A file stream takes a folder or a pattern; this pattern matches the one file.
             path = f"{self._data_dir}/{{{table.folder}}}"
-        files = FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files)
-        return reader.option("maxFileAge", ANY_AGE).parquet(path).drop(BATCH_ID)
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", ANY_AGE)
+        if in_slices:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxFilesPerTrigger", FILES_PER_CORE * cores)
+        return reader.parquet(path).drop(BATCH_ID)
 
     def settings(self, **options: Any) -> Settings:
         return Settings.from_rules(self.read(FEED_RULES), **options)
