@@ -131,3 +131,18 @@ def test_each_of_few_mixes_gets_its_own_segment(spark, n_mixes):
     rows = result.collect()
     assert {row.segment for row in rows} == set(range(n_mixes))
     assert [row.distance for row in rows] == pytest.approx([0] * len(mixes), abs=1e-12)
+
+
+def test_segments_that_k_means_leaves_empty_are_filled(spark):
+    points = [([n / 4],) for n in (0, 0, 1, 2, 3, 3)]
+    lumped = spark.createDataFrame(points, "point array<double>").withColumn("segment", F.lit(2))
+    filled = segments._fill_empty_segments(lumped, 4)
+    assert tuples(filled.distinct(), "segment") == [(0,), (1,), (2,), (3,)]
+
+
+def test_distances_stay_exact_when_strengths_share_coordinates(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_COORDINATES", 1)
+    products = frame(spark, DIM_PRODUCT, [{"prod_id": n, "strength": f"{n} MG"} for n in range(3)])
+    facts = frame(spark, FACT_POS, [(n, n, week(0), 5) for n in range(3)])
+    result = segments.store_segments(facts, stores(spark, 3), products)
+    assert [row.distance for row in result.collect()] == pytest.approx([(2 / 3) ** 0.5] * 3)
