@@ -77,3 +77,7 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def matrix_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))

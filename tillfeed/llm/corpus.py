@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfeed.parallel import spread
 from tillfeed.scratch import materialize
 from tillfeed.session import SKEW_SETTINGS, set_defaults
 
@@ -26,18 +27,10 @@ _TEXT_SETTINGS = {
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table. One with fewer splits than there are cores is dealt out first."""
-    docs = prepared(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    few_files = len(docs.inputFiles()) < cores
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return docs.repartition(cores, "doc_id") if few_files and size < cores * (8 << 20) else docs
-
-
-def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """One column of the ``labels`` table, as ``doc_id`` and ``label``."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return labels.select("doc_id", F.col(column).alias("label"))
+    """The ``documents`` table. A few small files are dealt out, or most cores would be idle."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    few_files = len(docs.inputFiles()) < spark.sparkContext.defaultParallelism
+    return spread(docs, "doc_id") if few_files else docs
 
 
 def prepared(docs: DataFrame) -> DataFrame:
@@ -64,11 +57,6 @@ def document_key() -> list[Column]:
     return [document_rank().alias("rank"), F.xxhash64(whole_text()).alias("tie")]
 
 
-def held_out(folds: int) -> Column:
-    """Whether a document is in the one fold of ``folds`` that models must not learn from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared folder. The shuffle files behind them are given up."""
     conf = rows.sparkSession.conf
@@ -80,11 +68,20 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_DROP_SHUFFLE_FILES, before)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spare_name() -> str:
     """A name for a working column that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once even if a lambda in ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def derive(
     rows: DataFrame, value: Column, outputs: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -109,32 +106,3 @@ def attach(
     packed = findings.select(F.struct(*findings.columns).alias(found))
     joined = keyed.join(packed, [F.col(own[name]) == F.col(found)[name] for name in own], "left")
     return joined.withColumns(dict(outputs(F.col(found)))).drop(found, *own.values())
-
-
-def binary_labels(labels: DataFrame) -> DataFrame:
-    """One label, 0 or 1, per ``doc_id``. Null, other and contradictory labels are left out."""
-    label = F.col("label").cast("int")
-    return (
-        labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .drop("highest")
-    )
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """``draw``, ``label`` and ``text`` for at most ``per_label`` document ids of each label.
-
-    The ids with the lowest ``draw``, a hash, are taken, so partitioning does not change the sample.
-    """
-    by_draw = Window.partitionBy("label").orderBy("draw", "doc_id")
-    chosen = (
-        binary_labels(labels)
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64(F.lit("sample"), "doc_id"))
-        .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= per_label)
-    )
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").select("draw", "label", "text")
