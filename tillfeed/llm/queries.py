@@ -2,11 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.llm.corpus import read_documents, whole_text
+from tillfeed.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from tillfeed.llm.class_lm import score_texts, train_class_model
+from tillfeed.llm.compression_quality import score_quality, train_compression_model
+from tillfeed.llm.corpus import read_documents, stored, whole_text
+from tillfeed.llm.domains import DomainModel, train_domain_model, with_memberships
+from tillfeed.llm.labels import held_out, read_labels
+from tillfeed.llm.line_dedup import remove_duplicate_lines
+from tillfeed.llm.mixing import fit_mixture, with_rates
+from tillfeed.llm.near_dedup import with_duplicate_classes
 from tillfeed.llm.passage_dedup import remove_repeated_passages
+from tillfeed.llm.quality_rules import apply_rules, learn_rules
+from tillfeed.llm.text_statistics import with_statistics
+from tillfeed.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+
+# One fold of so many is held out from the classifiers, and from the language model.
+LABEL_FOLDS = 5
+TEXT_FOLDS = 10
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
+# The column that labels a document's domain, and each domain's share of the mixed corpus's tokens.
+DOMAIN_COLUMN = "lang"
+DOMAIN_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line."""
+    return remove_duplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good, by the compression classifier."""
+    docs = read_documents(spark, data_dir)
+    model = train_compression_model(docs, _training_labels(spark, data_dir, "quality"))
+    return _predictions(score_quality(docs, model), GOOD_FROM)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and how often to draw it to meet ``DOMAIN_WEIGHTS``."""
+    model = domain_model(spark, data_dir)
+    docs = with_memberships(read_documents(spark, data_dir), model)
+    memberships = stored(docs.select("doc_id", "source", "n_tokens", "posteriors"))
+    rated = with_rates(memberships, fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS))
+    names = F.lit(list(model.domains)).cast("array<string>")
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
+    return rated.withColumn("domain", F.get(names, likeliest.cast("int")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic, by the factorization machine."""
+    scored = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return _predictions(scored, TOXIC_FROM)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +72,80 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of BPE tokens, and digests of the ids and of their decoded text."""
+    vocabulary = load_vocabulary()
+    docs = decode_ids(encode_texts(read_documents(spark, data_dir), vocabulary), vocabulary)
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256_of_ids(F.col("ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by its lowest id, which is the one to keep."""
+    docs = with_duplicate_classes(read_documents(spark, data_dir))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return docs.select("doc_id", "class_id", "class_size", kept.alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a class trigram model and under a unigram model."""
+    docs = read_documents(spark, data_dir)
+    model = train_class_model(docs.where(~held_out(TEXT_FOLDS)))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out(TEXT_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the base rules and the learned ones keep it."""
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    statistics = stored(with_statistics(texts).drop("text"))
+    rules = learn_rules(statistics, _training_labels(spark, data_dir, "quality"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return apply_rules(statistics, rules).select(
+        "doc_id", *counts, "base_failed", "kept", "failed_rule"
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = _training_labels(spark, data_dir, "toxic")
+    return train_toxicity_model(read_documents(spark, data_dir), labels)
+
+
+def domain_model(spark: SparkSession, data_dir: str) -> DomainModel:
+    return train_domain_model(read_documents(spark, data_dir), DOMAIN_COLUMN, list(DOMAIN_WEIGHTS))
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_labels(spark, data_dir, column).where(~held_out(LABEL_FOLDS))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select(
+        "doc_id", held_out(LABEL_FOLDS).alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def _sha256_of_ids(ids: Column) -> Column:
+    """The digest of ids written as little-endian unsigned 32-bit integers."""
+
+    @F.arrow_udf("string")
+    def sha256(lists: pa.Array) -> pa.Array:
+        packed = (each.values.to_numpy().astype("<u4") for each in lists)
+        return pa.array([hashlib.sha256(data).hexdigest() for data in packed], pa.string())
+
+    return sha256(ids)
