@@ -18,7 +18,7 @@ from tillfeed.llm.line_dedup import remove_duplicate_lines
 from tillfeed.llm.mixing import fit_mixture, with_rates
 from tillfeed.llm.near_dedup import with_duplicate_classes
 from tillfeed.llm.passage_dedup import remove_repeated_passages
-from tillfeed.llm.quality_rules import apply_rules, learn_rules
+from tillfeed.llm.quality_rules import MIN_WORDS, apply_rules, learn_rules
 from tillfeed.llm.text_statistics import with_statistics
 from tillfeed.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 
@@ -113,7 +113,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the learned ones keep it."""
     texts = read_documents(spark, data_dir).select("doc_id", "text")
     statistics = stored(with_statistics(texts).drop("text"))
-    rules = learn_rules(statistics, _training_labels(spark, data_dir, "quality"))
+    long_enough = statistics.where(F.col("n_words") >= MIN_WORDS)
+    rules = learn_rules(long_enough, _training_labels(spark, data_dir, "quality"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return apply_rules(statistics, rules).select(
         "doc_id", *counts, "base_failed", "kept", "failed_rule"

@@ -46,17 +46,24 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         .withColumns({name: count.cast("long") for name, count in counts.items()})
         .drop(words, windows)
     )
-    n_words, word_chars = F.col("n_words"), F.col("word_chars")
-    measures = {
+    others = F.array(*(_characters(text, kind) for kind in (r"\p{Lu}", "0-9", "!?")))
+    return derive(counted, others, _measures)
+
+
+def _measures(others: Column) -> dict[str, Column]:
+    n_words, word_chars, symbols = F.col("n_words"), F.col("word_chars"), F.col("n_symbols")
+    capitals, digits, marks = (others[kind] for kind in range(3))
+    # Signs with a measure of their own do not lengthen words, or one fault would pass for another.
+    plain_chars = word_chars - symbols - digits - marks
+    return {
         "word_count": F.least(n_words, F.lit(1000)).cast("double"),
-        "mean_word_chars": F.least(_ratio(word_chars, n_words, digits=1), F.lit(100.0)),
-        "symbol_share": _ratio(F.col("n_symbols"), word_chars),
-        "capital_share": _ratio(_characters(text, r"\p{Lu}"), word_chars),
-        "digit_share": _ratio(_characters(text, "0-9"), word_chars),
-        "exclamation_share": _ratio(_characters(text, "!?"), word_chars),
+        "mean_word_chars": F.least(_ratio(plain_chars, n_words, digits=1), F.lit(100.0)),
+        "symbol_share": _ratio(symbols, word_chars),
+        "capital_share": _ratio(capitals, word_chars),
+        "digit_share": _ratio(digits, word_chars),
+        "exclamation_share": _ratio(marks, word_chars),
         "repeat_word_share": _ratio(F.col("n_repeat_words"), n_words),
     }
-    return counted.withColumns(measures)
 
 
 def _line_statistics(lines: Column) -> dict[str, Column]:
