@@ -74,10 +74,11 @@ def drop_near_duplicates(
     key = [document_rank().alias("rank"), digest(whole_text()).alias("digest")]
     chosen, place = spare_name(), spare_name()
     marked = attach(docs, key, firsts, lambda found: {chosen: found["digest"]})
-    others = F.to_json(F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")))
+    others = F.to_json(F.struct("*").dropFields("text"))
     return (
         marked.where(F.col(chosen).isNotNull())
-        .withColumn(place, F.row_number().over(Window.partitionBy(chosen).orderBy(others)))
+        .withColumn(place, others)
+        .withColumn(place, F.row_number().over(Window.partitionBy(chosen).orderBy(place)))
         .where(F.col(place) == 1)
         .drop(chosen, place)
     )
