@@ -8,19 +8,18 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillfeed.llm.arrays import as_lists, bounds_of
+from tillfeed.llm.arrays import as_lists, bounds_of, flat_bytes
 from tillfeed.llm.bpe_stream import Decoder, Encoder, Vocabulary, sufficient_lookahead
-from tillfeed.llm.corpus import prepared, whole_text
+from tillfeed.llm.corpus import prepared, whole_text, with_fields
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How byte-level tokenizers split text, in terms of letters, numbers and white space.
@@ -43,10 +42,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            encoded = [b"".join(encoder.encode(text.as_py())) for text in texts]
-            bounds = bounds_of([len(ids) // 4 for ids in encoded])
-            yield as_lists(np.frombuffer(b"".join(encoded), np.int32), bounds)
+        yield from (_as_id_lists(_encode(encoder, texts)) for texts in batches)
 
     return prepared(docs).withColumn("ids", encode(whole_text()))
 
@@ -61,18 +57,48 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(vocabulary)
-        for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-            texts = ["".join(decoder.decode(ids[low:high])) for low, high in zip(bounds, bounds[1:])]
-            yield pa.array(texts, pa.string())
+        yield from (_decode(decoder, lists) for lists in batches)
 
     return prepared(rows).withColumn("decoded", decode("ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python process per task.
+
+    With ``packed``, the ids are bytes: little-endian unsigned 32-bit integers, as trainers read.
+    """
+
+    @F.arrow_udf(f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: string>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        for texts in batches:
+            encoded = _encode(encoder, texts)
+            lists = _as_id_lists(encoded)
+            fields = [encoded if packed else lists, _decode(decoder, lists)]
+            yield pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    return with_fields(prepared(docs), both_ways(whole_text()), "ids", "decoded")
+
+
+def _encode(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    return pa.array([b"".join(encoder.encode(text.as_py())) for text in texts], pa.binary())
+
+
+def _as_id_lists(encoded: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(encoded)
+    return as_lists(data.view("<i4"), bounds // 4)
+
+
+def _decode(decoder: Decoder, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    spans = pairwise(bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
+    return pa.array(["".join(decoder.decode(ids[low:high])) for low, high in spans], pa.string())
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a byte-level BPE tokenizer's JSON file, by default the one in ``TOKENIZER_DIR``."""
-    spec = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    spec = json.loads(Path(path).read_bytes())
     _require_plain_byte_level(spec)
     ids = spec["model"]["vocab"]
     special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}

@@ -90,6 +90,11 @@ def derive(
     return rows.withColumn(name, value).withColumns(dict(outputs(F.col(name)))).drop(name)
 
 
+def with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
+    """Add some fields of a struct as columns."""
+    return derive(rows, struct, lambda value: {name: value[name] for name in names})
+
+
 def attach(
     docs: DataFrame,
     key: list[Column],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.llm.arrays import matrix_as_lists, slices
-from tillfeed.llm.corpus import derive, prepared, whole_text
+from tillfeed.llm.corpus import prepared, whole_text, with_fields
 from tillfeed.llm.words import hashed_words
 
 # The table of counts has this many slots per domain, and reaches the driver.
@@ -87,11 +87,7 @@ def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
         posteriors = matrix_as_lists(odds / odds.sum(axis=1, keepdims=True))
         return pa.StructArray.from_arrays([n_tokens, posteriors], ["n_tokens", "posteriors"])
 
-    return derive(
-        prepared(docs),
-        memberships(whole_text()),
-        lambda found: {name: found[name] for name in ("n_tokens", "posteriors")},
-    )
+    return with_fields(prepared(docs), memberships(whole_text()), "n_tokens", "posteriors")
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
