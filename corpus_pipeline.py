@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from tillfeed.llm.bpe import load_vocabulary, round_trip
 from tillfeed.llm.corpus import DOCUMENT_COLUMNS, WORD, read_documents, stored, whole_text
 from tillfeed.llm.domains import with_memberships
 from tillfeed.llm.line_dedup import remove_duplicate_lines
@@ -54,9 +54,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's BPE ``ids``, and whether they decode to its text again."""
-    vocabulary = load_vocabulary()
-    encoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    return encoded.select(
+    return round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
@@ -76,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each hands on its result as Parquet in the shared folder."""
+    """Apply all stages to ``documents``, handing results on as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
