@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.compare import assert_same, tuples
-from tillfeed.analytics import models, segments
+from tillfeed.analytics import models, segments, word_sets
 from tillfeed.analytics.duplicates import location_clusters
 from tillfeed.analytics.quality import repeated_loads
 from tillfeed.analytics.similarity import similar_products
@@ -64,8 +65,7 @@ def test_reach_of_a_large_brand_ignores_repeats_and_order(spark):
     assert once[0] == pytest.approx((25_000, 60_000), rel=0.05)
 
 
-@pytest.mark.parametrize("max_dense_dates", [100, 0])
-def test_index_recovers_date_effects_within_each_connected_group(spark, max_dense_dates):
+def test_index_recovers_date_effects_within_each_connected_group(spark):
     effects = {0: 1, 1: 2, 2: 4, 5: 1, 6: 9, 9: 3}
     reported = [(10, [0, 1]), (700, [1, 2]), (3, [2]), (50, [5, 6]), (8, [9])]
     facts = [
@@ -73,7 +73,7 @@ def test_index_recovers_date_effects_within_each_connected_group(spark, max_dens
         for loc_id, (size, weeks) in enumerate(reported)
         for n in weeks
     ]
-    index = volume_index(frame(spark, FACT_POS, facts), stores(spark, 5), max_dense_dates)
+    index = volume_index(frame(spark, FACT_POS, facts), stores(spark, 5))
     assert [row[2] for row in tuples(index)] == pytest.approx([0.5, 1, 2, 1 / 3, 3, 1])
 
 
@@ -140,9 +140,45 @@ def test_segments_that_k_means_leaves_empty_are_filled(spark):
     assert tuples(filled.distinct(), "segment") == [(0,), (1,), (2,), (3,)]
 
 
-def test_distances_stay_exact_when_strengths_share_coordinates(spark, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_COORDINATES", 1)
-    products = frame(spark, DIM_PRODUCT, [{"prod_id": n, "strength": f"{n} MG"} for n in range(3)])
-    facts = frame(spark, FACT_POS, [(n, n, week(0), 5) for n in range(3)])
-    result = segments.store_segments(facts, stores(spark, 3), products)
-    assert [row.distance for row in result.collect()] == pytest.approx([(2 / 3) ** 0.5] * 3)
+def test_mixes_that_differ_only_in_rare_strengths_get_their_own_segments(spark):
+    products = frame(spark, DIM_PRODUCT, [{"prod_id": n, "strength": f"{n}"} for n in range(304)])
+    facts = [(loc_id, prod_id, week(0), 1) for loc_id in range(4) for prod_id in range(300)]
+    facts += [(loc_id, 300 + loc_id, week(0), 900) for loc_id in range(4)]
+    result = segments.store_segments(frame(spark, FACT_POS, facts), stores(spark, 4), products)
+    assert tuples(result, "segment", "distance") == [(n, 0.0) for n in range(4)]
+
+
+def sets_table(spark, sets: list[set[str]]):
+    rows = [(number, sorted(words)) for number, words in enumerate(sets)]
+    return spark.createDataFrame(rows, "set_id long, words array<string>").coalesce(2)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(4, 5)])
+def test_similar_sets_of_any_sizes_are_all_found(spark, threshold):
+    draw, words = random.Random(4), [f"w{n}" for n in range(150)]
+    sets = [set(draw.sample(words, size)) for size in (3, 8, 10, 13, 19, 26, 40, 60, 110)]
+    for _ in range(250):
+        kept = {word for word in sorted(draw.choice(sets)) if draw.random() > 0.1}
+        sets.append(kept | set(draw.sample(words, 1 + len(kept) // 15)))
+    expected = [
+        (a, b, len(one & other) / len(one | other))
+        for a, one in enumerate(sets)
+        for b, other in enumerate(sets[a:], a)
+        if len(one & other) >= threshold * len(one | other)
+    ]
+    found = word_sets.similar_pairs(sets_table(spark, sets), threshold)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_long_names_from_few_words_make_few_candidates_and_no_heavy_task(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    draw, words = random.Random(1), [f"w{n}" for n in range(200)]
+
+    def per_task(sets: list[set[str]]) -> list[int]:
+        table = sets_table(spark, sets)
+        pairs = word_sets.long_candidates(table, table, Fraction(4, 5)).where("set_a != set_b")
+        return [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(per_task([set(draw.sample(words, 13)) for _ in range(8_000)])) < 8_000
+    crowded = per_task([{*words[:11], f"a{n}", f"b{n}"} for n in range(1_500)])
+    assert max(crowded) < sum(crowded) / 3

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillfeed.analytics.scope import SERIES_KEY, at_locations, sold
-from tillfeed.functions.constants import constant
 from tillfeed.functions.measures import total_quantity
 from tillfeed.functions.text import name_key
+from tillfeed.operators.keys import with_ordered_ids
 from tillfeed.schemas import STORE_TYPE
 from tillfeed.scratch import materialize
 
-# Strengths beyond this many share coordinates while segments are formed, to bound a mix's size.
-MAX_COORDINATES = 256
+_POINT = StructType([StructField("vector", VectorUDT())])
 
 
 def store_segments(
     facts: DataFrame, locations: DataFrame, products: DataFrame, segments: int = 4, seed: int = 1
 ) -> DataFrame:
     """Each store's k-means ``segment``, and its mix's ``distance`` from that segment's mean."""
-    stores = materialize(_store_mixes(facts, locations, products))
-    points = stores.withColumn("point", _coordinates(stores))
+    strengths = products.select("prod_id", name_key("strength").alias("name")).dropna()
+    names = strengths.select("name").distinct()
+    none_taken = products.sparkSession.range(0).toDF("strength")
+    numbered = with_ordered_ids(names, ["name"], none_taken, "strength")
+    mixes = _store_mixes(facts, locations, strengths.join(numbered, "name"))
+    points = materialize(mixes.withColumn("point", _sparse_point(numbered.count())))
     n_segments = points.select("point").distinct().limit(segments).count()
     if n_segments > 1:
-        vectors = points.withColumn("features", array_to_vector(F.col("point")))
+        vectors = points.withColumn("features", F.from_json("point", _POINT).vector)
         model = KMeans(predictionCol="segment", k=n_segments, seed=seed).fit(vectors)
         assigned = _fill_empty_segments(model.transform(vectors), n_segments)
     else:
@@ -34,9 +38,8 @@ def store_segments(
     return _with_distance(assigned)
 
 
-def _store_mixes(facts: DataFrame, locations: DataFrame, products: DataFrame) -> DataFrame:
-    """Each store's units, and its ``mix``: an array of ``(strength, share)``."""
-    strengths = products.select("prod_id", name_key("strength").alias("strength")).dropna()
+def _store_mixes(facts: DataFrame, locations: DataFrame, strengths: DataFrame) -> DataFrame:
+    """Each store's units, and its ``mix``: a sorted array of ``(strength, share)``."""
     units = total_quantity().alias("trans_qty")
 
     def share(part: Column) -> Column:
@@ -52,25 +55,19 @@ def _store_mixes(facts: DataFrame, locations: DataFrame, products: DataFrame) ->
         .agg(units)
         .groupBy("loc_id")
         .agg(F.collect_list(F.struct("strength", "trans_qty")).alias("mix"), units)
-        .withColumn("mix", F.transform("mix", share))
+        .withColumn("mix", F.transform(F.sort_array("mix"), share))
     )
 
 
-def _coordinates(stores: DataFrame) -> Column:
-    """A mix as a dense array. The most common strengths each have a coordinate of their own."""
-    common = stores.select(F.explode("mix.strength").alias("strength")).groupBy("strength").count()
-    named = [r.strength for r in common.orderBy(F.desc("count"), "strength").take(MAX_COORDINATES)]
-    width = max(len(named), 1)
-    places = constant({strength: i for i, strength in enumerate(named)}, "map<string,int>")
-
-    def coordinate(place: Column) -> Column:
-        here = F.filter(
-            "mix",
-            lambda p: F.coalesce(places[p.strength], F.pmod(F.hash(p.strength), width)) == place,
-        )
-        return F.aggregate(F.sort_array(here.share), F.lit(0.0), lambda total, x: total + x)
-
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), coordinate)
+def _sparse_point(n_strengths: int) -> Column:
+    """A mix as the JSON of a sparse vector, with a coordinate for every strength's number."""
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(n_strengths + 1).alias("size"),
+        F.col("mix.strength").alias("indices"),
+        F.col("mix.share").alias("values"),
+    )
+    return F.to_json(F.struct(vector.alias("vector")))
 
 
 def _fill_empty_segments(assigned: DataFrame, n_segments: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The logarithm of a store's weekly volume is fitted as a store effect plus a date effect. Store
 effects drop out once each store's values are centred, which leaves one equation per date. Spark
-sums those equations over the stores, and only vectors as long as the calendar are ever collected.
+sums those equations over the stores, so what is collected is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.analytics.scope import at_locations, sold
@@ -19,19 +19,12 @@ from tillfeed.functions.constants import constant
 from tillfeed.schemas import STORE_TYPE
 from tillfeed.scratch import materialize
 
-# Up to this many dates, the equations are summed once into a matrix of at most 32 MB.
-MAX_DENSE_DATES = 2_000
 _STORES_PER_STEP = 2_000
 _TOLERANCE = 1e-11
 
 
-def volume_index(
-    facts: DataFrame, locations: DataFrame, max_dense_dates: int = MAX_DENSE_DATES
-) -> DataFrame:
-    """Per date, its number of stores and ``e`` raised to its effect.
-
-    With more than ``max_dense_dates`` dates, each step of the solver is a pass over the stores.
-    """
+def volume_index(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per date, its number of stores and ``e`` raised to its effect."""
     weekly = sold(facts).groupBy("loc_id", F.unix_date("trans_date").alias("day"))
     logs = weekly.agg(F.log(F.sum("trans_qty")).alias("value"))
     stores = materialize(
@@ -40,12 +33,9 @@ def volume_index(
         .agg(F.collect_list(F.struct("day", "value")).alias("weeks"))
         .select(F.col("weeks.day").alias("days"), F.col("weeks.value").alias("values"))
     )
-    totals = _centred_sums(stores, F.col("values"))
+    totals = _centred_sums(stores)
     days = np.array([row.day for row in totals], dtype=np.int64)
-    if len(days) <= max_dense_dates:
-        apply = _date_matrix(stores, days).__matmul__
-    else:
-        apply = _date_passes(stores, days)
+    apply = _date_equations(stores, days)
     effects = _smallest_solution(apply, np.array([row.total for row in totals], dtype=float))
     result = [
         {"day": row.day, "n_stores": row.n_stores, "effect": effect}
@@ -60,11 +50,11 @@ def volume_index(
     )
 
 
-def _centred_sums(stores: DataFrame, values: Column) -> list:
+def _centred_sums(stores: DataFrame) -> list:
     """Per day, in order, the stores and the sum of their ``values`` less their own means."""
     mean = F.aggregate("value", F.lit(0.0), lambda total, x: total + x) / F.size("value")
     per_day = (
-        stores.select(F.col("days").alias("day"), values.alias("value"))
+        stores.select(F.col("days").alias("day"), F.col("values").alias("value"))
         .withColumn("mean", mean)
         .select("mean", F.inline(F.arrays_zip("day", "value")))
         .groupBy("day")
@@ -73,44 +63,33 @@ def _centred_sums(stores: DataFrame, values: Column) -> list:
     return sorted(per_day.collect())
 
 
-def _date_passes(stores: DataFrame, days: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    def apply(effects: np.ndarray) -> np.ndarray:
-        by_day = np.zeros(days[-1] - days[0] + 1)
-        by_day[days - days[0]] = effects
-        lookup = constant(by_day.tolist(), "array<double>")
-        values = F.transform("days", lambda day: lookup[day - int(days[0])])
-        return np.array([row.total for row in _centred_sums(stores, values)])
-
-    return apply
-
-
-def _date_matrix(stores: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The matrix that takes date effects to their centred sums."""
+def _date_equations(stores: DataFrame, days: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """What takes date effects to their centred sums: an entry per two dates that share a store."""
     n = len(days)
 
-    def partial_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n, n))
+    def partial_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _STORES_PER_STEP):
                 lists = batch.column(0).slice(start, _STORES_PER_STEP)
                 lengths = lists.value_lengths().to_numpy()
-                seen = np.zeros((len(lists), n))
-                columns = np.searchsorted(days, lists.flatten().to_numpy())
+                dates = days.searchsorted(lists.flatten())
+                present, columns = np.unique(dates, return_inverse=True)
+                seen = np.zeros((len(lists), len(present)))
                 seen[np.repeat(np.arange(len(lists)), lengths), columns] = 1
-                total += np.diag(seen.sum(axis=0)) - seen.T @ (seen / lengths[:, None])
-        rows, columns = np.nonzero(total)
-        yield pa.record_batch({"at": rows * n + columns, "value": total[rows, columns]})
+                block = np.diag(seen.sum(axis=0)) - seen.T @ (seen / lengths[:, None])
+                at = present[:, None] * n + present
+                yield pa.record_batch({"at": at[block != 0], "value": block[block != 0]})
 
     entries = (
         stores.select("days")
-        .mapInArrow(partial_matrix, "at bigint, value double")
+        .mapInArrow(partial_entries, "at bigint, value double")
         .groupBy("at")
         .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    matrix = np.zeros(n * n)
-    matrix[entries["at"].to_numpy()] = entries["value"].to_numpy()
-    return matrix.reshape(n, n)
+    rows, columns = np.divmod(entries["at"].to_numpy(), max(n, 1))
+    values = entries["value"].to_numpy()
+    return lambda effects: np.bincount(rows, values * effects[columns], n)
 
 
 def _smallest_solution(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 Most words of a product name, such as its flavour and strength, are shared with a large part of the
 range, so blocking on single words would compare nearly all pairs. Short sets are instead joined on
 whole subsets, which meet only where the sets really are similar. Long sets have too many subsets,
-but plenty of rare words, and are joined on those (prefix filtering; Chaudhuri, Ganti and Kaushik,
-"A primitive operator for similarity joins in data cleaning", 2006).
+and are joined on combinations of their rarest words: similar sets share their first few common
+words (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 
 A table of sets has a unique ``set_id`` and ``words``, a sorted array without repeats. Results have
 the columns ``set_a``, ``set_b`` and ``similarity``.
@@ -15,9 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from fractions import Fraction
 from itertools import combinations
-from math import ceil
+from math import ceil, comb
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.constants import constant
@@ -25,7 +25,12 @@ from tillfeed.operators.joins import join_aggregate
 from tillfeed.scratch import materialize
 
 # Sets of up to this many words count as short.
-SHORT_WORDS = 11
+SHORT_WORDS = 9
+# A long set's keys combine as many words as is possible with so many keys, and at least one.
+KEYS_PER_SET = 256
+# Sets with one key are compared in tiles of this size, so that no task gets all of their pairs.
+TILE_SETS = 64
+_MOST_KEY_WORDS = 6
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -97,24 +102,14 @@ def _subsets(
     return (
         sets.withColumn("size", F.size("words"))
         .select("*", F.inline(F.get(by_size, F.col("size") - 1)))
-        .withColumn("subset", F.concat_ws(" ", *chosen))
+        .withColumn("subset", F.unhex(F.md5(F.concat_ws(" ", *chosen))))
     )
 
 
 def _long_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
     """The similar pairs in which at least one set is long."""
-    prefixes, is_long = _prefixes(left, right, threshold), F.col("size") > SHORT_WORDS
-    reach = F.struct("size", "remaining")
-    # A long set looks for short and long partners, a short one only for long ones.
-    wanted = F.explode(F.when(is_long, F.lit([False, True])).otherwise(F.lit([True])))
-    probes = prefixes.select("set_a", "word", wanted.alias("is_long"), reach.alias("a"))
-    index = prefixes.select("set_b", "word", is_long.alias("is_long"), reach.alias("b"))
-    at_best = _ratio(F.least("a.remaining", "b.remaining"), F.col("a.size"), F.col("b.size"))
     return (
-        probes.dropna(subset="set_a")
-        .join(index.dropna(subset="set_b"), ["word", "is_long"])
-        .where(at_best >= float(threshold))
-        .select("set_a", "set_b")
+        long_candidates(left, right, threshold)
         .distinct()
         .join(left.select(*_side("a")), "set_a")
         .join(right.select(*_side("b")), "set_b")
@@ -123,27 +118,86 @@ def _long_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> Dat
     )
 
 
-def _prefixes(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest few words of each set that could match a long one; similar sets share one.
+def long_candidates(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """``set_a`` and ``set_b`` for each key that two sets of fitting sizes share, one being long."""
+    size = F.col("size")
+    keyed = _by_rarity(left, right, threshold).withColumn("is_long", size > SHORT_WORDS)
+    keyed = keyed.withColumn("key", F.explode(_keys(threshold)))
+    index = keyed.dropna(subset="set_b").select("set_b", "key", "is_long", size.alias("size_b"))
+    # A long set looks for short and long partners, a short one only for long ones.
+    wanted = F.explode(F.when(F.col("is_long"), F.lit([False, True])).otherwise(F.lit([True])))
+    probes = keyed.dropna(subset="set_a").select("set_a", "key", wanted.alias("is_long"), size)
 
-    ``remaining`` counts the set's words from this one on, in the order from rare to common.
-    """
-    size, remaining = F.col("size"), F.col("remaining")
+    on = ["key", "is_long"]
+    tiles = index.groupBy(*on).agg(F.ceil(F.count("*") / TILE_SETS).alias("n_tiles"))
+    heavy, n_tiles = materialize(tiles.where("n_tiles > 1")), F.coalesce("n_tiles", F.lit(1))
+    dealt = index.join(heavy, on, "left").withColumn("tile", F.pmod(F.xxhash64("set_b"), n_tiles))
+    return (
+        probes.join(heavy, on, "left")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .join(dealt.hint("merge"), [*on, "tile"])
+        .where(F.least(size, "size_b") / F.greatest(size, "size_b") >= float(threshold))
+        .select("set_a", "set_b")
+    )
+
+
+def _by_rarity(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that could match a long one, with their ``words`` hashed and the rarest first."""
     postings = (
         left.select(F.col("set_id").alias("set_a"), "words")
         .unionByName(right.select(F.col("set_id").alias("set_b"), "words"), True)
         .withColumn("size", F.size("words"))
-        .where(size >= ceil((SHORT_WORDS + 1) * threshold))
+        .where(F.col("size") >= ceil((SHORT_WORDS + 1) * threshold))
         .select("set_a", "set_b", "size", F.explode("words").alias("word"))
     )
-    rank = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy("count", "word"))
+    ranked = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word").alias("word"))))
     return materialize(
         join_aggregate(postings, postings.groupBy("word").count(), ["word"])
-        .withColumn("remaining", size - rank + 1)
-        .where(remaining * threshold.denominator >= size * threshold.numerator)
+        .groupBy("set_a", "set_b", "size")
+        .agg(ranked.word.alias("words"))
     )
 
 
+def _keys(threshold: Fraction) -> Column:
+    """A set's keys. The larger set of a pair decides how many words a key combines.
+
+    At most ``spare`` of a set's words are not in a similar one. So the n-th common word is among
+    its first ``spare + n``, and one of the combinations that obey this is the partner's as well.
+    """
+    size, words = F.col("size"), F.col("words")
+    spare = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+    largest_partner = F.floor(size * threshold.denominator / threshold.numerator)
+
+    def key_words(larger: Column) -> Column:
+        fitting = (larger <= _largest_size(n, threshold) for n in range(2, _MOST_KEY_WORDS + 1))
+        common = F.ceil(larger * threshold.numerator / threshold.denominator)
+        return F.least(1 + sum(fits.cast("int") for fits in fitting), common).cast("int")
+
+    def extend(partial: Column, step: Column) -> Column:
+        def longer(keys: Column) -> Column:
+            places = F.sequence(keys.at + 1, spare + step)
+            return F.transform(places, lambda at: _key(at, F.xxhash64(keys.key, words[at])))
+
+        return F.flatten(F.transform(partial, longer))
+
+    def combine(count: Column) -> Column:
+        none = F.array(_key(F.lit(-1), F.xxhash64(count)))
+        return F.aggregate(F.sequence(F.lit(0), count - 1), none, extend).key
+
+    partners = F.sequence(F.greatest(size, F.lit(SHORT_WORDS + 1)), largest_partner)
+    return F.flatten(F.transform(F.array_distinct(F.transform(partners, key_words)), combine))
+
+
+def _key(at: Column, key: Column) -> Column:
+    return F.struct(at.alias("at"), key.alias("key"))
+
+
+def _largest_size(key_words: int, threshold: Fraction) -> int:
+    """The largest set that has at most ``KEYS_PER_SET`` keys of so many words."""
+    spare = max(n for n in range(KEYS_PER_SET) if comb(n + key_words, n) <= KEYS_PER_SET)
+    return ceil((spare + 1) / (1 - threshold)) - 1 if threshold < 1 else 2**31 - 1
+
+
 def _side(side: str) -> list[Column]:
     return [F.col("set_id").alias(f"set_{side}"), F.col("words").alias(f"words_{side}")]
 
