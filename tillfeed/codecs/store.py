@@ -6,16 +6,20 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 from pyarrow import fs
 
 _MAX_NAME_BYTES = 255
+_DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
 
 
 def safe_path(*names: str) -> str:
-    """Join names that senders chose, so that none leaves its folder or is too long to store."""
+    """Join names that senders chose, so that none leaves its folder or is too long to store.
+
+    Of a longer name, the last 255 bytes are kept. Manifests hold the name in full.
+    """
     cleaned = (re.sub(r"[/\\\x00-\x1f]", "_", name).encode()[-_MAX_NAME_BYTES:] for name in names)
     return "/".join(name.decode(errors="ignore") if name.strip(b".") else "_" for name in cleaned)
 
@@ -30,6 +34,17 @@ class FileStore:
     def _location(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self._root_uri)
 
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
+        """The paths in a folder: files with their time in microseconds, and folders with None.
+
+        Only the drafts of ``write`` are left out.
+        """
+        system, root = self._location
+        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder))):
+            if not _DRAFT_NAME.fullmatch(entry.base_name):
+                modified = entry.mtime_ns // 1000 if entry.is_file else None
+                yield posixpath.join(folder, entry.base_name), modified
+
     def read(self, path: str) -> bytes:
         system, root = self._location
         with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:

@@ -12,10 +12,13 @@ class Folder:
     """A path on the file system that the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.qualified()}/{name}")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -34,18 +37,19 @@ class Folder:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        # The paths cross over as one text, since asking for each would take a call per entry.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listed = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        return sorted(f",{listed}".split(f",{self.qualified()}/")[1:])
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def make(self) -> None:
         self._fs.mkdirs(self._path)
 
     def move_to(self, target: Folder) -> None:
-        """Rename the folder to a name that is still free."""
+        """Rename the folder. If an earlier try broke off, move the entries that it did not."""
+        if target.exists():
+            for name in [] if self.is_file() else self.names():
+                self.child(name).move_to(target.child(name))
+            return
         self._fs.mkdirs(target._path.getParent())
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.qualified()} to {target.qualified()}")
 
     def remove(self) -> None:

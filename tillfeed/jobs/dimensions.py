@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.operators.alerts import dimension_digests
+from tillfeed.operators.alerts import dimension_digests, dimension_items
 from tillfeed.operators.places import CITY_KEY
 from tillfeed.operators.products import find_new_products
 from tillfeed.operators.stores import (
@@ -25,7 +25,7 @@ from tillfeed.scratch import materialize
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.star import Star
-from tillfeed.sinks.tables import DIMENSION_DIGESTS
+from tillfeed.sinks.tables import DIMENSION_ALERT_ITEMS, DIMENSION_DIGESTS
 from tillfeed.sources.inputs import Inputs
 
 
@@ -114,11 +114,15 @@ def insert_products(
 def dimension_alert_digests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Write one digest per vendor of the stores, and one of the products, that its feeds add."""
+    """Write one digest per vendor of the stores, and one of the products, that its feeds add.
+
+    The items behind the digests are written first, one row each.
+    """
     inputs = Inputs(spark, data_dir)
     settings = inputs.settings(**options)
     with Lake(spark, out_dir).next_batch("digests") as batch:
-        digests = dimension_digests(_new_stores(inputs, settings), _new_products(inputs, settings))
+        items = dimension_items(_new_stores(inputs, settings), _new_products(inputs, settings))
+        digests = dimension_digests(batch.append(DIMENSION_ALERT_ITEMS, items))
         return batch.append(DIMENSION_DIGESTS, digests)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,22 @@ from pyspark.sql import functions as F
 from tillfeed.functions.paths import base_name, extension
 from tillfeed.operators.alerts import file_events
 from tillfeed.operators.headers import header_changes, list_headers
-from tillfeed.operators.keys import highest_id
 from tillfeed.operators.layouts import WIDE_COLUMNS, extract_lines, only_lines
+from tillfeed.operators.profiling import column_profiles
 from tillfeed.operators.validation import with_first_delivery
 from tillfeed.parallel import spread
-from tillfeed.plans import feeds
-from tillfeed.schemas import DIM_PRODUCT, FILE_KEY, LINE_COLUMNS, PLACE_COLUMNS, STORED_OBJECTS
+from tillfeed.plans import feeds, recovery
+from tillfeed.schemas import (
+    BATCH_ID,
+    DIM_CITY,
+    DIM_PRODUCT,
+    FILE_KEY,
+    LEGACY_OBJECTS,
+    LINE_COLUMNS,
+    PLACE_COLUMNS,
+    STORED_OBJECTS,
+    Table,
+)
 from tillfeed.scratch import materialize
 from tillfeed.settings import LONG, SYNDICATED, WIDE, Settings
 from tillfeed.sinks import tables
@@ -76,8 +87,12 @@ def read_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file that cannot be read gives one row with its ``error`` instead.
     """
-    cells = grid_cells(_blocks(_landed(Inputs(spark, data_dir), ("xls",))))
-    return _select(cells, "object_id", "row_idx", "col_idx", "cell", "error")
+    return _legacy_cells(Inputs(spark, data_dir), STORED_OBJECTS)
+
+
+def read_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the binary workbooks in ``legacy_objects`` as ``read_legacy_workbooks`` does."""
+    return _legacy_cells(Inputs(spark, data_dir), LEGACY_OBJECTS)
 
 
 def detect_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +132,8 @@ def validate_landed_files(
     This is a dry run: its ledger lies in ``validation`` under ``out_dir``, apart from the one
     that tells the transforms which files they have handled.
     """
-    ledger = _validated(Inputs(spark, data_dir), out_dir, options)
+    inputs = Inputs(spark, data_dir)
+    ledger = _validated(inputs, out_dir, inputs.settings(**options)).read(tables.FILE_LEDGER)
     return _select(ledger, "object_id", "vendor", "verdict", "n_lines")
 
 
@@ -125,8 +141,54 @@ def file_event_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Validate new landed files, and give the verdict on each as a JSON event."""
-    events = file_events(_validated(Inputs(spark, data_dir), out_dir, options))
-    return _select(events, "*")
+    inputs = Inputs(spark, data_dir)
+    ledger = _validated(inputs, out_dir, inputs.settings(**options)).read(tables.FILE_LEDGER)
+    return _select(file_events(ledger), "*")
+
+
+def explain_rejected_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
+) -> DataFrame:
+    """List every fault behind each rejection, with its cell, so that the vendor can mend the file.
+
+    The faults are written beside the quarantine of ``validate_landed_files``.
+    """
+    inputs = Inputs(spark, data_dir)
+    settings = inputs.settings(**options)
+    lake = _validated(inputs, out_dir, settings)
+    recovery.explain_quarantine(lake, settings)
+    return _select(lake.read(tables.FILE_FAULTS).drop(BATCH_ID), "*")
+
+
+def recover_rejected_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    more_date_formats: Sequence[str] = recovery.DATE_FORMATS,
+    **options: Any,
+) -> DataFrame:
+    """Retry rejected files under the header that names their barcodes, and more date spellings.
+
+    Those that pass are transformed like any accepted file, and the others stay in the quarantine
+    with their new reason. A file is tried once per list of spellings.
+    """
+    inputs = Inputs(spark, data_dir)
+    star, settings = Star(Lake(spark, out_dir), inputs.read), inputs.settings(**options)
+    verdicts = _validated(inputs, star.lake.root, settings).read(tables.FILE_LEDGER)
+    files = objects.landed_in_store(inputs.read(STORED_OBJECTS))
+    with star.lake.next_batch("recovery") as batch:
+        recovery.recover_files(batch, files, verdicts, star, settings, more_date_formats)
+    return _select(recovery.recoveries(star.lake).read().drop("date_formats"), "*")
+
+
+def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each raw column of each vendor's files holds, to help write its column map."""
+    inputs = Inputs(spark, data_dir)
+    files = objects.landed_in_store(inputs.read(STORED_OBJECTS))
+    listing = of_formats(files.listing(files.ids), *Settings.formats)
+    firsts = listing.groupBy(*objects.DELIVERY_KEY).agg(F.min("file_id").alias("file_id"))
+    blocks = read_grid_blocks(files.with_content(materialize(firsts.drop("sha256"))))
+    return column_profiles(blocks, inputs.read(DIM_PRODUCT), inputs.read(DIM_CITY))
 
 
 def transform_long_feed(
@@ -152,12 +214,13 @@ def transform_syndicated_feed(
 ) -> DataFrame:
     """Turn market panel files into canonical rows, first adding the products that they reveal.
 
-    ``known_prod_id`` is -1 for a product that the starting dimension lacks.
+    ``known_prod_id`` is -1 for a product that feeds have added.
     """
-    inputs = Inputs(spark, data_dir)
-    is_added = F.col("prod_id") > highest_id(inputs.read(DIM_PRODUCT), "prod_id")
-    known = F.when(is_added, -1).otherwise(F.col("prod_id")).alias("known_prod_id")
-    rows = _transformed(inputs, out_dir, SYNDICATED, options)
+    inputs, lake = Inputs(spark, data_dir), Lake(spark, out_dir)
+    rows = _transformed(inputs, lake.root, SYNDICATED, options)
+    added = Star(lake, inputs.read).added(DIM_PRODUCT).select("prod_id", F.lit(-1).alias("added"))
+    known = F.coalesce("added", "prod_id").alias("known_prod_id")
+    rows = rows.join(added, "prod_id", "left")
     return _select(rows, *_LINE, *_BOOKING, "store_name", *_PRODUCT, known, *_MEASURES)
 
 
@@ -165,8 +228,8 @@ def _select(rows: DataFrame, *columns: Any) -> DataFrame:
     return rows.withColumnsRenamed(_STORE_NAMES).select(*columns)
 
 
-def _landed(inputs: Inputs, formats: tuple[str, ...]) -> DataFrame:
-    files = of_formats(objects.landing_zone(inputs.read(STORED_OBJECTS)), *formats)
+def _landed(inputs: Inputs, formats: tuple[str, ...], store: Table = STORED_OBJECTS) -> DataFrame:
+    files = of_formats(objects.landing_zone(inputs.read(store)), *formats)
     return files.select(*FILE_KEY, "file_name", "modified_at", "content")
 
 
@@ -186,13 +249,18 @@ def _cells(inputs: Inputs, out_dir: str | None, file_format: str) -> DataFrame:
     return grid_cells(blocks.where(F.col("error").isNull()))
 
 
-def _validated(inputs: Inputs, out_dir: str | None, options: dict[str, Any]) -> DataFrame:
+def _legacy_cells(inputs: Inputs, store: Table) -> DataFrame:
+    cells = grid_cells(_blocks(_landed(inputs, ("xls",), store)))
+    return _select(cells, "object_id", "row_idx", "col_idx", "cell", "error")
+
+
+def _validated(inputs: Inputs, out_dir: str | None, settings: Settings) -> Lake:
     lake = Lake(inputs.spark, out_dir and f"{out_dir}/validation")
     files = objects.landed_in_store(inputs.read(STORED_OBJECTS))
     with lake.next_batch("validation") as batch:
-        verdicts, _ = feeds.inspect_files(batch, files, inputs.settings(**options))
+        verdicts, _ = feeds.inspect_files(batch, files, settings)
         feeds.record_verdicts(batch, files, verdicts)
-    return lake.read(tables.FILE_LEDGER)
+    return lake
 
 
 def _transformed(

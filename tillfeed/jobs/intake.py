@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfeed.plans.intake import store_objects
 from tillfeed.schemas import STORED_OBJECTS
 from tillfeed.sinks.lake import Lake
-from tillfeed.sources.folder import scan_folder
 from tillfeed.streaming.ingest import start_intake
 
 
@@ -19,7 +18,7 @@ def import_folder(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Take a folder's new and changed files into the object store, and return the store."""
     lake = Lake(spark, out_dir)
     with lake.next_batch("intake") as batch:
-        store_objects(batch, scan_folder(spark, folder))
+        store_objects(batch, folder)
     return lake.read(STORED_OBJECTS).select(*STORED_OBJECTS.columns)
 
 
@@ -28,5 +27,5 @@ def stream_import_folder(
 ) -> DataFrame:
     """Take files into the object store as they appear in a folder, and return the store."""
     lake = Lake(spark, out_dir)
-    start_intake(scan_folder(spark, folder, streaming=True), lake, every).awaitTermination()
+    start_intake(folder, lake, every).awaitTermination()
     return lake.read(STORED_OBJECTS).select(*STORED_OBJECTS.columns)

@@ -38,10 +38,12 @@ def list_unmatched_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.unmatched_barcodes(inputs.read(FEED_LINES), inputs.read(DIM_PRODUCT))
 
 
-def stamp_week_ending(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stamp_week_ending(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
+) -> DataFrame:
     """Parse each line's date and book its file to a Saturday; record files with a bad date."""
     inputs = Inputs(spark, data_dir)
-    lines, settings = inputs.read(FEED_LINES), inputs.settings()
+    lines, settings = inputs.read(FEED_LINES), inputs.settings(**options)
     profiles = materialize(
         conform.profile_files(lines, settings).select(
             *FILE_KEY, "latest_at", "week_ending", conform.BAD_DATE
@@ -80,11 +82,11 @@ def select_new_weeks(spark: SparkSession, data_dir: str, **options: Any) -> Data
 
 
 def backfill_wide_weeks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
     """Recover every week in the wide files that the fact table lacks, not just the latest."""
     inputs, lake = Inputs(spark, data_dir), Lake(spark, out_dir)
-    lines, settings = inputs.read(FEED_LINES), inputs.settings()
+    lines, settings = inputs.read(FEED_LINES), inputs.settings(**options)
     recovered = lake.read(BACKFILLED_ROWS).select("vendor", "week_ending").distinct()
     taken = weeks.taken_weeks(_loaded_weeks(inputs, settings, None), recovered)
     with lake.next_batch("backfill") as batch:

@@ -45,7 +45,7 @@ def score_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     signed = _messages(inputs).where(F.col("sender") != "")
     scored = routing.with_scores(signed, inputs.settings())
-    return scored.select("object_id", F.inline_outer("scores"))
+    return scored.select("object_id", F.inline("scores"))
 
 
 def route_mail(
@@ -80,12 +80,16 @@ def mail_event_log(
 def unknown_sender_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Any
 ) -> DataFrame:
-    """Summarize mail that matches no vendor per sender, so someone can extend the settings."""
+    """Summarize mail that matches no vendor per sender, so someone can extend the settings.
+
+    The messages behind the summary are written first, one row each.
+    """
     inputs = Inputs(spark, data_dir)
     routed = routing.route_messages(_messages(inputs), inputs.settings(**options))
     unrouted = routed.where(F.col("status") == routing.UNKNOWN_VENDOR)
     with Lake(spark, out_dir).next_batch("unknown_senders") as batch:
-        return batch.append(tables.UNKNOWN_SENDERS, alerts.unknown_senders(unrouted))
+        messages = batch.append(tables.UNKNOWN_SENDER_MESSAGES, unrouted)
+        return batch.append(tables.UNKNOWN_SENDERS, alerts.unknown_senders(messages))
 
 
 def extract_report_names(
@@ -110,12 +114,14 @@ def expand_report_archives(
     out_dir: str | None = None,
     report_vendor: str = Settings.report_vendor,
 ) -> DataFrame:
-    """Unpack every run's download into single landed files, or say why it has none."""
+    """Unpack every run's download into single landed files, or say why it has none.
+
+    A file that cannot be written is ``landing_failed`` until a later run succeeds.
+    """
     runs, lake = Inputs(spark, data_dir).read(REPORT_RUNS), Lake(spark, out_dir)
     with lake.next_batch("archives") as batch:
-        unseen = runs.join(lake.read(tables.RUN_FILES), "run_id", "left_anti")
-        mail.land_runs(batch, unseen, report_vendor)
-    return lake.read(tables.RUN_FILES).select(*_RUN_FILE_COLUMNS)
+        mail.land_new_runs(batch, runs, report_vendor)
+    return reports.best_outcomes(lake.read(tables.RUN_FILES)).select(*_RUN_FILE_COLUMNS)
 
 
 def fetch_notified_reports(
@@ -127,14 +133,15 @@ def fetch_notified_reports(
 ) -> DataFrame:
     """For each notice, land the files of the last run of its report that had finished by then.
 
-    A notice that leads to no file keeps one row, whose status says why.
+    A notice that leads to no file keeps one row, whose status says why. With ``no_run`` or
+    ``landing_failed`` it stays open, and later runs try it again.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, out_dir)
     with lake.next_batch("reports") as batch:
-        answered = lake.read(tables.FETCHED_REPORTS)
-        waiting = materialize(_requests(inputs, notifier).join(answered, "object_id", "left_anti"))
-        mail.fetch_reports(batch, waiting, inputs.read(REPORT_RUNS), report_vendor)
-    return lake.read(tables.FETCHED_REPORTS).select("object_id", "report_name", *_RUN_FILE_COLUMNS)
+        requests = materialize(_requests(inputs, notifier))
+        mail.fetch_reports(batch, requests, inputs.read(REPORT_RUNS), report_vendor)
+    answers = reports.latest_answers(lake.read(tables.FETCHED_REPORTS))
+    return answers.select("object_id", "report_name", *_RUN_FILE_COLUMNS)
 
 
 def _messages(inputs: Inputs, with_content: bool = False) -> DataFrame:

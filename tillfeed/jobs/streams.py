@@ -24,7 +24,7 @@ from tillfeed.schemas import (
     STORED_OBJECTS,
 )
 from tillfeed.sinks import tables
-from tillfeed.sinks.lake import START, Lake
+from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.star import Star
 from tillfeed.sources.inputs import Inputs
 from tillfeed.sources.objects import DELIVERY_KEY
@@ -114,7 +114,7 @@ def stream_grow_stores(
     key = [stripped_key("loc_name").alias("store"), stripped_key("store_code").alias("store_code")]
     listed = inputs.read(DIM_LOCATION).select(*key, F.lit(True).alias("was_listed")).distinct()
     return (
-        star.without(DIM_LOCATION, START)
+        star.added(DIM_LOCATION)
         .groupBy(*key)
         .agg(F.count("*").alias("n_added"))
         .join(listed, ["store", "store_code"], "left")
@@ -136,7 +136,7 @@ def stream_grow_products(
     lines, settings = inputs.stream(FEED_LINES, in_slices=False), inputs.settings(**options)
     ingest.start_product_upkeep(lines, star, settings, every).awaitTermination()
     others = (name for name in DIM_PRODUCT.columns if name != "upc")
-    return star.without(DIM_PRODUCT, START).select("upc", *others)
+    return star.added(DIM_PRODUCT).select("upc", *others)
 
 
 def stream_weekly_totals(

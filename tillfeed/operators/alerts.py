@@ -70,18 +70,18 @@ def unknown_senders(unrouted: DataFrame) -> DataFrame:
     )
 
 
-def dimension_digests(new_stores: DataFrame, new_products: DataFrame) -> DataFrame:
-    """Per vendor, one listing of the stores that it adds and one of the products."""
+def dimension_items(new_stores: DataFrame, new_products: DataFrame) -> DataFrame:
+    """One row per vendor and store or product that it adds."""
     store_text = F.concat_ws("|", *map(or_empty, STORE_COLUMNS))
     stores = new_stores.select("vendor", F.lit("stores_added"), store_text)
     products = new_products.select("vendor", F.lit("products_added"), "upc")
-    return (
-        stores.union(products)
-        .toDF("vendor", "kind", "item")
-        .distinct()
-        .groupBy("vendor", "kind")
-        .agg(F.count("*").alias("n_items"), sorted_listing("item", "\n").alias("listing"))
-    )
+    return stores.union(products).toDF("vendor", "kind", "item").distinct()
+
+
+def dimension_digests(items: DataFrame) -> DataFrame:
+    """The rows of ``dimension_items`` as one listing per vendor and kind."""
+    listing = sorted_listing("item", "\n").alias("listing")
+    return items.groupBy("vendor", "kind").agg(F.count("*").alias("n_items"), listing)
 
 
 def file_metrics(
@@ -117,13 +117,14 @@ def file_metrics(
     return rows.join(stores, FILE_KEY, "left").join(found, FILE_KEY, "left").fillna(0)
 
 
-def load_summary(facts: DataFrame, last_starting_loc_id: Column) -> DataFrame:
-    """Control totals per vendor and week. Locations after the starting ones came from feeds."""
-    return facts.groupBy("vendor", F.col("trans_date").alias("week_ending")).agg(
+def load_summary(facts: DataFrame, added_locations: DataFrame) -> DataFrame:
+    """Control totals per vendor and week."""
+    marked = facts.join(added_locations.select("loc_id", F.lit(1).alias("added")), "loc_id", "left")
+    return marked.groupBy("vendor", F.col("trans_date").alias("week_ending")).agg(
         F.count_distinct("file_id").alias("n_files"),
         F.count("*").alias("n_rows"),
         F.count_if(F.col("loc_id").isNull()).alias("n_unlocated"),
-        F.count_if(F.col("loc_id") > last_starting_loc_id).alias("n_new_location"),
+        F.count("added").alias("n_new_location"),
         F.count_if(F.col("prod_id") == UNKNOWN_PRODUCT).alias("n_unknown_product"),
         F.sum("trans_qty").alias("trans_qty"),
         F.sum("total_sales").alias("total_sales"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.dates import nearest_saturday, parse_feed_date
 from tillfeed.functions.measures import coerce_measure, derive_units, parse_number
-from tillfeed.functions.text import non_blank, normalize_zip, stripped
+from tillfeed.functions.text import non_blank, normalize_zip, or_empty, stripped
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
@@ -23,24 +23,35 @@ def with_sold_at(lines: DataFrame, settings: Settings) -> DataFrame:
     return lines.withColumn("sold_at", stripped("trans_date")).withColumn("sold_at", parsed)
 
 
+def has_bad_date() -> Column:
+    """Whether a line ``with_sold_at`` has a date cell that cannot be read."""
+    return F.col("sold_at").isNull() & non_blank("trans_date").isNotNull()
+
+
+def has_bad_sales(settings: Settings) -> Column:
+    """Whether a line's units must be derived from money that is not a number."""
+    return settings.unit_price().isNotNull() & parse_number(stripped("sales")).isNull()
+
+
 def profile_files(lines: DataFrame, settings: Settings) -> DataFrame:
     """One row per file, with everything that is decided by looking at all its lines.
 
     ``bad_date``: a date cannot be read, or there is none. ``bad_sales``: units must be derived
     from money that is not a number. ``n_kept`` counts the lines that ``stamp_week_ending`` keeps.
-    Lines are first counted per date cell, so each spelling is parsed once per file.
+    ``bad_date_cell`` and ``bad_sales_cell`` are the first cells at fault. Lines are first counted
+    per date cell, so each spelling is parsed once per file.
     """
-    underivable = settings.unit_price().isNotNull() & parse_number(stripped("sales")).isNull()
-    unreadable = F.col("sold_at").isNull() & non_blank("trans_date").isNotNull()
+    bad_date = F.when(has_bad_date(), F.struct("line_no", "trans_date"))
+    bad_sales = F.when(has_bad_sales(settings), or_empty("sales")).alias("bad")
     per_date = (
-        lines.groupBy(*FILE_KEY, "trans_date")
-        .agg(F.count("*").alias("n_lines"), F.max(underivable).alias(BAD_SALES))
+        lines.groupBy(*FILE_KEY, "trans_date", bad_sales)
+        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("line_no"))
         .transform(with_sold_at, settings)
         .groupBy(*FILE_KEY, "sold_at")
         .agg(
             F.sum("n_lines").alias("n_lines"),
-            F.max(unreadable).alias(BAD_DATE),
-            F.max(BAD_SALES).alias(BAD_SALES),
+            F.min(bad_date).alias("date_fault"),
+            F.min(F.nvl2("bad", F.struct("line_no", "bad"), F.lit(None))).alias("sales_fault"),
         )
     )
     latest = F.max("sold_at")
@@ -51,8 +62,10 @@ def profile_files(lines: DataFrame, settings: Settings) -> DataFrame:
         .alias("n_kept"),
         latest.alias("latest_at"),
         nearest_saturday(latest).alias("week_ending"),
-        (F.max(BAD_DATE) | latest.isNull()).alias(BAD_DATE),
-        F.max(BAD_SALES).alias(BAD_SALES),
+        ((F.count("date_fault") > 0) | latest.isNull()).alias(BAD_DATE),
+        (F.count("sales_fault") > 0).alias(BAD_SALES),
+        F.min("date_fault").trans_date.alias("bad_date_cell"),
+        F.min("sales_fault").bad.alias("bad_sales_cell"),
     )
 
 

@@ -12,7 +12,7 @@ from tillfeed.sources.grids import file_head, first_blocks
 
 
 def with_header(blocks: DataFrame, settings: Settings | None = None) -> DataFrame:
-    """Add each file's ``header_idx`` and its stripped ``header`` cells; null if there is none.
+    """Add each file's ``header_idx``, ``header_cells`` and their stripped ``header``, or nulls.
 
     Titles and headers occur once, whereas sales rows repeat their date, store or market. So data
     starts where the first value to repeat as a row's leftmost cell first appeared, and the header
@@ -30,11 +30,29 @@ def with_header(blocks: DataFrame, settings: Settings | None = None) -> DataFram
         blocks.withColumn("head", F.filter(file_head(), lambda row: row.row_idx < HEAD_ROWS))
         .withColumn("leads", F.transform(head, lambda row: F.get(F.array_compact(row.cells), 0)))
         .withColumn("header_idx", header_idx)
-        .withColumn("header", F.when(F.col("header_idx").isNotNull(), F.transform(cells, stripped)))
+        .withColumn("header_cells", F.when(F.col("header_idx").isNotNull(), cells))
+        .withColumn("header", F.transform("header_cells", stripped))
         .drop("head", "leads")
     )
 
 
+def barcode_headers(blocks: DataFrame, settings: Settings) -> DataFrame:
+    """Per file, the columns of ``with_header`` for the first row that names its barcode column.
+
+    The row may lie at any depth. Files without one are left out.
+    """
+    name = settings.per_vendor(lambda feed: feed.columns.get("product_upc"), "string")
+    naming = F.filter("rows", lambda row: F.array_contains(F.transform(row.cells, stripped), name))
+    first = F.min(F.get(naming, 0)).alias("first")
+    return (
+        blocks.groupBy("file_id")
+        .agg(first)
+        .where(F.col("first").isNotNull())
+        .select("file_id", "first.*", F.transform("first.cells", stripped))
+        .toDF("file_id", "header_idx", "header_cells", "header")
+    )
+
+
 def list_headers(blocks: DataFrame) -> DataFrame:
     """One row per file that has cells, with its header's row and its cells joined by ``|``."""
     return with_header(first_blocks(blocks)).select(

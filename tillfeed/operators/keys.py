@@ -12,6 +12,8 @@ from tillfeed.functions.constants import constant
 from tillfeed.scratch import materialize
 
 LANES = 1_024
+# Ids that flows assign lie above this, so people can go on numbering their own rows from below.
+OWN_IDS_FROM = 10**12
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -21,10 +23,15 @@ def highest_id(table: DataFrame, id_column: str) -> Column:
     return table.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()
 
 
+def own_id_floor(table: DataFrame, id_column: str) -> Column:
+    """The id after which a flow numbers the rows that it adds to a dimension."""
+    return F.greatest(highest_id(table, id_column), F.lit(OWN_IDS_FROM))
+
+
 def with_new_ids(
     rows: DataFrame, natural_key: Sequence[str], table: DataFrame, id_column: str
 ) -> DataFrame:
-    """Give rows with distinct natural keys distinct ids above all those in ``table``.
+    """Give rows with distinct natural keys distinct ids above the ``own_id_floor`` of ``table``.
 
     Keys are hashed into lanes that are numbered independently and then interleaved. Ids have gaps,
     but depend on the keys alone, so a task that runs again assigns the same ones.
@@ -32,7 +39,7 @@ def with_new_ids(
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key)).cast("bigint")
     numbered = rows.withColumn(id_column, (place - 1) * LANES + lane + 1)
-    return numbered.withColumn(id_column, F.col(id_column) + highest_id(table, id_column))
+    return numbered.withColumn(id_column, F.col(id_column) + own_id_floor(table, id_column))
 
 
 def with_ordered_ids(

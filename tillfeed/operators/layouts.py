@@ -6,6 +6,8 @@ per block, and then applied to the block's rows. There is no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,19 @@ def extract_lines(blocks: DataFrame, settings: Settings) -> DataFrame:
     """Turn blocks into feed lines, located by ``line_no`` and, in wide files, ``col_idx``.
 
     Long and syndicated files lose their total rows; wide files give a line per week cell.
-    ``problem`` names what is wrong with a file's structure. So that it is reported even where
-    there is no line, such a file also has rows whose ``line_no`` is null; see ``only_lines``.
+    ``problem`` names what is wrong with a file's structure, and ``seen`` gives the reader's error
+    or the header then. So that it is reported even where there is no line, such a file also has
+    rows whose ``line_no`` is null; see ``only_lines``.
+    """
+    return lines_below_header(with_header(blocks, settings), settings)
+
+
+def lines_below_header(
+    headed: DataFrame, settings: Settings, traced: Sequence[str] = ()
+) -> DataFrame:
+    """``extract_lines`` for blocks that have their header already.
+
+    Each ``traced`` column also gets a ``NAME_source``: the place and the text of its grid cell.
     """
     wide = is_wide(settings)
     cells = F.col("row.cells")
@@ -59,24 +72,26 @@ def extract_lines(blocks: DataFrame, settings: Settings) -> DataFrame:
     ).otherwise(is_sale)
     reports_problem = F.col("problem").isNotNull() & (F.coalesce("place", F.lit(0)) == 0)
     rows = (
-        _with_file_plan(with_header(blocks, settings), settings)
+        with_file_plan(headed, settings)
         .select("*", F.posexplode_outer("rows").alias("place", "row"))
         .withColumn("line_no", F.when(is_line, F.col("row.row_idx")))
         .where(F.col("line_no").isNotNull() | reports_problem)
         .select("*", F.inline_outer("weeks"))
         .withColumn("record", F.when(wide, _wide_record(cells)).otherwise(cells))
     )
-    return rows.select(
-        *FILE_KEY, "line_no", "col_idx", "problem", *map(_mapped_cell, LINE_COLUMNS)
-    )
+    values = [*map(_mapped_cell, LINE_COLUMNS), *(_source_cell(name, wide) for name in traced)]
+    return rows.select(*FILE_KEY, "line_no", "col_idx", "problem", "seen", *values)
 
 
 def only_lines(extracted: DataFrame) -> DataFrame:
-    return extracted.where(F.col("line_no").isNotNull()).drop("problem")
+    return extracted.where(F.col("line_no").isNotNull()).drop("problem", "seen")
+
 
+def with_file_plan(blocks: DataFrame, settings: Settings) -> DataFrame:
+    """Add where each canonical column, the anchor, the barcode and the weeks are found.
 
-def _with_file_plan(blocks: DataFrame, settings: Settings) -> DataFrame:
-    """Add where each canonical column, the anchor, the barcode and the weeks are found."""
+    ``lacking`` lists the required columns that are not.
+    """
     wide, header = is_wide(settings), F.col("header")
     names = F.when(wide, F.lit(WIDE_HEADERS)).otherwise(header)
     sources = settings.per_vendor(_source_headers, "array<string>")
@@ -84,18 +99,20 @@ def _with_file_plan(blocks: DataFrame, settings: Settings) -> DataFrame:
     later = F.transform(header, lambda name, i: F.when(i >= _WIDE_FIXED_COLUMNS, name))
     columns = F.transform(later, lambda name, i: F.struct(i.alias("col_idx"), name.alias("week")))
     weeks = F.filter(columns, lambda c: (c.week != "") & (c.col_idx != F.col("upc_idx")))
-    lacks_column = (
-        _position("trans_date").isNull()
-        | _position("product_upc").isNull()
-        | (_position("sales").isNull() & settings.unit_price().isNotNull())
-        | (F.size("weeks") == 0)
-    )
+    has_week = F.exists(columns, lambda c: (c.week != "") & ~c.col_idx.eqNullSafe(F.col("upc_idx")))
+    lacks = {
+        "trans_date": _position("trans_date").isNull() | (wide & ~has_week.eqNullSafe(True)),
+        "product_upc": _position("product_upc").isNull() | (wide & F.col("upc_idx").isNull()),
+        "sales": _position("sales").isNull() & settings.unit_price().isNotNull(),
+    }
+    lacking = F.array(*(F.when(lacked, name) for name, lacked in lacks.items()))
     problem = (
         F.when(F.col("error").isNotNull(), UNREADABLE)
         .when(F.col("header_idx").isNull(), NO_HEADER)
         .when(~wide & F.col("anchor_idx").isNull(), NO_MAPPED_COLUMN)
-        .when(lacks_column, MISSING_COLUMN)
+        .when(F.size("lacking") > 0, MISSING_COLUMN)
     )
+    seen = F.coalesce("error", F.array_join(header, "|"))
     located = {
         "positions": F.transform(sources, lambda name: _index_of(names, name)),
         "anchor_idx": F.get(F.array_compact(present), 0),
@@ -104,7 +121,9 @@ def _with_file_plan(blocks: DataFrame, settings: Settings) -> DataFrame:
     return (
         blocks.withColumns(located)
         .withColumn("weeks", F.when(wide, weeks))
+        .withColumn("lacking", F.array_compact(lacking))
         .withColumn("problem", problem)
+        .withColumn("seen", F.when(F.col("problem").isNotNull(), seen))
     )
 
 
@@ -133,3 +152,15 @@ def _position(column: str) -> Column:
 def _mapped_cell(column: str) -> Column:
     position = _position(column)
     return F.when(position.isNotNull(), or_empty(F.get("record", position))).alias(column)
+
+
+def _source_cell(column: str, wide: Column) -> Column:
+    position = _position(column)
+    wide_places = F.array("col_idx", "col_idx", F.lit(0), F.lit(0), F.lit(1), "upc_idx")
+    col_idx = F.when(wide, F.get(wide_places, position)).otherwise(position)
+    header = F.struct(F.col("header_idx").alias("row_idx"), F.col("header_cells").alias("cells"))
+    is_label = wide & (position == WIDE_HEADERS.index("Week Label"))
+    row = F.when(is_label, header).otherwise(F.col("row"))
+    cell = or_empty(F.get(row.cells, col_idx))
+    place = F.struct(row.row_idx.alias("row_idx"), col_idx.alias("col_idx"), cell.alias("cell"))
+    return place.alias(f"{column}_source")

@@ -16,8 +16,12 @@ from tillfeed.functions.barcodes import (
     tier_keys,
 )
 from tillfeed.functions.text import non_blank, or_empty, sorted_listing, stripped
-from tillfeed.operators.joins import join_aggregate, resolve_distinct
-from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
+from tillfeed.operators.joins import join_aggregate, join_null_safe, resolve_distinct
+from tillfeed.schemas import BATCH_ID, FILE_KEY, UNKNOWN_PRODUCT
+from tillfeed.scratch import materialize
+
+# What a repair goes by: the product that a row was loaded with, and its stripped barcode.
+_STALE_KEY = ["stale_id", "barcode"]
 
 
 def require_products(products: DataFrame) -> DataFrame:
@@ -42,18 +46,24 @@ def barcode_index(products: DataFrame) -> DataFrame:
     )
 
 
+def tier_probes(barcodes: DataFrame) -> DataFrame:
+    """Each row once per ``match_tier``, with the ``match_key`` of its stripped ``product_upc``."""
+    tier, barcode = F.col("match_tier"), F.col("product_upc")
+    return barcodes.withColumn("match_tier", F.explode(F.lit(list(TIERS)))).withColumn(
+        "match_key", F.when(tier.isin(*NUMERIC_TIERS), as_whole_number(barcode)).otherwise(barcode)
+    )
+
+
 def best_matches(barcodes: DataFrame, products: DataFrame) -> DataFrame:
     """Add to distinct rows with a stripped ``product_upc`` its lowest tier and lowest product.
 
     ``n_matches`` is the number of rows that a line with this barcode becomes.
     """
-    tier, barcode = F.col("match_tier"), F.col("product_upc")
-    probes = barcodes.withColumn("match_tier", F.explode(F.lit(list(TIERS)))).withColumn(
-        "match_key", F.when(tier.isin(*NUMERIC_TIERS), as_whole_number(barcode)).otherwise(barcode)
-    )
+    tier = F.col("match_tier")
     hit_tier = F.when(F.col("n_products").isNotNull(), tier)
     return (
-        join_aggregate(probes, barcode_index(products), ["match_tier", "match_key"], "left")
+        tier_probes(barcodes)
+        .transform(join_aggregate, barcode_index(products), ["match_tier", "match_key"], "left")
         .groupBy(*barcodes.columns)
         .agg(
             F.coalesce(F.min_by("lowest_prod_id", hit_tier), F.lit(UNKNOWN_PRODUCT)).alias(
@@ -122,30 +132,45 @@ def unmatched_barcodes(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def rematch_unknown(staged: DataFrame, products: DataFrame) -> DataFrame:
-    """Match again each barcode of the staged rows whose product is not listed."""
+def rematch_unknown(staged: DataFrame, products: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Count the staged rows with an unlisted product per file, week and barcode; match them again.
+
+    ``repaired`` holds the matches of earlier calls. Rows have no id, so those are subtracted.
+    """
+    key = [*_STALE_KEY, "file_id", "week_ending"]
     unknown = (
-        staged.join(products, "prod_id", "left_anti")
-        .groupBy(or_empty(stripped("product_upc")).alias("product_upc"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("file_id").alias("n_files"),
-            F.min("week_ending").alias("first_week"),
-            F.max("week_ending").alias("last_week"),
-        )
+        _with_stale_key(staged)
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_rows"))
+        .join(products.select(F.col("prod_id").alias("stale_id")), "stale_id", "left_anti")
+        .unionByName(repaired.select(*key, (-F.col("n_rows")).alias("n_rows")))
+        .groupBy(*key)
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+        .withColumn("product_upc", F.col("barcode"))
+    )
+    return resolve_distinct(
+        materialize(unknown), ["product_upc"], lambda barcodes: best_matches(barcodes, products)
     )
-    return best_matches(unknown, products).drop("n_matches")
 
 
-def repair_products(staged: DataFrame, products: DataFrame, rematched: DataFrame) -> DataFrame:
-    """The staged rows, with unknown products replaced by those that ``rematch_unknown`` found."""
-    found = rematched.where(F.col("match_tier").isNotNull()).select(
-        F.col("product_upc").alias("barcode"), F.col("prod_id").alias("found_id")
+def summarize_rematches(rematched: DataFrame) -> DataFrame:
+    """One row per barcode of ``rematch_unknown``."""
+    return rematched.groupBy(F.col("barcode").alias("product_upc"), "prod_id", "match_tier").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("file_id").alias("n_files"),
+        F.min("week_ending").alias("first_week"),
+        F.max("week_ending").alias("last_week"),
     )
-    repaired = (
-        staged.join(products, "prod_id", "left_anti")
-        .join(found, stripped("product_upc") == F.col("barcode"), "left")
-        .withColumn("prod_id", F.coalesce("found_id", "prod_id"))
-        .select(*staged.columns)
-    )
-    return repaired.unionByName(staged.join(products, "prod_id", "left_semi"))
+
+
+def repair_products(staged: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The staged rows, with unknown products replaced by the first that was found for them."""
+    found = repaired.groupBy(*_STALE_KEY).agg(F.min_by("prod_id", BATCH_ID).alias("found_id"))
+    joined = join_null_safe(_with_stale_key(staged), found, _STALE_KEY, "left")
+    return joined.withColumn("prod_id", F.coalesce("found_id", "prod_id")).select(*staged.columns)
+
+
+def _with_stale_key(staged: DataFrame) -> DataFrame:
+    barcode = or_empty(stripped("product_upc"))
+    return staged.withColumns({"stale_id": F.col("prod_id"), "barcode": barcode})

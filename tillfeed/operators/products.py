@@ -52,7 +52,11 @@ def find_new_products(
 
 def describe_products(found: DataFrame, products: DataFrame) -> DataFrame:
     """Add a new ``prod_id`` and the dimension's attributes to ``find_new_products`` rows."""
-    return with_new_ids(found, ["upc"], products, "prod_id").withColumns(
+    return with_attributes(with_new_ids(found, ["upc"], products, "prod_id"))
+
+
+def with_attributes(found: DataFrame) -> DataFrame:
+    return found.withColumns(
         {
             "prod_name": non_blank("product"),
             "flavour": capitalize_flavour("flavor"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfeed.functions.notices import extract_report_name, is_notice
@@ -10,6 +10,8 @@ from tillfeed.functions.text import stripped
 from tillfeed.operators.joins import containment_pairs, greatest_so_far, join_aggregate
 
 COMPLETE = "run complete"
+NO_RUN = "no_run"
+LANDING_FAILED = "landing_failed"
 
 
 def find_notices(messages: DataFrame, notifier: str) -> DataFrame:
@@ -61,6 +63,27 @@ def choose_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
     return chosen.select(*requests.columns, "value.run_id")
 
 
+def latest_answers(fetched: DataFrame) -> DataFrame:
+    """The rows of each request's last attempt."""
+    age = F.rank().over(Window.partitionBy("object_id").orderBy(F.desc("attempt")))
+    return fetched.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+
+def open_requests(fetched: DataFrame) -> DataFrame:
+    """The requests that found no run or lack a file, with the number of their next ``attempt``."""
+    unmet = latest_answers(fetched).where(F.col("status").isin(NO_RUN, LANDING_FAILED))
+    again = (F.col("attempt") + 1).alias("attempt")
+    return unmet.select("object_id", "modified_at", "report_name", again).distinct()
+
+
+def best_outcomes(run_files: DataFrame) -> DataFrame:
+    """One row per run and member, which is a failure only if no try has succeeded."""
+    key = ["run_id", "member_no"]
+    others = (name for name in run_files.columns if name not in key)
+    best = F.min(F.struct((F.col("status") == LANDING_FAILED).alias("failed"), *others))
+    return run_files.groupBy(*key).agg(best.alias("best")).select(*key, "best.*").drop("failed")
+
+
 def _finished(runs: DataFrame) -> DataFrame:
     """Finished runs. A run belongs to every report whose name is inside its lower-cased name."""
     return runs.where(F.lower(stripped("status")) == COMPLETE).select(

@@ -28,8 +28,13 @@ def restated_cells(staged: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def with_action(incoming: DataFrame, existing: DataFrame) -> DataFrame:
-    """Say of each incoming cell whether it is ``inserted`` or ``replaced``."""
-    known = existing.select(*CELL_KEY, F.lit("replaced").alias("action"))
+    """Say of each incoming cell whether it is ``inserted`` or ``replaced``.
+
+    Weeks before the first incoming one are not read.
+    """
+    earliest = incoming.agg(F.min("trans_date")).scalar()
+    recent = existing.where(F.col("trans_date") >= earliest)
+    known = recent.select(*CELL_KEY, F.lit("replaced").alias("action"))
     return incoming.join(known, CELL_KEY, "left").fillna({"action": "inserted"})
 
 

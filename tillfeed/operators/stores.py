@@ -107,19 +107,23 @@ def unknown_stores(stores: DataFrame, geography: Geography) -> DataFrame:
     """The stores that no location equals in all the columns that their file has.
 
     An absent column (null) meets anything, and an empty cell meets only an empty value. Locations
-    are keyed once for each set of columns that occurs; there are at most 128 such sets.
+    are keyed once for each set of columns that occurs.
     """
     stores = materialize(stores)
-    patterns = [row[0] for row in stores.select(filled_pattern(STORE_COLUMNS)).distinct().collect()]
     listed = (
         flatten_locations(geography)
         .withColumnRenamed("loc_name", "store")
         .select(*(or_empty(stripped_key(name)).alias(name) for name in STORE_COLUMNS))
     )
-    known = with_wildcards(listed, STORE_COLUMNS, patterns).distinct()
+    known = with_wildcards(listed, STORE_COLUMNS, column_sets(stores)).distinct()
     return join_null_safe(stores, known, STORE_COLUMNS, "left_anti")
 
 
+def column_sets(stores: DataFrame) -> list[int]:
+    """The sets of columns that stores have, as ``filled_pattern``s. There are at most 128."""
+    return [row[0] for row in stores.select(filled_pattern(STORE_COLUMNS)).distinct().collect()]
+
+
 def find_new_stores(lines: DataFrame, geography: Geography, settings: Settings) -> DataFrame:
     """The distinct stores in feed lines that are not listed yet."""
     return unknown_stores(distinct_stores(store_mentions(lines, settings)), geography)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.paths import extension
-from tillfeed.operators.conform import content_problem, profile_files
+from tillfeed.operators.conform import BAD_DATE, BAD_SALES, content_problem, profile_files
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import MISSING_COLUMN, is_wide, only_lines
 from tillfeed.operators.matching import summarize_matches
@@ -29,11 +29,10 @@ def with_first_delivery(listing: DataFrame) -> DataFrame:
 
 
 def new_arrivals(listing: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The listed files that are not among ``earlier``, with ``is_repeat`` set for redeliveries."""
+    """The listed files, with ``is_repeat`` set for deliveries seen ``earlier`` or listed before."""
     originals = earlier.where(~F.col("is_repeat")).groupBy(*DELIVERY_KEY).count()
-    unseen = with_first_delivery(listing.join(earlier, "file_id", "left_anti"))
     is_repeat = F.col("count").isNotNull() | (F.col("file_id") != F.col("first_file_id"))
-    compared = join_aggregate(unseen, originals, DELIVERY_KEY, "left")
+    compared = join_aggregate(with_first_delivery(listing), originals, DELIVERY_KEY, "left")
     return compared.select(*listing.columns, is_repeat.alias("is_repeat"))
 
 
@@ -49,15 +48,18 @@ def worth_opening(arrivals: DataFrame, settings: Settings) -> DataFrame:
 
 
 def judge_files(arrivals: DataFrame, extracted: DataFrame, settings: Settings) -> DataFrame:
-    """Give every arrival its ``verdict``, and accepted ones their week and line counts."""
+    """Give every arrival its ``verdict``, and accepted ones their week and line counts.
+
+    ``detail`` is the reader's error, the header that was seen, or the first cell at fault.
+    """
     problem = F.col("problem")
-    problems = extracted.where(problem.isNotNull()).select(*FILE_KEY, "problem").distinct()
+    problems = extracted.where(problem.isNotNull()).select(*FILE_KEY, "problem", "seen").distinct()
     verdict = F.coalesce(
         _verdict_unopened(settings),
         F.when(problem != MISSING_COLUMN, problem),
         F.when(~is_wide(settings) & F.col("n_lines").isNull(), EMPTY_AFTER_CLEAN),
         problem,
-        content_problem(),
+        F.nvl2("n_lines", content_problem(), F.lit(BAD_DATE)),
         F.lit(ACCEPTED),
     )
     judged = (
@@ -65,7 +67,13 @@ def judge_files(arrivals: DataFrame, extracted: DataFrame, settings: Settings) -
         .join(problems, FILE_KEY, "left")
         .withColumn("verdict", verdict)
     )
-    return judged.select(*arrivals.columns, "verdict", *_accepted_only().values())
+    detail = (
+        F.when(F.col("verdict") == BAD_DATE, F.col("bad_date_cell"))
+        .when(F.col("verdict") == BAD_SALES, F.col("bad_sales_cell"))
+        .otherwise(F.col("seen"))
+    )
+    kept = [*arrivals.columns, "verdict", *_accepted_only().values()]
+    return judged.select(*kept, detail.alias("detail"))
 
 
 def reject_unmatched(verdicts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillfeed.operators.stores import GEOGRAPHY_TABLES, Geography, distinct_stor
 from tillfeed.parallel import concurrently
 from tillfeed.schemas import DIM_BRAND, DIM_CITY, DIM_COUNTY, DIM_LOCATION, DIM_PRODUCT, DIM_STATE
 from tillfeed.settings import Settings
-from tillfeed.sinks.lake import Batch
+from tillfeed.sinks.lake import Batch, Rows
 from tillfeed.sinks.star import Star
 from tillfeed.sinks.tables import AREA_LOOKUPS, CITY_LOOKUPS, NEW_PRODUCT_ALERTS, NEW_STORE_ALERTS
 
@@ -44,10 +44,15 @@ def grow_locations(batch: Batch, star: Star, mentions: DataFrame) -> DataFrame:
         geography = Geography.read(star.read)
         return places.new_locations(unknown_stores(distinct_stores(mentions), geography), geography)
 
+    return add_locations(batch, star, locations)
+
+
+def add_locations(batch: Batch, star: Star, locations: Rows) -> DataFrame:
+    """Record new locations with the files that brought them, then insert them and their places."""
     added, *_ = concurrently(
         batch.spark,
         partial(batch.append, NEW_STORE_ALERTS, locations),
-        *(partial(star.adopt, table) for table in GEOGRAPHY_TABLES),
+        *(partial(star.adopt, batch, table) for table in GEOGRAPHY_TABLES),
     )
     if not added.isEmpty():
         parents = {table: places.added_areas(added, area) for area, table in AREA_TABLES.items()}
@@ -61,11 +66,17 @@ def grow_products(batch: Batch, star: Star, lines: DataFrame, settings: Settings
     """Add the competitor products that syndicated lines reveal, and return them."""
     products = star.read(DIM_PRODUCT)
     found = find_new_products(lines, products, star.read(DIM_BRAND), settings)
+    added = add_products(batch, star, describe_products(found, products))
+    return added.select(*DIM_PRODUCT.columns)
+
+
+def add_products(batch: Batch, star: Star, products: Rows) -> DataFrame:
+    """Record new products with the files that brought them, then insert them."""
     added, _ = concurrently(
         batch.spark,
-        partial(batch.append, NEW_PRODUCT_ALERTS, describe_products(found, products)),
-        partial(star.adopt, DIM_PRODUCT),
+        partial(batch.append, NEW_PRODUCT_ALERTS, products),
+        partial(star.adopt, batch, DIM_PRODUCT),
     )
     if not added.isEmpty():
         star.grow(batch, DIM_PRODUCT, added)
-    return added.select(*DIM_PRODUCT.columns)
+    return added

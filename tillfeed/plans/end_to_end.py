@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillfeed.operators.alerts import load_summary
-from tillfeed.operators.keys import highest_id
 from tillfeed.operators.stores import Geography
 from tillfeed.parallel import concurrently
 from tillfeed.plans import feeds, mail
 from tillfeed.plans.staging import stage_rows
 from tillfeed.plans.warehouse import load_warehouse
-from tillfeed.schemas import DIM_LOCATION
+from tillfeed.schemas import DIM_LOCATION, REPORT_RUNS, STORED_OBJECTS
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
@@ -37,24 +36,40 @@ def load_mail(
 
     Mail that a routing job has left in the same lake is carried on too.
     """
+    _load_routed(runs, star, settings)
     mail.journal_mail(batch, objects, settings)
-    for routed in batch.lake.pending(MAIL_JOURNAL.folder, LOADED_FACTS.folder):
-        load_files(routed, _land_reports(routed, runs, settings), star, settings)
+    _load_routed(runs, star, settings)
+
+
+def catch_up_on_mail(star: Star, settings: Settings) -> None:
+    """Load the attachments and reports that earlier batches could not land, without new mail."""
+    if not star.lake.has(MAIL_JOURNAL):
+        return
+    runs = star.listed(REPORT_RUNS)
+    with star.lake.next_batch("catch_up") as batch:
+        _load_routed(runs, star, settings)
+        if (due := mail.unfinished_objects(star.lake, star.listed(STORED_OBJECTS))) is not None:
+            load_mail(batch, due, runs, star, settings)
 
 
 def loaded_totals(star: Star) -> DataFrame:
     """Control totals per vendor and week over all facts that the lake has taken in."""
-    last_starting_id = highest_id(star.starting(DIM_LOCATION), "loc_id")
-    return load_summary(star.lake.read(LOADED_FACTS), last_starting_id)
+    return load_summary(star.lake.read(LOADED_FACTS), star.added(DIM_LOCATION))
+
+
+def _load_routed(runs: DataFrame, star: Star, settings: Settings) -> None:
+    """Carry each routed batch on into the facts. One that broke off ends before the next begins."""
+    for routed in star.lake.pending(MAIL_JOURNAL.folder, LOADED_FACTS.folder):
+        load_files(routed, _land_reports(routed, runs, settings), star, settings)
 
 
 def _land_reports(batch: Batch, runs: DataFrame, settings: Settings) -> LandedFiles:
     """Fetch a routed batch's reports, and return them together with its attachments."""
     journal = batch.read(MAIL_JOURNAL)
     requests = mail.report_requests(journal)
-    fetched, _ = concurrently(
+    concurrently(
         batch.spark,
         lambda: mail.fetch_reports(batch, requests, runs, settings.report_vendor),
         lambda: mail.publish_outcomes(batch, journal),
     )
-    return mail.register_landed(batch, journal, fetched, settings)
+    return mail.register_landed(batch, journal, settings)

@@ -39,25 +39,42 @@ def inspect_files(
 
     Returns a verdict per file, and the feed lines of all files that were opened.
     """
+    arrivals, blocks = open_new_files(batch, files, settings)
+    extracted = materialize(extract_lines(blocks, settings))
+    return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)
 
-    def new_arrivals() -> DataFrame:
-        listing = materialize(files.listing)
-        earlier = batch.lake.recall(tables.ARRIVALS, listing, DELIVERY_KEY)
+
+def open_new_files(
+    batch: Batch, files: LandedFiles, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the batch's arrivals. Returns them, and the grid blocks of those worth opening.
+
+    Files of earlier batches are passed over by their id, so their bytes are not read again.
+    """
+
+    def handled(rows: DataFrame, keys: list[str]) -> DataFrame:
+        earlier = batch.lake.recall(tables.ARRIVALS, rows, keys)
         if settings.retry_rejected:
-            earlier = validation.settled_arrivals(earlier, batch.lake.read(tables.FILE_LEDGER))
-        return validation.new_arrivals(listing, earlier)
+            return validation.settled_arrivals(earlier, batch.lake.read(tables.FILE_LEDGER))
+        return earlier
+
+    def new_arrivals() -> DataFrame:
+        ids = files.ids
+        if batch.lake.has(tables.ARRIVALS):
+            ids = materialize(ids.join(handled(ids, ["file_id"]), "file_id", "left_anti"))
+        listing = materialize(files.listing(ids))
+        return validation.new_arrivals(listing, handled(listing, DELIVERY_KEY))
 
     arrivals = batch.append(tables.ARRIVALS, new_arrivals)
     wanted = validation.worth_opening(arrivals, settings).select(*FILE_KEY, "file_name")
-    extracted = materialize(extract_lines(read_grid_blocks(files.with_content(wanted)), settings))
-    return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)
+    return arrivals, read_grid_blocks(files.with_content(wanted))
 
 
 def record_verdicts(batch: Batch, files: LandedFiles, verdicts: DataFrame) -> None:
     """Publish the ledger and its events, and quarantine rejected files whole with their reason."""
     ledger = batch.append(tables.FILE_LEDGER, verdicts)
     faulty = validation.rejected(ledger).select(
-        *FILE_KEY, "file_name", F.col("verdict").alias("reason")
+        *FILE_KEY, "file_name", F.col("verdict").alias("reason"), "detail"
     )
     concurrently(
         batch.spark,
@@ -79,16 +96,22 @@ def transform_files(
     ``layouts`` names the layouts among the files; steps that only others need are left out.
     """
     if not batch.holds(tables.TRANSFORMED_MARK):
-        _transform(batch, files, star, settings, layouts)
-        batch.mark(tables.TRANSFORMED_MARK)
+        require_products(star.read(DIM_PRODUCT))
+        judged, lines = inspect_files(batch, files, settings)
+        publish_files(batch, files, materialize(judged), lines, star, settings, layouts)
 
 
-def _transform(
-    batch: Batch, files: LandedFiles, star: Star, settings: Settings, layouts: Collection[str]
+def publish_files(
+    batch: Batch,
+    files: LandedFiles,
+    validated: DataFrame,
+    lines: DataFrame,
+    star: Star,
+    settings: Settings,
+    layouts: Collection[str] = LAYOUTS,
 ) -> None:
-    require_products(star.read(DIM_PRODUCT))
-    judged, lines = inspect_files(batch, files, settings)
-    verdicts = validated = materialize(judged)
+    """The rest of ``transform_files``, from the stored verdicts and lines of the batch's files."""
+    verdicts = validated
 
     def grown_products() -> DataFrame:
         if SYNDICATED in layouts:
@@ -115,16 +138,17 @@ def _transform(
     concurrently(
         batch.spark, publish_rows, grow_stores, lambda: record_verdicts(batch, files, verdicts)
     )
+    batch.mark(tables.TRANSFORMED_MARK)
 
 
 def _loadable(
     batch: Batch, files: DataFrame, star: Star, settings: Settings, layouts: Collection[str]
 ) -> DataFrame:
-    """Drop wide files whose week the starting facts hold, or another file has claimed."""
+    """Drop wide files whose week the listed facts hold, or another file has claimed."""
     if WIDE not in layouts:
         return files
     loaded = weeks.loaded_weeks(
-        star.starting(FACT_POS), star.starting(DIM_LOCATION), settings, settings.recent_weeks
+        star.listed(FACT_POS), star.listed(DIM_LOCATION), settings, settings.recent_weeks
     )
     is_loaded = F.col("decision") == weeks.LOAD
     taken = weeks.taken_weeks(loaded, batch.lake.read(tables.WEEK_DECISIONS).where(is_loaded))

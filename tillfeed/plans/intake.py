@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from tillfeed.operators.keys import with_ordered_ids
 from tillfeed.schemas import STORED_OBJECTS
 from tillfeed.sinks.lake import Batch
+from tillfeed.sinks.landing import fetch_files
+from tillfeed.sources.folder import list_folder
 
 _VERSION = ["modified_at", "object_key"]
 
 
-def store_objects(batch: Batch, scanned: DataFrame) -> DataFrame:
-    """Append the new files of a ``scan_folder``, numbered from the oldest on.
+def store_objects(batch: Batch, folder: str) -> None:
+    """Append a folder's new files, if it has any, numbered from the oldest on.
 
-    This packs many small files into few large ones, so the folder is listed only once. A file that
-    has changed since the last run is stored again, as a new version.
+    This packs many small files into few large ones, and only new ones are opened. A file that has
+    changed since the last run is stored again, as a new version.
     """
-
-    def numbered() -> DataFrame:
-        stored = batch.lake.read(STORED_OBJECTS)
-        unseen = scanned.select(*_VERSION).join(stored, _VERSION, "left_anti")
-        return scanned.join(with_ordered_ids(unseen, _VERSION, stored, "object_id"), _VERSION)
-
-    return batch.append(STORED_OBJECTS, numbered)
+    if batch.holds(STORED_OBJECTS.folder):
+        return
+    stored = batch.lake.read(STORED_OBJECTS)
+    unseen = list_folder(batch.spark, str(folder)).join(stored, _VERSION, "left_anti")
+    numbered = with_ordered_ids(unseen, _VERSION, stored, "object_id")
+    if not numbered.isEmpty():
+        batch.append(STORED_OBJECTS, fetch_files(numbered, str(folder)))

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.operators import routing
+from tillfeed.operators import reports, routing
 from tillfeed.operators.alerts import mail_events
 from tillfeed.operators.keys import with_ordered_ids
-from tillfeed.operators.reports import choose_runs
 from tillfeed.parallel import concurrently
 from tillfeed.scratch import materialize
 from tillfeed.settings import Settings
@@ -17,7 +16,8 @@ from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.landing import land_files, landed_in_folder
 from tillfeed.sources.archives import expand_archives
 from tillfeed.sources.mail import inbox, parse_messages
-from tillfeed.sources.objects import LandedFiles
+from tillfeed.sources.objects import MAIL_PREFIX, LandedFiles, under
+from tillfeed.sources.payloads import with_payloads
 
 
 def journal_mail(batch: Batch, objects: DataFrame, settings: Settings) -> DataFrame:
@@ -26,7 +26,7 @@ def journal_mail(batch: Batch, objects: DataFrame, settings: Settings) -> DataFr
     Attachments that could not be written before are tried again. Returns the batch's journal, with
     a row per message and per attachment that was considered.
     """
-    mail = _unfinished(batch.lake, inbox(objects))
+    mail = _unfinished(batch.lake, objects)
     routed = routing.route_messages(parse_messages(mail, with_content=True), settings)
     is_due = F.col("retry").isNull() | F.array_contains("retry", F.col("position"))
     due = routing.mail_journal(routed, settings).where(is_due)
@@ -61,55 +61,95 @@ def report_requests(journal: DataFrame) -> DataFrame:
     return ready.select(*tables.REPORT_REQUESTS.columns)
 
 
-def land_runs(batch: Batch, runs: DataFrame, vendor: str) -> DataFrame:
-    """Unpack the runs' downloads and land their files under ``vendor``."""
-    members = expand_archives(runs).withColumn("vendor", F.lit(vendor))
-    label = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
-    status = F.when(F.col("landing_error").isNull(), F.col("status")).otherwise("landing_failed")
-    landed = land_files(members, _landing_root(batch), label)
-    return batch.append(tables.RUN_FILES, landed.withColumn("status", status))
+def land_runs(batch: Batch, wanted: DataFrame, runs: DataFrame, vendor: str) -> DataFrame:
+    """Unpack the downloads of the ``wanted`` run ids, and land their files under ``vendor``."""
+
+    def landed() -> DataFrame:
+        chosen = with_payloads(wanted.select("run_id").dropna().distinct(), runs, "run_id")
+        members = expand_archives(chosen).withColumn("vendor", F.lit(vendor))
+        label = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
+        status = F.nvl2("landing_error", F.lit(reports.LANDING_FAILED), "status")
+        files = land_files(members, _landing_root(batch), label).withColumn("status", status)
+        return reports.best_outcomes(files)
+
+    return batch.append(tables.RUN_FILES, landed)
+
+
+def land_new_runs(batch: Batch, runs: DataFrame, vendor: str) -> None:
+    """Land the runs that no earlier batch has seen, and those of which a file is still missing."""
+    wanted = runs.select("run_id")
+    if batch.lake.has(tables.RUN_FILES):
+        earlier = reports.best_outcomes(batch.lake.read(tables.RUN_FILES))
+        is_done = F.bool_and(F.col("status") != reports.LANDING_FAILED).alias("is_done")
+        done = earlier.groupBy("run_id").agg(is_done).where("is_done")
+        wanted = materialize(wanted.join(done, "run_id", "left_anti"))
+    land_runs(batch, wanted, runs, vendor)
 
 
 def fetch_reports(batch: Batch, requests: DataFrame, runs: DataFrame, vendor: str) -> DataFrame:
     """Land the run that each request means, and publish its files or why there are none.
 
-    A run is unpacked once, however many requests choose it.
+    Requests that earlier batches left open are tried again, since a run's row may arrive after its
+    notice and a write may fail. A run is unpacked once, however many requests choose it.
     """
 
+    def choices() -> DataFrame:
+        asked = requests.withColumn("attempt", F.lit(1))
+        if batch.lake.has(tables.FETCHED_REPORTS):
+            earlier = batch.lake.read(tables.FETCHED_REPORTS)
+            new = asked.join(earlier, "object_id", "left_anti")
+            asked = materialize(new.unionByName(reports.open_requests(earlier)))
+        is_news = (F.col("attempt") == 1) | F.col("run_id").isNotNull()
+        return reports.choose_runs(asked, runs).where(is_news)
+
     def fetched() -> DataFrame:
-        chosen = materialize(choose_runs(requests, runs))
-        files = land_runs(batch, runs.join(chosen, "run_id", "left_semi"), vendor)
-        return chosen.join(files, "run_id", "left").fillna({"member_no": 0, "status": "no_run"})
+        chosen = batch.append(tables.CHOSEN_RUNS, choices)
+        answers = chosen.join(land_runs(batch, chosen, runs, vendor), "run_id", "left")
+        return answers.fillna({"member_no": 0, "status": reports.NO_RUN})
 
     return batch.append(tables.FETCHED_REPORTS, fetched)
 
 
-def register_landed(
-    batch: Batch, journal: DataFrame, fetched: DataFrame, settings: Settings
-) -> LandedFiles:
-    """Number the batch's attachments and report files in the order in which they were sent."""
-    reports = fetched.withColumns(
-        {"vendor": F.lit(settings.report_vendor), "position": F.col("member_no")}
+def unfinished_objects(lake: Lake, objects: DataFrame) -> DataFrame | None:
+    """The messages with an attachment still to land, or None if no report is open either."""
+    journal = lake.read(tables.MAIL_JOURNAL)
+    failed = journal.dropna(subset="landing_error").select("object_id").distinct()
+    due = materialize(routing.unfinished_mail(failed, journal).select("object_id"))
+    if due.isEmpty() and reports.open_requests(lake.read(tables.FETCHED_REPORTS)).isEmpty():
+        return None
+    return with_payloads(due, objects, "object_id")
+
+
+def register_landed(batch: Batch, journal: DataFrame, settings: Settings) -> LandedFiles:
+    """Number the batch's attachments and all new report files in the order in which they were sent.
+
+    That includes reports which a fetching job has left in the same lake.
+    """
+    earlier = batch.lake.read(tables.LANDED_FILES)
+    fetched = (
+        batch.lake.read(tables.FETCHED_REPORTS)
+        .withColumns({"vendor": F.lit(settings.report_vendor), "position": F.col("member_no")})
+        .join(earlier, ["object_id", "position", "path"], "left_anti")
     )
     columns = [name for name in tables.LANDED_FILES.columns if name != "file_id"]
-    stored = journal.select(*columns).unionByName(reports.select(*columns)).dropna(subset="path")
-    earlier = batch.lake.read(tables.LANDED_FILES)
+    stored = journal.select(*columns).unionByName(fetched.select(*columns)).dropna(subset="path")
     manifest = batch.append(
         tables.LANDED_FILES,
-        lambda: with_ordered_ids(stored, ["object_id", "position"], earlier, "file_id"),
+        lambda: with_ordered_ids(stored, ["object_id", "position", "path"], earlier, "file_id"),
     )
     if settings.retry_rejected:
         manifest = batch.lake.read(tables.LANDED_FILES)
     return landed_in_folder(manifest, _landing_root(batch))
 
 
-def _unfinished(lake: Lake, mail: DataFrame) -> DataFrame:
+def _unfinished(lake: Lake, objects: DataFrame) -> DataFrame:
     """Decide by id what is left to do, so that the bytes of finished mail are never shuffled."""
     if not lake.has(tables.MAIL_JOURNAL):
-        return mail.withColumn("retry", F.lit(None).cast("array<int>"))
+        return inbox(objects).withColumn("retry", F.lit(None).cast("array<int>"))
+    mail = under(objects, MAIL_PREFIX)
     ids = mail.select("object_id")
     due = routing.unfinished_mail(ids, lake.recall(tables.MAIL_JOURNAL, ids, ["object_id"]))
-    return mail.join(materialize(due), "object_id")
+    return with_payloads(materialize(due), mail, "object_id")
 
 
 def _landing_root(batch: Batch) -> str:

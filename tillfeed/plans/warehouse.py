@@ -9,6 +9,7 @@ from tillfeed.operators import resolve, restatement
 from tillfeed.operators.stores import Geography
 from tillfeed.parallel import concurrently
 from tillfeed.schemas import CELL_KEY
+from tillfeed.scratch import materialize
 from tillfeed.sinks import tables
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import START, Batch
@@ -37,7 +38,7 @@ def merge_weeks(
     starting = restatement.weekly_cells(facts).withColumns(untouched)
     incoming, _ = concurrently(
         batch.spark,
-        lambda: restatement.restated_cells(staged, locations),
+        lambda: materialize(restatement.restated_cells(staged, locations)),
         lambda: weekly.upsert(Batch(batch.lake, START), starting),
     )
     changed = restatement.with_action(incoming, weekly.read())

@@ -12,6 +12,8 @@ class Table:
     name: str
     ddl: str
     partition_by: tuple[str, ...] = ()
+    # Files are sorted by these columns, so that filters on them skip most of each file.
+    sort_by: tuple[str, ...] = ()
 
     @property
     def folder(self) -> str:
@@ -74,6 +76,8 @@ STORED_OBJECTS = Table(
     "stored_objects",
     "object_id bigint, object_key string, modified_at timestamp_ntz, content binary",
 )
+# A second store, for binary workbooks.
+LEGACY_OBJECTS = Table("legacy_objects", STORED_OBJECTS.ddl)
 REPORT_RUNS = Table(
     "report_runs",
     "run_id bigint, run_name string, status string, ended_at timestamp_ntz, "

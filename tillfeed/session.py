@@ -21,10 +21,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a flow compiles more classes than the default cache holds for the next.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Weekly totals accept rows of any age, so their state must be free to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -59,8 +59,8 @@ class Settings:
     report_vendor: str = "panelith"
     # Products of this brand are kept by hand, and never added from panel files.
     house_brand: str = "TORVELLE"
-    # The file extensions that are transformed. Binary workbooks, "xls", can be added.
-    formats: tuple[str, ...] = ("csv", "xlsx")
+    # The file extensions that are transformed.
+    formats: tuple[str, ...] = ("csv", "xlsx", "xls")
     # How many of a chain's latest loaded weeks block a wide file; None for all of them.
     recent_weeks: int | None = 5
     # Whether one unknown barcode rejects its file, instead of loading under product 0.

@@ -1,15 +1,14 @@
 """An output folder of append-only Parquet tables, each partitioned by ``batch_id``.
 
-A batch is written to a draft folder and then renamed into its table, so readers see all of it or
-nothing, and a batch that is there is never written again. That makes replays and restarts safe
-without deleting anything. Like a streaming checkpoint, it needs a file system with atomic rename
-and one writer at a time.
+A batch is written to a draft folder, moved into its table, and then marked as committed. Only the
+marker counts, so ``Lake.read`` sees all of a batch or nothing, also on an object store, where a
+move can break off. The next run finishes such a move, and a committed batch is never rewritten.
+That makes replays and restarts safe without deleting anything. It needs one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +21,8 @@ from tillfeed.scratch import fresh_folder, materialize, scratch_scope
 
 # The batch that holds a table's starting rows. It sorts before every flow's batches.
 START = "0-start"
+# The folders in which a lake keeps track of its work.
+DRAFTS, COMMITS, FINISHED, CHECKPOINTS = "_drafts", "_commits", "_finished", "_checkpoints"
 
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -37,20 +38,19 @@ class Lake:
         return f"{self.root}/{folder}"
 
     def has(self, table: Table) -> bool:
-        return Folder(self.spark, self.path(table.folder)).exists()
+        return bool(self.batch_ids(table.folder))
 
     def batch_ids(self, folder: str) -> list[str]:
         """The batches published in a folder, in order."""
-        names = Folder(self.spark, self.path(folder)).names()
+        names = Folder(self.spark, self.path(f"{COMMITS}/{folder}")).names()
         return [name.partition("=")[2] for name in names if name.startswith(f"{BATCH_ID}=")]
 
     def read(self, table: Table, batch_ids: list[str] | None = None) -> DataFrame:
         """The rows published so far, or those of some batches, with their ``batch_id``."""
         root = self.path(table.folder)
         if batch_ids is None:
-            paths = [root] if self.has(table) else []
-        else:
-            paths = [Batch(self, batch_id).path(table.folder) for batch_id in batch_ids]
+            batch_ids = self.batch_ids(table.folder)
+        paths = [Batch(self, batch_id).path(table.folder) for batch_id in batch_ids]
         if not paths:
             types = {**table.types, BATCH_ID: "string"}
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
@@ -83,7 +83,7 @@ class Lake:
     @contextmanager
     def next_batch(self, flow: str) -> Iterator[Batch]:
         """Work on the flow's unfinished batch if its last run broke off, else on a new one."""
-        finished = self.path(f"_finished/{flow}")
+        finished = self.path(f"{FINISHED}/{flow}")
         with self.batch(f"{flow}-{len(Folder(self.spark, finished).names()):010d}") as batch:
             yield batch
         Folder(self.spark, f"{finished}/{batch.id}").make()
@@ -104,18 +104,25 @@ class Batch:
         return self.lake.path(f"{folder}/{BATCH_ID}={self.id}")
 
     def holds(self, folder: str) -> bool:
-        return Folder(self.spark, self.path(folder)).exists()
+        return Folder(self.spark, self.path(f"{COMMITS}/{folder}")).exists()
 
     def mark(self, folder: str) -> None:
-        """Enter this batch in ``folder`` without any rows, to say that a group of steps is done."""
-        Folder(self.spark, self.path(folder)).make()
+        """Commit this batch in ``folder``. Without rows, that says that some steps are done."""
+        Folder(self.spark, self.path(f"{COMMITS}/{folder}")).make()
 
     def publish(self, folder: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new path and make that this batch's part of ``folder``, once."""
-        if not self.holds(folder):
-            draft = self.lake.path(f"_drafts/{folder}-{uuid.uuid4().hex}")
-            write(draft)
-            Folder(self.spark, draft).move_to(Folder(self.spark, self.path(folder)))
+        if self.holds(folder):
+            return
+        target, attempts = Folder(self.spark, self.path(folder)), self.path(f"{DRAFTS}/{folder}")
+        # If the target exists, the last attempt was complete and its move has begun.
+        is_new = not target.exists()
+        attempt = f"{attempts}/{len(Folder(self.spark, attempts).names()) + is_new}"
+        if is_new:
+            Folder(self.spark, f"{attempt}/begun").make()
+            write(f"{attempt}/rows")
+        Folder(self.spark, f"{attempt}/rows").move_to(target)
+        self.mark(folder)
 
     def append(self, table: Table, rows: Rows) -> DataFrame:
         """Add the table's columns of ``rows``, once, and return the batch as it is stored.
@@ -128,6 +135,8 @@ class Batch:
             typed = (rows() if callable(rows) else rows).selectExpr(*casts)
             if table.partition_by:
                 typed = typed.hint("rebalance", *table.partition_by)
+            if table.sort_by:
+                typed = typed.sortWithinPartitions(*table.sort_by)
             typed.write.partitionBy(*table.partition_by).parquet(path)
 
         self.publish(table.folder, write)

@@ -59,4 +59,8 @@ def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
     """Numbered rows of ``land_files`` as files to transform. Only their paths are shuffled."""
     paths = manifest.select("file_id", "path")
     listing = manifest.drop("path").withColumn("batch_label", F.lit(None).cast("string"))
-    return LandedFiles(listing, lambda rows: fetch_files(rows.join(paths, "file_id"), root))
+    return LandedFiles(
+        listing.select("file_id", "vendor"),
+        lambda ids: listing.join(ids, "file_id", "left_semi"),
+        lambda rows: fetch_files(rows.join(paths, "file_id"), root),
+    )

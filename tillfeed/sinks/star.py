@@ -1,4 +1,4 @@
-"""The star schema as a flow sees it, while it grows."""
+"""The star schema as a flow sees it: the input tables as they stand now, and what flows added."""
 
 from __future__ import annotations
 
@@ -8,31 +8,55 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.operators.keys import OWN_IDS_FROM
 from tillfeed.schemas import BATCH_ID, Table
-from tillfeed.sinks.lake import START, Batch, Lake
+from tillfeed.sinks.lake import Batch, Lake
+
+# Ends the ids of the batches that copy listed rows into the lake.
+LISTED = "-listed"
 
 
 @dataclass(frozen=True)
 class Star:
-    """Reads a table from ``starting`` until a flow adds to it; from then on the lake holds it."""
+    """People keep the ``listed`` tables and may change them at any time. Flows add to the lake."""
 
     lake: Lake
-    starting: Callable[[Table], DataFrame]
+    listed: Callable[[Table], DataFrame]
 
     def read(self, table: Table) -> DataFrame:
-        if Batch(self.lake, START).holds(table.folder):
-            return self.lake.read(table).drop(BATCH_ID)
-        return self.starting(table)
-
-    def adopt(self, table: Table) -> None:
-        """Copy a dimension's starting rows into the lake, once."""
-        Batch(self.lake, START).append(table, lambda: self.starting(table))
+        """A dimension's listed and added rows. An added row that was listed since counts once."""
+        listed = self.listed(table)
+        unlisted = self.added(table).join(_with_own_ids(listed), table.columns[0], "left_anti")
+        return listed.unionByName(unlisted)
+
+    def added(self, table: Table) -> DataFrame:
+        """The rows that flows have added to a dimension."""
+        batch_ids = [b for b in self.lake.batch_ids(table.folder) if not b.endswith(LISTED)]
+        return self.lake.read(table, batch_ids).drop(BATCH_ID)
+
+    def adopt(self, batch: Batch, table: Table) -> None:
+        """Copy the listed rows that the lake lacks, so that it holds every id that facts may use.
+
+        A listed row that has taken an added row's id would take over its facts, and is refused.
+        """
+
+        def newly_listed() -> DataFrame:
+            listed, key = self.listed(table), table.columns[0]
+            if not self.lake.has(table):
+                return listed
+            added = self.added(table)
+            clash = _with_own_ids(listed).subtract(added).join(added, key, "left_semi").first()
+            if clash:
+                raise ValueError(f"{table.name} lists {key} {clash[key]}, which a feed has taken")
+            return listed.join(self.lake.read(table), key, "left_anti")
+
+        Batch(self.lake, batch.id + LISTED).append(table, newly_listed)
 
     def grow(self, batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
         """Add a batch's rows to a dimension, and return them as stored."""
-        self.adopt(table)
+        self.adopt(batch, table)
         return batch.append(table, rows)
 
-    def without(self, table: Table, batch_id: str) -> DataFrame:
-        """A grown dimension less one batch. Less ``START``, that is everything that was added."""
-        return self.lake.read(table).where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)
+
+def _with_own_ids(dimension: DataFrame) -> DataFrame:
+    return dimension.where(F.col(dimension.columns[0]) > OWN_IDS_FROM)

@@ -48,6 +48,7 @@ REPORT_REQUESTS = Table(
     "report_requests", "object_id bigint, modified_at timestamp_ntz, report_name string"
 )
 UNKNOWN_VENDOR_ALERTS = Table("unknown_vendor_alerts", f"object_id bigint, {_MESSAGE}")
+UNKNOWN_SENDER_MESSAGES = Table("unknown_sender_messages", UNKNOWN_VENDOR_ALERTS.ddl)
 UNKNOWN_SENDERS = Table(
     "unknown_senders",
     "sender string, n_messages bigint, n_attachments bigint, first_seen timestamp_ntz, "
@@ -58,7 +59,8 @@ RUN_FILES = Table(
     f"run_id bigint, member_no int, status string, file_name string, {_STORED}, "
     "landing_error string",
 )
-FETCHED_REPORTS = Table("fetched_reports", f"{REPORT_REQUESTS.ddl}, {RUN_FILES.ddl}")
+CHOSEN_RUNS = Table("chosen_runs", f"{REPORT_REQUESTS.ddl}, attempt int, run_id bigint")
+FETCHED_REPORTS = Table("fetched_reports", f"{REPORT_REQUESTS.ddl}, attempt int, {RUN_FILES.ddl}")
 LANDED_FILES = Table(
     "landed_files",
     f"{_FILE}, object_id bigint, position int, file_name string, modified_at timestamp_ntz, "
@@ -70,9 +72,21 @@ ARRIVALS = Table("arrivals", _ARRIVAL)
 FILE_LEDGER = Table(
     "file_ledger",
     f"{_ARRIVAL}, verdict string, n_lines bigint, n_kept bigint, latest_at timestamp_ntz, "
-    "week_ending date",
+    "week_ending date, detail string",
+)
+QUARANTINE = Table(
+    "quarantine", f"{_FILE}, file_name string, reason string, detail string, content binary"
+)
+FILE_FAULTS = Table(
+    "file_faults",
+    f"{_FILE}, verdict string, field string, row_idx bigint, col_idx int, cell string, "
+    "header string, message string",
+)
+RECOVERIES = Table(
+    "recoveries",
+    f"{_FILE}, old_verdict string, verdict string, header_idx bigint, week_ending date, "
+    "n_lines bigint, line_qty decimal(28,2), line_sales decimal(28,4), date_formats array<string>",
 )
-QUARANTINE = Table("quarantine", f"{_FILE}, file_name string, reason string, content binary")
 REJECTED_FILES = Table("rejected_files", f"{_FILE}, reason string")
 UNREADABLE_FILES = Table("unreadable_files", f"{_FILE}, file_name string, error string")
 WEEK_DECISIONS = Table(
@@ -109,6 +123,7 @@ NEW_STORE_ALERTS = Table(
 NEW_PRODUCT_ALERTS = Table(
     "new_product_alerts", f"{_FILE}, line_no bigint, brand string, {DIM_PRODUCT.ddl}"
 )
+DIMENSION_ALERT_ITEMS = Table("dimension_alert_items", "vendor string, kind string, item string")
 DIMENSION_DIGESTS = Table(
     "dimension_digests", "vendor string, kind string, n_items bigint, listing string"
 )
@@ -118,10 +133,10 @@ STAGED_FILES = Table("staged_files", f"{_FILE}, file_name string")
 STAGING = Table(STAGED_ROWS.name, f"{STAGED_ROWS.ddl}, row_idx bigint")
 STAGING_CHANGES = Table("staging_changes", STAGED_ROWS.ddl)
 REPAIRED_STAGING = Table("repaired_staging", STAGED_ROWS.ddl)
-REMATCHED_BARCODES = Table(
-    "rematched_barcodes",
-    "product_upc string, prod_id bigint, match_tier int, n_rows bigint, n_files bigint, "
-    "first_week date, last_week date",
+REMATCHED_ROWS = Table(
+    "rematched_rows",
+    "stale_id bigint, barcode string, file_id bigint, week_ending date, n_rows bigint, "
+    "prod_id bigint, match_tier int",
 )
 EXPORTED_FILES = Table("exported_files", CANONICAL_FILES.ddl)
 AUDIT = Table(
@@ -132,13 +147,23 @@ AUDIT = Table(
 )
 AUDIT_COLUMNS = [name for name in AUDIT.columns if name not in FILE_KEY]
 GEOGRAPHY_AUDIT = Table("audit_pos_by_geography", AUDIT.ddl)
-LOADED_FACTS = Table(FACT_POS.name, f"{FACT_POS.ddl}, {_FILE}")
+LOADED_FACTS = Table(FACT_POS.name, f"{FACT_POS.ddl}, {_FILE}", sort_by=("trans_date",))
+REPLAYED_FILES = Table(
+    "replayed_files",
+    f"{_FILE}, turn bigint, reason string, latest_at timestamp_ntz, week_ending date",
+)
+REPLAY_LEDGER = Table(
+    "replay_ledger",
+    f"{_FILE}, status string, n_new_products bigint, n_new_stores bigint, n_rows bigint, "
+    f"n_unlocated bigint, n_unknown_product bigint, {_TOTALS}",
+)
 
 # Tables kept current through ``sinks.keyed``.
 WEEKLY_FACTS = Table(
     "weekly_facts",
     f"loc_id bigint, prod_id bigint, trans_date date, {_TOTALS}, action string, file_id bigint, "
     "merged_in string",
+    sort_by=("trans_date",),
 )
 WEEKLY_TOTALS = Table(
     "weekly_totals",

@@ -9,12 +9,13 @@ from tillfeed.codecs.batches import expand_rows
 
 
 def expand_archives(runs: DataFrame) -> DataFrame:
-    """One row per file in each distinct run's download, or one whose ``status`` says why not.
+    """One row per file in each run's download, or one whose ``status`` says why not.
 
     ZIP members lose their folders, nested archives stay closed, and other files pass through.
+    A repeated run is unpacked again: removing repeats afterwards keeps its bytes out of a shuffle.
     """
     return expand_rows(
-        runs.select("run_id", "file_name", "content").dropDuplicates(["run_id"]),
+        runs.select("run_id", "file_name", "content"),
         unpack,
         ["file_name", "content"],
         "member_no int, status string, file_name string, content binary",

@@ -13,7 +13,6 @@ from tillfeed.functions.dates import parse_iso_date, parse_iso_timestamp
 from tillfeed.functions.measures import parse_integer, parse_number
 from tillfeed.functions.paths import second_segment
 from tillfeed.functions.text import non_empty
-from tillfeed.parallel import spread
 from tillfeed.schemas import FILE_KEY, SALE_COLUMNS
 from tillfeed.sources.grids import file_head, read_grid_blocks
 from tillfeed.sources.objects import CANONICAL_PREFIX, describe_files, under
@@ -27,10 +26,13 @@ _PARSERS = {
 }
 
 
-def canonical_files(objects: DataFrame) -> DataFrame:
+def canonical_objects(objects: DataFrame) -> DataFrame:
     """The finished CSV files in the store, without the leftovers of interrupted writes."""
-    finished = under(objects, CANONICAL_PREFIX).where(F.col("object_key").endswith(".csv"))
-    return describe_files(spread(finished, "object_id"), vendor_in=second_segment)
+    return under(objects, CANONICAL_PREFIX).where(F.col("object_key").endswith(".csv"))
+
+
+def canonical_files(finished: DataFrame) -> DataFrame:
+    return describe_files(finished, vendor_in=second_segment)
 
 
 def read_by_name(files: DataFrame) -> DataFrame:

@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.folders import Folder
+from tillfeed.codecs.batches import expand_rows
 from tillfeed.functions.dates import in_utc
 from tillfeed.functions.paths import encode_key
-from tillfeed.session import set_defaults
-from tillfeed.sources.inputs import ANY_AGE
-
-_BYTES_PER_TRIGGER = 64 << 30
-_LISTING_TASKS_PER_CORE = 2
-_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+from tillfeed.scratch import materialize
+from tillfeed.sinks.lake import CHECKPOINTS, COMMITS, DRAFTS, FINISHED
+from tillfeed.sinks.landing import file_store
 
 
-def scan_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
-    """Every file under ``root`` as ``(object_key, modified_at, content)``, or each as it appears.
+def list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as ``(path, object_key, modified_at)``, without reading it.
 
-    Keys are relative and URL-encoded, as in arrival events. Spark passes over empty files and names
-    that start with ``.`` or ``_``, and a stream does not notice a file being overwritten.
+    Paths are relative, and keys are those URL-encoded, as in arrival events. Spark's file sources
+    pass over empty files and names that start with ``.`` or ``_``, so tasks list the folders, one
+    level at a time. Only what this library writes to keep track of its own work is left out.
     """
-    # Spark would otherwise start one task per path to list them.
-    listers = str(_LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listers})
-    if streaming:
-        reader = spark.readStream.options(maxBytesPerTrigger=_BYTES_PER_TRIGGER, maxFileAge=ANY_AGE)
-    else:
-        reader = spark.read
-    files = reader.schema(_BINARY_FILE_DDL).load(str(root), "binaryFile", recursiveFileLookup=True)
-    prefix = Folder(spark, str(root)).qualified().rstrip("/")
-    return files.select(
-        encode_key(F.substr("path", F.lit(len(prefix) + 2))).alias("object_key"),
-        in_utc(F.col("modificationTime")).alias("modified_at"),
-        "content",
+    store, levels = file_store(spark, root), []
+    folders = spark.range(1).select(F.lit("").alias("path"))
+    while count := folders.count():
+        dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
+        entries = expand_rows(dealt, store.entries, ["path"], "path string, micros long")
+        entries = materialize(entries)
+        levels.append(entries.dropna())
+        is_own = F.col("path").isin(DRAFTS, COMMITS, FINISHED, CHECKPOINTS)
+        folders = entries.where(F.col("micros").isNull() & ~is_own).select("path")
+    return reduce(DataFrame.unionByName, levels).select(
+        "path",
+        encode_key(F.col("path")).alias("object_key"),
+        in_utc(F.timestamp_micros("micros")).alias("modified_at"),
     )

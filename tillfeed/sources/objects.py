@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions import paths
 from tillfeed.functions.dates import EPOCH
-from tillfeed.parallel import spread
+from tillfeed.sources.payloads import with_payloads
 
 MAIL_PREFIX = "mail/"
 LANDING_PREFIX = "pos-files/"
@@ -22,15 +22,17 @@ DELIVERY_KEY = ["vendor", "file_name", "sha256"]
 
 @dataclass(frozen=True)
 class LandedFiles:
-    """Files that wait to be transformed. They are sorted out by their listing, without bytes."""
+    """Files that wait to be transformed. They are sorted out by their ids, without bytes."""
 
-    # file_id, vendor, batch_label, file_name, modified_at, size_bytes and sha256.
-    listing: DataFrame
-    # Adds ``content`` to some of the listing's rows.
+    # file_id and vendor.
+    ids: DataFrame
+    # For a table of file ids, their vendor, batch_label, file_name, modified_at, size and digest.
+    listing: Callable[[DataFrame], DataFrame]
+    # Adds ``content`` to stored rows with distinct file ids.
     with_content: Callable[[DataFrame], DataFrame]
 
     def of_vendors(self, vendors: list[str]) -> LandedFiles:
-        return LandedFiles(self.listing.where(F.col("vendor").isin(vendors)), self.with_content)
+        return replace(self, ids=self.ids.where(F.col("vendor").isin(vendors)))
 
 
 def under(objects: DataFrame, prefix: str) -> DataFrame:
@@ -60,9 +62,17 @@ def landing_zone(objects: DataFrame) -> DataFrame:
 
 
 def landed_in_store(objects: DataFrame) -> LandedFiles:
-    files = landing_zone(objects)
-    contents = spread(files.select("file_id", "content"), "file_id")
-    return LandedFiles(files.drop("content"), lambda rows: contents.join(rows, "file_id"))
+    landed = under(objects, LANDING_PREFIX)
+    files = describe_files(landed)
+
+    def listing(ids: DataFrame) -> DataFrame:
+        wanted = ids.select(F.col("file_id").alias("object_id"))
+        return describe_files(with_payloads(wanted, landed, "object_id")).drop("content")
+
+    def with_content(rows: DataFrame) -> DataFrame:
+        return with_payloads(rows, files.select("file_id", "content"), "file_id")
+
+    return LandedFiles(files.select("file_id", "vendor"), listing, with_content)
 
 
 def latest_per_prefix(objects: DataFrame) -> DataFrame:

@@ -30,9 +30,17 @@ from tillfeed.streaming.runner import start_flow
 WAREHOUSE_INTERVAL = "2 minutes"
 
 
-def start_intake(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append the files of a streaming ``scan_folder`` to the object store."""
-    return start_flow(files, lake, "intake_stream", intake.store_objects, every)
+def start_intake(folder: str, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append a folder's new and changed files to the object store.
+
+    Spark's file stream would pass over some of them, so the stream only sets the pace of listings.
+    """
+
+    def flow(batch: Batch, _: DataFrame) -> None:
+        intake.store_objects(batch, folder)
+
+    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_flow(ticks, lake, "intake_stream", flow, every)
 
 
 def start_mail_routing(
@@ -114,10 +122,12 @@ def start_mail_to_fact(
 ) -> StreamingQuery:
     """Carry each arriving message through all stages into the fact table.
 
-    One checkpoint covers the chain, and the run history is read anew for each batch.
+    One checkpoint covers the chain, and the run history is read anew for each batch. Reports that
+    are still open are tried with each batch, and at the start, as are attachments that failed.
     """
+    end_to_end.catch_up_on_mail(star, settings)
 
     def flow(batch: Batch, arrived: DataFrame) -> None:
-        end_to_end.load_mail(batch, arrived, star.read(REPORT_RUNS), star, settings)
+        end_to_end.load_mail(batch, arrived, star.listed(REPORT_RUNS), star, settings)
 
     return start_flow(under(objects, MAIL_PREFIX), star.lake, "chain_stream", flow, every)

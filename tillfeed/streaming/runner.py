@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillfeed.sinks.lake import Batch, Lake
+from tillfeed.sinks.lake import CHECKPOINTS, Batch, Lake
 
 
 def start_flow(
@@ -31,7 +31,7 @@ def start_flow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", lake.path(f"_checkpoints/{name}"))
+        .option("checkpointLocation", lake.path(f"{CHECKPOINTS}/{name}"))
         .trigger(**trigger)
         .foreachBatch(on_micro_batch)
         .start()

@@ -8,12 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillfeed.functions.measures import as_money, as_quantity
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
+from tillfeed.session import set_defaults
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.tables import WEEKLY_TOTALS
 from tillfeed.streaming.runner import start_flow
 
 _WEEK_KEY = ("vendor", "week_ending", "prod_id")
+# Weekly totals accept rows of any age, so their state must be free to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def control_totals(staged: DataFrame) -> DataFrame:
@@ -58,4 +65,5 @@ def start_weekly_totals(staged: DataFrame, lake: Lake, every: str | None = None)
             changed.write.format("noop").mode("append").save()
         table.upsert(batch, changed)
 
+    set_defaults(lake.spark, _STATE_ON_DISK)
     return start_flow(weekly_totals(staged), lake, "totals_stream", flow, every, "update")
