@@ -4,7 +4,7 @@ import inspect
 import os
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 from typing import NamedTuple
 
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 
 from tests.support.awkward import write_awkward_tables
 from tests.support.one_by_one import OneByOne
+from tests.support.plans import recorded_writes
+from tests.support.shop import open_shop
 from tillfeed.folders import Folder
 from tillfeed.schemas import Table
 from tillfeed.scratch import materialize
 from tillfeed.session import build_session
-from tillfeed.sinks.lake import START
+from tillfeed.sinks.star import LISTED
 
 
 class Run(NamedTuple):
@@ -73,18 +75,27 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def runs(request, spark, data_dir, tmp_path_factory) -> dict[Callable, Future[Run]]:
+def plans(data_dir) -> list[str]:
+    """The plans of all that ``runs`` writes on awkward tables, where nothing may be broadcast."""
+    return []
+
+
+@pytest.fixture(scope="session")
+def runs(request, spark, data_dir, plans, tmp_path_factory) -> dict[Callable, Future[Run]]:
     """Run every job that a selected test wants, several at a time, as each mostly waits."""
     root = tmp_path_factory.mktemp("lakes")
 
     def start(job: Callable) -> Run:
         out_dir = root / job.__name__
-        options = {"out_dir": out_dir} if "out_dir" in inspect.signature(job).parameters else {}
+        offered, wanted = {"out_dir": out_dir, "batch_id": 1}, inspect.signature(job).parameters
+        options = {name: value for name, value in offered.items() if name in wanted}
         return Run(materialize(job(spark, data_dir, **options)), out_dir)
 
     tests = (test for test in request.session.items if "run" in test.fixturenames)
     jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
-    with ThreadPoolExecutor(4) as pool:
+    is_awkward = Path(data_dir).name.startswith("awkward")
+    recording = recorded_writes(spark, plans) if is_awkward else nullcontext()
+    with recording, ThreadPoolExecutor(4) as pool:
         return {job: pool.submit(start, job) for job in jobs}
 
 
@@ -99,6 +110,11 @@ def one_by_one(data_dir) -> OneByOne:
     return OneByOne(data_dir)
 
 
+@pytest.fixture
+def shop(tmp_path) -> Path:
+    return open_shop(tmp_path / "shop")
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
@@ -124,7 +140,7 @@ def crash_before(monkeypatch):
 
         def failing_move(draft: Folder, target: Folder) -> None:
             folder, batch = target.qualified().split("/")[-2:]
-            if folder == table.folder and not batch.endswith(START):
+            if folder == table.folder and not batch.endswith(LISTED):
                 raise OSError("simulated crash")
             move(draft, target)
 

@@ -152,6 +152,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 7) -> None:
         schemas.FACT_POS: _facts(draw),
         schemas.STORED_OBJECTS: _objects(draw),
         schemas.REPORT_RUNS: _runs(draw),
+        schemas.LEGACY_OBJECTS: [(1, "pos-files/alpha/empty.xls", datetime(2026, 1, 5), b"")],
     }
     for table, rows in tables.items():
         add_rows(data_dir, table, rows)

@@ -104,8 +104,8 @@ def read_date(text: str, shapes: tuple[str, ...] = tuple(DATE_SHAPES)) -> dateti
     return None
 
 
-def feed_date(cell: str) -> datetime | None:
-    text = cell.strip()
+def feed_date(cell: str | None) -> datetime | None:
+    text = (cell or "").strip()
     if re.fullmatch(r"\d{6}", text) and 1 <= int(text[4:]) <= 53:
         days = (datetime(int(text[:4]), 1, day) for day in range(1, 8))
         monday = next(day for day in days if day.weekday() == 0)
@@ -141,7 +141,7 @@ class OneByOne:
         self.data_dir = data_dir
         self.objects = sorted(self.table(schemas.STORED_OBJECTS), key=lambda o: o["object_id"])
         ordered = sorted(self.table(schemas.FEED_RULES), key=lambda r: (r["ordinal"], r["vendor"]))
-        self.vendors = {row["vendor"]: _settings(row) for row in ordered}
+        self.vendors = {row["vendor"]: vendor_settings(row) for row in ordered}
 
     def table(self, table: schemas.Table) -> list[dict]:
         return read_rows(self.data_dir, table)
@@ -233,13 +233,14 @@ class OneByOne:
     def _judge(self, files: list[dict]) -> list[dict]:
         seen = set()
         for file in files:
-            rules = self.vendors.get(file["vendor"], _settings({}))
+            rules = self.vendors.get(file["vendor"], vendor_settings({}))
             file.update(rules=rules, **_read_grid(file))
-            file["lines"] = _lines(file, rules) if rules["configured"] and file["header"] else []
+            is_mapped = rules["configured"] and file["header"]
+            file["lines"] = feed_lines(file, rules) if is_mapped else []
             delivery = file["vendor"], file["file_name"], file["sha256"]
-            file["verdict"] = "duplicate" if delivery in seen else _verdict(file, rules)
+            file["verdict"] = "duplicate" if delivery in seen else verdict(file, rules)
             seen.add(delivery)
-            file["sales"] = _conform(file["lines"], rules) if file["verdict"] == "accepted" else []
+            file["sales"] = conform(file["lines"], rules) if file["verdict"] == "accepted" else []
         return files
 
     def canonical_rows(self, files: list[dict], *layouts: str) -> list[dict]:
@@ -343,8 +344,8 @@ class OneByOne:
                 "n_unlocated": sum(place is None for _, place in facts),
                 "n_new_location": sum("loc_id" not in place for _, place in facts if place),
                 "n_unknown_product": sum(row["prod_id"] == 0 for row, _ in facts),
-                "trans_qty": _total([row["eq_units"] for row, _ in facts], "0.01"),
-                "total_sales": _total([row["sales"] for row, _ in facts], "0.0001"),
+                "trans_qty": total([row["eq_units"] for row, _ in facts], "0.01"),
+                "total_sales": total([row["sales"] for row, _ in facts], "0.0001"),
             }
             for (vendor, week), facts in weeks.items()
         ]
@@ -397,7 +398,7 @@ def _member(run_id, member_no, status, file_name=None, content=None) -> dict:
     return {**row, **describe(content)}
 
 
-def _settings(row: dict) -> dict:
+def vendor_settings(row: dict) -> dict:
     def document(text: str | None) -> dict:
         try:
             return json.loads(text)
@@ -453,7 +454,8 @@ def _report_name(body: str) -> str | None:
 
 def _read_grid(file: dict) -> dict:
     kind = file["file_name"].lower().rpartition(".")[2] if "." in file["file_name"] else ""
-    cells, repaired, readable = {}, False, True
+    # The object store's binary workbooks are all stubs.
+    cells, repaired, readable = {}, False, kind != "xls"
     try:
         if kind == "csv":
             records = enumerate(csv_records(file["content"]))
@@ -480,7 +482,7 @@ def _read_grid(file: dict) -> dict:
     }
 
 
-def _lines(file: dict, rules: dict) -> list[dict]:
+def feed_lines(file: dict, rules: dict) -> list[dict]:
     header, columns, lines = file["header"], rules["columns"], []
     for row_idx, cells in file["grid"].items():
         if row_idx <= file["header_idx"]:
@@ -506,26 +508,29 @@ def _lines(file: dict, rules: dict) -> list[dict]:
     return lines
 
 
-def _verdict(file: dict, rules: dict) -> str:
+def verdict(file: dict, rules: dict, feed_date=feed_date) -> str:
     lines, is_wide = file["lines"], rules["layout"] == "wide"
     needed = ["trans_date", "product_upc"] + ["sales"] * bool(rules["price"])
     dates = [line["trans_date"] for line in lines if key(line["trans_date"])]
+    # A wide file without rows shows its columns in the lines that one row would give.
+    with_a_row = {**file, "header_idx": 0, "grid": {1: {}}}
+    sample = lines or (is_wide and feed_lines(with_a_row, rules))
     faults = {
         "unconfigured": not rules["configured"],
-        "unsupported_format": file["kind"] not in ("csv", "xlsx"),
+        "unsupported_format": file["kind"] not in ("csv", "xlsx", "xls"),
         "unreadable": not file["readable"],
         "no_header": file["header_idx"] is None,
         "no_mapped_column": not is_wide
         and not {*rules["columns"].values()} & {*file["header"].values()},
         "empty_after_clean": not is_wide and not lines,
-        "missing_column": not lines or any(lines[0][name] is None for name in needed),
+        "missing_column": not sample or any(sample[0][name] is None for name in needed),
         "bad_date": not dates or not all(map(feed_date, dates)),
         "bad_sales": rules["price"] and any(number(key(x["sales"] or "")) is None for x in lines),
     }
     return next((fault for fault, applies in faults.items() if applies), "accepted")
 
 
-def _conform(lines: list[dict], rules: dict) -> list[dict]:
+def conform(lines: list[dict], rules: dict, feed_date=feed_date) -> list[dict]:
     sales = []
     for line in lines:
         sale = {name: value if value != "" else None for name, value in line.items()}
@@ -545,6 +550,6 @@ def _conform(lines: list[dict], rules: dict) -> list[dict]:
     ]
 
 
-def _total(values: list[float | None], step: str) -> Decimal | None:
+def total(values: list[float | None], step: str) -> Decimal | None:
     exact = [Decimal(repr(value)) for value in values if value is not None]
     return sum(value.quantize(Decimal(step), ROUND_HALF_UP) for value in exact) if exact else None

@@ -4,52 +4,20 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
 from tests.support import legacy_workbook as xls
-from tests.support.awkward import LONG_MAP, RULES
-from tests.support.builders import add_rows, csv_bytes, mail_bytes, rule, stored
-from tests.support.compare import assert_same, tuples
+from tests.support.awkward import RULES
+from tests.support.builders import add_rows, csv_bytes, mail_bytes, stored
+from tests.support.compare import assert_same, records, tuples
 from tests.support.one_by_one import OneByOne
+from tests.support.shop import INPUT_TABLES, LONG_ROWS, PANEL_ROWS, land, wide_file
 from tillfeed import cli, schemas
-from tillfeed.jobs import files, intake, lines, mail, warehouse
+from tillfeed.jobs import files, intake, lines, mail, streams, warehouse
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 
-INPUT_TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
-LONG_ROWS = [
-    ["Day", "Shop", "Town", "ZIP", "Code", "Takings"],
-    ["1/6/2026", "7", "Oakby", "99999", "111", "5"],
-    ["1/6/2026", "7", "OAKBY", "99999", "111", "7"],
-]
-PANEL_ROWS = [["Market", "Date", "UPC", "Value"], *[["North Metro", "202601", "777", "9"]] * 2]
-
-
-def wide_file(*weeks: str, units: str = "4") -> bytes:
-    row = ["1 - Oakby", "Mint", "111", *[units] * len(weeks)]
-    return csv_bytes([["Store", "Item", "UPC", *weeks], row, row])
-
-
-@pytest.fixture
-def shop(tmp_path) -> Path:
-    """Input tables with vendor settings, one product and one city, but no deliveries yet."""
-    rows = {
-        schemas.FEED_RULES: [*RULES, rule("fixed", 9, "long", LONG_MAP, header_row=1)],
-        schemas.DIM_PRODUCT: [(1, "111")],
-        schemas.DIM_CITY: [(1, "OAKBY", "01234")],
-    }
-    for table in INPUT_TABLES:
-        add_rows(tmp_path / "shop", table, rows.get(table, ()))
-    return tmp_path / "shop"
-
-
-def land(shop: Path, first_id: int, contents: dict[str, bytes]) -> None:
-    numbered = enumerate(contents.items(), first_id)
-    objects = [stored(n, f"pos-files/{name}", content) for n, (name, content) in numbered]
-    add_rows(shop, schemas.STORED_OBJECTS, objects)
-
 
 def test_later_runs_load_only_new_deliveries_weeks_stores_and_products(spark, shop, tmp_path):
     lake = Lake(spark, tmp_path / "out")
@@ -82,6 +50,115 @@ def test_later_runs_load_only_new_deliveries_weeks_stores_and_products(spark, sh
     assert lake.read(tables.FILE_LEDGER).count() == 8
 
 
+@pytest.mark.parametrize("job", [warehouse.landing_to_fact, streams.stream_transform_landing])
+def test_rows_listed_by_hand_between_runs_are_matched_and_not_added(spark, shop, tmp_path, job):
+    lake = Lake(spark, tmp_path / "out")
+    land(shop, 1, {"panelith/p.csv": csv_bytes(PANEL_ROWS), "alpha/a.csv": csv_bytes(LONG_ROWS)})
+    job(spark, shop, lake.root)
+    add_rows(shop, schemas.DIM_PRODUCT, [(2, "888")])
+    add_rows(shop, schemas.DIM_LOCATION, [(1, 1, "Alpha Mart", "8", None, 1)])
+    sales = [LONG_ROWS[0], *[["1/13/2026", "8", "Oakby", "01234", "888", "5"]] * 2]
+    panel = csv_bytes(PANEL_ROWS).replace(b"777", b"888")
+    land(shop, 3, {"panelith/q.csv": panel, "alpha/b.csv": csv_bytes(sales)})
+    job(spark, shop, lake.root)
+
+    totals = warehouse.landing_to_fact(spark, shop, lake.root).where("vendor = 'alpha'")
+    assert [row[1] for row in tuples(totals, "week_ending", "n_new_location")] == [2, 0]
+    later = lake.read(tables.LOADED_FACTS).where("file_id >= 3")
+    assert set(tuples(later, "loc_id", "prod_id")) == {(None, 2), (1, 2)}
+    assert tuples(lake.read(schemas.DIM_PRODUCT), "upc") == [("111",), ("777",), ("888",)]
+    assert tuples(lake.read(schemas.DIM_LOCATION), "store_code") == [("7",), ("8",)]
+
+
+def test_an_added_product_may_be_listed_later_but_its_id_not_reused(spark, shop, tmp_path):
+    lake = Lake(spark, tmp_path / "out")
+    panel = csv_bytes([*PANEL_ROWS, ["North Metro", "202601", "778", "9"]])
+    land(shop, 1, {"panelith/p.csv": panel})
+    files.transform_syndicated_feed(spark, shop, lake.root)
+    first, second = tuples(lake.read(tables.NEW_PRODUCT_ALERTS), *schemas.DIM_PRODUCT.columns)
+    add_rows(shop, schemas.DIM_PRODUCT, [first])
+    land(shop, 2, {"panelith/q.csv": panel})
+    assert files.transform_syndicated_feed(spark, shop, lake.root).count() == 6
+    add_rows(shop, schemas.DIM_PRODUCT, [(second[0], "another barcode")])
+    with pytest.raises(ValueError, match=f"prod_id {second[0]}"):
+        files.transform_syndicated_feed(spark, shop, lake.root)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        mail.expand_report_archives,
+        mail.fetch_notified_reports,
+        warehouse.mail_to_fact,
+        streams.stream_mail_to_fact,
+    ],
+)
+def test_a_report_lands_once_despite_a_late_run_and_a_failed_write(spark, shop, tmp_path, job):
+    # The notice is made up for the test.
+    notice = mail_bytes("notify@panelith.example", body="Your Weekly Panel is now available")
+    add_rows(shop, schemas.STORED_OBJECTS, [stored(1, "mail/n", notice)])
+    out_dir, volume = tmp_path / "out", tmp_path / "volume"
+    (out_dir / "pos-files").mkdir(parents=True)
+    (out_dir / "pos-files/panelith").symlink_to(volume)
+
+    def outcome() -> list:
+        return [row.get("status", row.get("n_rows")) for row in records(job(spark, shop, out_dir))]
+
+    assert outcome() == (["no_run"] if job is mail.fetch_notified_reports else [])
+    run = (5, "Weekly Panel", "Run Complete", datetime(2026, 1, 1), "p.csv", csv_bytes(PANEL_ROWS))
+    add_rows(shop, schemas.REPORT_RUNS, [run, run])
+    is_chain = job.__name__.endswith("to_fact")
+    assert outcome() == ([] if is_chain else ["landing_failed"])
+    volume.mkdir()
+    assert outcome() == outcome() == [2 if is_chain else "landed"]
+    assert [path.name for path in volume.glob("*/*")] == ["p.csv"]
+
+
+def test_the_quarantine_says_what_was_wrong(spark, shop, tmp_path):
+    sound = csv_bytes(LONG_ROWS)
+    # Each file is damaged on purpose.
+    faults = [b"\xff", *(sound.replace(*change) for change in [(b"Day", b"Tag"), (b"1/6/", b"x")])]
+    faults.append(sound.replace(b",5\r", b",$5\r").replace(b",7\r", b",$7\r"))
+    land(shop, 1, {f"alpha/{n}.csv": content for n, content in enumerate(faults)})
+    files.validate_landed_files(spark, shop, tmp_path)
+    quarantine = Lake(spark, tmp_path / "validation").read(tables.QUARANTINE)
+    details = dict(tuples(quarantine, "reason", "detail"))
+    assert details.pop("unreadable").startswith("UnicodeDecodeError")
+    header = "Tag|Shop|Town|ZIP|Code|Takings"
+    assert details == {"missing_column": header, "bad_date": "x2026", "bad_sales": "$5"}
+
+
+def test_other_date_spellings_reach_the_jobs_on_lines(spark, shop):
+    line = {"file_id": 1, "vendor": "bravo", "trans_date": "06.01.2026"}
+    add_rows(shop, schemas.FEED_LINES, [line])
+    for job in (lines.stamp_week_ending, lines.backfill_wide_weeks):
+        stamped = job(spark, shop, date_formats=["dd.MM.yyyy"])
+        assert tuples(stamped, "week_ending") == [(date(2026, 1, 3),)]
+
+
+def test_no_vendor_is_scored_without_rules(spark, tmp_path):
+    # The message is made up for the test.
+    add_rows(tmp_path, schemas.STORED_OBJECTS, [stored(1, "mail/m", mail_bytes("a@b.example"))])
+    add_rows(tmp_path, schemas.FEED_RULES)
+    assert mail.score_vendors(spark, tmp_path).collect() == []
+
+
+@pytest.mark.parametrize("job", ["load_audit", "load_fact", "load_audit_by_geography"])
+def test_a_load_into_a_kept_folder_needs_a_batch_id(spark, shop, tmp_path, job):
+    with pytest.raises(ValueError, match="batch_id"):
+        cli.JOBS[job](spark, shop, tmp_path / "out")
+
+
+def test_a_repair_keeps_all_rows_of_a_load_that_arrives_in_pieces(spark, shop, tmp_path):
+    lake, table = Lake(spark, tmp_path / "out"), tables.REPAIRED_STAGING
+    sale = {"file_id": 1, "vendor": "a", "loaded_at": datetime(2026, 1, 5), "product_upc": "111"}
+    for piece in ([sale] * 2, [], [sale, {**sale, "prod_id": 0}, {**sale, "product_upc": "404"}]):
+        add_rows(shop, schemas.STAGED_ROWS, piece)
+        warehouse.rematch_unknown_products(spark, shop, lake.root)
+    _, last = lake.batch_ids(table.folder)
+    assert tuples(lake.read(table, [last]), "prod_id") == [(1,)] * 4 + [(None,)]
+
+
 def test_the_chain_carries_on_what_earlier_jobs_left_in_its_lake(spark, shop, tmp_path):
     # The message is made up for the test.
     message = mail_bytes("feed@alpha.example", attachments=[("pos.csv", csv_bytes(LONG_ROWS))])
@@ -238,6 +315,21 @@ def test_a_folder_is_imported_oldest_first_and_once(spark, tmp_path, job):
     ]
 
 
+@pytest.mark.parametrize("job", [intake.import_folder, intake.stream_import_folder])
+def test_empty_hidden_and_changed_files_are_imported_too(spark, shop, tmp_path, job):
+    bucket, store = tmp_path / "bucket", tmp_path / "store"
+    contents = {"pos-files/alpha/_week1.csv": csv_bytes(LONG_ROWS), "mail/m": b"", ".a/.b": b"1"}
+    for name, content in {**contents, f"mail/.{'0' * 32}.tmp": b"", "_drafts/x": b""}.items():
+        (bucket / name).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / name).write_bytes(content)
+    assert dict(tuples(job(spark, bucket, store), "object_key", "content")) == contents
+    add_rows(store, schemas.FEED_RULES, RULES)
+    assert tuples(files.validate_landed_files(spark, store), "n_lines") == [(2,)]
+    assert tuples(mail.route_mail(spark, store), "status") == [("empty_email",)]
+    (bucket / ".a/.b").write_bytes(b"2")
+    assert tuples(job(spark, bucket, store).where("object_id > 3"), "content") == [(b"2",)]
+
+
 @pytest.mark.parametrize(
     ("job", "empty", "message"),
     [

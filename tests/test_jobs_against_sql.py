@@ -10,6 +10,7 @@ from tests.support.builders import read_rows
 from tests.support.compare import assert_same, records, run_sql
 from tillfeed import schemas
 from tillfeed.jobs import dimensions, dimensions_sql, streams, streams_sql
+from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 
 MODULES = "mail files lines dimensions warehouse streams quality sales models".split()
@@ -93,6 +94,13 @@ def test_products_are_added_once(run, spark, data_dir, job):
     assert_same(run.result, added_rows(spark, data_dir, run.out_dir, schemas.DIM_PRODUCT).values())
 
 
+@pytest.mark.parametrize("job", [dimensions.dimension_alert_digests])
+def test_each_item_of_a_digest_is_also_a_row(run, spark):
+    items = Lake(spark, run.out_dir).read(tables.DIMENSION_ALERT_ITEMS)
+    counts = items.groupBy("vendor", "kind").count()
+    assert_same(counts.withColumnRenamed("count", "n_items"), run.result)
+
+
 @pytest.mark.parametrize("job", [streams.stream_grow_products])
 def test_product_stream_adds_the_same_products(run, spark, data_dir):
     assert_same(run.result.drop("prod_id"), run_sql(dimensions_sql.ADDED_PRODUCTS_SQL, data_dir))

@@ -98,7 +98,7 @@ def test_mail_event_log(run, one_by_one):
 
 
 @pytest.mark.parametrize("job", [mail.unknown_sender_alerts])
-def test_unknown_sender_alerts(run, one_by_one):
+def test_unknown_sender_alerts(run, spark, one_by_one):
     senders = defaultdict(list)
     for message in sorted(one_by_one.messages, key=lambda m: (m["modified_at"], m["object_id"])):
         if message["status"] == "unknown_vendor":
@@ -116,6 +116,8 @@ def test_unknown_sender_alerts(run, one_by_one):
         for sender, sent in senders.items()
     ]
     assert_same(run.result, expected)
+    rows = Lake(spark, run.out_dir).read(tables.UNKNOWN_SENDER_MESSAGES)
+    assert_same(rows.drop("batch_id", "scores"), sum(senders.values(), []))
 
 
 @pytest.mark.parametrize("job", [mail.extract_report_names])
@@ -220,8 +222,8 @@ def test_transforms(run, one_by_one, layout):
     expected = one_by_one.canonical_rows(one_by_one.landed, layout)
     assert_same(run.result.drop("prod_id") if layout == "syndicated" else run.result, expected)
     written = {
-        (path.parts[-3], int(path.stem.rpartition(".")[2])): len(csv_records(path.read_bytes())) - 1
-        for path in run.out_dir.glob("pos_transformed/*/*/*.csv")
+        (path.parts[-4], int(path.parent.suffix[1:])): len(csv_records(path.read_bytes())) - 1
+        for path in run.out_dir.glob("pos_transformed/*/*/*/part-00000.csv")
     }
     assert written == Counter((row["vendor"], row["object_id"]) for row in expected)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import add_rows, frame
 from tests.support.compare import assert_same, tuples
+from tests.support.plans import explain
+from tillfeed.folders import Folder
 from tillfeed.parallel import concurrently
 from tillfeed.plans.staging import export_files, read_exports
 from tillfeed.schemas import DIM_STATE, STAGED_ROWS
@@ -22,6 +24,7 @@ from tillfeed.sinks.csv import read_sales_csv, write_sales_csv
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.landing import land_files
+from tillfeed.sources import payloads
 from tillfeed.sources.inputs import Inputs
 
 
@@ -47,6 +50,30 @@ def test_a_broken_run_shows_nothing_and_is_resumed_under_its_id(spark, tmp_path,
         assert broken.id == resumed.id < following.id
 
 
+def test_a_move_that_broke_off_shows_nothing_and_is_finished_later(spark, tmp_path, monkeypatch):
+    lake, move = Lake(spark, tmp_path), Folder.move_to
+    rows = frame(spark, DIM_STATE, [(n, "first") for n in range(6)]).repartition(3)
+
+    def move_one_file(draft: Folder, target: Folder) -> None:
+        name = draft.names()[-1]
+        move(draft.child(name), target.child(name))
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(Folder, "move_to", move_one_file)
+        Batch(lake, "b").append(DIM_STATE, rows)
+    assert list(tmp_path.glob("dim_state.parquet/*/*.parquet")) and lake.read(DIM_STATE).isEmpty()
+    Batch(lake, "b").append(DIM_STATE, frame(spark, DIM_STATE, [(1, "replayed")]))
+    assert_same(rows, lake.read(DIM_STATE))
+
+
+def test_payloads_are_picked_by_a_bounded_number_of_ids_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(payloads, "ROWS_PER_BROADCAST", 4)
+    objects = spark.range(-20, 20).withColumn("content", F.col("id").cast("string"))
+    wanted = spark.range(-30, 12, 5)
+    assert_same(payloads.with_payloads(wanted, objects, "id"), objects.join(wanted, "id"))
+
+
 def test_a_batch_id_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch id"), Lake(spark, tmp_path).batch("../x"):
         pass
@@ -63,6 +90,15 @@ def test_upserts_replace_all_rows_of_a_key_also_across_full_rewrites(spark, tmp_
         assert tuples(table.read()) == [(key, n) for key, names in expected.items() for n in names]
 
 
+def test_reading_upserts_ranks_the_changes_but_not_the_base(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": 1000})
+    table = KeyedTable(Lake(spark, tmp_path), DIM_STATE, ["state_id"])
+    for name, keys in {"a-base": [1, 2, 3], "b": [1, 2], "c": [2, 4]}.items():
+        table.upsert(Batch(table.lake, name), frame(spark, DIM_STATE, [(n, name) for n in keys]))
+    assert tuples(table.read()) == [(1, "b"), (2, "c"), (3, "a-base"), (4, "c")]
+    assert "a-base" not in explain(table.read()).partition("Window")[2]
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(spark.range(3))
@@ -105,11 +141,14 @@ def test_a_long_file_is_exported_in_parts_and_a_new_export_replaces_them(spark,
     first = [{**row, "file_id": 1}] * 300 + [{**row, "file_id": 2}]
     assert export("first", first) == [(1, 'a "b"', 300), (2, 'a "b"', 1)]
     folder = tmp_path / "out/staging_export/v/2026-01-05T08-00-00"
-    names = sorted(path.name for path in folder.iterdir())
-    assert names == ["1.csv", "1.part-1.csv", "1.part-2.csv", "2.csv"]
-    assert (folder / "2.csv").read_text().splitlines()[1] == ',,,,,,,,,,"a ""b""",,,,'
-    second = [{**row, "file_id": 1, "product": "new"}]
-    assert export("second", second) == [(1, "new", 1), (2, 'a "b"', 1)]
+    names = sorted(str(path.relative_to(folder)) for path in folder.glob("*/*"))
+    assert names == [*(f"1/part-0000{n}.csv" for n in range(3)), "2/part-00000.csv"]
+    assert (folder / names[-1]).read_text().splitlines()[1] == ',,,,,,,,,,"a ""b""",,,,'
+    for name, loaded_at in [("shorter", row["loaded_at"]), ("relabelled", datetime(2026, 1, 4))]:
+        latest = [{**row, "file_id": 1, "product": name, "loaded_at": loaded_at}]
+        assert export(name, latest) == [(1, name, 1), (2, 'a "b"', 1)]
+        plain = spark.read.csv(f"{folder.parent}/*/*", header=True, escape='"')
+        assert tuples(plain, "product") == [('a "b"',), (name,)]
 
 
 def test_tasks_that_die_after_writing_leave_each_file_once(spark, tmp_path):

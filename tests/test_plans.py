@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
-from threading import Lock
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.builders import frame
+from tests.support.plans import explain, recorded_writes
+from tillfeed import parallel
 from tillfeed.cli import JOBS
-from tillfeed.jobs import files, lines
+from tillfeed.jobs import files, intake, lines
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.matching import match_products
 from tillfeed.operators.resolve import locate
 from tillfeed.schemas import DIM_LOCATION, DIM_PRODUCT
 
-_printing = Lock()
-
-
-def explain(rows: DataFrame) -> str:
-    with _printing, redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+TABLE_JOBS = {name: job for name, job in JOBS.items() if job.__module__ != intake.__name__}
+_COLUMNS = Path(__file__).with_name("support") / "result_columns.txt"
+RESULT_COLUMNS = dict(line.split(": ") for line in _COLUMNS.read_text().splitlines())
 
 
 @pytest.fixture
@@ -33,32 +28,34 @@ def no_broadcasts(set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "score_vendors",
-        "latest_completed_runs",
-        "mail_to_fact",
-        "load_audit_by_geography",
-        "suggest_product_matches",
-        "similar_product_names",
-        "missing_store_weeks",
-    ],
-)
-def test_no_step_needs_all_pairs_a_broadcast_or_one_big_window(
-    spark, awkward_dir, no_broadcasts, monkeypatch, name
-):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.mark.parametrize("job", TABLE_JOBS.values(), ids=TABLE_JOBS)
+def test_every_job_keeps_its_columns_and_types(run, job):
+    assert ", ".join(map(" ".join, run.result.dtypes)) == RESULT_COLUMNS[job.__name__]
 
-    def recording_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(explain(writer._df))
-        write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    plans.append(explain(JOBS[name](spark, awkward_dir)))
+def test_no_step_of_any_job_needs_all_pairs_a_broadcast_or_one_big_window(runs, plans):
     for plan in plans:
-        assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+        # Only the counted ids that pick payloads are broadcast.
+        assert not re.search(r"BroadcastHashJoin \[(?!(object|file|run)_id#\d+L\])", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["landing_to_fact", "load_staging_csv", "expand_report_archives", "mail_to_fact"]
+)
+def test_payloads_are_never_shuffled_or_sorted_nor_read_again_by_a_rerun(
+    spark, awkward_dir, tmp_path, monkeypatch, set_conf, name
+):
+    monkeypatch.setattr(parallel, "_SMALL_SPLITS_PER_CORE", -1)
+    set_conf({"spark.sql.debug.maxToStringFields": 200})
+    first, again = [], []
+    for plans in (first, again):
+        with recorded_writes(spark, plans, "formatted"):
+            JOBS[name](spark, awkward_dir, tmp_path)
+    assert any("content#" in plan for plan in first)
+    assert not re.search(r"\) (Exchange|Sort)\nInput .*\bcontent#", "".join(first + again))
+    assert not re.search(r"ReadSchema: .*content:binary", "".join(again))
 
 
 @pytest.mark.parametrize("lookup", ["barcode", "location", "aggregate"])
