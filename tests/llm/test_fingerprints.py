@@ -46,7 +46,8 @@ def test_overlapping_parts_merge_into_the_sketch_of_the_whole(spark):
     parts = [(1, " ".join(words[at : at + 104])) for at in range(0, 996, 100)]
     others = [(None, "a b"), (3, None)]
     whole = prints.with_fingerprints(documents(spark, [(1, " ".join(words)), *others]))
-    merged = prints.merge_groups(prints.with_fingerprints(documents(spark, parts + others)), ["doc_id"])
+    sketched = prints.with_fingerprints(documents(spark, parts + others))
+    merged = prints.merge_groups(sketched, ["doc_id"])
     assert dict(merged.collect()) == dict(whole.select("doc_id", "sketch").collect())
 
 

@@ -29,7 +29,8 @@ def one_by_one(rows: list[tuple], max_edits: int, min_chars: int) -> dict[int, s
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
             long = (other for other in earlier if min(len(other), len(line)) >= min_chars)
-            if not line or not (line in earlier or any(distance(line, o) <= max_edits for o in long)):
+            is_repeat = line in earlier or any(distance(line, other) <= max_edits for other in long)
+            if not line or not is_repeat:
                 kept.append(raw)
             earlier.add(line)
         result[doc_id] = "\n".join(kept)
@@ -65,7 +66,8 @@ def test_a_very_long_line_and_a_line_in_every_document(spark):
     long = prose(1, 20_000)
     rows = [(n, f"the same footer on each page\n{prose(n, 12)}") for n in range(2, 300)]
     rows += [(0, long), (1, long[:50_000] + long[50_001:])]
-    removed = {r.doc_id: r.n_removed for r in remove_duplicate_lines(documents(spark, rows)).collect()}
+    result = remove_duplicate_lines(documents(spark, rows))
+    removed = dict(result.select("doc_id", "n_removed").collect())
     assert [doc_id for doc_id, count in sorted(removed.items()) if count != 1] == [0, 2]
 
 

@@ -55,7 +55,8 @@ def test_targets_out_of_reach_get_the_least_squares_optimum(memberships):
 def test_a_mixed_text_belongs_to_both_of_its_domains(spark):
     sounds = {"web": ["ka", "lo", "mi"], "books": ["thu", "wen", "or"]}
     rows = [(prose(n, 80, sounds[name]), name) for name in sounds for n in range(20)]
-    labelled = spark.createDataFrame([*rows, ("ka", None), (None, "code")], "text string, source string")
+    rows += [("ka", None), (None, "code")]
+    labelled = spark.createDataFrame(rows, "text string, source string")
     model = train_domain_model(labelled, "source", DOMAINS)
     halves = [prose(99, 5, sounds[name]) for name in model.domains]
     docs = documents(spark, list(enumerate([*halves, " ".join(halves)])))
@@ -64,7 +65,8 @@ def test_a_mixed_text_belongs_to_both_of_its_domains(spark):
 
 
 def test_the_query_mixes_the_true_domains_to_their_weights(spark, corpus_dir):
-    rated = queries.mixing_rates(spark, corpus_dir).join(read_documents(spark, corpus_dir), "doc_id")
+    docs = read_documents(spark, corpus_dir)
+    rated = queries.mixing_rates(spark, corpus_dir).join(docs, "doc_id")
     tokens = dict(rated.groupBy("lang").agg(F.sum(F.col("rate") * F.col("n_tokens"))).collect())
     shares = {lang: count / sum(tokens.values()) for lang, count in tokens.items()}
     assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.01)

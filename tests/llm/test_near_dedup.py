@@ -107,4 +107,5 @@ def test_odd_rows(spark, on_odd_rows):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 4, 5, 5, None, -(2**63), 7, 8, 9])
+    firsts = [1, 4, 5, 5, None, -(2**63), 7, 8, 9]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(firsts)

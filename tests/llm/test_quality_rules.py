@@ -14,7 +14,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 
 def test_counts_equal_their_sql_on_awkward_texts(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c", "a b\na b\n \n \na b\r\n#*$%&|<>", "ab c d a bc d"]
+    texts = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d"]
+    texts += ["a b\na b\n \n \na b\r\n#*$%&|<>"]
     texts += [prose(seed, 60, ["a", "é"]) for seed in range(20)] + [text for _, text in ODD_TEXTS]
     docs = documents(spark, list(enumerate(texts)))
     judged = apply_rules(with_statistics(docs), DecisionList()).select("doc_id", *COUNTS)
@@ -55,7 +56,8 @@ def test_filtering_needs_neither_python_nor_a_shuffle(spark, corpus_dir, capsys)
 
 
 def test_odd_rows(spark, on_odd_rows):
-    odd_labels = labels(spark, [(4, 1), (4, 1), (5, 0), (5, 1), (8, None), (None, 0), (1, 0), (77, 0)])
+    marks = [(4, 1), (4, 1), (5, 0), (5, 1), (8, None), (None, 0), (1, 0), (77, 0)]
+    odd_labels = labels(spark, marks)
 
     def judge(docs):
         statistics = with_statistics(docs)

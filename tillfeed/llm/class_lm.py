@@ -141,7 +141,8 @@ def score_texts(docs: DataFrame, model: ClassModel, cached_words: int = 1 << 18)
     ``cached_words``, and all others are found by a join, so that number does not change results.
     """
     cached = _most_frequent(model.vocabulary, cached_words)
-    partial = prepared(docs).select("doc_id", _partial_scores(whole_text(), model, cached).alias("p"))
+    sums = _partial_scores(whole_text(), model, cached)
+    partial = prepared(docs).select("doc_id", sums.alias("p"))
     partial = stored(partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "p.*"))
 
     count = F.col("count")
@@ -218,7 +219,7 @@ def _unit(word: Column, units: Units) -> Column:
 
 def _unseen_counts(vocabulary: DataFrame, units: Units) -> np.ndarray:
     """Good-Turing: a group's unseen words weigh as much as those seen once, and one more."""
-    singles = vocabulary.where(F.col("count") == 1).select(_unit(F.col("word"), units).alias("unit"))
+    singles = vocabulary.where("count = 1").select(_unit(F.col("word"), units).alias("unit"))
     unseen = np.ones(len(units))
     for unit, words in singles.groupBy("unit").count().collect():
         unseen[unit] += words

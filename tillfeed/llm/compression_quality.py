@@ -109,7 +109,7 @@ def _texts_by_label(sample: DataFrame, budget: int) -> list[list[bytes]]:
     """Whole bad and good texts in the order of their draw, as far as each label's budget goes."""
     size = F.octet_length("text")
     so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw"))
-    fitting = sample.where(size <= budget).withColumn("so_far", so_far).where(F.col("so_far") <= budget)
+    fitting = sample.where(size <= budget).withColumn("fits", so_far <= budget).where("fits")
     rows = sorted(fitting.select("draw", "label", F.col("text").cast("binary")).collect())
     return [[bytes(row.text) for row in rows if row.label == label] for label in (0, 1)]
 

@@ -33,7 +33,8 @@ class Mixture:
         rates = previous = np.full(len(posteriors), self.first_rate)
         for number, step in enumerate(self.steps):
             ahead = rates + _momentum(number) * (rates - previous)
-            previous, rates = rates, (ahead + (posteriors * step).sum(axis=1)).clip(0, self.max_rate)
+            moved = ahead + (posteriors * step).sum(axis=1)
+            previous, rates = rates, moved.clip(0, self.max_rate)
         return rates
 
 
@@ -46,7 +47,7 @@ def fit_mixture(
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` for rows of ``n_tokens`` and ``posteriors`` over ``domains``.
+    """Fit rates from 0 to ``max_rate`` to rows of ``n_tokens`` and ``posteriors`` of ``domains``.
 
     The targets share ``volume`` times the input's tokens in proportion to the ``weights`` of those
     domains. Fitting ends when no total is off by more than ``tolerance`` of the targets' sum, or
@@ -70,7 +71,8 @@ def fit_mixture(
     while len(mixture.steps) < max_steps and np.abs(totals - targets).max() > allowed:
         # Totals are linear in the rates. With gaps weighted by 1 / supply, a full step is safe.
         ahead = totals + _momentum(len(mixture.steps)) * (totals - previous)
-        mixture = replace(mixture, steps=(*mixture.steps, (targets - ahead) / np.maximum(supply, 1)))
+        step = (targets - ahead) / np.maximum(supply, 1)
+        mixture = replace(mixture, steps=(*mixture.steps, step))
         previous, totals = totals, _domain_tokens(memberships, _rate(mixture), len(domains))
         if np.abs(totals - previous).max() + np.abs(totals - ahead).max() < allowed / 10:
             break

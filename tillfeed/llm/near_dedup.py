@@ -49,7 +49,7 @@ class NearDedupSettings:
 def with_duplicate_classes(
     docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()
 ) -> DataFrame:
-    """Add ``class_id``, the lowest ``doc_id`` among the documents linked to each, and ``class_size``.
+    """Add ``class_id``, the lowest ``doc_id`` that a document is linked to, and ``class_size``.
 
     Documents are linked if the probability Jaccard similarity of their weighted shingles reaches
     the threshold, and classes follow chains of links. Null and blank texts form one class. Texts

@@ -1,7 +1,9 @@
 """DuckDB SQL for the columns of ``queries`` that need no learned model."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 # DuckDB lacks crc32, so a connection must be given that function.
 UNIGRAM_SCORES_SQL = f"""
@@ -34,7 +36,8 @@ WITH texts AS (
     SELECT doc_id, place FROM windows WHERE three IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) steps(step) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n
+    FROM repeated, range(3) steps(step) GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words,
     length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
