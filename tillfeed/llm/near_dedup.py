@@ -1,14 +1,17 @@
 """Grouping near-duplicate documents with ProbMinHash signatures, banding and exact verification.
 
 Equal texts are one node. Nodes that share a band form a bucket, and each is first compared with its
-bucket's lowest node alone, which settles a group of copies in linear time. Where a bucket still
-holds several groups, these are compared with each other in tiles of bounded size. So every link
-within a bucket counts, no bucket is capped, and no list of pairs is ever made.
+bucket's lowest node alone, which settles a group of copies in linear time. Crowded buckets get
+further such pivots for as long as that pays. Where a bucket still holds several groups, these are
+compared with each other in tiles of bounded size. So every link within a bucket counts, no bucket
+is capped, and no list of pairs is ever made.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ from tillfeed.llm.probminhash import band_keys, probability_jaccard, signatures,
 # What a text weighs in a tile beyond its bytes, which bounds the number of texts in one.
 _ROW_BYTES = 1 << 10
 _ROUNDING = 1e-9
+# A bucket is crowded if more than so many blocks of it lie outside its largest group.
+_CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -101,8 +106,7 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     node_texts = texts.join(wanted, ["rank", "digest"]).dropDuplicates(["rank", "digest"])
     node_texts = stored(node_texts.select("node", "text"))
 
-    links = _links_to_pivots(members, node_texts, settings)
-    roots = component_roots(links.union(_links_in_tiles(members, links, node_texts, settings)))
+    roots = component_roots(_links(members, node_texts, settings))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     summary = [F.min("first").alias("first"), F.sum("rows").alias("class_size")]
     classes = stored(rooted.groupBy("root").agg(*summary))
@@ -140,13 +144,47 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return stored(entries.join(stored(buckets.select("bucket", "pivot")), "bucket"))
 
 
+def _links(members: DataFrame, node_texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Enough links, from ``node`` to ``pivot``, to connect all similar nodes of each bucket."""
+    links, crowding = _links_to_pivots(members, node_texts, settings), math.inf
+    outside = F.col("total") - F.col("largest.bytes")
+    for number in count():
+        grouped, buckets = _open_buckets(members, links)
+        crowded = buckets.where(outside > _CROWDED_BLOCKS * settings.block_bytes)
+        before, crowding = crowding, crowded.agg(F.sum(outside)).first()[0]
+        if not crowding or crowding > 0.8 * before:
+            break
+        inside = grouped.join(crowded.select("bucket"), "bucket")
+        drawn = F.min(F.struct(F.xxhash64("bucket", "node", F.lit(number)), "node", "group"))
+        pivots = stored(inside.groupBy("bucket").agg(drawn.alias("drawn")))
+        apart = inside.join(pivots, "bucket").where(F.col("group") != F.col("drawn.group"))
+        pairs = apart.withColumn("pivot", F.col("drawn.node"))
+        links = links.union(_links_to_pivots(pairs, node_texts, settings))
+        links = component_roots(links).toDF("node", "pivot")
+    return links.union(_links_in_tiles(grouped, buckets, node_texts, settings))
+
+
+def _open_buckets(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members besides pivots with their ``group``, and the buckets that have several groups."""
+    known = links.groupBy("node").agg(F.min("pivot").alias("group"))
+    grouped = members.where("node != pivot").join(known, "node", "left")
+    grouped = stored(grouped.withColumn("group", F.coalesce("group", "node")))
+    return grouped, stored(
+        grouped.groupBy("bucket", "group")
+        .agg(F.sum("bytes").alias("bytes"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("bytes", "group")).alias("largest"), F.sum("bytes").alias("total"))
+        .where("total > largest.bytes")
+    )
+
+
 def _links_to_pivots(
     members: DataFrame, node_texts: DataFrame, settings: NearDedupSettings
 ) -> DataFrame:
     @F.arrow_udf("double")
     def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
-        both = (weighted_shingles(side, settings.shingle_words) for side in (texts, others))
-        first, second = both
+        first = weighted_shingles(texts, settings.shingle_words)
+        second = weighted_shingles(others, settings.shingle_words)
         return pa.array([probability_jaccard(first.of(n), second.of(n)) for n in range(len(texts))])
 
     pairs = members.where("node != pivot").select("node", "pivot").distinct()
@@ -156,44 +194,32 @@ def _links_to_pivots(
 
 
 def _links_in_tiles(
-    members: DataFrame, links: DataFrame, node_texts: DataFrame, settings: NearDedupSettings
+    grouped: DataFrame, buckets: DataFrame, node_texts: DataFrame, settings: NearDedupSettings
 ) -> DataFrame:
-    """Links between the groups that ``links`` leaves apart in a bucket."""
-    known = links.groupBy("node").agg(F.min("pivot").alias("group"))
-    grouped = members.where("node != pivot").join(known, "node", "left")
-    grouped = stored(grouped.withColumn("group", F.coalesce("group", "node")))
-
     def link(tile: pa.Table) -> pa.Table:
         return _link_groups(tile, settings)
 
     return (
-        _tiles(grouped, settings.block_bytes)
+        _tiles(grouped, buckets, settings.block_bytes)
         .join(node_texts, "node")
-        .repartition(shuffle_partitions(members), "bucket", "low", "high")
+        .repartition(shuffle_partitions(grouped), "bucket", "low", "high")
         .groupBy("bucket", "low", "high")
         .applyInArrow(link, "node long, pivot long")
     )
 
 
-def _tiles(grouped: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal each bucket with several groups into blocks, and copy those to tiles ``low``, ``high``.
+def _tiles(grouped: DataFrame, buckets: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal each open bucket into blocks, and copy those to tiles ``low``, ``high``.
 
     The largest group gets blocks of its own, numbered below 0, which never meet each other.
     """
-    buckets = (
-        grouped.groupBy("bucket", "group")
-        .agg(F.sum("bytes").alias("bytes"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("bytes", "group")).alias("largest"), F.sum("bytes").alias("total"))
-        .where("total > largest.bytes")
-    )
     largest = F.col("largest")
     own_blocks = F.ceil(largest["bytes"] / block_bytes)
     other_blocks = F.ceil((F.col("total") - largest["bytes"]) / block_bytes)
     in_largest, draw = F.col("group") == largest["group"], F.xxhash64("node")
     block = F.when(in_largest, -1 - F.pmod(draw, own_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.sequence(F.when(in_largest, 0).otherwise(-own_blocks), other_blocks - 1)
-    copies = grouped.join(stored(buckets), "bucket").select(
+    copies = grouped.join(buckets, "bucket").select(
         "bucket", "node", "group", block.alias("block"), F.explode(partners).alias("partner")
     )
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
