@@ -13,9 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.llm.arrays import logistic
 from tillfeed.llm.corpus import prepared, whole_text
 from tillfeed.llm.labels import labelled_sample, log_odds
@@ -46,7 +47,7 @@ def train_compression_model(
     """Fit on at most ``sample_per_label`` documents labelled 1 (good) and 0 (bad).
 
     Half of them offer their whole texts to the dictionaries, and up to ``training_bytes`` per label
-    reach the driver. The other half calibrates, in tasks. Null and contradictory labels are
+    are collected. The other half calibrates, in tasks. Null and contradictory labels are
     ignored. Unless both labels have examples, every text scores the smoothed share of good ones.
     """
     sample, prior = labelled_sample(docs, labels, sample_per_label)
@@ -107,9 +108,13 @@ def _blocks(texts: Iterable[bytes]) -> Iterator[bytes]:
 
 def _texts_by_label(sample: DataFrame, budget: int) -> list[list[bytes]]:
     """Whole bad and good texts in the order of their draw, as far as each label's budget goes."""
-    size = F.octet_length("text")
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw"))
-    fitting = sample.where(size <= budget).withColumn("fits", so_far <= budget).where("fits")
+    left, draws = [budget, budget], []
+    sizes = sample.select("draw", "label", F.octet_length("text")).collect()
+    for draw, label, size in sorted(sizes):
+        if size <= left[label]:
+            left[label] -= size
+            draws.append(draw)
+    fitting = sample.where(F.array_contains(constant(draws, "array<long>"), F.col("draw")))
     rows = sorted(fitting.select("draw", "label", F.col("text").cast("binary")).collect())
     return [[bytes(row.text) for row in rows if row.label == label] for label in (0, 1)]
 

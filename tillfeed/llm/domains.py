@@ -14,7 +14,7 @@ from tillfeed.llm.arrays import matrix_as_lists, slices
 from tillfeed.llm.corpus import prepared, whole_text, with_fields
 from tillfeed.llm.words import hashed_words
 
-# The table of counts has this many slots per domain, and reaches the driver.
+# The table of counts, which is collected, has this many slots per domain.
 _SLOTS = 1 << 14
 _MAX_DOMAINS = 256
 

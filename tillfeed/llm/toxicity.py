@@ -44,9 +44,8 @@ def train_toxicity_model(
     """Fit on the whole texts of at most ``sample_per_label`` documents labelled 1 (toxic) and 0.
 
     Terms are lower-cased words without punctuation. The machine gets those most tied to the label,
-    and the most common, which may matter only in pairs. The driver receives one byte per sampled
-    document and term. Null and contradictory labels are ignored. Without any labels, all texts
-    score below 0.5.
+    and the most common, which may matter only in pairs. One byte per sampled document and term is
+    collected. Null and contradictory labels are ignored. Without any, all texts score below 0.5.
     """
     sample, prior = labelled_sample(docs, labels, sample_per_label)
     terms = _choose_terms(sample, telling_terms, common_terms)
