@@ -18,6 +18,7 @@ from tillfeed.llm.mixing import fit_mixture, repeat_rows, with_rates
 from tillfeed.llm.near_dedup import drop_near_duplicates
 from tillfeed.llm.queries import DOMAIN_WEIGHTS, TOXIC_FROM, domain_model, toxicity_model
 from tillfeed.llm.toxicity import score_toxicity
+from tillfeed.scratch import fresh_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,5 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, handing results on as Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
+        kept = fresh_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(kept)
+        docs = spark.read.parquet(kept)
     return STAGES[-1][1](spark, docs, sf_dir)
