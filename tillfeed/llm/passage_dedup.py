@@ -14,12 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import as_lists, bounds_of, changes, flat_bytes, slices
-from tillfeed.llm.corpus import KEY, attach, derive, document_key, prepared, stored, whole_text
+from tillfeed.llm.arrays import as_lists, bounds_of, changes, flat_bytes, mix, slices
+from tillfeed.llm.corpus import (
+    KEY,
+    attach,
+    document_key,
+    prepared,
+    stored,
+    whole_text,
+    with_fields,
+)
 from tillfeed.llm.passage_routing import Router
 from tillfeed.llm.suffix_array import MergedShards, distinct_windows
 
@@ -29,7 +38,14 @@ _MAX_HOT_ANCHORS = 1 << 20
 # An anchor is hot if it has more than one piece per this many bytes that a bucket is meant for.
 _BYTES_PER_HOT_PIECE = 128
 # The columns of a block, which the bytes of its pieces follow.
-_BLOCK_COLUMNS = {"rank": "<i8", "tie": "<i8", "start": "<i4", "anchor_at": "<u2", "length": "<u2"}
+_BLOCK_COLUMNS = {
+    "rank": "<i8",
+    "tie": "<i8",
+    "start": "<i4",
+    "anchor_at": "<u2",
+    "copied": "<u2",
+    "length": "<u2",
+}
 
 
 def remove_repeated_passages(
@@ -49,26 +65,25 @@ def remove_repeated_passages(
     texts = prepared(docs).select(*document_key(), whole_text().cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / bucket_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    router = Router(width, _hot_anchors(texts, width, bucket_bytes / _BYTES_PER_HOT_PIECE))
+    hot = _hot_anchors(texts, width, bucket_bytes / _BYTES_PER_HOT_PIECE)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pieces in router.pieces(batch["text"]):
-                yield _pack_blocks(batch, pieces, buckets)
+            yield from (_pack_blocks(some, buckets) for some in _routed(batch, width, hot))
 
     def search(blocks: pa.Table) -> pa.Table:
-        return _repeated_spans(_unpack_blocks(blocks), router, shard_bytes)
+        return _repeated_spans(_unpack_blocks(blocks), Router(width), shard_bytes)
 
     spans = stored(
-        texts.mapInArrow(deal, "bucket long, pieces long, block binary")
-        .repartition(buckets, "bucket")
+        texts.mapInArrow(deal, "bucket int, pieces long, block binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(search, "rank long, tie long, span long")
     )
-    per_document = spans.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
+    per_document = spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
     found = attach(docs, document_key(), per_document, lambda row: {"removed": row["spans"]})
     cut = _cut_out(whole_text().cast("binary"), F.col("removed"))
-    return derive(found, cut, lambda result: {"removed": result["removed"], "kept": result["kept"]})
+    return with_fields(found, cut, "removed", "kept")
 
 
 def _hot_anchors(texts: DataFrame, width: int, hot_pieces: float) -> np.ndarray:
@@ -92,16 +107,54 @@ def _hot_anchors(texts: DataFrame, width: int, hot_pieces: float) -> np.ndarray:
     return hot.toArrow()["anchor"].to_numpy().view(np.uint64)
 
 
-def _pack_blocks(docs: pa.RecordBatch, pieces: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _routed(docs: pa.RecordBatch, width: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The pieces of some documents, with those of ``hot`` anchors split into single windows.
+
+    A window's route depends on its content alone, so the list changes balance and never results.
+    """
+    for found in Router(width).pieces(docs["text"]):
+        pieces = _without_copies(_with_key(found, docs))
+        is_hot = np.isin(pieces["route"], hot) & (pieces["copied"].to_numpy() == 0)
+        yield pieces.filter(~is_hot) if is_hot.any() else pieces
+        crowded = pieces.filter(is_hot)
+        for windows in Router(width, singly=True).pieces(crowded["piece"]):
+            start = pc.add(windows["start"], crowded["start"].take(windows["row"]))
+            yield _without_copies(_replace(_with_key(windows, crowded), start=start))
+
+
+def _replace(batch: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
+
+
+def _with_key(pieces: pa.RecordBatch, owners: pa.RecordBatch) -> pa.RecordBatch:
+    return _replace(pieces, **{name: owners[name].take(pieces["row"]) for name in KEY})
+
+
+def _without_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Combine equal pieces ahead of the shuffle, so that a common passage fills no bucket.
+
+    Only the lowest rank keeps its bytes. The others just say how many they ``copied``.
+    """
+    ranks, kinds = pieces["rank"].to_numpy(), pieces["piece"].dictionary_encode().indices.to_numpy()
+    lowest = np.full(len(pieces), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, kinds, ranks)
+    is_copy = ranks > lowest[kinds]
+    return _replace(
+        pieces,
+        copied=pc.binary_length(pieces["piece"]).to_numpy() * is_copy,
+        piece=pc.if_else(is_copy, b"", pieces["piece"]),
+        route=np.where(is_copy, mix(ranks.view(np.uint64)), pieces["route"]),
+    )
+
+
+def _pack_blocks(pieces: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """One compressed block per bucket, so that the shuffle does not handle a row per piece."""
     bucket = (pieces["route"].to_numpy() % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     pieces, bucket = pieces.take(order), bucket[order]
     data, bounds = flat_bytes(pieces["piece"])
-    values = {name: docs[name].take(pieces["row"]).to_numpy() for name in KEY}
-    values |= {name: pieces[name].to_numpy() for name in ("start", "anchor_at")}
-    values["length"] = np.diff(bounds)
-    columns = [values[name].astype(kind) for name, kind in _BLOCK_COLUMNS.items()]
+    pieces = _replace(pieces, length=np.diff(bounds))
+    columns = [pieces[name].to_numpy().astype(kind) for name, kind in _BLOCK_COLUMNS.items()]
 
     compressor = zstandard.ZstdCompressor(level=3)
     edges = np.append(np.flatnonzero(changes(bucket)), len(bucket))
@@ -109,7 +162,7 @@ def _pack_blocks(docs: pa.RecordBatch, pieces: pa.RecordBatch, buckets: int) ->
     for low, high in zip(edges, edges[1:]):
         parts = [*(column[low:high] for column in columns), data[bounds[low] : bounds[high]]]
         blocks.append(b"".join(compressor.compress(part) for part in parts))
-    arrays = [bucket[edges[:-1]].astype(np.int64), np.diff(edges), pa.array(blocks, pa.binary())]
+    arrays = [bucket[edges[:-1]].astype(np.int32), np.diff(edges), pa.array(blocks, pa.binary())]
     return pa.record_batch(arrays, ["bucket", "pieces", "block"])
 
 
@@ -143,10 +196,11 @@ def _contested(pieces: pa.RecordBatch, router: Router) -> pa.RecordBatch:
 
 
 def _repeated_spans(pieces: pa.RecordBatch, router: Router, shard_bytes: int) -> pa.Table:
-    """The spans of one bucket that repeat a lower rank, each as ``start << 32 | end``."""
-    pieces = _contested(pieces, router)
+    """The spans of one bucket that repeat a lower rank."""
+    is_copy = pieces["copied"].to_numpy() > 0
+    copies, pieces = pieces.filter(is_copy), _contested(pieces.filter(~is_copy), router)
+    found = [_spans(copies, 0, copies["copied"].to_numpy())]
     merged = MergedShards(router.width)
-    found = []
     for rows in slices(pieces["piece"], shard_bytes, rows=len(pieces)):
         shard = pieces[rows]
         data, bounds = flat_bytes(shard["piece"])
@@ -158,10 +212,15 @@ def _repeated_spans(pieces: pa.RecordBatch, router: Router, shard_bytes: int) ->
         repeated[positions + 1] = ranks > np.repeat(lowest, np.diff(firsts, append=len(ranks)))
         first, after = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
         piece = bounds.searchsorted(first, "right") - 1
-        shift = shard["start"].to_numpy()[piece] - bounds[piece]
-        spans = (first + shift) << 32 | (after - 1 + router.width + shift)
-        found.append(shard.select(KEY).take(piece).append_column("span", pa.array(spans)))
-    return pa.Table.from_batches(found, pa.schema(dict.fromkeys([*KEY, "span"], pa.int64())))
+        start, end = first - bounds[piece], after - bounds[piece] + router.width - 1
+        found.append(_spans(shard.take(piece), start, end))
+    return pa.Table.from_batches(found)
+
+
+def _spans(pieces: pa.RecordBatch, start: np.ndarray | int, end: np.ndarray) -> pa.RecordBatch:
+    """Spans of pieces as spans of their documents, each packed as ``start << 32 | end``."""
+    offset = pieces["start"].to_numpy().astype(np.int64)
+    return _replace(pieces.select(KEY), span=(offset + start) << 32 | (offset + end))
 
 
 def _cut_out(text: Column, spans: Column) -> Column:

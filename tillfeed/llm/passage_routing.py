@@ -1,14 +1,14 @@
 """Dealing text out to buckets so that equal windows always meet.
 
-A window's *anchor* is its short substring of lowest hash (its minimizer), and the anchor picks the
-bucket. Neighbouring windows mostly share their anchor, so they travel together as one *piece* of
-text. That moves about four bytes per byte of input, where single windows would move ``width``.
+A window's *anchor* is the first of its short substrings in a fixed order (its minimizer), and picks
+the bucket. Neighbouring windows mostly share their anchor, so they travel together as one *piece*
+of text. That moves under four bytes per byte of input, where single windows would move ``width``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,30 +17,31 @@ from tillfeed.llm.arrays import GOLDEN, bounds_of, changes, eight_bytes_at, flat
 
 _SECTION_BYTES = 7 << 20
 _SCAN_WINDOWS = 1 << 15
-_PIECE_WINDOWS = 40
 _LOW_BITS = np.uint64((1 << 24) - 1)
+_TIE_BITS = np.uint64((1 << 48) - 1)
 
 
 @dataclass(frozen=True)
 class Router:
     """Cuts texts into pieces that hold each window of ``width`` bytes exactly once.
 
-    A window with one of the ``hot_anchors`` travels alone and is routed by all of its bytes. Its
-    route still depends on nothing but its content, so that list changes balance, never results.
+    With ``singly``, each window is a piece and is routed by all of its bytes. That spreads the
+    windows of one anchor, at a far higher cost.
     """
 
     width: int
-    hot_anchors: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    singly: bool = False
 
     @property
     def anchor_bytes(self) -> int:
         return max(8, 2 * self.width // 5)
 
     def pieces(self, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        """Batches of ``row``, ``start`` in its text, ``anchor_at`` in the ``piece``, and ``route``."""
+        """Batches of ``row``, ``start`` in its text, ``piece``, ``anchor_at`` and ``route``."""
         data, bounds = flat_bytes(texts)
-        for low in range(0, len(data) - self.width + 1, _SECTION_BYTES):
-            yield self._cut(data[low : low + _SECTION_BYTES + self.width - 1], bounds - low)
+        section = _SECTION_BYTES // self.width if self.singly else _SECTION_BYTES
+        for low in range(0, len(data) - self.width + 1, section):
+            yield self._cut(data[low : low + section + self.width - 1], bounds - low)
 
     def anchors(self, pieces: pa.Array, anchor_at: np.ndarray) -> np.ndarray:
         """The hash of each piece's anchor."""
@@ -53,28 +54,25 @@ class Router:
         # Runs of windows are also cut where a text begins and where its last window has passed.
         forced = np.zeros(total + 1, bool)
         forced[np.concatenate([bounds, bounds - self.width + 1]).clip(0, total)] = True
-        starts, anchor_at = self._runs(eights, forced[:total])
+        moves, anchor_at = self._runs(eights, forced[:total])
         routes = _hash_at(eights, anchor_at, self.anchor_bytes)
-        distinct = changes(routes) | forced[starts]
-        starts, anchor_at, routes = starts[distinct], anchor_at[distinct], routes[distinct]
+        distinct = changes(routes) | forced[moves]
+        starts, routes = moves[distinct], routes[distinct]
 
         rows = bounds.searchsorted(starts, "right") - 1
         windows = np.diff(starts, append=total) * (starts + self.width <= bounds[rows + 1])
-        hot = np.isin(routes, self.hot_anchors)
-        most = np.where(hot, 1, _PIECE_WINDOWS)
+        most = 1 if self.singly else self.width
         run, place = unroll(-(-windows // most))
-        skipped = place * most[run]
+        skipped = place * most
         starts, rows, routes = starts[run] + skipped, rows[run], routes[run]
-        lengths = np.minimum(windows[run] - skipped, most[run]) + self.width - 1
-        routes[hot[run]] = _hash_at(eights, starts[hot[run]], self.width)
-        anchor_at = anchor_at[run]
-        anchor_at[place > 0] = self._anchor_of(eights, starts[place > 0])
+        lengths = np.minimum(windows[run] - skipped, most) + self.width - 1
+        anchor_at = anchor_at[moves.searchsorted(starts, "right") - 1]
         columns = {
             "row": rows,
             "start": (starts - bounds[rows]).astype(np.int32),
             "anchor_at": (anchor_at - starts).astype(np.min_scalar_type(self.width)),
             "piece": _substrings(data, starts, lengths),
-            "route": routes,
+            "route": _hash_at(eights, starts, self.width) if self.singly else routes,
         }
         return pa.record_batch(columns)
 
@@ -84,29 +82,40 @@ class Router:
         starts, anchors = [], []
         for low in range(0, len(forced), _SCAN_WINDOWS):
             cuts = forced[low : low + _SCAN_WINDOWS]
-            count = len(cuts) + choices - 1
-            near = eights[low : low + count + self.anchor_bytes - 8].copy()
-            lowest = sum(near[at : at + count] * odd for at, odd in _loads(self.anchor_bytes))
-            lowest &= ~_LOW_BITS
-            lowest |= np.arange(count, dtype=np.uint64)
-            covered = 1
-            while covered < choices:
-                step = min(covered, choices - covered)
-                lowest = np.minimum(lowest[:-step], lowest[step:])
-                covered += step
-            moved = np.flatnonzero(changes(lowest) | cuts)
+            near = eights[low : low + len(cuts) + self.width - 8].copy()
+            first = _sliding_minimum(self._priorities(near), choices)
+            moved = np.flatnonzero(changes(first) | cuts)
             starts.append(low + moved)
-            anchors.append(low + (lowest[moved] & _LOW_BITS).view(np.int64))
+            anchors.append(low + first[moved])
         return np.concatenate(starts), np.concatenate(anchors)
 
-    def _anchor_of(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Where the anchors of single windows are."""
-        best, lowest = starts.copy(), np.full(len(starts), np.iinfo(np.uint64).max)
-        for shift in range(self.width - self.anchor_bytes + 1):
-            value = _weigh(eights, starts + shift, self.anchor_bytes) & ~_LOW_BITS
-            best = np.where(value < lowest, starts + shift, best)
-            lowest = np.minimum(value, lowest)
-        return best
+    def _priorities(self, eights: np.ndarray) -> np.ndarray:
+        """Where the substring at each position comes in the order of anchors.
+
+        First come those whose own lowest 8 bytes lie in their middle, then those where these lie at
+        an end. Such substrings are well spaced, which makes for fewer pieces (Groot Koerkamp, Liu
+        and Pibiri, "The open-closed mod-minimizer algorithm", 2025).
+        """
+        loads = _loads(self.anchor_bytes)
+        last = self.anchor_bytes - 8
+        kinds = np.full(last + 1, 2 << 62, np.uint64)
+        kinds[[0, last]], kinds[last // 2] = 1 << 62, 0
+        inner = eights * GOLDEN
+        lowest = _sliding_minimum(inner, last + 1)
+        hashes = sum(eights[at : at + len(lowest)] * odd for at, odd in loads)
+        order = inner.take(lowest) & ~_TIE_BITS | hashes >> np.uint64(16)
+        return kinds.take(lowest - np.arange(len(lowest))) | order >> np.uint64(2)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The position of the first lowest of every ``width`` values, judged by their high bits."""
+    lowest = values & ~_LOW_BITS | np.arange(len(values), dtype=np.uint64)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    return (lowest & _LOW_BITS).view(np.int64)
 
 
 def _loads(length: int) -> list[tuple[int, np.uint64]]:
@@ -116,12 +125,8 @@ def _loads(length: int) -> list[tuple[int, np.uint64]]:
     return list(zip(offsets, multipliers))
 
 
-def _weigh(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    return sum(eights[starts + at] * odd for at, odd in _loads(length))
-
-
 def _hash_at(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    return mix(_weigh(eights, starts, length))
+    return mix(sum(eights[starts + at] * odd for at, odd in _loads(length)))
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
