@@ -156,7 +156,7 @@ def sets_table(spark, sets: list[set[str]]):
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(4, 5)])
 def test_similar_sets_of_any_sizes_are_all_found(spark, threshold):
     draw, words = random.Random(4), [f"w{n}" for n in range(150)]
-    sets = [set(draw.sample(words, size)) for size in (3, 8, 10, 13, 19, 26, 40, 60, 110)]
+    sets = [set(draw.sample(words, size)) for size in (3, 6, 7, 8, 10, 13, 19, 26, 40, 60, 110)]
     for _ in range(250):
         kept = {word for word in sorted(draw.choice(sets)) if draw.random() > 0.1}
         sets.append(kept | set(draw.sample(words, 1 + len(kept) // 15)))

@@ -173,14 +173,14 @@ def _keys(threshold: Fraction) -> Column:
         common = F.ceil(larger * threshold.numerator / threshold.denominator)
         return F.least(1 + sum(fits.cast("int") for fits in fitting), common).cast("int")
 
-    def extend(partial: Column, step: Column) -> Column:
-        def longer(keys: Column) -> Column:
-            places = F.sequence(keys.at + 1, spare + step)
+    def combine(count: Column) -> Column:
+        def longer(keys: Column, step: Column) -> Column:
+            places = F.sequence(keys.at + 1, F.least(spare, size - count) + step)
             return F.transform(places, lambda at: _key(at, F.xxhash64(keys.key, words[at])))
 
-        return F.flatten(F.transform(partial, longer))
+        def extend(partial: Column, step: Column) -> Column:
+            return F.flatten(F.transform(partial, lambda keys: longer(keys, step)))
 
-    def combine(count: Column) -> Column:
         none = F.array(_key(F.lit(-1), F.xxhash64(count)))
         return F.aggregate(F.sequence(F.lit(0), count - 1), none, extend).key
 
