@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -12,9 +13,10 @@ from tests.support.awkward import RULES
 from tests.support.builders import add_rows, csv_bytes, mail_bytes, stored
 from tests.support.compare import assert_same, records, tuples
 from tests.support.one_by_one import OneByOne
-from tests.support.shop import INPUT_TABLES, LONG_ROWS, PANEL_ROWS, land, wide_file
+from tests.support.shop import INPUT_TABLES, LONG_ROWS, PANEL_ROWS, land, open_shop, wide_file
 from tillfeed import cli, schemas
 from tillfeed.jobs import files, intake, lines, mail, streams, warehouse
+from tillfeed.parallel import concurrently
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 
@@ -50,8 +52,22 @@ def test_later_runs_load_only_new_deliveries_weeks_stores_and_products(spark, sh
     assert lake.read(tables.FILE_LEDGER).count() == 8
 
 
-@pytest.mark.parametrize("job", [warehouse.landing_to_fact, streams.stream_transform_landing])
-def test_rows_listed_by_hand_between_runs_are_matched_and_not_added(spark, shop, tmp_path, job):
+def side_by_side(spark, tmp_path, scenario, *jobs) -> None:
+    """Take several jobs through a scenario at once, each with a shop and a folder of its own."""
+
+    def take(job) -> None:
+        folder = tmp_path / job.__name__
+        scenario(spark, open_shop(folder / "shop"), folder, job)
+
+    concurrently(spark, *(partial(take, job) for job in jobs))
+
+
+def test_rows_listed_by_hand_between_runs_are_matched_and_not_added(spark, tmp_path):
+    jobs = warehouse.landing_to_fact, streams.stream_transform_landing
+    side_by_side(spark, tmp_path, rows_listed_by_hand, *jobs)
+
+
+def rows_listed_by_hand(spark, shop, tmp_path, job):
     lake = Lake(spark, tmp_path / "out")
     land(shop, 1, {"panelith/p.csv": csv_bytes(PANEL_ROWS), "alpha/a.csv": csv_bytes(LONG_ROWS)})
     job(spark, shop, lake.root)
@@ -80,20 +96,18 @@ def test_an_added_product_may_be_listed_later_but_its_id_not_reused(spark, shop,
     land(shop, 2, {"panelith/q.csv": panel})
     assert files.transform_syndicated_feed(spark, shop, lake.root).count() == 6
     add_rows(shop, schemas.DIM_PRODUCT, [(second[0], "another barcode")])
+    land(shop, 3, {"panelith/r.csv": panel})
     with pytest.raises(ValueError, match=f"prod_id {second[0]}"):
         files.transform_syndicated_feed(spark, shop, lake.root)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        mail.expand_report_archives,
-        mail.fetch_notified_reports,
-        warehouse.mail_to_fact,
-        streams.stream_mail_to_fact,
-    ],
-)
-def test_a_report_lands_once_despite_a_late_run_and_a_failed_write(spark, shop, tmp_path, job):
+def test_a_report_lands_once_despite_a_late_run_and_a_failed_write(spark, tmp_path):
+    chains = warehouse.mail_to_fact, streams.stream_mail_to_fact
+    jobs = mail.expand_report_archives, mail.fetch_notified_reports, *chains
+    side_by_side(spark, tmp_path, late_run_and_failed_write, *jobs)
+
+
+def late_run_and_failed_write(spark, shop, tmp_path, job):
     # The notice is made up for the test.
     notice = mail_bytes("notify@panelith.example", body="Your Weekly Panel is now available")
     add_rows(shop, schemas.STORED_OBJECTS, [stored(1, "mail/n", notice)])

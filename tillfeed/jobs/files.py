@@ -258,7 +258,8 @@ def _validated(inputs: Inputs, out_dir: str | None, settings: Settings) -> Lake:
     lake = Lake(inputs.spark, out_dir and f"{out_dir}/validation")
     files = objects.landed_in_store(inputs.read(STORED_OBJECTS))
     with lake.next_batch("validation") as batch:
-        verdicts, _ = feeds.inspect_files(batch, files, settings)
+        arrivals = feeds.claim_files(batch, files, settings)
+        verdicts, _ = feeds.inspect_files(arrivals, files, settings)
         feeds.record_verdicts(batch, files, verdicts)
     return lake
 

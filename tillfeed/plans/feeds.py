@@ -33,21 +33,21 @@ _VERBATIM_COLUMNS = ("store_code", "store_name", "address", "city", "county", "s
 
 
 def inspect_files(
-    batch: Batch, files: LandedFiles, settings: Settings
+    arrivals: DataFrame, files: LandedFiles, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    """Fix which files belong to the batch, and open each new delivery once.
-
-    Returns a verdict per file, and the feed lines of all files that were opened.
-    """
-    arrivals, blocks = open_new_files(batch, files, settings)
-    extracted = materialize(extract_lines(blocks, settings))
+    """Open each new delivery once. Returns a verdict per file, and the lines of those opened."""
+    extracted = materialize(extract_lines(open_files(arrivals, files, settings), settings))
     return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)
 
 
-def open_new_files(
-    batch: Batch, files: LandedFiles, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """Publish the batch's arrivals. Returns them, and the grid blocks of those worth opening.
+def open_files(arrivals: DataFrame, files: LandedFiles, settings: Settings) -> DataFrame:
+    """The grid blocks of the arrivals that are worth opening."""
+    wanted = validation.worth_opening(arrivals, settings).select(*FILE_KEY, "file_name")
+    return read_grid_blocks(files.with_content(wanted))
+
+
+def claim_files(batch: Batch, files: LandedFiles, settings: Settings) -> DataFrame:
+    """Fix which files belong to the batch, and return these arrivals.
 
     Files of earlier batches are passed over by their id, so their bytes are not read again.
     """
@@ -65,9 +65,7 @@ def open_new_files(
         listing = materialize(files.listing(ids))
         return validation.new_arrivals(listing, handled(listing, DELIVERY_KEY))
 
-    arrivals = batch.append(tables.ARRIVALS, new_arrivals)
-    wanted = validation.worth_opening(arrivals, settings).select(*FILE_KEY, "file_name")
-    return arrivals, read_grid_blocks(files.with_content(wanted))
+    return batch.append(tables.ARRIVALS, new_arrivals)
 
 
 def record_verdicts(batch: Batch, files: LandedFiles, verdicts: DataFrame) -> None:
@@ -95,9 +93,16 @@ def transform_files(
     Products are added before barcodes are matched, so a panel file finds those that it brought.
     ``layouts`` names the layouts among the files; steps that only others need are left out.
     """
-    if not batch.holds(tables.TRANSFORMED_MARK):
-        require_products(star.read(DIM_PRODUCT))
-        judged, lines = inspect_files(batch, files, settings)
+    if batch.holds(tables.TRANSFORMED_MARK):
+        return
+    _, arrivals = concurrently(
+        batch.spark,
+        lambda: require_products(star.read(DIM_PRODUCT)),
+        lambda: claim_files(batch, files, settings),
+    )
+    # The first batch makes the lake's tables even without files. Later ones need some.
+    if not (batch.lake.batch_ids(tables.TRANSFORMED_MARK) and arrivals.isEmpty()):
+        judged, lines = inspect_files(arrivals, files, settings)
         publish_files(batch, files, materialize(judged), lines, star, settings, layouts)
 
 

@@ -13,7 +13,7 @@ from tillfeed.operators import conform, layouts, validation
 from tillfeed.operators.faults import file_faults
 from tillfeed.operators.headers import barcode_headers
 from tillfeed.operators.matching import require_products
-from tillfeed.plans.feeds import open_new_files, publish_files
+from tillfeed.plans.feeds import claim_files, open_files, publish_files
 from tillfeed.schemas import DIM_PRODUCT, FILE_KEY
 from tillfeed.scratch import materialize, scratch_scope
 from tillfeed.settings import Settings
@@ -69,8 +69,10 @@ def recover_files(
         .join(recoveries(batch.lake).read().where(is_settled), "file_id", "left_anti")
         .select(*FILE_KEY, F.col("verdict").alias("old_verdict"))
     )
-    arrivals, blocks = open_new_files(batch, replace(files, ids=due), settings)
-    blocks = materialize(blocks.drop("head"))
+    arrivals = claim_files(batch, replace(files, ids=due), settings)
+    if arrivals.isEmpty():
+        return
+    blocks = materialize(open_files(arrivals, files, settings).drop("head"))
     headers = materialize(barcode_headers(blocks, settings))
     headed = blocks.join(headers, "file_id", "left")
     extracted = materialize(layouts.lines_below_header(headed, settings))
