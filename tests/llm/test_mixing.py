@@ -28,14 +28,14 @@ def domain_tokens(rows, weight: str) -> np.ndarray:
 
 def test_expected_tokens_meet_targets_that_need_rates_at_their_bounds(memberships):
     weights = {"web": 4, "books": 3, "code": 3}
-    mixture = fit_mixture(memberships, DOMAINS, weights, volume=0.6, max_rate=2.5)
+    mixture = fit_mixture(memberships, DOMAINS, weights, volume=0.6, max_rate=2)
     rated = with_rates(memberships, mixture)
     rows = rated.collect()
     targets = 0.6 * sum(row.n_tokens for row in rows) * np.array([0.4, 0.3, 0.3])
     assert domain_tokens(rows, "rate") == pytest.approx(targets, rel=0.005)
     assert domain_tokens(rows, "rate") == pytest.approx(mixture.expected_tokens)
     assert domain_tokens(rows, "copies") == pytest.approx(targets, rel=0.04)
-    assert (min(row.rate for row in rows), max(row.rate for row in rows)) == (0, 2.5)
+    assert (min(row.rate for row in rows), max(row.rate for row in rows)) == (0, 2)
     copies = {row.doc_id: row.copies for row in rows if row.copies}
     assert dict(repeat_rows(rated).groupBy("doc_id").count().collect()) == copies
 
