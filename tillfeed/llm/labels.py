@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.llm.corpus import prepared, stored, whole_text
@@ -46,14 +46,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
     """
     known = stored(binary_labels(labels).join(prepared(docs), "doc_id", "left_semi"))
     counts = dict(known.groupBy("label").count().collect())
-    chosen = (
-        known.withColumn("draw", F.xxhash64(F.lit("sample"), "doc_id"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("place") <= per_label)
-    )
+    drawn = known.withColumn("draw", F.xxhash64(F.lit("sample"), "doc_id"))
+
+    def lowest(label: int) -> DataFrame:
+        # Draws far too high to be among the lowest stay out of the one task that merges them.
+        share = (2 * per_label + 100) / counts.get(label, 1)
+        likely = (F.col("label") == label) & (F.col("draw") / 2.0**64 + 0.5 <= share)
+        return drawn.where(likely).orderBy("draw").limit(per_label)
+
     sample = (
         docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(lowest(0).union(lowest(1))), "doc_id")
         .groupBy("draw", "label")
         .agg(F.min("text").alias("text"))
     )
