@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.llm.corpus import spare_name
 
 
@@ -29,13 +29,20 @@ class Mixture:
     target_tokens: tuple[float, ...] = ()
     expected_tokens: tuple[float, ...] = ()
 
-    def rates(self, posteriors: np.ndarray) -> np.ndarray:
-        rates = previous = np.full(len(posteriors), self.first_rate)
-        for number, step in enumerate(self.steps):
-            ahead = rates + _momentum(number) * (rates - previous)
-            moved = ahead + (posteriors * step).sum(axis=1)
-            previous, rates = rates, moved.clip(0, self.max_rate)
-        return rates
+    def rate(self) -> Column:
+        """The rate for a row's ``posteriors``."""
+
+        def advance(state: Column, step: Column) -> Column:
+            pushes = F.zip_with("posteriors", step.gaps, lambda share, gap: share * gap)
+            ahead = state.rate + step.momentum * (state.rate - state.previous)
+            moved = F.aggregate(pushes, ahead, lambda total, push: total + push)
+            allowed = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate)))
+            return F.struct(allowed.alias("rate"), state.rate.alias("previous"))
+
+        steps = [{"momentum": _momentum(n), "gaps": list(s)} for n, s in enumerate(self.steps)]
+        history = constant(steps, "array<struct<momentum: double, gaps: array<double>>>")
+        start = F.struct(*(F.lit(self.first_rate).alias(name) for name in ("rate", "previous")))
+        return F.aggregate(history, start, advance).rate
 
 
 def fit_mixture(
@@ -73,7 +80,7 @@ def fit_mixture(
         ahead = totals + _momentum(len(mixture.steps)) * (totals - previous)
         step = (targets - ahead) / np.maximum(supply, 1)
         mixture = replace(mixture, steps=(*mixture.steps, step))
-        previous, totals = totals, _domain_tokens(memberships, _rate(mixture), len(domains))
+        previous, totals = totals, _domain_tokens(memberships, mixture.rate(), len(domains))
         if np.abs(totals - previous).max() + np.abs(totals - ahead).max() < allowed / 10:
             break
     return replace(mixture, target_tokens=tuple(targets), expected_tokens=tuple(totals))
@@ -87,7 +94,7 @@ def with_rates(memberships: DataFrame, mixture: Mixture, seed: int = 0) -> DataF
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")
     uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
-    rated = memberships.withColumn("rate", _rate(mixture))
+    rated = memberships.withColumn("rate", mixture.rate())
     return rated.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
 
 
@@ -101,14 +108,6 @@ def _momentum(step: int) -> float:
     return step / (step + 3)
 
 
-def _rate(mixture: Mixture) -> Column:
-    @F.arrow_udf("double")
-    def rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(mixture.rates(posteriors.flatten().to_numpy().reshape(len(posteriors), -1)))
-
-    return rate("posteriors")
-
-
 def _domain_tokens(memberships: DataFrame, rate: Column, domains: int) -> np.ndarray:
     rows = memberships.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
     sums = [F.sum(F.col("tokens") * F.col("posteriors")[domain]) for domain in range(domains)]

@@ -199,7 +199,7 @@ def _links_in_tiles(
     def link(tile: pa.Table) -> pa.Table:
         return _link_groups(tile, settings)
 
-    return (
+    return stored(
         _tiles(grouped, buckets, settings.block_bytes)
         .join(node_texts, "node")
         .repartition(shuffle_partitions(grouped), "bucket", "low", "high")
