@@ -113,7 +113,7 @@ def test_repair_touches_only_unknown_products_and_is_final(spark):
     rows = [(1, "222"), (0, " 222"), (0, " 222"), (None, "111.0"), (99, "111")]
     rows += [(None, "9"), (0, None)]
     staged = frame(spark, STAGED_ROWS, [{"prod_id": p, "product_upc": u} for p, u in rows])
-    repaired = repair_products(staged, products, rematch_unknown(staged, products))
+    repaired = repair_products(staged, rematch_unknown(staged, products))
     assert tuples(repaired, "prod_id", "product_upc") == [
         (0, None),
         (1, "111"),

@@ -17,7 +17,7 @@ from tillfeed.functions.barcodes import (
 )
 from tillfeed.functions.text import non_blank, or_empty, sorted_listing, stripped
 from tillfeed.operators.joins import join_aggregate, join_null_safe, resolve_distinct
-from tillfeed.schemas import BATCH_ID, FILE_KEY, UNKNOWN_PRODUCT
+from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
 
 # What a repair goes by: the product that a row was loaded with, and its stripped barcode.
@@ -132,7 +132,9 @@ def unmatched_barcodes(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def rematch_unknown(staged: DataFrame, products: DataFrame, repaired: DataFrame) -> DataFrame:
+def rematch_unknown(
+    staged: DataFrame, products: DataFrame, repaired: DataFrame | None = None
+) -> DataFrame:
     """Count the staged rows with an unlisted product per file, week and barcode; match them again.
 
     ``repaired`` holds the matches of earlier calls. Rows have no id, so those are subtracted.
@@ -143,15 +145,12 @@ def rematch_unknown(staged: DataFrame, products: DataFrame, repaired: DataFrame)
         .groupBy(*key)
         .agg(F.count("*").alias("n_rows"))
         .join(products.select(F.col("prod_id").alias("stale_id")), "stale_id", "left_anti")
-        .unionByName(repaired.select(*key, (-F.col("n_rows")).alias("n_rows")))
-        .groupBy(*key)
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .where(F.col("n_rows") > 0)
-        .withColumn("product_upc", F.col("barcode"))
-    )
-    return resolve_distinct(
-        materialize(unknown), ["product_upc"], lambda barcodes: best_matches(barcodes, products)
     )
+    if repaired is not None:
+        both = unknown.unionByName(repaired.select(*key, (-F.col("n_rows")).alias("n_rows")))
+        unknown = both.groupBy(*key).agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
+    asked = materialize(unknown).withColumn("product_upc", F.col("barcode"))
+    return resolve_distinct(asked, ["product_upc"], lambda upcs: best_matches(upcs, products))
 
 
 def summarize_rematches(rematched: DataFrame) -> DataFrame:
@@ -164,9 +163,10 @@ def summarize_rematches(rematched: DataFrame) -> DataFrame:
     )
 
 
-def repair_products(staged: DataFrame, repaired: DataFrame) -> DataFrame:
-    """The staged rows, with unknown products replaced by the first that was found for them."""
-    found = repaired.groupBy(*_STALE_KEY).agg(F.min_by("prod_id", BATCH_ID).alias("found_id"))
+def repair_products(staged: DataFrame, rematched: DataFrame, order: str = "prod_id") -> DataFrame:
+    """The staged rows, with unknown products replaced by the first in ``order`` that was found."""
+    first = F.min_by("prod_id", order).alias("found_id")
+    found = rematched.dropna(subset="match_tier").groupBy(*_STALE_KEY).agg(first)
     joined = join_null_safe(_with_stale_key(staged), found, _STALE_KEY, "left")
     return joined.withColumn("prod_id", F.coalesce("found_id", "prod_id")).select(*staged.columns)
 
