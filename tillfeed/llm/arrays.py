@@ -75,6 +75,13 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of values."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def matrix_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 

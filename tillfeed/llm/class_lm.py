@@ -1,16 +1,13 @@
 """Scoring texts with a class-based n-gram model (Brown et al., 1992).
 
 A text's probability is the product, over its words and its end, of P(class | previous classes) and
-P(word | class). Classes come from exchange clustering of *units*. A frequent word is a unit of its
-own. Rare words have too few neighbours to be placed one by one, so those that begin and end alike
-form a unit and move together. Every word of the corpus keeps its own count and its own emission
-probability, in a table that stays distributed.
+P(word | class). Every word of the corpus has its own count and class, in a table that stays
+distributed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,78 +16,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import as_lists, bounds_of, flat_bytes, mix
+from tillfeed.llm.arrays import as_binaries, as_lists, flat_bytes
 from tillfeed.llm.corpus import prepared, stored, whole_text
-from tillfeed.llm.exchange import exchange_classes
+from tillfeed.llm.ngrams import Tokens, count_ngrams, most_frequent, ngram_cells
+from tillfeed.llm.word_classes import MAX_CLASSES, Lexicon, cluster_words
 
-# The end of a text, as a token. No word is empty.
-END = ""
 UNIGRAM_SMOOTHING = 0.1
-# Tables of unit bigrams and class n-grams reach the driver, so their size is limited.
-_MAX_CELLS = 1 << 24
-_PARTIAL_SCORES = (
-    "struct<n_tokens: long, n_known: long, log_counts: double, score: double,"
-    " rest: array<struct<word: string, unseen: double>>>"
+# Tasks hold so many of the most frequent words. All others are found by a join.
+CACHED_WORDS = 1 << 18
+_LOOKED_UP = (
+    "struct<classes: binary, n_known: long, log_counts: double, log_smoothed: double,"
+    " rest: array<struct<word: string, place: long, unseen: double>>>"
 )
 
 
-class Tokens:
-    """A batch of texts as a list of distinct ``words``, and each token's index in that list."""
-
-    def __init__(self, texts: pa.Array):
-        # A space after each text splits off one empty string, which stands for its end.
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-        ended = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
-        split = pc.ascii_split_whitespace(ended)
-        encoded = split.flatten().dictionary_encode()
-        self.words = encoded.dictionary
-        self.indices = encoded.indices.to_numpy()
-        self.bounds = bounds_of(split.value_lengths().to_numpy())
-
-    def ngrams(self, symbols: np.ndarray, base: int, order: int) -> np.ndarray:
-        """Per token, its word's symbol and those before it as one number. Texts start after 0s."""
-        earlier = symbols.take(self.indices)
-        cells = earlier.copy()
-        for distance in range(1, order):
-            earlier = np.roll(earlier, 1)
-            earlier[self.bounds[:-1]] = 0
-            cells += earlier * base**distance
-        return cells
-
-    def sum_per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.bounds[:-1])
-
-
-@dataclass(frozen=True)
-class Units:
-    """Numbers the end (0), the frequent words and then the groups of rare words."""
-
-    frequent: pa.Array
-    groups: int
-
-    def __len__(self) -> int:
-        return len(self.frequent) + self.groups
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        data, bounds = flat_bytes(words)
-        data = np.append(data, np.uint8(0)).astype(np.uint64)
-        first, last = bounds[:-1], np.maximum(bounds[1:] - 1, bounds[:-1])
-        shape = data[first] << np.uint64(16) | data[np.minimum(first + 1, last)] << np.uint64(8)
-        group = (mix(shape | data[last]) % np.uint64(self.groups)).view(np.int64)
-        own = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, len(self.frequent) + group)
-
-
 @dataclass(frozen=True)
 class ClassModel:
-    # Every training ``word`` with its ``count``, and the number of tokens and of distinct ones.
-    vocabulary: DataFrame
+    lexicon: Lexicon
+    # The number of training tokens, and of distinct ones.
     train_tokens: int
     train_types: int
-    units: Units
-    unit_classes: np.ndarray
-    # Per unit, the count that stands for all of its words that training did not see.
-    unseen_counts: np.ndarray
     # Per class, the sum of the counts of its words, seen and unseen.
     class_counts: np.ndarray
     # P(class | previous classes), with one axis per position.
@@ -107,124 +52,50 @@ def train_class_model(
 ) -> ClassModel:
     """Learn from every token of ``docs``: words without ASCII white space, A-Z lowered, and ends.
 
-    Null and empty texts give just an end, and repeated rows count again. Ties among equally
-    frequent words go by spelling. Without any text, the model is uniform.
+    ``frequent_words`` and ``rare_groups`` size the table that clustering starts on. Null and empty
+    texts give just an end, and repeated rows count again. A word for which classes tie stays where
+    it is. Without any text, all words are unseen.
     """
-    if classes < 2 or max((frequent_words + rare_groups) ** 2, classes**order) > _MAX_CELLS:
-        raise ValueError(f"a model needs two classes, and tables of at most {_MAX_CELLS} cells")
     texts = prepared(docs).select(whole_text().alias("text"))
-    vocabulary = _count_words(texts)
-    tokens, types = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    frequent = _most_frequent(vocabulary.where(F.col("word") != END), frequent_words)["word"]
-    units = Units(pa.array([END, *frequent.to_pylist()]), rare_groups)
-
-    bigrams = _count_ngrams(texts, units.of, len(units), 2)
-    unit_classes = exchange_classes(bigrams, classes, sweeps)
-    ngrams = _count_ngrams(texts, lambda words: unit_classes[units.of(words)], classes, order)
+    lexicon = cluster_words(texts, classes, frequent_words, rare_groups, sweeps)
+    sequences = _looked_up(docs, lexicon, CACHED_WORDS).select("classes", "late")
+    ngrams = count_ngrams(sequences, lambda batch: _class_sequence(*batch.columns), classes, order)
 
-    unseen = _unseen_counts(vocabulary, units)
-    unseen[0] = not tokens
-    class_counts = np.bincount(unit_classes, bigrams.sum(axis=0) + unseen, classes)
+    seen = ngrams.reshape(-1, classes).sum(axis=0)
+    class_counts = seen + np.bincount(lexicon.unit_classes, lexicon.unseen_counts, classes)
     transitions = _witten_bell(ngrams, class_counts / class_counts.sum())
-    return ClassModel(
-        vocabulary, tokens or 0, types, units, unit_classes, unseen, class_counts, transitions
-    )
+    return ClassModel(lexicon, int(seen.sum()), lexicon.words.count(), class_counts, transitions)
 
 
-def score_texts(docs: DataFrame, model: ClassModel, cached_words: int = 1 << 18) -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, cached_words: int = CACHED_WORDS) -> DataFrame:
     """One row per input row, with ``doc_id`` and no other of its columns.
 
     ``score`` is the log10 probability of the whole text, and ``perplexity`` is per token. Unseen
     words of one unit count as one word. ``base_score`` is the log10 probability under an additively
     smoothed unigram model, for comparison. ``n_tokens`` includes the end, so a null or empty text
-    has one; ``n_known`` counts those seen in training. Tasks hold the counts of the most frequent
-    ``cached_words``, and all others are found by a join, so that number does not change results.
+    has one; ``n_known`` counts those seen in training. ``cached_words`` does not change results.
     """
-    cached = _most_frequent(model.vocabulary, cached_words)
-    sums = _partial_scores(whole_text(), model, cached)
-    partial = prepared(docs).select("doc_id", sums.alias("p"))
-    partial = stored(partial.select(F.monotonically_increasing_id().alias("row"), "doc_id", "p.*"))
+    classes, order = len(model.class_counts), model.transitions.ndim
+    # A word's probability is its count times this. Classes without any word are never looked up.
+    per_count = (model.transitions / np.maximum(model.class_counts, 1)).ravel()
+    log_per_count = np.log10(np.where(per_count > 0, per_count, 1))
 
-    count = F.col("count")
-    rest = (
-        partial.select("row", F.inline("rest"))
-        .join(model.vocabulary, "word", "left")
-        .groupBy("row")
-        .agg(
-            F.count(count).alias("n_known"),
-            F.sum(F.log10(F.coalesce(count, F.lit(0)) + UNIGRAM_SMOOTHING)).alias("log_counts"),
-            F.sum(F.log10(F.coalesce(count, "unseen"))).alias("score"),
-        )
-    )
-    known, log_counts, score = (
-        partial[name] + F.coalesce(rest[name], F.lit(0)) for name in rest.columns[1:]
-    )
+    @F.arrow_udf("double")
+    def log_steps(packed: pa.Array, late: pa.Array) -> pa.Array:
+        sequence, bounds = _class_sequence(packed, late)
+        steps = log_per_count.take(ngram_cells(sequence, bounds, classes, order))
+        return pa.array(np.add.reduceat(steps, bounds[:-1]))
+
+    n_tokens = F.length("classes").cast("long")
     smoothed_total = model.train_tokens + UNIGRAM_SMOOTHING * (model.train_types + 1)
-    return partial.join(rest, "row", "left").select(
+    scored = _looked_up(prepared(docs), model.lexicon, cached_words).select(
         "doc_id",
-        "n_tokens",
-        known.alias("n_known"),
-        (log_counts - F.col("n_tokens") * math.log10(smoothed_total)).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        n_tokens.alias("n_tokens"),
+        "n_known",
+        (F.col("log_smoothed") - n_tokens * math.log10(smoothed_total)).alias("base_score"),
+        (F.col("log_counts") + log_steps("classes", "late")).alias("score"),
     )
-
-
-def word_classes(model: ClassModel) -> DataFrame:
-    """Every training ``word`` with its ``count`` and ``word_class``."""
-    classes = F.lit(model.unit_classes.astype(np.int32))
-    return model.vocabulary.withColumn("word_class", classes[_unit(F.col("word"), model.units)])
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = Tokens(batch["text"])
-            yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.indices)})
-
-    counts = texts.mapInArrow(count, "word string, count long")
-    return stored(counts.groupBy("word").agg(F.sum("count").alias("count")))
-
-
-def _most_frequent(vocabulary: DataFrame, words: int) -> pa.Table:
-    return vocabulary.orderBy(F.desc("count"), "word").limit(words).toArrow().combine_chunks()
-
-
-def _count_ngrams(
-    texts: DataFrame, symbols_of: Callable[[pa.Array], np.ndarray], base: int, order: int
-) -> np.ndarray:
-    """The dense table of n-gram counts over ``base`` symbols. Each task adds up its own first."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(base**order, np.int64)
-        for batch in batches:
-            tokens = Tokens(batch["text"])
-            np.add.at(counts, tokens.ngrams(symbols_of(tokens.words), base, order), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
-
-    cells = texts.mapInArrow(count, "cell int, count long").groupBy("cell").sum("count").toArrow()
-    table = np.zeros(base**order)
-    table[cells[0].to_numpy()] = cells[1].to_numpy()
-    return table.reshape((base,) * order)
-
-
-def _unit(word: Column, units: Units) -> Column:
-    @F.arrow_udf("int")
-    def unit(words: pa.Array) -> pa.Array:
-        return pa.array(units.of(words), pa.int32())
-
-    return unit(word)
-
-
-def _unseen_counts(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    """Good-Turing: a group's unseen words weigh as much as those seen once, and one more."""
-    singles = vocabulary.where("count = 1").select(_unit(F.col("word"), units).alias("unit"))
-    unseen = np.ones(len(units))
-    for unit, words in singles.groupBy("unit").count().collect():
-        unseen[unit] += words
-    unseen[: len(units.frequent)] = 0
-    return unseen
+    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
 def _witten_bell(ngrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
@@ -236,40 +107,65 @@ def _witten_bell(ngrams: np.ndarray, unigram: np.ndarray) -> np.ndarray:
     return (ngrams + kinds * shorter) / (ngrams.sum(axis=-1, keepdims=True) + kinds)
 
 
-def _partial_scores(text: Column, model: ClassModel, cached: pa.Table) -> Column:
-    """A text's sums without the counts of words outside ``cached``, and those words as ``rest``."""
-    units, unit_classes, unseen = model.units, model.unit_classes, model.unseen_counts
-    classes, order = len(model.class_counts), model.transitions.ndim
-    # A word's probability is its count times this. Classes without any word are never looked up.
-    per_count = (model.transitions / np.maximum(model.class_counts, 1)).ravel()
-    log_per_count = np.log10(np.where(per_count > 0, per_count, 1))
+def _looked_up(docs: DataFrame, lexicon: Lexicon, cached_words: int) -> DataFrame:
+    """Per row, its tokens' ``classes``, the ``late`` ones among them, and sums over counts."""
+    in_task = _look_up_cached(whole_text(), lexicon, most_frequent(lexicon.words, cached_words))
+    rows = docs.select("doc_id", in_task.alias("found"))
+    rows = stored(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"))
 
-    @F.arrow_udf(_PARTIAL_SCORES)
-    def partial_scores(texts: pa.Array) -> pa.Array:
+    count = F.col("count")
+    sums = {
+        "n_known": F.count(count),
+        "log_counts": F.sum(F.log10(F.coalesce(count, "unseen"))),
+        "log_smoothed": F.sum(F.log10(F.coalesce(count, F.lit(0)) + UNIGRAM_SMOOTHING)),
+    }
+    late = F.collect_list(F.col("place") * MAX_CLASSES + F.col("word_class")).alias("late")
+    rest = (
+        rows.select("row", F.inline("rest"))
+        .join(lexicon.words, "word", "left")
+        .groupBy("row")
+        .agg(late, *(total.alias(name) for name, total in sums.items()))
+    )
+    totals = ((rows[name] + F.coalesce(rest[name], F.lit(0))).alias(name) for name in sums)
+    return rows.join(rest, "row", "left").select("doc_id", "classes", "late", *totals)
+
+
+def _look_up_cached(text: Column, lexicon: Lexicon, cached: pa.Table) -> Column:
+    """What ``cached`` says of a text. Other words get their unit's class, and are its ``rest``."""
+    units, unit_classes, unseen = lexicon.units, lexicon.unit_classes, lexicon.unseen_counts
+
+    @F.arrow_udf(_LOOKED_UP)
+    def look_up(texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts)
         word_units = units.of(tokens.words)
-        counts = cached["count"].take(pc.index_in(tokens.words, cached["word"]))
-        counts = counts.fill_null(0).to_numpy()
-        is_cached = (counts > 0).take(tokens.indices)
-        n_cached = tokens.sum_per_text(is_cached.astype(np.int64))
-        n_tokens = np.diff(tokens.bounds)
+        entries = cached.drop_columns("word").take(pc.index_in(tokens.words, cached["word"]))
+        counts, classes = (column.fill_null(0).to_numpy() for column in entries.columns)
+        classes = np.where(counts > 0, classes, unit_classes[word_units]).astype(np.uint8)
 
         def log_sum(smoothing: float) -> np.ndarray:
             logs = np.log10(np.where(counts > 0, counts + smoothing, 1))
             return tokens.sum_per_text(logs.take(tokens.indices))
 
-        steps = log_per_count.take(tokens.ngrams(unit_classes[word_units], classes, order))
-        others = tokens.indices[~is_cached]
-        rest = pa.StructArray.from_arrays(
-            [tokens.words.take(others), unseen[word_units[others]]], ["word", "unseen"]
-        )
+        missed = np.flatnonzero((counts == 0).take(tokens.indices))
+        others, bounds = tokens.indices[missed], missed.searchsorted(tokens.bounds)
+        places = missed - np.repeat(tokens.bounds[:-1], np.diff(bounds))
+        rest = [tokens.words.take(others), places, unseen[word_units[others]]]
         fields = {
-            "n_tokens": n_tokens,
-            "n_known": n_cached,
-            "log_counts": log_sum(UNIGRAM_SMOOTHING),
-            "score": tokens.sum_per_text(steps) + log_sum(0),
-            "rest": as_lists(rest, bounds_of(n_tokens - n_cached)),
+            "classes": as_binaries(classes.take(tokens.indices), tokens.bounds),
+            "n_known": np.diff(tokens.bounds - bounds),
+            "log_counts": log_sum(0),
+            "log_smoothed": log_sum(UNIGRAM_SMOOTHING),
+            "rest": as_lists(pa.StructArray.from_arrays(rest, ["word", "place", "unseen"]), bounds),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return partial_scores(text)
+    return look_up(text)
+
+
+def _class_sequence(packed: pa.Array, late: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of a batch's tokens, with those from the join filled in, and the text bounds."""
+    sequence, bounds = flat_bytes(packed)
+    places, classes = np.divmod(late.flatten().to_numpy(), MAX_CLASSES)
+    sequence = sequence.copy()
+    sequence[np.repeat(bounds[:-1], late.value_lengths().fill_null(0)) + places] = classes
+    return sequence, bounds

@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 
-def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
-    """A class for each unit of a square table of bigram counts.
+def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> tuple[np.ndarray, ...]:
+    """A class for each unit of a square table of bigram counts, and the table of classes.
 
     Each unit in turn, the most frequent first, moves to the class that gives the class bigram model
     the highest likelihood, until none moves. Unit 0, the text boundary, keeps class 0 to itself.
@@ -36,7 +36,21 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
             sizes[best] += counts[unit]
         if (class_of == previous).all():
             break
-    return class_of
+    return class_of, pairs
+
+
+def exchange_together(pairs: np.ndarray, contexts: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """One exchange step for many words at once, each judged as if all the others stayed.
+
+    ``contexts`` counts the classes before and then after each word. A move must gain more
+    likelihood than it takes to name the new class, or a word seen once would follow pure chance.
+    """
+    sizes = pairs.sum(axis=1)
+    shares = (sizes + 1) / (sizes + 1).sum()
+    neighbours = (np.hstack([pairs.T, pairs]) + np.tile(shares, 2)) / (sizes + 1)[:, None]
+    likelihoods = contexts @ np.log(neighbours).T
+    likelihoods[np.arange(len(present)), present] += np.log(len(pairs))
+    return np.where(present == 0, 0, 1 + likelihoods[:, 1:].argmax(axis=1))
 
 
 def _add(pairs: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, doubled: float) -> None:
