@@ -126,6 +126,7 @@ def late_run_and_failed_write(spark, shop, tmp_path, job):
     volume.mkdir()
     assert outcome() == outcome() == [2 if is_chain else "landed"]
     assert [path.name for path in volume.glob("*/*")] == ["p.csv"]
+    assert not Lake(spark, out_dir).pending(tables.MAIL_JOURNAL.folder, tables.CARRIED_MARK)
 
 
 def test_the_quarantine_says_what_was_wrong(spark, shop, tmp_path):

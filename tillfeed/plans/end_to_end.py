@@ -14,7 +14,13 @@ from tillfeed.schemas import DIM_LOCATION, REPORT_RUNS, STORED_OBJECTS
 from tillfeed.settings import Settings
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
-from tillfeed.sinks.tables import CANONICAL_ROWS, LOADED_FACTS, MAIL_JOURNAL, TRANSFORMED_MARK
+from tillfeed.sinks.tables import (
+    CANONICAL_ROWS,
+    CARRIED_MARK,
+    LOADED_FACTS,
+    MAIL_JOURNAL,
+    TRANSFORMED_MARK,
+)
 from tillfeed.sources.objects import LandedFiles
 
 
@@ -59,8 +65,9 @@ def loaded_totals(star: Star) -> DataFrame:
 
 def _load_routed(runs: DataFrame, star: Star, settings: Settings) -> None:
     """Carry each routed batch on into the facts. One that broke off ends before the next begins."""
-    for routed in star.lake.pending(MAIL_JOURNAL.folder, LOADED_FACTS.folder):
+    for routed in star.lake.pending(MAIL_JOURNAL.folder, CARRIED_MARK):
         load_files(routed, _land_reports(routed, runs, settings), star, settings)
+        routed.mark(CARRIED_MARK)
 
 
 def _land_reports(batch: Batch, runs: DataFrame, settings: Settings) -> LandedFiles:

@@ -21,6 +21,8 @@ MAIL_EVENTS_FOLDER = "mail_events"
 FILE_EVENTS_FOLDER = "file_events"
 # Lists the batches whose files have been through every step of the transform.
 TRANSFORMED_MARK = "_transformed"
+# Lists the batches of mail that have been carried on into the facts, even if they brought none.
+CARRIED_MARK = "_carried"
 
 _FILE = "file_id bigint, vendor string"
 _STORED = "size_bytes bigint, sha256 string, path string"
