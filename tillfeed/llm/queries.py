@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.llm.bpe import decode_ids, encode_texts, load_vocabulary
+from tillfeed.llm.bpe import load_vocabulary, round_trip
 from tillfeed.llm.class_lm import score_texts, train_class_model
 from tillfeed.llm.compression_quality import score_quality, train_compression_model
 from tillfeed.llm.corpus import read_documents, stored, whole_text
@@ -76,18 +73,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of BPE tokens, and digests of the ids and of their decoded text."""
-    vocabulary = load_vocabulary()
-    docs = decode_ids(encode_texts(read_documents(spark, data_dir), vocabulary), vocabulary)
+    docs = round_trip(read_documents(spark, data_dir), load_vocabulary(), packed=True)
     return docs.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids(F.col("ids")).alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, named by its lowest id, which is the one to keep."""
+    """Each document's class of near duplicates, named by its lowest id: the one to keep."""
     docs = with_duplicate_classes(read_documents(spark, data_dir))
     kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
     return docs.select("doc_id", "class_id", "class_size", kept.alias("kept"))
@@ -139,14 +135,3 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id", held_out(LABEL_FOLDS).alias("held_out"), "score", predicted.alias("predicted")
     )
-
-
-def _sha256_of_ids(ids: Column) -> Column:
-    """The digest of ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def sha256(lists: pa.Array) -> pa.Array:
-        packed = (each.values.to_numpy().astype("<u4") for each in lists)
-        return pa.array([hashlib.sha256(data).hexdigest() for data in packed], pa.string())
-
-    return sha256(ids)
