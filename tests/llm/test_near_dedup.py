@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.texts import documents, odd_documents, prose
-from tillfeed.llm import components, queries
+from tillfeed.llm import components, near_dedup, queries
 from tillfeed.llm.near_dedup import NearDedupSettings, drop_near_duplicates, with_duplicate_classes
 from tillfeed.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 
@@ -81,6 +81,22 @@ def test_classes_are_those_of_comparing_all_pairs(spark, settings):
     assert all(row.class_size == sizes[row.class_id] for row in result) and 24 < len(sizes) < 120
 
 
+def test_texts_that_share_only_a_template_reach_no_tile(spark, monkeypatch):
+    pages = [(n, f"{prose(0, 90)} {prose(n, 30)}") for n in range(1, 201)]
+    copies = [(1000 + n, f"{text} {prose(1000 + n, 12)}") for n, text in pages[:10]]
+    tiles, tiled = near_dedup._tiles, []
+
+    def recording_tiles(*arguments):
+        tiled.append(tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(near_dedup, "_tiles", recording_tiles)
+    settings = NearDedupSettings(bands=4, band_rows=1, block_bytes=12_000)
+    result = with_duplicate_classes(documents(spark, pages + copies), settings).collect()
+    assert all(row.class_id == row.doc_id % 1000 for row in result)
+    assert 0 < tiled[0].select("node").distinct().count() <= 2 * len(copies)
+
+
 def test_components_of_long_chains_and_large_stars(spark, monkeypatch):
     monkeypatch.setattr(components, "_EDGES_AT_ONCE", 50)
     draw = random.Random(1)

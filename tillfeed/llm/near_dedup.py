@@ -2,14 +2,16 @@
 
 Equal texts are one node. Nodes that share a band form a bucket, and each is first compared with its
 bucket's lowest node alone, which settles a group of copies in linear time. Crowded buckets get
-further such pivots for as long as that pays. Where a bucket still holds several groups, these are
-compared with each other in tiles of bounded size. So every link within a bucket counts, no bucket
-is capped, and no list of pairs is ever made.
+further such pivots for as long as that pays, and then lose the texts that have too much of their
+own to resemble any other, as pages around a common template do. Where a bucket still holds several
+groups, these are compared with each other in tiles of bounded size. So every link within a bucket
+counts, no bucket is capped, and no list of pairs is ever made.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import matrix_as_lists, slices
+from tillfeed.llm.arrays import matrix_as_lists, slices, unroll
 from tillfeed.llm.components import component_roots
 from tillfeed.llm.corpus import (
     attach,
@@ -149,7 +151,8 @@ def _links(members: DataFrame, node_texts: DataFrame, settings: NearDedupSetting
     links, crowding = _links_to_pivots(members, node_texts, settings), math.inf
     outside = F.col("total") - F.col("largest.bytes")
     for number in count():
-        grouped, buckets = _open_buckets(members, links)
+        grouped = _with_groups(members, links)
+        buckets = _open_buckets(grouped)
         crowded = buckets.where(outside > _CROWDED_BLOCKS * settings.block_bytes)
         before, crowding = crowding, crowded.agg(F.sum(outside)).first()[0]
         if not crowding or crowding > 0.8 * before:
@@ -161,15 +164,22 @@ def _links(members: DataFrame, node_texts: DataFrame, settings: NearDedupSetting
         pairs = apart.withColumn("pivot", F.col("drawn.node"))
         links = links.union(_links_to_pivots(pairs, node_texts, settings))
         links = component_roots(links).toDF("node", "pivot")
+    if crowding:
+        grouped = _without_loners(grouped, crowded.select("bucket"), node_texts, settings)
+        buckets = _open_buckets(grouped)
     return links.union(_links_in_tiles(grouped, buckets, node_texts, settings))
 
 
-def _open_buckets(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members besides pivots with their ``group``, and the buckets that have several groups."""
+def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members besides pivots, each with the ``group`` that it is known to belong to."""
     known = links.groupBy("node").agg(F.min("pivot").alias("group"))
     grouped = members.where("node != pivot").join(known, "node", "left")
-    grouped = stored(grouped.withColumn("group", F.coalesce("group", "node")))
-    return grouped, stored(
+    return stored(grouped.withColumn("group", F.coalesce("group", "node")))
+
+
+def _open_buckets(grouped: DataFrame) -> DataFrame:
+    """The buckets that have several groups."""
+    return stored(
         grouped.groupBy("bucket", "group")
         .agg(F.sum("bytes").alias("bytes"))
         .groupBy("bucket")
@@ -178,6 +188,45 @@ def _open_buckets(members: DataFrame, links: DataFrame) -> tuple[DataFrame, Data
     )
 
 
+def _without_loners(
+    grouped: DataFrame, crowded: DataFrame, node_texts: DataFrame, settings: NearDedupSettings
+) -> DataFrame:
+    """Drop the members of ``crowded`` buckets that cannot be similar to one of another group."""
+    inside = grouped.join(crowded, "bucket")
+    texts = stored(inside.select("node", "group").distinct().join(node_texts, "node"))
+    weighed = inside.join(_shared_weights(texts, settings.shingle_words), "node")
+    highest = stored(weighed.groupBy("bucket").agg(F.max("shared").alias("highest")))
+    possible = _may_be_similar(F.col("shared"), F.col("highest"), settings)
+    staying = weighed.join(highest, "bucket").where(possible).select(grouped.columns)
+    return stored(staying.unionByName(grouped.join(crowded, "bucket", "left_anti")))
+
+
+def _shared_weights(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per node, how much of its weight is ``shared``: on shingles that another group has too."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                hashes, weights, bounds = weighted_shingles(batch["text"][rows], shingle_words)
+                owners = batch[rows].select(["node", "group"]).take(unroll(np.diff(bounds))[0])
+                columns = [*owners.columns, hashes.view(np.int64), weights]
+                yield pa.record_batch(columns, ["node", "group", "shingle", "weight"])
+
+    shingles = texts.mapInArrow(emit, "node long, group long, shingle long, weight double")
+    several = (F.min("group") < F.max("group")).alias("several")
+    common = stored(shingles.groupBy("shingle").agg(several).where("several").select("shingle"))
+    shared = F.sum("weight").alias("shared")
+    return stored(shingles.join(common, "shingle", "left_semi").groupBy("node").agg(shared))
+
+
+def _may_be_similar(
+    mine: Column | np.ndarray, theirs: Column | np.ndarray, settings: NearDedupSettings
+) -> Column | np.ndarray:
+    """With such shares of weight in common, similarity is at most 1 / (1/mine + 1/theirs - 1)."""
+    threshold = settings.threshold - _ROUNDING
+    return mine * theirs * (1 + threshold) > threshold * (mine + theirs)
+
+
 def _links_to_pivots(
     members: DataFrame, node_texts: DataFrame, settings: NearDedupSettings
 ) -> DataFrame:
@@ -245,9 +294,7 @@ def _link_groups(tile: pa.Table, settings: NearDedupSettings) -> pa.Table:
         shared = weights.take(ids)
         mine = np.add.reduceat(shared, starts)
         theirs = np.add.reduceat(shingles.weights * (shared > 0), starts)
-        # With these shares of weight in common, similarity is at most 1 / (1/mine + 1/theirs - 1).
-        possible = mine * theirs * (1 + threshold) > threshold * (mine + theirs)
-        for other in np.flatnonzero(apart & possible):
+        for other in np.flatnonzero(apart & _may_be_similar(mine, theirs, settings)):
             if groups[other] == groups[text]:
                 continue
             if probability_jaccard(shingles.of(text), shingles.of(other)) >= threshold:
