@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, prose
-from tillfeed.llm import passage_routing, queries
+from tillfeed.llm import passage_dedup, passage_routing, queries
 from tillfeed.llm.arrays import flat_bytes
 from tillfeed.llm.passage_dedup import remove_repeated_passages
 from tillfeed.llm.passage_routing import Router
@@ -69,15 +69,23 @@ def test_every_window_travels_once_and_equal_windows_travel_together(monkeypatch
         assert len({each[3:] for each in equal}) == 1
 
 
-@pytest.mark.parametrize("width", [9, 50])
-def test_small_buckets_shards_and_hot_passages_change_nothing(spark, width):
+@given(st.integers(1, 10**9), st.integers(2, 10**4))
+def test_no_shuffle_divides_a_block_more_ways_than_allowed(buckets, fan_out):
+    strides = passage_dedup._strides(buckets, fan_out)
+    assert strides[-1] == 1
+    assert all(wider <= fan_out * stride for wider, stride in pairwise([buckets, *strides]))
+
+
+@pytest.mark.parametrize(("width", "fan_out"), [(9, 1000), (50, 1000), (50, 4)])
+def test_small_buckets_shards_and_hot_passages_change_nothing(spark, monkeypatch, width, fan_out):
+    monkeypatch.setattr(passage_dedup, "_MAX_TASKS", 7)
     draw = random.Random(width)
     passages = [prose(seed, draw.randint(2, 40)) for seed in range(30)] + ["ha " * 90, "\0" * 120]
     rows = []
     for doc_id in draw.sample(range(-500, 500), 400):
         parts = [draw.choice(passages)[draw.randint(0, 20) :], prose(doc_id + 1000, 8), passages[0]]
         rows.append((doc_id, "".join(draw.sample(parts, draw.randint(1, 3)))))
-    result = remove_repeated_passages(documents(spark, rows), width, 4000, shard_bytes=1500)
+    result = remove_repeated_passages(documents(spark, rows), width, 4000, 1500, fan_out)
     found = {row.doc_id: (list(map(list, row.removed)), row.kept) for row in result.collect()}
     assert found == window_by_window(rows, width)
 

@@ -10,12 +10,13 @@ compared throughout: hashes only decide where text goes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,11 @@ _HOT_SAMPLE = 64
 _MAX_HOT_ANCHORS = 1 << 20
 # An anchor is hot if it has more than one piece per this many bytes that a bucket is meant for.
 _BYTES_PER_HOT_PIECE = 128
+# Beyond so many buckets, a task searches several, one after the other.
+_MAX_TASKS = 1 << 17
 # The columns of a block, which the bytes of its pieces follow.
 _BLOCK_COLUMNS = {
+    "bucket": "<u4",
     "rank": "<i8",
     "tie": "<i8",
     "start": "<i4",
@@ -49,7 +53,11 @@ _BLOCK_COLUMNS = {
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 50, bucket_bytes: int = 4 << 20, shard_bytes: int = 1 << 19
+    docs: DataFrame,
+    width: int = 50,
+    bucket_bytes: int = 4 << 20,
+    shard_bytes: int = 1 << 19,
+    fan_out: int = 1 << 13,
 ) -> DataFrame:
     """Remove each byte under a ``width``-byte string that also starts in an earlier document.
 
@@ -58,27 +66,31 @@ def remove_repeated_passages(
     Strings are judged on the input and never cross documents. Rows with the same ``doc_id`` remove
     nothing from each other, nor does a text from itself; null ids are last. Null, empty and short
     texts lose nothing. A task works on the pieces of about ``bucket_bytes`` of input at a time,
-    and indexes ``shard_bytes`` of them at once; neither changes the result.
+    and indexes ``shard_bytes`` of them at once. One shuffle divides text up to ``fan_out`` ways, so
+    by default a second is added above 32 GiB and a third above 256 TiB. None changes the result.
     """
     if not 8 <= width <= 10_000:
         raise ValueError("width must be between 8 and 10,000 bytes")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     texts = prepared(docs).select(*document_key(), whole_text().cast("binary").alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(math.ceil(size / bucket_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     hot = _hot_anchors(texts, width, bucket_bytes / _BYTES_PER_HOT_PIECE)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_pack_blocks(some, buckets) for some in _routed(batch, width, hot))
+    def cut_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for pieces in _routed(batch, width, hot):
+            yield _replace(pieces, bucket=pieces["route"].to_numpy() % np.uint64(buckets))
 
     def search(blocks: pa.Table) -> pa.Table:
         return _repeated_spans(_unpack_blocks(blocks), Router(width), shard_bytes)
 
+    widest, *narrower = _strides(buckets, fan_out)
+    blocks = _deal(texts, cut_up, buckets, widest)
+    for stride in narrower:
+        blocks = _deal(blocks, lambda batch: [_unpack_blocks(batch)], buckets, stride)
     spans = stored(
-        texts.mapInArrow(deal, "bucket int, pieces long, block binary")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(search, "rank long, tie long, span long")
+        blocks.groupBy("task", "first").applyInArrow(search, "rank long, tie long, span long")
     )
     per_document = spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))
     found = attach(docs, document_key(), per_document, lambda row: {"removed": row["spans"]})
@@ -147,26 +159,61 @@ def _without_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _pack_blocks(pieces: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """One compressed block per bucket, so that the shuffle does not handle a row per piece."""
-    bucket = (pieces["route"].to_numpy() % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    pieces, bucket = pieces.take(order), bucket[order]
+def _strides(buckets: int, fan_out: int) -> list[int]:
+    """For each shuffle, how many consecutive buckets still travel together; in the last, one.
+
+    If a batch went to millions of buckets at once, each of its pieces would be a block of its own.
+    """
+    shuffles = next(n for n in range(1, buckets + 1) if fan_out**n >= buckets)
+    ways = min(math.ceil(buckets ** (1 / shuffles)), fan_out)
+    return [ways**power for power in reversed(range(shuffles))]
+
+
+def _deal(
+    rows: DataFrame,
+    pieces_of: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    buckets: int,
+    stride: int,
+) -> DataFrame:
+    """Shuffle pieces, in blocks of ``stride`` buckets, to a ``task`` of one of those buckets.
+
+    The sending partition decides which, so a repeated task sends each piece the same way again.
+    """
+    tasks = min(buckets, _MAX_TASKS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = np.uint64(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for pieces in pieces_of(batch):
+                blocks = _pack_blocks(pieces, stride)
+                first = blocks["first"].to_numpy().view(np.uint64)
+                chosen = first + mix(sender | first) % np.minimum(buckets - first, stride)
+                yield _replace(blocks, task=(chosen * tasks // buckets).astype(np.int32))
+
+    blocks = rows.mapInArrow(pack, "first long, pieces long, block binary, task int")
+    return blocks.repartitionById(tasks, "task")
+
+
+def _pack_blocks(pieces: pa.RecordBatch, stride: int) -> pa.RecordBatch:
+    """One compressed block per ``stride`` buckets from ``first`` on, instead of a row per piece."""
+    ranges = pieces["bucket"].to_numpy() // stride
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    pieces, ranges = pieces.take(order), ranges[order].astype(np.int64)
     data, bounds = flat_bytes(pieces["piece"])
     pieces = _replace(pieces, length=np.diff(bounds))
     columns = [pieces[name].to_numpy().astype(kind) for name, kind in _BLOCK_COLUMNS.items()]
 
     compressor = zstandard.ZstdCompressor(level=3)
-    edges = np.append(np.flatnonzero(changes(bucket)), len(bucket))
+    edges = np.append(np.flatnonzero(changes(ranges)), len(ranges))
     blocks = []
     for low, high in zip(edges, edges[1:]):
         parts = [*(column[low:high] for column in columns), data[bounds[low] : bounds[high]]]
         blocks.append(b"".join(compressor.compress(part) for part in parts))
-    arrays = [bucket[edges[:-1]].astype(np.int32), np.diff(edges), pa.array(blocks, pa.binary())]
-    return pa.record_batch(arrays, ["bucket", "pieces", "block"])
+    arrays = [ranges[edges[:-1]] * stride, np.diff(edges), pa.array(blocks, pa.binary())]
+    return pa.record_batch(arrays, ["first", "pieces", "block"])
 
 
-def _unpack_blocks(blocks: pa.Table) -> pa.RecordBatch:
+def _unpack_blocks(blocks: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     decompressor = zstandard.ZstdDecompressor()
     raw = {name: bytearray() for name in _BLOCK_COLUMNS}
     data = bytearray()
