@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import as_lists, bounds_of, changes, flat_bytes, mix, slices
+from tillfeed.llm.arrays import as_lists, bounds_of, changes, flat_bytes, mix, slices, unroll
 from tillfeed.llm.corpus import (
     KEY,
     attach,
@@ -247,23 +247,38 @@ def _repeated_spans(pieces: pa.RecordBatch, router: Router, shard_bytes: int) ->
     is_copy = pieces["copied"].to_numpy() > 0
     copies, pieces = pieces.filter(is_copy), _contested(pieces.filter(~is_copy), router)
     found = [_spans(copies, 0, copies["copied"].to_numpy())]
+
+    # Equal pieces are indexed once, under the lowest of their ranks.
+    encoded = pieces["piece"].dictionary_encode()
+    order = np.argsort(encoded.indices, kind="stable")
+    pieces, kinds = pieces.take(order), encoded.indices.to_numpy()[order]
+    kind_ranks = pieces["rank"].to_numpy()[changes(kinds)]
     merged = MergedShards(router.width)
-    for rows in slices(pieces["piece"], shard_bytes, rows=len(pieces)):
-        shard = pieces[rows]
-        data, bounds = flat_bytes(shard["piece"])
+    for shard in slices(encoded.dictionary, shard_bytes, rows=len(pieces)):
+        data, bounds = flat_bytes(encoded.dictionary[shard])
         positions, firsts, windows = distinct_windows(data, bounds, router.width)
-        ranks = np.repeat(shard["rank"].to_numpy(), np.diff(bounds))[positions]
+        ranks = np.repeat(kind_ranks[shard], np.diff(bounds))[positions]
         lowest = merged.merge(windows, np.minimum.reduceat(ranks, firsts))
 
-        repeated = np.zeros(len(data) + 1, bool)
-        repeated[positions + 1] = ranks > np.repeat(lowest, np.diff(firsts, append=len(ranks)))
-        first, after = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
-        piece = bounds.searchsorted(first, "right") - 1
-        start, end = first - bounds[piece], after - bounds[piece] + router.width - 1
-        found.append(_spans(shard.take(piece), start, end))
+        earliest = np.full(len(data), np.iinfo(np.int64).max)
+        earliest[positions] = np.repeat(lowest, np.diff(firsts, append=len(ranks)))
+        low, high = kinds.searchsorted([shard.start, shard.stop])
+        offsets = bounds[kinds[low:high] - shard.start]
+        found.append(_later_spans(pieces[low:high], offsets, earliest, router.width))
     return pa.Table.from_batches(found)
 
 
+def _later_spans(
+    pieces: pa.RecordBatch, offsets: np.ndarray, earliest: np.ndarray, width: int
+) -> pa.RecordBatch:
+    """The repeats in pieces at ``offsets`` of a shard, given each window's ``earliest`` rank."""
+    # The place after a piece's last window is never repeated, so runs end with their piece.
+    piece, place = unroll(pc.binary_length(pieces["piece"]).to_numpy() - width + 2)
+    repeated = pieces["rank"].to_numpy().take(piece) > earliest.take(offsets.take(piece) + place)
+    first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    return _spans(pieces.take(piece[first]), place[first], place[after] + width - 1)
+
+
 def _spans(pieces: pa.RecordBatch, start: np.ndarray | int, end: np.ndarray) -> pa.RecordBatch:
     """Spans of pieces as spans of their documents, each packed as ``start << 32 | end``."""
     offset = pieces["start"].to_numpy().astype(np.int64)
