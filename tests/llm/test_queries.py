@@ -48,6 +48,22 @@ def test_each_row_of_an_awkward_table_gets_one_full_result(spark, tmp_path, n_ro
         assert {name for row in rows for name in row.asDict() if row[name] is None} <= OPTIONAL
 
 
+def test_only_a_small_table_is_dealt_out_to_the_cores(spark, tmp_path, monkeypatch):
+    docs = odd_documents(spark).withColumn("_metadata", F.lit("extra"))
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    # The native operators read through this too, so it has to do without RDDs.
+    monkeypatch.setattr(type(docs), "rdd", None)
+
+    def tasks() -> int:
+        read = corpus.read_documents(spark, str(tmp_path))
+        assert read.columns == docs.columns and read.count() == len(ODD_TEXTS)
+        return read.select(F.spark_partition_id()).distinct().count()
+
+    assert tasks() > 1 or spark.sparkContext.defaultParallelism == 1
+    monkeypatch.setattr(corpus, "_SMALL_BYTES_PER_CORE", 1)
+    assert tasks() == 1
+
+
 def test_lost_tasks_leave_intermediate_tables_right(spark, monkeypatch):
     def lose_first_attempt(batches):
         yield from batches

@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.parallel import spread
 from tillfeed.scratch import materialize
 from tillfeed.session import SKEW_SETTINGS, set_defaults
 
@@ -18,6 +17,8 @@ KEY = ("rank", "tie")
 WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_RANK = 2**63 - 1
+# Beyond this, Spark's own splits keep all cores busy, however few the files are.
+_SMALL_BYTES_PER_CORE = 256 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXT_SETTINGS = {
     **SKEW_SETTINGS,
@@ -29,8 +30,16 @@ _TEXT_SETTINGS = {
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table. A few small files are dealt out, or most cores would be idle."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    few_files = len(docs.inputFiles()) < spark.sparkContext.defaultParallelism
-    return spread(docs, "doc_id") if few_files else docs
+    cores = spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= cores or _file_bytes(docs) > _SMALL_BYTES_PER_CORE * cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
+
+
+def _file_bytes(scan: DataFrame) -> int:
+    file = scan.metadataColumn("_metadata")
+    sizes = scan.select(file["file_path"], file["file_size"].alias("size")).distinct()
+    return sizes.agg(F.sum("size")).first()[0] or 0
 
 
 def prepared(docs: DataFrame) -> DataFrame:
