@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No join in this library carries a broadcast hint. Spark broadcasts a side whose size it has
-# checked and shuffles otherwise; these settings make it split hot keys in every shuffled join.
+# Only sides of a counted or bounded size carry a broadcast hint. Spark checks the size of any other
+# and shuffles a large one; these settings make it split hot keys in every shuffled join.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -26,13 +26,14 @@ class Star:
     def read(self, table: Table) -> DataFrame:
         """A dimension's listed and added rows. An added row that was listed since counts once."""
         listed = self.listed(table)
+        if not self._adding_batches(table):
+            return listed
         unlisted = self.added(table).join(_with_own_ids(listed), table.columns[0], "left_anti")
         return listed.unionByName(unlisted)
 
     def added(self, table: Table) -> DataFrame:
         """The rows that flows have added to a dimension."""
-        batch_ids = [b for b in self.lake.batch_ids(table.folder) if not b.endswith(LISTED)]
-        return self.lake.read(table, batch_ids).drop(BATCH_ID)
+        return self.lake.read(table, self._adding_batches(table)).drop(BATCH_ID)
 
     def adopt(self, batch: Batch, table: Table) -> None:
         """Copy the listed rows that the lake lacks, so that it holds every id that facts may use.
@@ -50,13 +51,18 @@ class Star:
                 raise ValueError(f"{table.name} lists {key} {clash[key]}, which a feed has taken")
             return listed.join(self.lake.read(table), key, "left_anti")
 
-        Batch(self.lake, batch.id + LISTED).append(table, newly_listed)
+        copying = Batch(self.lake, batch.id + LISTED)
+        if not copying.holds(table.folder):
+            copying.append(table, newly_listed)
 
     def grow(self, batch: Batch, table: Table, rows: DataFrame) -> DataFrame:
         """Add a batch's rows to a dimension, and return them as stored."""
         self.adopt(batch, table)
         return batch.append(table, rows)
 
+    def _adding_batches(self, table: Table) -> list[str]:
+        return [name for name in self.lake.batch_ids(table.folder) if not name.endswith(LISTED)]
+
 
 def _with_own_ids(dimension: DataFrame) -> DataFrame:
     return dimension.where(F.col(dimension.columns[0]) > OWN_IDS_FROM)
