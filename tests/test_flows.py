@@ -129,6 +129,29 @@ def late_run_and_failed_write(spark, shop, tmp_path, job):
     assert not Lake(spark, out_dir).pending(tables.MAIL_JOURNAL.folder, tables.CARRIED_MARK)
 
 
+def test_a_late_run_is_fetched_although_an_older_one_met_its_notice(spark, tmp_path):
+    jobs = mail.fetch_notified_reports, warehouse.mail_to_fact, streams.stream_mail_to_fact
+    side_by_side(spark, tmp_path, late_run_of_a_recurring_report, *jobs)
+
+
+def late_run_of_a_recurring_report(spark, shop, tmp_path, job):
+    # The notice is made up for the test.
+    notice = mail_bytes("notify@panelith.example", body="Your Weekly Panel is now available")
+    add_rows(shop, schemas.STORED_OBJECTS, [stored(1, "mail/n", notice)])
+    out_dir, is_chain = tmp_path / "out", job.__name__.endswith("to_fact")
+
+    def outcome_with(run_id: int, ended_at: datetime) -> list:
+        run = (run_id, "Weekly Panel", "Run Complete", ended_at, f"{run_id}.csv")
+        add_rows(shop, schemas.REPORT_RUNS, [(*run, csv_bytes(PANEL_ROWS))])
+        return [row.get("run_id", row.get("n_rows")) for row in records(job(spark, shop, out_dir))]
+
+    assert outcome_with(14, datetime(2025, 12, 25)) == [2 if is_chain else 14]
+    assert outcome_with(15, datetime(2026, 1, 1)) == [4 if is_chain else 15]
+    assert outcome_with(13, datetime(2025, 12, 18)) == [4 if is_chain else 15]
+    landed = (out_dir / "pos-files/panelith").glob("*/*")
+    assert sorted(path.name for path in landed) == ["14.csv", "15.csv"]
+
+
 def test_the_quarantine_says_what_was_wrong(spark, shop, tmp_path):
     sound = csv_bytes(LONG_ROWS)
     # Each file is damaged on purpose.

@@ -134,7 +134,8 @@ def fetch_notified_reports(
     """For each notice, land the files of the last run of its report that had finished by then.
 
     A notice that leads to no file keeps one row, whose status says why. With ``no_run`` or
-    ``landing_failed`` it stays open, and later runs try it again.
+    ``landing_failed`` it stays open, and later runs try it again. They also answer a notice anew
+    if a newer run that had finished by then has been listed since.
     """
     inputs, lake = Inputs(spark, data_dir), Lake(spark, out_dir)
     with lake.next_batch("reports") as batch:

@@ -69,11 +69,24 @@ def latest_answers(fetched: DataFrame) -> DataFrame:
     return fetched.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
-def open_requests(fetched: DataFrame) -> DataFrame:
-    """The requests that found no run or lack a file, with the number of their next ``attempt``."""
-    unmet = latest_answers(fetched).where(F.col("status").isin(NO_RUN, LANDING_FAILED))
+def answered_requests(fetched: DataFrame) -> DataFrame:
+    """Each earlier request with the number of its next ``attempt``, and the run it was ``met_by``.
+
+    That is null if it found no run or lacks a file.
+    """
     again = (F.col("attempt") + 1).alias("attempt")
-    return unmet.select("object_id", "modified_at", "report_name", again).distinct()
+    met_by = F.when(F.bool_and(F.col("status") != LANDING_FAILED), F.max("run_id"))
+    requests = latest_answers(fetched).groupBy("object_id", "modified_at", "report_name", again)
+    return requests.agg(met_by.alias("met_by"))
+
+
+def due_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """The new requests and those that were not ``met_by`` the run they mean, with its ``run_id``.
+
+    A recurring report always has an older run, which meets a notice until the right one is listed.
+    """
+    is_unmet = F.col("run_id").isNotNull() & ~F.col("run_id").eqNullSafe(F.col("met_by"))
+    return choose_runs(requests, runs).where((F.col("attempt") == 1) | is_unmet)
 
 
 def best_outcomes(run_files: DataFrame) -> DataFrame:

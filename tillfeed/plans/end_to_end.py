@@ -54,7 +54,8 @@ def catch_up_on_mail(star: Star, settings: Settings) -> None:
     runs = star.listed(REPORT_RUNS)
     with star.lake.next_batch("catch_up") as batch:
         _load_routed(runs, star, settings)
-        if (due := mail.unfinished_objects(star.lake, star.listed(STORED_OBJECTS))) is not None:
+        due = mail.unfinished_objects(star.lake, star.listed(STORED_OBJECTS), runs)
+        if due is not None:
             load_mail(batch, due, runs, star, settings)
 
 

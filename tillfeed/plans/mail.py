@@ -89,18 +89,17 @@ def land_new_runs(batch: Batch, runs: DataFrame, vendor: str) -> None:
 def fetch_reports(batch: Batch, requests: DataFrame, runs: DataFrame, vendor: str) -> DataFrame:
     """Land the run that each request means, and publish its files or why there are none.
 
-    Requests that earlier batches left open are tried again, since a run's row may arrive after its
-    notice and a write may fail. A run is unpacked once, however many requests choose it.
+    Earlier requests are answered again if a write failed, or if the run that they mean was listed
+    only after their notice. A batch unpacks a run once, however many requests choose it.
     """
 
     def choices() -> DataFrame:
-        asked = requests.withColumn("attempt", F.lit(1))
+        asked = requests.withColumns({"attempt": F.lit(1), "met_by": F.lit(None).cast("bigint")})
         if batch.lake.has(tables.FETCHED_REPORTS):
             earlier = batch.lake.read(tables.FETCHED_REPORTS)
             new = asked.join(earlier, "object_id", "left_anti")
-            asked = materialize(new.unionByName(reports.open_requests(earlier)))
-        is_news = (F.col("attempt") == 1) | F.col("run_id").isNotNull()
-        return reports.choose_runs(asked, runs).where(is_news)
+            asked = materialize(new.unionByName(reports.answered_requests(earlier)))
+        return reports.due_requests(asked, runs)
 
     def fetched() -> DataFrame:
         chosen = batch.append(tables.CHOSEN_RUNS, choices)
@@ -110,12 +109,13 @@ def fetch_reports(batch: Batch, requests: DataFrame, runs: DataFrame, vendor: st
     return batch.append(tables.FETCHED_REPORTS, fetched)
 
 
-def unfinished_objects(lake: Lake, objects: DataFrame) -> DataFrame | None:
-    """The messages with an attachment still to land, or None if no report is open either."""
+def unfinished_objects(lake: Lake, objects: DataFrame, runs: DataFrame) -> DataFrame | None:
+    """The messages with an attachment still to land, or None if no report is due either."""
     journal = lake.read(tables.MAIL_JOURNAL)
     failed = journal.dropna(subset="landing_error").select("object_id").distinct()
     due = materialize(routing.unfinished_mail(failed, journal).select("object_id"))
-    if due.isEmpty() and reports.open_requests(lake.read(tables.FETCHED_REPORTS)).isEmpty():
+    answered = reports.answered_requests(lake.read(tables.FETCHED_REPORTS))
+    if due.isEmpty() and reports.due_requests(materialize(answered), runs).isEmpty():
         return None
     return with_payloads(due, objects, "object_id")
 
