@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from tillfeed.llm.arrays import logistic
+from tillfeed.llm.arrays import bounds_of, logistic, unroll
 
 # A term's value by its count: 1 for one mention, and slowly more for further ones.
 _VALUES = np.log2(1 + np.log2(1 + np.arange(256))).astype(np.float32)
@@ -14,63 +15,128 @@ _BATCH_ROWS = 256
 _LEARNING_RATE = 0.05
 _WEIGHT_PENALTY = 0.1
 _FACTOR_PENALTY = 1.0
+# So many mentions that favour neither label are added to those of each term.
+_NEUTRAL_MENTIONS = 10
+# The weight scale of a term that favours neither label by itself.
+_LEAST_SCALE = 0.1
+
+
+class SparseRows(NamedTuple):
+    """Row after row, the distinct ``terms`` of each and their ``counts`` up to 255."""
+
+    lengths: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Two terms interact by the dot product of their rows of ``factors``."""
+    """Two terms interact by the dot product of their columns of ``factors``."""
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        """P(label 1) for rows of term counts up to 255."""
-        values = _VALUES[counts].astype(float)
-        return logistic(self.bias + values @ self.weights + _pair_sums(values, self.factors)[0])
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """P(label 1) for each row."""
+        size, values = len(rows.lengths), _VALUES[rows.counts]
+        owners = np.repeat(np.arange(size), rows.lengths)
+        singles = np.bincount(owners, values * self.weights[rows.terms], size)
+        pairs = _pair_sums(owners, values, self.factors.take(rows.terms, 1), size)[0]
+        return logistic(self.bias + singles + pairs)
 
 
 def fit_machine(
-    counts: np.ndarray, labels: np.ndarray, rank: int, steps: int, dropout: float
+    examples: SparseRows, labels: np.ndarray, n_terms: int, rank: int, steps: int, dropout: float
 ) -> FactorizationMachine:
     """Minimize the penalized logistic loss with Adam, on batches drawn with a fixed seed.
 
-    A share ``dropout`` of the terms is hidden at each step, so that none relies on usual company.
+    Every term of ``examples`` is fitted; the others below ``n_terms`` get zeros. Most terms tell
+    nothing, so penalties grow linearly: with a weight's size in units of ``_weight_scales``, and
+    with the length of a term's factors. A share ``dropout`` of the terms is hidden at each step,
+    so that none relies on usual company.
     """
     random = np.random.default_rng(0)
-    rows, terms = counts.shape
+    rows, starts = len(labels), bounds_of(examples.lengths)
+    mentions = np.bincount(examples.terms, None, n_terms)
+    ones = np.bincount(examples.terms[np.repeat(labels == 1, examples.lengths)], None, n_terms)
+    seen, numbers = _renumbered(mentions)
+    mentions, scales = mentions[seen], _weight_scales(mentions[seen], ones[seen])
+
     bias = np.log([(labels.sum() + 1) / (rows - labels.sum() + 2)])
-    weights = np.zeros(terms, np.float32)
-    factors = random.normal(0, 0.05, (terms, rank)).astype(np.float32)
-    parameters = (bias, weights, factors)
+    weights = np.zeros(len(seen), np.float32)
+    factors = 0.05 * random.standard_normal((rank, len(seen)), np.float32)
+    parameters = (bias, weights, *factors)
     means, squares = ([np.zeros_like(part) for part in parameters] for _ in range(2))
 
     for step in range(1, steps + 1 if rows else 0):
         batch = random.integers(rows, size=_BATCH_ROWS)
-        values = _VALUES[counts[batch]]
-        values *= random.random(values.shape, np.float32) >= dropout
-        pairs, scaled, sums = _pair_sums(values, factors)
-        errors = (logistic(bias + values @ weights + pairs) - labels[batch]) / _BATCH_ROWS
-        errors = errors.astype(np.float32)
-        with_itself = factors * (errors @ scaled**2)[:, None]
-        gradients = (
-            errors.sum(),
-            errors @ values + _WEIGHT_PENALTY * weights / rows,
-            scaled.T @ (errors[:, None] * sums) - with_itself + _FACTOR_PENALTY * factors / rows,
-        )
-        rate = _LEARNING_RATE * (1 - step / steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for part, gradient, mean, square in zip(parameters, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
-    return FactorizationMachine(float(bias[0]), weights.astype(float), factors.astype(float))
-
-
-def _pair_sums(values: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, ...]:
+        owners, places = unroll(examples.lengths[batch])
+        shown = np.flatnonzero(random.random(len(owners), np.float32) >= dropout)
+        owners = owners[shown]
+        entries = starts[batch][owners] + places[shown]
+        terms, values = numbers[examples.terms[entries]], _VALUES[examples.counts[entries]]
+        hits = np.bincount(terms, None, len(seen))
+        used, columns = _renumbered(hits)
+        columns = columns[terms]
+
+        weighed = values * scales[terms]
+        singles = np.bincount(owners, weighed * weights[terms], _BATCH_ROWS)
+        pairs, scaled, sums = _pair_sums(owners, values, factors.take(terms, 1), _BATCH_ROWS)
+        errors = (logistic(bias + singles + pairs) - labels[batch]) / _BATCH_ROWS
+        pulls = errors[owners] * scaled
+        # Only the batch's factors move, so each mention bears its share of its term's penalty.
+        shares = hits[used] / (mentions[used] * _BATCH_ROWS * (1 - dropout))
+        sizes = np.linalg.norm(factors.take(used, 1), axis=0) + 1e-3
+        decay = _FACTOR_PENALTY * shares / sizes - np.bincount(columns, pulls * scaled)
+        slopes = np.bincount(terms, errors[owners] * weighed, len(seen)).astype(np.float32)
+        gradients = [(..., errors.sum()), (..., slopes + _WEIGHT_PENALTY / rows * np.sign(weights))]
+        for factor, total in zip(factors, sums):
+            slopes = np.bincount(columns, pulls * total[owners]) + decay * factor[used]
+            gradients.append((used, slopes.astype(np.float32)))
+
+        rate = _LEARNING_RATE * (1 - step / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for part, (at, gradient), mean, square in zip(parameters, gradients, means, squares):
+            mean[at] = drift = 0.9 * mean[at] + 0.1 * gradient
+            square[at] = spread = 0.999 * square[at] + 0.001 * gradient**2
+            part[at] -= rate * drift / (np.sqrt(spread) + 1e-8)
+
+    table = np.zeros((1 + rank, n_terms), np.float32)
+    table[0, seen], table[1:, seen] = weights * scales, factors
+    return FactorizationMachine(float(bias[0]), table[0], table[1:])
+
+
+def _renumbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that have a count, and a table that gives each of them its place among them."""
+    present = np.flatnonzero(counts > 0)
+    numbers = np.empty(len(counts), np.intp)
+    numbers[present] = np.arange(len(present))
+    return present, numbers
+
+
+def _weight_scales(mentions: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """How freely each weight may grow: the more, the more its term favours one label.
+
+    Under one penalty for all, the many harmless terms of a text would share the blame for its
+    label. This squares the log-count ratio of Wang and Manning, "Baselines and bigrams", 2012.
+    """
+    share = (ones.sum() + 1) / (mentions.sum() + 2)
+    for_one = ones / share + _NEUTRAL_MENTIONS
+    for_zero = (mentions - ones) / (1 - share) + _NEUTRAL_MENTIONS
+    return np.hypot(np.log(for_one / for_zero) ** 2, _LEAST_SCALE).astype(np.float32)
+
+
+def _pair_sums(
+    owners: np.ndarray, values: np.ndarray, factors: np.ndarray, rows: int
+) -> tuple[np.ndarray, ...]:
     """Each row's sum over all pairs of terms, in linear time, and two steps on the way to it.
 
-    Rows are scaled to unit length first, or the sum would grow with the square of a text's length.
+    Each entry has its row in ``owners``, a value and a column of ``factors``. Rows are scaled to
+    unit length first, or the sum would grow with the square of a text's length.
     """
-    scaled = values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1)
-    sums = scaled @ factors
-    return ((sums**2).sum(axis=1) - scaled**2 @ (factors**2).sum(axis=1)) / 2, scaled, sums
+    scaled = values / np.sqrt(np.bincount(owners, values**2, rows).clip(1))[owners]
+    sums = np.zeros((len(factors), rows))
+    for total, factor in zip(sums, factors):
+        total += np.bincount(owners, scaled * factor, rows)
+    with_itself = np.bincount(owners, scaled**2 * np.einsum("fe,fe->e", factors, factors), rows)
+    return (sum(sums**2) - with_itself) / 2, scaled, sums

@@ -11,23 +11,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import changes, matrix_as_lists, slices
-from tillfeed.llm.corpus import prepared, stored, whole_text
-from tillfeed.llm.factorization import FactorizationMachine, fit_machine
+from tillfeed.llm.arrays import as_lists, bounds_of, slices
+from tillfeed.llm.corpus import prepared, whole_text
+from tillfeed.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from tillfeed.llm.labels import labelled_sample, log_odds
 from tillfeed.llm.words import hashed_words, outside_punctuation
 
-# The value that a G statistic with one degree of freedom exceeds by chance once in 1,000 times.
-_SIGNIFICANT = 10.83
+# Every word is hashed to one of so many slots, so the model's size is the same for any vocabulary.
+_SLOTS = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    # The hashes of the machine's terms, ascending.
-    terms: np.ndarray
+    # Its terms are the slots.
     machine: FactorizationMachine
 
 
@@ -35,94 +34,67 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_per_label: int = 10_000,
-    telling_terms: int = 1024,
-    common_terms: int = 256,
     rank: int = 8,
     steps: int = 600,
     dropout: float = 0.25,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``sample_per_label`` documents labelled 1 (toxic) and 0.
 
-    Terms are lower-cased words without punctuation. The machine gets those most tied to the label,
-    and the most common, which may matter only in pairs. One byte per sampled document and term is
-    collected. Null and contradictory labels are ignored. Without any, all texts score below 0.5.
+    Terms are lower-cased words without punctuation. Each, however rare, has the weight and factors
+    of its hash slot. Five bytes per distinct term of each sampled document are collected. Null and
+    contradictory labels are ignored. Without any, all texts score below 0.5.
     """
     sample, prior = labelled_sample(docs, labels, sample_per_label)
-    terms = _choose_terms(sample, telling_terms, common_terms)
-
-    @F.arrow_udf("array<byte>")
-    def term_counts(texts: pa.Array) -> pa.Array:
-        return matrix_as_lists(np.concatenate(list(_count_terms(texts, terms))).view(np.int8))
-
-    examples = sample.select("draw", "label", term_counts("text").alias("counts")).toArrow()
-    examples = examples.sort_by("draw")
-    counts = examples["counts"].combine_chunks().flatten().to_numpy().view(np.uint8)
-    toxic = examples["label"].to_numpy()
-    machine = fit_machine(counts.reshape(len(toxic), len(terms)), toxic, rank, steps, dropout)
+    examples, toxic = _collect_examples(sample)
+    machine = fit_machine(examples, toxic, _SLOTS, rank, steps, dropout)
     sampling_shift = prior - log_odds(toxic.sum(), len(toxic) - toxic.sum())
-    return ToxicityModel(terms, replace(machine, bias=machine.bias + sampling_shift))
+    return ToxicityModel(replace(machine, bias=machine.bias + sampling_shift))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic.
 
-    Texts without any of the model's terms, null and empty ones too, all get the score of its bias.
+    Texts without a word, null and empty ones too, all get the score of the model's bias.
     """
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        parts = map(model.machine.probabilities, _count_terms(texts, model.terms))
-        # Matrix products differ in their last bits with the rows around them.
+        parts = map(model.machine.probabilities, _count_terms(texts))
+        # Vectorized arithmetic may differ in its last bits with a row's place in the batch.
         return pa.array(np.concatenate(list(parts)).round(12))
 
     return prepared(docs).withColumn("score", toxicity(whole_text()))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The signed hash of each mention of a term, and the row that it is in."""
-    hashes, lengths = hashed_words(texts, outside_punctuation)
-    return hashes.view(np.int64), np.repeat(np.arange(len(texts)), lengths)
-
-
-def _count_terms(texts: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
-    """For one slice of texts after another, how often each text has each term, up to 255."""
+def _count_terms(texts: pa.Array) -> Iterator[SparseRows]:
+    """For one slice of texts after another, how often each text has each of its terms."""
     for rows in slices(texts):
-        hashes, owners = _terms(texts[rows])
-        columns = terms.searchsorted(hashes)
-        known = columns < len(terms)
-        known[known] = terms[columns[known]] == hashes[known]
-        counts = np.zeros((rows.stop - rows.start, len(terms)), np.int64)
-        np.add.at(counts.reshape(-1), owners[known] * len(terms) + columns[known], 1)
-        yield counts.clip(max=255).astype(np.uint8)
-
-
-def _choose_terms(sample: DataFrame, telling: int, common: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, owners = _terms(batch["text"])
-            terms, numbers = np.unique(hashes, return_inverse=True)
-            mentions = np.sort(numbers * len(batch) + owners)
-            numbers, owners = np.divmod(mentions[changes(mentions)], len(batch))
-            toxic = np.bincount(numbers[batch["label"].to_numpy()[owners] == 1], None, len(terms))
-            yield pa.record_batch({"term": terms, "docs": np.bincount(numbers), "toxic": toxic})
-
-    counted = sample.mapInArrow(count, "term long, docs long, toxic long").groupBy("term")
-    terms = stored(counted.agg(*(F.sum(name).alias(name) for name in ("docs", "toxic"))))
-    all_docs, all_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    evidence = _g_statistic(F.col("docs"), F.col("toxic"), F.lit(all_docs), F.lit(all_toxic))
-    choices = (
-        terms.where(evidence > _SIGNIFICANT).orderBy(evidence.desc(), "term").limit(telling),
-        terms.orderBy(F.desc("docs"), "term").limit(common),
-    )
-    return np.unique(np.array([row.term for rows in choices for row in rows.collect()], np.int64))
-
+        hashes, lengths = hashed_words(texts[rows], outside_punctuation)
+        slots = (hashes & np.uint64(_SLOTS - 1)).view(np.int64)
+        firsts = np.repeat(np.arange(len(lengths)) * _SLOTS, lengths)
+        cells, counts = np.unique(firsts + slots, return_counts=True)
+        yield SparseRows(
+            np.bincount(cells // _SLOTS, None, len(lengths)),
+            (cells % _SLOTS).astype(np.int32),
+            counts.clip(max=255).astype(np.uint8),
+        )
 
-def _g_statistic(docs: Column, toxic: Column, all_docs: Column, all_toxic: Column) -> Column:
-    """The likelihood-ratio test of independence between having a term and being toxic."""
 
-    def n_log_n(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
+def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The sample's term counts and labels, in the order of its draws."""
 
-    cells = n_log_n(toxic, docs - toxic, all_toxic - toxic, all_docs - all_toxic - docs + toxic)
-    margins = n_log_n(docs, all_docs - docs, all_toxic, all_docs - all_toxic)
-    return 2 * (cells - margins + n_log_n(all_docs))
+    @F.arrow_udf("struct<terms: array<int>, counts: array<byte>>")
+    def term_counts(texts: pa.Array) -> pa.Array:
+        lengths, terms, counts = map(np.concatenate, zip(*_count_terms(texts)))
+        lists = [as_lists(values, bounds_of(lengths)) for values in (terms, counts.view(np.int8))]
+        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
+
+    counted = sample.select("draw", "label", term_counts("text").alias("row"))
+    table = counted.select("draw", "label", "row.*").toArrow().sort_by("draw")
+    terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
+    examples = SparseRows(
+        terms.value_lengths().to_numpy(),
+        terms.flatten().to_numpy(),
+        counts.flatten().to_numpy().view(np.uint8),
+    )
+    return examples, table["label"].to_numpy()
