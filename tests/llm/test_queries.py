@@ -26,9 +26,10 @@ QUERIES = (
     queries.duplicate_classes,
     queries.language_model_scores,
     queries.rule_verdicts,
+    queries.license_labels,
 )
 # The result columns that may be null.
-OPTIONAL = {"doc_id", "text", "source", "class_id", "failed_rule"}
+OPTIONAL = {"doc_id", "text", "source", "class_id", "failed_rule", "first_word", "last_word"}
 
 
 @pytest.mark.parametrize("n_rows", [len(ODD_TEXTS), 0])

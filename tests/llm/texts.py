@@ -59,6 +59,16 @@ def odd_documents(spark: SparkSession) -> DataFrame:
 def run_sql(sql: str, docs: DataFrame) -> list[tuple]:
     """The sorted rows of DuckDB SQL over ``docs`` as the table ``documents``."""
     with duckdb.connect() as connection:
-        connection.register("documents", docs.select("doc_id", "text").toArrow())
+        connection.register("documents", docs.toArrow())
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         return sorted(connection.sql(sql).fetchall())
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The Levenshtein distance in code points."""
+    row = list(range(len(other) + 1))
+    for n, letter in enumerate(one, 1):
+        above, row = row, [n]
+        for m, theirs in enumerate(other):
+            row.append(min(above[m] + (letter != theirs), above[m + 1] + 1, row[m] + 1))
+    return row[-1]

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillfeed.llm.bpe import load_vocabulary, round_trip
 from tillfeed.llm.class_lm import score_texts, train_class_model
+from tillfeed.llm.collocations import best_per_language, mine_collocations
 from tillfeed.llm.compression_quality import score_quality, train_compression_model
 from tillfeed.llm.corpus import read_documents, stored, whole_text
 from tillfeed.llm.domains import DomainModel, train_domain_model, with_memberships
 from tillfeed.llm.labels import held_out, read_labels
+from tillfeed.llm.license_signatures import SIGNATURES
+from tillfeed.llm.licenses import distinct_labels, scan_licenses
 from tillfeed.llm.line_dedup import remove_duplicate_lines
 from tillfeed.llm.mixing import fit_mixture, with_rates
 from tillfeed.llm.near_dedup import with_duplicate_classes
@@ -27,6 +30,9 @@ TOXIC_FROM = 0.5
 # The column that labels a document's domain, and each domain's share of the mixed corpus's tokens.
 DOMAIN_COLUMN = "lang"
 DOMAIN_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+PHRASES_PER_LANGUAGE = 2000
+# The signatures whose every match is reported, even inside a more specific one.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +123,30 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most strongly bound phrases of two to five words, in rank order."""
+    phrases = mine_collocations(read_documents(spark, data_dir))
+    best = best_per_language(phrases, PHRASES_PER_LANGUAGE)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where the ``BASE_PHRASES`` stand, and the labels of all licenses found."""
+    numbers = [n for n, signature in enumerate(SIGNATURES) if signature.pattern in BASE_PHRASES]
+    base = F.filter("detections", lambda detection: detection["signature"].isin(numbers))
+    docs = scan_licenses(read_documents(spark, data_dir).select("doc_id", "text"))
+    return docs.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.array_join(distinct_labels(F.col("base.label")), ",").alias("base_labels"),
+        F.array_join(distinct_labels(F.concat("base.label", "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     labels = _training_labels(spark, data_dir, "toxic")
     return train_toxicity_model(read_documents(spark, data_dir), labels)

@@ -47,3 +47,54 @@ SELECT doc_id, len(words) AS n_words,
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents
+), starts AS (
+    SELECT lang, unnest([words[i:i + 4] FOR i IN range(1, len(words) + 1)]) AS words FROM pieces
+), totals AS (
+    SELECT lang, count(*) AS n FROM starts GROUP BY lang
+), counts AS (
+    SELECT lang, words[:size] AS words, count(*) AS f FROM starts, range(1, 6) sizes(size)
+    WHERE size <= len(starts.words) GROUP BY ALL HAVING f >= 100
+), inside AS (
+    SELECT lang, words[i:j] AS words, f FROM counts, range(1, 5) firsts(i), range(2, 6) lasts(j)
+    WHERE i < j AND j <= len(counts.words) AND j - i + 1 < len(counts.words)
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts c
+    WHERE NOT EXISTS (FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND i.f >= c.f)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+BASE_LICENSE_PHRASES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+), places AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER w AS two, lead(word, 2) OVER w AS third,
+        CASE WHEN two = 'cc by' THEN 'cc-by'
+            WHEN two = 'general public' AND third = 'license' THEN 'gpl'
+            WHEN two = 'all rights' AND third = 'reserved' THEN 'reserved' END AS label
+    FROM numbered WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id)
+GROUP BY ALL
+"""
