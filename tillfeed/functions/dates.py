@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillfeed.functions.date_patterns import MONTHS, YEAR, parse_by_pattern
+
 EPOCH = "1970-01-01"
-MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
-_YEAR = "(?!0000)[0-9]{4}"
-_ISO_DAY = _YEAR + "-[0-9]{2}-[0-9]{2}"
+_ISO_DAY = YEAR + "-[0-9]{2}-[0-9]{2}"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_YEAR_WEEK = rf"\A{_YEAR}(?:0[1-9]|[1-4][0-9]|5[0-3])\z"
-_MONTH_NAME_FIRST = rf"\A[A-Za-z]{{3}} ([0-9]{{1,2}}), {_YEAR}\z"
+_YEAR_WEEK = rf"\A{YEAR}(?:0[1-9]|[1-4][0-9]|5[0-3])\z"
+_MONTH_NAME_FIRST = rf"\A[A-Za-z]{{3}} ([0-9]{{1,2}}), {YEAR}\z"
 
 # All-digit spellings of a day, each with the rewrite that puts it in ISO order.
 DAY_SPELLINGS = {
-    rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z": "$3-$1-$2",
+    rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({YEAR})\z": "$3-$1-$2",
     r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z": "20$3-$1-$2",
-    rf"\A({_YEAR})([0-9]{{2}})([0-9]{{2}})\z": "$1-$2-$3",
+    rf"\A({YEAR})([0-9]{{2}})([0-9]{{2}})\z": "$1-$2-$3",
 }
 
 
@@ -36,7 +36,7 @@ def parse_feed_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
 
     Accepted are ISO days with an optional time, ``YYYYWW``, ``M/d/yyyy``, ``M/d/yy``,
     ``yyyyMMdd`` and ``MMM d, yyyy``. The shape picks the spelling, so no parser is tried in vain.
-    What is left over is tried against ``other_formats``, which are Spark datetime patterns.
+    What is left over is tried against the datetime patterns in ``other_formats``, in order.
     """
     iso = F.when(text.rlike(rf"\A{_ISO_DAY}(?:[ T]{_TIME})?\z"), text)
     iso = iso.when(text.rlike(_YEAR_WEEK), parse_year_week(text).cast("string"))
@@ -45,8 +45,8 @@ def parse_feed_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
     month = F.find_in_set(F.lower(text.substr(1, 3)), F.lit(MONTHS)).cast("string")
     day = F.regexp_extract(text, _MONTH_NAME_FIRST, 1)
     iso = iso.when(text.rlike(_MONTH_NAME_FIRST), F.concat_ws("-", text.substr(-4, 4), month, day))
-    others = (F.try_to_timestamp(text, F.lit(pattern)) for pattern in other_formats)
-    return F.coalesce(*(parsed.try_cast("timestamp_ntz") for parsed in (iso, *others)))
+    others = (parse_by_pattern(text, pattern) for pattern in other_formats)
+    return F.coalesce(iso.try_cast("timestamp_ntz"), *others)
 
 
 def parse_iso_timestamp(text: Column) -> Column:

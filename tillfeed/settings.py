@@ -67,7 +67,7 @@ class Settings:
     reject_unmatched: bool = False
     # Whether files that earlier runs did not accept get another try, after settings were fixed.
     retry_rejected: bool = False
-    # Spark datetime patterns, such as "dd.MM.yyyy", for dates that no built-in spelling fits.
+    # Datetime patterns, such as "dd.MM.yyyy", for dates that no built-in spelling fits.
     date_formats: tuple[str, ...] = ()
 
     @classmethod
