@@ -65,11 +65,6 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(F.array_distinct(words(text)))
 
 
-def sorted_listing(item: Column | str, separator: str) -> Column:
-    """Aggregate a group's non-null items into one text, in ascending order."""
-    return F.array_join(F.sort_array(F.collect_list(item)), separator)
-
-
 def split_store_label(label: Column, delimiter: str = "-") -> tuple[Column, Column]:
     """The code and the town of a label like ``12 - Winston-Salem``; the town may be ''."""
     code = F.substring_index(label, delimiter, 1)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions.constants import constant
 from tillfeed.functions.dates import iso_text
-from tillfeed.functions.text import or_empty, sorted_listing
+from tillfeed.functions.text import or_empty
 from tillfeed.operators import routing
 from tillfeed.operators.conform import content_problem, profile_files, stamp_week_ending
-from tillfeed.operators.matching import summarize_matches
+from tillfeed.operators.listings import sorted_listings
+from tillfeed.operators.matching import count_matches
 from tillfeed.operators.products import find_new_products
 from tillfeed.operators.stores import STORE_COLUMNS, Geography, store_mentions, stores_per_file
 from tillfeed.parallel import concurrently
@@ -58,16 +59,18 @@ def file_events(verdicts: DataFrame) -> DataFrame:
 
 
 def unknown_senders(unrouted: DataFrame) -> DataFrame:
-    """Messages that matched no vendor, summarized per lower-cased sender."""
+    """Stored messages that matched no vendor, summarized per lower-cased sender."""
     newest = F.max_by(F.lower("subject"), F.struct("modified_at", "object_id"))
-    return unrouted.groupBy(F.lower("sender").alias("sender")).agg(
+    messages = unrouted.withColumn("sender", F.lower("sender"))
+    counts = messages.groupBy("sender").agg(
         F.count("*").alias("n_messages"),
         F.sum("n_attachments").alias("n_attachments"),
         F.min("modified_at").alias("first_seen"),
         F.max("modified_at").alias("last_seen"),
         newest.alias("latest_subject"),
-        sorted_listing("message_id", ",").alias("message_ids"),
     )
+    ids = sorted_listings(messages, ["sender"], "message_id", ",")
+    return counts.join(ids.withColumnRenamed("listing", "message_ids"), "sender")
 
 
 def dimension_items(new_stores: DataFrame, new_products: DataFrame) -> DataFrame:
@@ -79,9 +82,10 @@ def dimension_items(new_stores: DataFrame, new_products: DataFrame) -> DataFrame
 
 
 def dimension_digests(items: DataFrame) -> DataFrame:
-    """The rows of ``dimension_items`` as one listing per vendor and kind."""
-    listing = sorted_listing("item", "\n").alias("listing")
-    return items.groupBy("vendor", "kind").agg(F.count("*").alias("n_items"), listing)
+    """The stored rows of ``dimension_items`` as one listing per vendor and kind."""
+    keys = ["vendor", "kind"]
+    counts = items.groupBy(*keys).agg(F.count("*").alias("n_items"))
+    return counts.join(sorted_listings(items, keys, "item", "\n"), keys)
 
 
 def file_metrics(
@@ -97,7 +101,7 @@ def file_metrics(
         status = F.coalesce(content_problem(), F.lit("ok"))
         profiles = materialize(profile_files(lines, settings).withColumn("status", status))
         kept = stamp_week_ending(lines, profiles.where(F.col("status") == "ok"), settings)
-        rows_out = summarize_matches(kept, products).select(
+        rows_out = count_matches(kept, products).select(
             *FILE_KEY, F.col("n_rows").alias("n_rows_out")
         )
         return profiles.select(*FILE_KEY, "status", "n_lines").join(rows_out, FILE_KEY, "left")

@@ -15,8 +15,9 @@ from tillfeed.functions.barcodes import (
     as_whole_number,
     tier_keys,
 )
-from tillfeed.functions.text import non_blank, or_empty, sorted_listing, stripped
+from tillfeed.functions.text import non_blank, or_empty, stripped
 from tillfeed.operators.joins import join_aggregate, join_null_safe, resolve_distinct
+from tillfeed.operators.listings import sorted_listings
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
 
@@ -97,18 +98,18 @@ def match_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     return resolve_distinct(cleaned, ["product_upc"], all_matches)
 
 
+def count_matches(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per file: its lines by winning tier, and its rows after matching."""
+    return _tier_counts(_matched_barcodes(lines, products))
+
+
 def summarize_matches(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Per file: its lines by winning tier, its rows after matching, and its unknown barcodes."""
-    counts = lines.groupBy(*FILE_KEY, non_blank("product_upc").alias("product_upc")).count()
-    matched = resolve_distinct(counts, ["product_upc"], lambda upcs: best_matches(upcs, products))
-    count, tier = F.col("count"), F.col("match_tier")
-    return matched.groupBy(*FILE_KEY).agg(
-        F.sum(count).alias("n_lines"),
-        F.sum(count * F.col("n_matches")).alias("n_rows"),
-        *(F.sum(F.when(tier == t, count).otherwise(0)).alias(f"n_tier{t}") for t in TIERS),
-        F.sum(F.when(tier.isNull(), count).otherwise(0)).alias("n_unmatched"),
-        sorted_listing(F.when(tier.isNull(), F.col("product_upc")), ",").alias("unmatched_upcs"),
-        F.bool_and(tier.isNotNull()).alias("strict_ok"),
+    """``count_matches``, with each file's unknown barcodes as one text."""
+    matched = materialize(_matched_barcodes(lines, products))
+    counts = _tier_counts(matched)
+    unknown = sorted_listings(matched.where(F.isnull("match_tier")), FILE_KEY, "product_upc", ",")
+    return counts.join(unknown, FILE_KEY, "left").select(
+        *counts.drop("strict_ok").columns, or_empty("listing").alias("unmatched_upcs"), "strict_ok"
     )
 
 
@@ -171,6 +172,22 @@ def repair_products(staged: DataFrame, rematched: DataFrame, order: str = "prod_
     return joined.withColumn("prod_id", F.coalesce("found_id", "prod_id")).select(*staged.columns)
 
 
+def _matched_barcodes(lines: DataFrame, products: DataFrame) -> DataFrame:
+    counts = lines.groupBy(*FILE_KEY, non_blank("product_upc").alias("product_upc")).count()
+    return resolve_distinct(counts, ["product_upc"], lambda upcs: best_matches(upcs, products))
+
+
+def _tier_counts(matched: DataFrame) -> DataFrame:
+    count, tier = F.col("count"), F.col("match_tier")
+    return matched.groupBy(*FILE_KEY).agg(
+        F.sum(count).alias("n_lines"),
+        F.sum(count * F.col("n_matches")).alias("n_rows"),
+        *(F.sum(F.when(tier == t, count).otherwise(0)).alias(f"n_tier{t}") for t in TIERS),
+        F.sum(F.when(tier.isNull(), count).otherwise(0)).alias("n_unmatched"),
+        F.bool_and(tier.isNotNull()).alias("strict_ok"),
+    )
+
+
 def _with_stale_key(staged: DataFrame) -> DataFrame:
     barcode = or_empty(stripped("product_upc"))
     return staged.withColumns({"stale_id": F.col("prod_id"), "barcode": barcode})

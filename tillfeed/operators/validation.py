@@ -9,7 +9,7 @@ from tillfeed.functions.paths import extension
 from tillfeed.operators.conform import BAD_DATE, BAD_SALES, content_problem, profile_files
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import MISSING_COLUMN, is_wide, only_lines
-from tillfeed.operators.matching import summarize_matches
+from tillfeed.operators.matching import count_matches
 from tillfeed.schemas import FILE_KEY
 from tillfeed.settings import LAYOUTS, Settings
 from tillfeed.sources.objects import DELIVERY_KEY
@@ -78,7 +78,7 @@ def judge_files(arrivals: DataFrame, extracted: DataFrame, settings: Settings) -
 
 def reject_unmatched(verdicts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Also reject the files that have a barcode without a product."""
-    summary = summarize_matches(of_accepted(lines, verdicts), products)
+    summary = count_matches(of_accepted(lines, verdicts), products)
     strict = summary.select(*FILE_KEY, "strict_ok")
     verdict = F.when(~F.col("strict_ok"), UNMATCHED_PRODUCTS).otherwise(F.col("verdict"))
     judged = verdicts.join(strict, FILE_KEY, "left").withColumn("verdict", verdict)
