@@ -124,6 +124,21 @@ def test_legacy_workbook_cells_of_every_kind():
     ]
 
 
+def test_legacy_workbook_truths_errors_and_numbers_without_exponents():
+    codes = [(1, 0), (0, 0), (7, 1), (42, 1)]
+    cells = [
+        *(xls.record(0x205, pack("<3HBB", 0, n, xls.PLAIN, *code)) for n, code in enumerate(codes)),
+        xls.record(0x06, pack("<3HBxB3xH8x", 1, 0, xls.PLAIN, 1, 1, 0xFFFF)),
+        xls.record(0x06, pack("<3HBxB3xH8x", 1, 1, xls.PLAIN, 2, 23, 0xFFFF)),
+        *(xls.record(0x203, pack("<3Hd", 2, n, 0, x)) for n, x in enumerate([5e-5, 1e16, -120.0])),
+    ]
+    assert list(legacy_rows(xls.legacy_workbook(b"".join(cells)))) == [
+        (0, ["TRUE", "FALSE", "#DIV/0!", "#N/A"]),
+        (1, ["TRUE", "#REF!"]),
+        (2, ["0.00005", "10000000000000000", "-120"]),
+    ]
+
+
 def test_legacy_workbook_over_many_sectors_and_with_1904_dates():
     rows = [[f"row {n}", "x" * 20] for n in range(200)]
     day = xls.record(0x203, pack("<3Hd", 200, 0, xls.BUILT_IN_DATE, 0))

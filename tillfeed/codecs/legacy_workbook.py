@@ -8,6 +8,7 @@ from __future__ import annotations
 import io
 from collections import defaultdict
 from collections.abc import Iterator
+from decimal import Decimal
 from struct import iter_unpack, pack, unpack, unpack_from
 
 from tillfeed.codecs.workbook import is_date_format, serial_date
@@ -19,11 +20,14 @@ _SMALL_STREAM_BYTES, _SMALL_SECTOR_BYTES = 4096, 64
 _BOF, _EOF, _CONTINUE, _PASSWORD = 0x809, 0x0A, 0x3C, 0x2F
 _DATE_1904, _FORMAT, _STYLE, _SHEET, _SHARED_STRINGS = 0x22, 0x41E, 0xE0, 0x85, 0xFC
 _SHARED_TEXT, _TEXT, _NUMBER, _SHORT_NUMBER, _SHORT_NUMBERS = 0xFD, 0x204, 0x203, 0x27E, 0xBD
-_FORMULA, _FORMULA_TEXT = 0x06, 0x207
+_FORMULA, _FORMULA_TEXT, _TRUTH_OR_ERROR = 0x06, 0x207, 0x205
+# How a sheet shows the codes of truth values and of errors.
+_TRUTHS = {0: "FALSE", 1: "TRUE"}
+_ERRORS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!"}
 
 
 def legacy_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
-    """Yield ``(row_idx, cells)`` like ``Workbook.rows``. Truth values and errors stay empty."""
+    """Yield ``(row_idx, cells)`` like ``Workbook.rows``. Numbers have no exponent."""
     stream = _workbook_stream(content)
     book = defaultdict(list)
     for kind, pieces in _records(stream, 0):
@@ -38,7 +42,7 @@ def legacy_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
     rows = defaultdict(dict)
     for row, column, style, value in _cells(_records(stream, sheets[0]), shared):
         if isinstance(value, float):
-            plain = repr(value).removesuffix(".0")
+            plain = f"{Decimal(repr(value)):f}".removesuffix(".0")
             value = serial_date(plain, from_1904) if is_date[style] else plain
         rows[row][column] = value
     for row, cells in sorted(rows.items()):
@@ -56,6 +60,10 @@ def _cells(records: Iterator[tuple[int, list[bytes]]], shared: list[str]) -> Ite
             yield *place, next(_strings([data[6:], *rest]))
         elif kind == _FORMULA and data[12:14] == b"\xff\xff":
             formula = place
+            if data[6] in (1, 2):
+                yield *place, (_TRUTHS if data[6] == 1 else _ERRORS).get(data[8], "#N/A")
+        elif kind == _TRUTH_OR_ERROR:
+            yield *place, (_ERRORS if data[7] else _TRUTHS).get(data[6], "#N/A")
         elif kind == _FORMULA_TEXT:
             yield *formula, next(_strings([data, *rest]))
         elif kind in (_NUMBER, _FORMULA):
@@ -126,7 +134,10 @@ def _workbook_stream(content: bytes) -> bytes:
         small_table = _integers(_sectors(body, size, _chain(table, small_table_start)))
         body = _sectors(body, size, _chain(table, root[1]))
         size, table = _SMALL_SECTOR_BYTES, small_table
-    return _sectors(body, size, _chain(table, start))[:length]
+    stream = _sectors(body, size, _chain(table, start))
+    if len(stream) < length:
+        raise ValueError("the workbook is cut off")
+    return stream[:length]
 
 
 def _chain(table: list[int], sector: int) -> list[int]:
