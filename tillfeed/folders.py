@@ -5,6 +5,8 @@ They go through Hadoop's file system, so they work on every store that Spark its
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,15 @@ class Folder:
     def make(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Make this path a small text file."""
+        with closing(self._fs.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. If an earlier try broke off, move the entries that it did not."""
         if target.exists():

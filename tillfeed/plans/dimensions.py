@@ -54,7 +54,7 @@ def add_locations(batch: Batch, star: Star, locations: Rows) -> DataFrame:
         partial(batch.append, NEW_STORE_ALERTS, locations),
         *(partial(star.adopt, batch, table) for table in GEOGRAPHY_TABLES),
     )
-    if not added.isEmpty():
+    if batch.total(NEW_STORE_ALERTS):
         parents = {table: places.added_areas(added, area) for area, table in AREA_TABLES.items()}
         parents[DIM_CITY] = places.added_cities(added)
         concurrently(batch.spark, *(partial(star.grow, batch, *new) for new in parents.items()))
@@ -77,6 +77,6 @@ def add_products(batch: Batch, star: Star, products: Rows) -> DataFrame:
         partial(batch.append, NEW_PRODUCT_ALERTS, products),
         partial(star.adopt, batch, DIM_PRODUCT),
     )
-    if not added.isEmpty():
+    if batch.total(NEW_PRODUCT_ALERTS):
         star.grow(batch, DIM_PRODUCT, added)
     return added

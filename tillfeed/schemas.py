@@ -14,6 +14,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # Files are sorted by these columns, so that filters on them skip most of each file.
     sort_by: tuple[str, ...] = ()
+    # Counts and sums, as ``aggregate AS name``, that each write records besides its number of rows.
+    totals: tuple[str, ...] = ()
 
     @property
     def folder(self) -> str:

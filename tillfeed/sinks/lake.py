@@ -4,27 +4,33 @@ A batch is written to a draft folder, moved into its table, and then marked as c
 marker counts, so ``Lake.read`` sees all of a batch or nothing, also on an object store, where a
 move can break off. The next run finishes such a move, and a committed batch is never rewritten.
 That makes replays and restarts safe without deleting anything. It needs one writer at a time.
+
+A correction publishes a batch again, in a numbered lake under ``revisions``, which then counts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfeed.folders import Folder
 from tillfeed.schemas import BATCH_ID, Table
 from tillfeed.scratch import fresh_folder, materialize, scratch_scope
+from tillfeed.sinks import totals
 
 # The batch that holds a table's starting rows. It sorts before every flow's batches.
 START = "0-start"
 # The folders in which a lake keeps track of its work.
 DRAFTS, COMMITS, FINISHED, CHECKPOINTS = "_drafts", "_commits", "_finished", "_checkpoints"
+TOTALS, REVISIONS = "batch_totals", "revisions"
 
-Rows = DataFrame | Callable[[], DataFrame]
+Rows = DataFrame | Callable[[], DataFrame | Iterable[DataFrame]]
 
 
 class Lake:
@@ -47,16 +53,35 @@ class Lake:
 
     def read(self, table: Table, batch_ids: list[str] | None = None) -> DataFrame:
         """The rows published so far, or those of some batches, with their ``batch_id``."""
-        root = self.path(table.folder)
-        if batch_ids is None:
-            batch_ids = self.batch_ids(table.folder)
-        paths = [Batch(self, batch_id).path(table.folder) for batch_id in batch_ids]
-        if not paths:
+        left = self.batch_ids(table.folder) if batch_ids is None else batch_ids
+        if not left:
             types = {**table.types, BATCH_ID: "string"}
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(f"{table.ddl}, {BATCH_ID} string")
-        return reader.option("basePath", root).parquet(*paths)
+        homes = dict.fromkeys(left, self)
+        for revision in self.revisions(table):
+            homes.update(dict.fromkeys(homes.keys() & revision.batch_ids(table.folder), revision))
+        parts = (
+            self.spark.read.schema(f"{table.ddl}, {BATCH_ID} string")
+            .option("basePath", lake.path(table.folder))
+            .parquet(*(Batch(lake, b).path(table.folder) for b in left if homes[b] is lake))
+            for lake in dict.fromkeys(homes.values())
+        )
+        return reduce(DataFrame.union, parts)
+
+    def revisions(self, table: Table) -> list[Lake]:
+        """The lakes that hold the first, second and later corrections of the table's batches."""
+        folder = self.path(f"{REVISIONS}/{table.name}")
+        return [Lake(self.spark, f"{folder}/{name}") for name in Folder(self.spark, folder).names()]
+
+    def totals(self, *tables: Table) -> DataFrame:
+        """One row per published batch of the tables and total that its first write recorded."""
+        paths = [
+            Batch(self, batch_id).totals_path(table)
+            for table in tables
+            for batch_id in self.batch_ids(table.folder)
+        ]
+        return self.spark.read.schema(totals.TOTALS_DDL).json(paths)
 
     def pending(self, source: str, target: str) -> list[Batch]:
         """The batches in folder ``source`` but not yet in ``target``, whichever job made them."""
@@ -127,20 +152,45 @@ class Batch:
     def append(self, table: Table, rows: Rows) -> DataFrame:
         """Add the table's columns of ``rows``, once, and return the batch as it is stored.
 
-        Pass a function where building the rows already runs jobs, and a replay skips those too.
+        Pass a function where building the rows already runs jobs, and a replay skips those too. It
+        may give the rows in several parts, each of which is written before the next is asked for.
         """
 
         def write(path: str) -> None:
-            casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
-            typed = (rows() if callable(rows) else rows).selectExpr(*casts)
-            if table.partition_by:
-                typed = typed.hint("rebalance", *table.partition_by)
-            if table.sort_by:
-                typed = typed.sortWithinPartitions(*table.sort_by)
-            typed.write.partitionBy(*table.partition_by).parquet(path)
+            built = rows() if callable(rows) else rows
+            parts = [built] if isinstance(built, DataFrame) else built
+            written = totals.write_with_totals((_laid_out(p, table) for p in parts), table, path)
+            file = Folder(self.spark, self.totals_path(table))
+            totals.record_totals(file, table, self.id, written)
 
         self.publish(table.folder, write)
         return self.read(table)
 
+    def totals_path(self, table: Table) -> str:
+        return self.lake.path(f"{TOTALS}/{table.name}.{self.id}.json")
+
+    def total(self, table: Table, name: str = totals.N_ROWS) -> Decimal:
+        """A total of the rows that this batch has appended, which takes no Spark job."""
+        return totals.recorded_totals(Folder(self.spark, self.totals_path(table)))[name]
+
+    def revise(self, table: Table, rows: DataFrame) -> None:
+        """Publish rows that stand for this batch's from now on. The earlier files stay."""
+        number = len(self._versions(table))
+        lake = Lake(self.spark, self.lake.path(f"{REVISIONS}/{table.name}/{number:05d}"))
+        Batch(lake, self.id).append(table, rows)
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path(table.folder))
+        latest = self._versions(table)[-1]
+        return self.spark.read.schema(table.ddl).parquet(latest.path(table.folder))
+
+    def _versions(self, table: Table) -> list[Batch]:
+        revised = (Batch(lake, self.id) for lake in self.lake.revisions(table))
+        return [self, *(batch for batch in revised if batch.holds(table.folder))]
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items())
+    typed = rows.selectExpr(*casts)
+    if table.partition_by:
+        typed = typed.hint("rebalance", *table.partition_by)
+    return typed.sortWithinPartitions(*table.sort_by) if table.sort_by else typed

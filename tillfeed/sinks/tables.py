@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from tillfeed.schemas import (
+    DIM_LOCATION,
     DIM_PRODUCT,
     FACT_POS,
     FILE_KEY,
     PLACE_COLUMNS,
     SALE_DDL,
     STAGED_ROWS,
+    UNKNOWN_PRODUCT,
     Table,
     strings,
 )
@@ -35,6 +37,13 @@ _MESSAGE = (
     "n_attachments int, scores array<struct<vendor:string,score:int>>"
 )
 _TOTALS = "trans_qty decimal(28,2), total_sales decimal(28,4)"
+_SALES_TOTALS = (
+    "count_if(loc_id IS NULL) AS n_unlocated",
+    f"count_if(prod_id = {UNKNOWN_PRODUCT}) AS n_unknown_product",
+    "sum(trans_qty) AS trans_qty",
+    "sum(total_sales) AS total_sales",
+)
+_LANDING_TOTALS = ("count(path) AS n_landed", "count(landing_error) AS n_failed")
 
 # Mail and reports.
 MAIL_OUTCOMES = Table(
@@ -45,6 +54,7 @@ MAIL_JOURNAL = Table(
     "mail_journal",
     f"{MAIL_OUTCOMES.ddl}, {_MESSAGE}, decode_error string, "
     f"position int, file_name string, wanted boolean, {_STORED}, landing_error string",
+    totals=_LANDING_TOTALS,
 )
 REPORT_REQUESTS = Table(
     "report_requests", "object_id bigint, modified_at timestamp_ntz, report_name string"
@@ -60,9 +70,14 @@ RUN_FILES = Table(
     "run_files",
     f"run_id bigint, member_no int, status string, file_name string, {_STORED}, "
     "landing_error string",
+    totals=_LANDING_TOTALS,
+)
+FINISHED_RUNS = Table(
+    "finished_runs", "run_id bigint, run_name string, status string, ended_at timestamp_ntz"
 )
-CHOSEN_RUNS = Table("chosen_runs", f"{REPORT_REQUESTS.ddl}, attempt int, run_id bigint")
-FETCHED_REPORTS = Table("fetched_reports", f"{REPORT_REQUESTS.ddl}, attempt int, {RUN_FILES.ddl}")
+_ATTEMPT = f"{REPORT_REQUESTS.ddl}, attempt int, ended_at timestamp_ntz"
+CHOSEN_RUNS = Table("chosen_runs", f"{_ATTEMPT}, run_id bigint")
+FETCHED_REPORTS = Table("fetched_reports", f"{_ATTEMPT}, {RUN_FILES.ddl}")
 LANDED_FILES = Table(
     "landed_files",
     f"{_FILE}, object_id bigint, position int, file_name string, modified_at timestamp_ntz, "
@@ -75,6 +90,12 @@ FILE_LEDGER = Table(
     "file_ledger",
     f"{_ARRIVAL}, verdict string, n_lines bigint, n_kept bigint, latest_at timestamp_ntz, "
     "week_ending date, detail string",
+    totals=(
+        "count_if(verdict = 'accepted') AS n_accepted",
+        "count_if(is_repeat) AS n_repeats",
+        "sum(size_bytes) AS size_bytes",
+        "sum(n_lines) AS n_lines",
+    ),
 )
 QUARANTINE = Table(
     "quarantine", f"{_FILE}, file_name string, reason string, detail string, content binary"
@@ -98,6 +119,7 @@ CANONICAL_ROWS = Table(
     "canonical_rows",
     f"{_FILE}, batch_label string, base_name string, row_idx bigint, col_idx int, {SALE_DDL}, "
     "match_tier int",
+    totals=("count_if(match_tier IS NULL) AS n_unmatched",),
 )
 CANONICAL_FILES = Table("canonical_files", f"{_FILE}, batch_label string, path string")
 BACKFILLED_ROWS = Table(
@@ -146,10 +168,13 @@ AUDIT = Table(
     "loc_id bigint, prod_id bigint, store_code string, city_id bigint, state_id bigint, "
     "county_id bigint, address string, keys_used string, product_upc string, trans_date date, "
     f"trans_qty decimal(18,2), total_sales decimal(18,4), {_FILE}",
+    totals=_SALES_TOTALS,
 )
 AUDIT_COLUMNS = [name for name in AUDIT.columns if name not in FILE_KEY]
-GEOGRAPHY_AUDIT = Table("audit_pos_by_geography", AUDIT.ddl)
-LOADED_FACTS = Table(FACT_POS.name, f"{FACT_POS.ddl}, {_FILE}", sort_by=("trans_date",))
+GEOGRAPHY_AUDIT = Table("audit_pos_by_geography", AUDIT.ddl, totals=_SALES_TOTALS)
+LOADED_FACTS = Table(
+    FACT_POS.name, f"{FACT_POS.ddl}, {_FILE}", sort_by=("trans_date",), totals=_SALES_TOTALS
+)
 REPLAYED_FILES = Table(
     "replayed_files",
     f"{_FILE}, turn bigint, reason string, latest_at timestamp_ntz, week_ending date",
@@ -160,6 +185,19 @@ REPLAY_LEDGER = Table(
     f"n_unlocated bigint, n_unknown_product bigint, {_TOTALS}",
 )
 
+# Corrections. Each batch of the merged tables is a whole star.
+KEPT_IDS = Table("kept_ids", "kind string, old_id bigint, kept_id bigint")
+MERGED_PRODUCTS = Table("merged_dim_product", DIM_PRODUCT.ddl)
+MERGED_LOCATIONS = Table("merged_dim_location", DIM_LOCATION.ddl)
+MERGED_FACTS = Table("merged_fact_pos", FACT_POS.ddl, sort_by=("trans_date",), totals=_SALES_TOTALS)
+MERGES = Table(
+    "merges",
+    "kind string, kept_id bigint, name string, code string, n_members bigint, n_facts bigint, "
+    f"n_moved bigint, {_TOTALS}",
+)
+WITHDRAWN_FILES = Table("withdrawn_files", _FILE)
+WITHDRAWN_FACTS = Table("withdrawn_facts", LOADED_FACTS.ddl, totals=_SALES_TOTALS)
+
 # Tables kept current through ``sinks.keyed``.
 WEEKLY_FACTS = Table(
     "weekly_facts",
