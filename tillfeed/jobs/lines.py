@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.operators import conform, matching, weeks
 from tillfeed.operators.alerts import file_metrics
+from tillfeed.operators.layouts import is_wide
 from tillfeed.operators.stores import Geography
 from tillfeed.schemas import DIM_BRAND, DIM_LOCATION, DIM_PRODUCT, FACT_POS, FEED_LINES, FILE_KEY
 from tillfeed.scratch import materialize
@@ -76,9 +77,11 @@ def select_new_weeks(spark: SparkSession, data_dir: str, **options: Any) -> Data
     """Decide which wide files bring a week that is not loaded yet."""
     inputs = Inputs(spark, data_dir)
     settings = inputs.settings(**options)
-    taken = weeks.taken_weeks(_loaded_weeks(inputs, settings, settings.recent_weeks))
-    profiles = conform.profile_files(inputs.read(FEED_LINES), settings)
-    return weeks.decide_weeks(profiles.where(~F.col(conform.BAD_DATE)), taken, settings)
+    profiles = conform.profile_files(inputs.read(FEED_LINES).where(is_wide(settings)), settings)
+    dated = profiles.where(~F.col(conform.BAD_DATE)).select(*FILE_KEY, "week_ending", "n_kept")
+    dated = materialize(dated)
+    loaded = weeks.blocking_weeks(dated, inputs.read(FACT_POS), inputs.read(DIM_LOCATION), settings)
+    return weeks.decide_weeks(dated, weeks.taken_weeks(loaded), settings)
 
 
 def backfill_wide_weeks(

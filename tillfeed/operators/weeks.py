@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.constants import constant
 from tillfeed.functions.dates import nearest_saturday
 from tillfeed.functions.text import non_blank
 from tillfeed.operators.conform import read_measures, with_sold_at
+from tillfeed.operators.fact_dates import chain_dates
 from tillfeed.operators.joins import join_aggregate
 from tillfeed.operators.layouts import is_wide
 from tillfeed.schemas import FILE_KEY
@@ -24,30 +27,43 @@ _LABEL_KEY = [*FILE_KEY, "trans_date"]
 
 
 def loaded_weeks(
-    facts: DataFrame, locations: DataFrame, settings: Settings, latest: int | None
+    facts: DataFrame,
+    locations: DataFrame,
+    settings: Settings,
+    latest: int | None,
+    first_day: int | None = None,
 ) -> DataFrame:
-    """The ``latest`` fact dates of each vendor's chain, or all, with 1 as the newest's recency."""
+    """The ``latest`` fact dates of each vendor's chain, or all, with 1 as the newest's recency.
+
+    Dates before ``first_day``, counted from 1970, are left out.
+    """
     vendors: dict[str, list[str]] = {}
     for feed in settings.feeds:
         if feed.chain is not None:
             vendors.setdefault(feed.chain.upper(), []).append(feed.vendor)
     chain = F.col("chain")
     stores = locations.select("loc_id", F.upper("loc_name").alias("chain"))
-    newest_first = Window.partitionBy("chain").orderBy(F.desc("trans_date"))
-    weeks = (
-        facts.select("loc_id", "trans_date")
-        .distinct()
-        .join(stores.where(chain.isin(list(vendors))), "loc_id")
-        .select("chain", "trans_date")
-        .distinct()
-        .withColumn("recency", F.row_number().over(newest_first))
-    )
-    if latest is not None:
-        weeks = weeks.where(F.col("recency") <= latest)
+    weeks = chain_dates(facts, stores.where(chain.isin(list(vendors))), latest, first_day)
     vendor = F.explode(constant(vendors, "map<string,array<string>>")[chain])
     return weeks.select(vendor.alias("vendor"), "chain", "trans_date", "recency")
 
 
+def blocking_weeks(
+    profiles: DataFrame, facts: DataFrame, locations: DataFrame, settings: Settings
+) -> DataFrame:
+    """The recently ``loaded_weeks`` that could block a wide file among the stored ``profiles``.
+
+    Whether a week is among its chain's latest depends on later dates only. So no facts are read
+    from before the files' earliest week, and none at all without a wide file.
+    """
+    offered = profiles.where(is_wide(settings))
+    vendors, first_day = offered.agg(
+        F.collect_set("vendor"), F.unix_date(F.min("week_ending"))
+    ).first()
+    theirs = replace(settings, feeds=tuple(f for f in settings.feeds if f.vendor in vendors))
+    return loaded_weeks(facts, locations, theirs, settings.recent_weeks, first_day)
+
+
 def taken_weeks(loaded: DataFrame, *claimed: DataFrame) -> DataFrame:
     """``(vendor, week_ending)`` for ``loaded_weeks`` and for weeks that earlier batches claimed."""
     taken = loaded.select("vendor", F.col("trans_date").alias("week_ending"))
