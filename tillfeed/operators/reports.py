@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfeed.functions.notices import extract_report_name, is_notice
 from tillfeed.functions.text import stripped
 from tillfeed.operators.joins import containment_pairs, greatest_so_far, join_aggregate
+from tillfeed.scratch import materialize, measured
 
 COMPLETE = "run complete"
 NO_RUN = "no_run"
 LANDING_FAILED = "landing_failed"
 
+_REQUEST = ("object_id", "modified_at", "report_name")
+
 
 def find_notices(messages: DataFrame, notifier: str) -> DataFrame:
     """The portal's messages, each with the ``report_name`` that it announces, or null."""
@@ -47,7 +50,7 @@ def latest_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def choose_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the ``run_id`` that each notice meant: its report's last run to finish by then."""
+    """Add ``run_id`` and ``ended_at`` of each notice's run: its report's last to finish by then."""
     probes = requests.withColumns({"key": F.lower("report_name"), "at": F.col("modified_at")})
     ended = _finished(runs).dropna(subset="ended_at")
     events = (
@@ -60,7 +63,7 @@ def choose_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     chosen = probes.join(greatest_so_far(probes, events), ["key", "at"], "left")
-    return chosen.select(*requests.columns, "value.run_id")
+    return chosen.select(*requests.columns, "value.run_id", "value.ended_at")
 
 
 def latest_answers(fetched: DataFrame) -> DataFrame:
@@ -69,24 +72,39 @@ def latest_answers(fetched: DataFrame) -> DataFrame:
     return fetched.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
-def answered_requests(fetched: DataFrame) -> DataFrame:
-    """Each earlier request with the number of its next ``attempt``, and the run it was ``met_by``.
-
-    That is null if it found no run or lacks a file.
-    """
-    again = (F.col("attempt") + 1).alias("attempt")
-    met_by = F.when(F.bool_and(F.col("status") != LANDING_FAILED), F.max("run_id"))
-    requests = latest_answers(fetched).groupBy("object_id", "modified_at", "report_name", again)
-    return requests.agg(met_by.alias("met_by"))
+def newly_finished(runs: DataFrame, known: DataFrame) -> DataFrame:
+    """The finished runs that ``known`` lacks, be they new or listed before as still running."""
+    finished = runs.where(_is_finished()).dropna(subset=["run_name", "ended_at"])
+    unknown = finished.join(known, ["run_id", "run_name", "ended_at"], "left_anti")
+    return unknown.select("run_id", "run_name", "status", "ended_at")
 
 
-def due_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """The new requests and those that were not ``met_by`` the run they mean, with its ``run_id``.
+def reopened_requests(fetched: DataFrame, new_runs: DataFrame) -> DataFrame:
+    """The answered requests that need another ``attempt``, each with the run to fetch now.
 
-    A recurring report always has an older run, which meets a notice until the right one is listed.
+    That is the same run if one of its files could not be written, or else one of ``new_runs`` that
+    suits the request better. A recurring report always has an older run, which meets a notice until
+    the right one is listed. Only notices that came after a new run had ended are compared.
     """
-    is_unmet = F.col("run_id").isNotNull() & ~F.col("run_id").eqNullSafe(F.col("met_by"))
-    return choose_runs(requests, runs).where((F.col("attempt") == 1) | is_unmet)
+    run = F.struct("ended_at", "run_id")
+    offers = fetched.where(F.col("status") == LANDING_FAILED).select("object_id", run.alias("run"))
+    new_runs, totals = measured(new_runs, first_end=F.min("ended_at").cast("string"))
+    if totals["first_end"] is not None:
+        is_later = F.col("modified_at") >= F.lit(totals["first_end"]).cast("timestamp_ntz")
+        waiting = fetched.where(is_later).select(*_REQUEST).distinct()
+        met = choose_runs(materialize(waiting), new_runs).dropna(subset="run_id")
+        offers = offers.union(met.select("object_id", run))
+    offers = materialize(offers.groupBy("object_id").agg(F.max("run").alias("offer")))
+
+    attempts = latest_answers(fetched.join(offers, "object_id")).groupBy(*_REQUEST, "offer")
+    last = attempts.agg(
+        (F.max("attempt") + 1).alias("attempt"),
+        F.max(run).alias("run"),
+        F.bool_or(F.col("status") == LANDING_FAILED).alias("failed"),
+    )
+    best = F.greatest("offer", "run")
+    is_due = F.col("failed") | ~best.run_id.eqNullSafe(F.col("run.run_id"))
+    return last.where(is_due).withColumn("run", best).select(*_REQUEST, "attempt", "run.*")
 
 
 def best_outcomes(run_files: DataFrame) -> DataFrame:
@@ -99,6 +117,10 @@ def best_outcomes(run_files: DataFrame) -> DataFrame:
 
 def _finished(runs: DataFrame) -> DataFrame:
     """Finished runs. A run belongs to every report whose name is inside its lower-cased name."""
-    return runs.where(F.lower(stripped("status")) == COMPLETE).select(
+    return runs.where(_is_finished()).select(
         "run_id", "run_name", "ended_at", F.lower("run_name").alias("text")
     )
+
+
+def _is_finished() -> Column:
+    return F.lower(stripped("status")) == COMPLETE

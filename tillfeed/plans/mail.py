@@ -9,7 +9,7 @@ from tillfeed.operators import reports, routing
 from tillfeed.operators.alerts import mail_events
 from tillfeed.operators.keys import with_ordered_ids
 from tillfeed.parallel import concurrently
-from tillfeed.scratch import materialize
+from tillfeed.scratch import materialize, measured
 from tillfeed.settings import Settings
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Batch, Lake
@@ -65,7 +65,7 @@ def land_runs(batch: Batch, wanted: DataFrame, runs: DataFrame, vendor: str) ->
     """Unpack the downloads of the ``wanted`` run ids, and land their files under ``vendor``."""
 
     def landed() -> DataFrame:
-        chosen = with_payloads(wanted.select("run_id").dropna().distinct(), runs, "run_id")
+        chosen = with_payloads(wanted.select("run_id"), runs, "run_id")
         members = expand_archives(chosen).withColumn("vendor", F.lit(vendor))
         label = F.concat(F.lit("run-"), F.col("run_id").cast("string"))
         status = F.nvl2("landing_error", F.lit(reports.LANDING_FAILED), "status")
@@ -90,16 +90,21 @@ def fetch_reports(batch: Batch, requests: DataFrame, runs: DataFrame, vendor: st
     """Land the run that each request means, and publish its files or why there are none.
 
     Earlier requests are answered again if a write failed, or if the run that they mean was listed
-    only after their notice. A batch unpacks a run once, however many requests choose it.
+    only after their notice. So new requests meet all runs, and earlier ones just the runs that have
+    finished since. A batch unpacks a run once, however many requests choose it.
     """
+    lake = batch.lake
 
     def choices() -> DataFrame:
-        asked = requests.withColumns({"attempt": F.lit(1), "met_by": F.lit(None).cast("bigint")})
-        if batch.lake.has(tables.FETCHED_REPORTS):
-            earlier = batch.lake.read(tables.FETCHED_REPORTS)
-            new = asked.join(earlier, "object_id", "left_anti")
-            asked = materialize(new.unionByName(reports.answered_requests(earlier)))
-        return reports.due_requests(asked, runs)
+        known = lake.read(tables.FINISHED_RUNS)
+        batch.append(tables.FINISHED_RUNS, reports.newly_finished(runs, known))
+        asked = requests.withColumn("attempt", F.lit(1))
+        if not lake.has(tables.FETCHED_REPORTS):
+            return reports.choose_runs(asked, runs)
+        earlier = lake.recall(tables.FETCHED_REPORTS, asked, ["object_id"])
+        new, totals = measured(asked.join(earlier, "object_id", "left_anti"), n=F.count("*"))
+        reopened = reports.reopened_requests(lake.read(tables.FETCHED_REPORTS), _new_runs(lake))
+        return reopened.unionByName(reports.choose_runs(new, runs)) if totals["n"] else reopened
 
     def fetched() -> DataFrame:
         chosen = batch.append(tables.CHOSEN_RUNS, choices)
@@ -113,9 +118,11 @@ def unfinished_objects(lake: Lake, objects: DataFrame, runs: DataFrame) -> DataF
     """The messages with an attachment still to land, or None if no report is due either."""
     journal = lake.read(tables.MAIL_JOURNAL)
     failed = journal.dropna(subset="landing_error").select("object_id").distinct()
-    due = materialize(routing.unfinished_mail(failed, journal).select("object_id"))
-    answered = reports.answered_requests(lake.read(tables.FETCHED_REPORTS))
-    if due.isEmpty() and reports.due_requests(materialize(answered), runs).isEmpty():
+    due = routing.unfinished_mail(failed, journal).select("object_id")
+    due, totals = measured(due, n=F.count("*"))
+    new_runs = reports.newly_finished(runs, lake.read(tables.FINISHED_RUNS)).union(_new_runs(lake))
+    reopened = reports.reopened_requests(lake.read(tables.FETCHED_REPORTS), new_runs)
+    if not totals["n"] and reopened.isEmpty():
         return None
     return with_payloads(due, objects, "object_id")
 
@@ -152,5 +159,12 @@ def _unfinished(lake: Lake, objects: DataFrame) -> DataFrame:
     return with_payloads(materialize(due), mail, "object_id")
 
 
+def _new_runs(lake: Lake) -> DataFrame:
+    """The recorded runs that have not met the answered requests yet."""
+    pending = lake.pending(tables.FINISHED_RUNS.folder, tables.FETCHED_REPORTS.folder)
+    runs = lake.read(tables.FINISHED_RUNS, [batch.id for batch in pending])
+    return runs.select(*tables.FINISHED_RUNS.columns)
+
+
 def _landing_root(batch: Batch) -> str:
     return batch.lake.path(tables.LANDING_FOLDER)
