@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import posixpath
 import re
 import uuid
@@ -12,6 +13,7 @@ from functools import cached_property
 from pyarrow import fs
 
 _MAX_NAME_BYTES = 255
+_BUFFER_BYTES = 1 << 18
 _DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
 
 
@@ -45,6 +47,15 @@ class FileStore:
                 modified = entry.mtime_ns // 1000 if entry.is_file else None
                 yield posixpath.join(folder, entry.base_name), modified
 
+    def has(self, path: str) -> bool:
+        system, root = self._location
+        return system.get_file_info(posixpath.join(root, path)).is_file
+
+    def open(self, path: str) -> io.BufferedReader:
+        """A file for reading any part of it."""
+        system, root = self._location
+        return io.BufferedReader(system.open_input_file(posixpath.join(root, path)), _BUFFER_BYTES)
+
     def read(self, path: str) -> bytes:
         system, root = self._location
         with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:

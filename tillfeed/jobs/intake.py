@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfeed.plans.intake import store_objects
 from tillfeed.schemas import STORED_OBJECTS
 from tillfeed.sinks.lake import Lake
+from tillfeed.sources.folder import list_folder
 from tillfeed.streaming.ingest import start_intake
 
 
@@ -18,7 +19,7 @@ def import_folder(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Take a folder's new and changed files into the object store, and return the store."""
     lake = Lake(spark, out_dir)
     with lake.next_batch("intake") as batch:
-        store_objects(batch, folder)
+        store_objects(batch, list_folder(spark, str(folder)), str(folder))
     return lake.read(STORED_OBJECTS).select(*STORED_OBJECTS.columns)
 
 

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tillfeed.operators.keys import with_ordered_ids
 from tillfeed.schemas import STORED_OBJECTS
+from tillfeed.scratch import measured
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.landing import fetch_files
-from tillfeed.sources.folder import list_folder
 
 _VERSION = ["modified_at", "object_key"]
 
 
-def store_objects(batch: Batch, folder: str) -> None:
-    """Append a folder's new files, if it has any, numbered from the oldest on.
+def store_objects(batch: Batch, listed: DataFrame, folder: str) -> None:
+    """Append the ``listed`` files of a folder that the store lacks, numbered from the oldest on.
 
     This packs many small files into few large ones, and only new ones are opened. A file that has
     changed since the last run is stored again, as a new version.
     """
     if batch.holds(STORED_OBJECTS.folder):
         return
+    listed, totals = measured(listed, oldest=F.min("modified_at").cast("string"))
     stored = batch.lake.read(STORED_OBJECTS)
-    unseen = list_folder(batch.spark, str(folder)).join(stored, _VERSION, "left_anti")
-    numbered = with_ordered_ids(unseen, _VERSION, stored, "object_id")
-    if not numbered.isEmpty():
-        batch.append(STORED_OBJECTS, fetch_files(numbered, str(folder)))
+    since = stored.where(F.col("modified_at") >= F.lit(totals["oldest"]).cast("timestamp_ntz"))
+    unseen, totals = measured(listed.join(since, _VERSION, "left_anti"), n=F.count("*"))
+    if totals["n"]:
+        numbered = with_ordered_ids(unseen, _VERSION, stored, "object_id")
+        batch.append(STORED_OBJECTS, fetch_files(numbered, folder, totals["n"]))

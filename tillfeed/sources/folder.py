@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.codecs.batches import expand_rows
+from tillfeed.codecs.folder_stream import FolderSource
+from tillfeed.folders import Folder
 from tillfeed.functions.dates import in_utc
 from tillfeed.functions.paths import encode_key
-from tillfeed.scratch import materialize
+from tillfeed.scratch import measured
+from tillfeed.session import set_defaults
 from tillfeed.sinks.lake import CHECKPOINTS, COMMITS, DRAFTS, FINISHED
 from tillfeed.sinks.landing import file_store
 
+_OWN_FOLDERS = (DRAFTS, COMMITS, FINISHED, CHECKPOINTS)
+# Otherwise a run that is to work off the backlog would end after replaying a batch that broke off.
+_WHOLE_BACKLOG = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
+
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` as ``(path, object_key, modified_at)``, without reading it.
@@ -23,15 +30,31 @@ def list_folder(spark: SparkSession, root: str) -> DataFrame:
     level at a time. Only what this library writes to keep track of its own work is left out.
     """
     store, levels = file_store(spark, root), []
-    folders = spark.range(1).select(F.lit("").alias("path"))
-    while count := folders.count():
+    folders, count = spark.range(1).select(F.lit("").alias("path")), 1
+    is_folder = F.col("micros").isNull() & ~F.col("path").isin(*_OWN_FOLDERS)
+    while count:
         dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
         entries = expand_rows(dealt, store.entries, ["path"], "path string, micros long")
-        entries = materialize(entries)
+        entries, totals = measured(entries, n_folders=F.count_if(is_folder))
         levels.append(entries.dropna())
-        is_own = F.col("path").isin(DRAFTS, COMMITS, FINISHED, CHECKPOINTS)
-        folders = entries.where(F.col("micros").isNull() & ~is_own).select("path")
-    return reduce(DataFrame.unionByName, levels).select(
+        folders, count = entries.where(is_folder).select("path"), totals["n_folders"]
+    return _as_objects(reduce(DataFrame.unionByName, levels))
+
+
+def stream_folder(spark: SparkSession, root: str, log: str) -> DataFrame:
+    """The rows of ``list_folder`` as a stream that has each version of a file once.
+
+    The folder ``log`` holds what the offsets stand for, so it belongs with the checkpoint.
+    """
+    set_defaults(spark, _WHOLE_BACKLOG)
+    spark.dataSource.register(FolderSource)
+    places = {"folder": Folder(spark, root).uri(), "log": Folder(spark, log).uri()}
+    reader = spark.readStream.format(FolderSource.name())
+    return _as_objects(reader.options(**places, skip=",".join(_OWN_FOLDERS)).load())
+
+
+def _as_objects(files: DataFrame) -> DataFrame:
+    return files.select(
         "path",
         encode_key(F.col("path")).alias("object_key"),
         in_utc(F.timestamp_micros("micros")).alias("modified_at"),

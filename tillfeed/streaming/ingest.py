@@ -15,9 +15,10 @@ from tillfeed.operators.stores import Geography, store_mentions
 from tillfeed.plans import dimensions, end_to_end, feeds, intake, mail, staging, warehouse
 from tillfeed.schemas import REPORT_RUNS, Table
 from tillfeed.settings import Settings
-from tillfeed.sinks.lake import Batch, Lake
+from tillfeed.sinks.lake import CHECKPOINTS, Batch, Lake
 from tillfeed.sinks.star import Star
 from tillfeed.sinks.tables import STAGING_CHANGES
+from tillfeed.sources.folder import stream_folder
 from tillfeed.sources.objects import (
     CANONICAL_PREFIX,
     LANDING_PREFIX,
@@ -31,16 +32,13 @@ WAREHOUSE_INTERVAL = "2 minutes"
 
 
 def start_intake(folder: str, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append a folder's new and changed files to the object store.
+    """Append a folder's new and changed files to the object store. Nothing else makes a batch."""
 
-    Spark's file stream would pass over some of them, so the stream only sets the pace of listings.
-    """
-
-    def flow(batch: Batch, _: DataFrame) -> None:
-        intake.store_objects(batch, folder)
+    def flow(batch: Batch, arrived: DataFrame) -> None:
+        intake.store_objects(batch, arrived, str(folder))
 
-    ticks = lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_flow(ticks, lake, "intake_stream", flow, every)
+    files = stream_folder(lake.spark, str(folder), lake.path(f"{CHECKPOINTS}/folder_stream/files"))
+    return start_flow(files, lake, "folder_stream", flow, every)
 
 
 def start_mail_routing(
