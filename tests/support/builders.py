@@ -131,3 +131,11 @@ def mail_bytes(
     for file_name, content in attachments:
         message.add_attachment(content, "application", "octet-stream", filename=file_name)
     return message.as_bytes()
+
+
+def spoil_pages(folder: Path) -> None:
+    """Overwrite all but the footers of a folder's Parquet files, so that reading rows fails."""
+    for path in folder.rglob("*.parquet"):
+        content = path.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        path.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])

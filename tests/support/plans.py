@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from threading import Lock
@@ -36,3 +37,16 @@ def recorded_writes(spark: SparkSession, plans: list[str], mode: str = "simple")
             yield
     finally:
         spark.conf.unset(_BROADCAST_LIMIT)
+
+
+@contextmanager
+def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds the ids of the block's Spark jobs once it has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -13,7 +13,7 @@ from tillfeed.jobs import dimensions, dimensions_sql, streams, streams_sql
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 
-MODULES = "mail files lines dimensions warehouse streams quality sales models".split()
+MODULES = "mail files lines dimensions warehouse corrections streams quality sales models".split()
 
 
 def jobs_with_sql():

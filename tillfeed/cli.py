@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillfeed.jobs import (
+    corrections,
     dimensions,
     files,
     intake,
@@ -24,10 +25,11 @@ from tillfeed.jobs import (
 )
 from tillfeed.session import build_session
 
-_MODULES = (intake, mail, files, lines, dimensions, warehouse, streams, quality, sales, models)
+_LOADING = (intake, mail, files, lines, dimensions, warehouse, corrections, streams)
+_REPORTING = (quality, sales, models)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in _MODULES
+    for module in (*_LOADING, *_REPORTING)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

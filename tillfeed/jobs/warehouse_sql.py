@@ -57,6 +57,21 @@ LOAD_FACT_SQL = f"""
 WITH {LOCATED_CTES} SELECT loc_id, prod_id, trans_date, trans_qty, total_sales FROM facts
 """
 
+LOAD_FACT_TOTALS_SQL = f"""
+WITH written AS (
+    SELECT 'audit_pos' AS table_name, 1 AS n, * FROM ({LOAD_AUDIT_SQL})
+    UNION ALL BY NAME SELECT 'fact_pos' AS table_name, 1 AS n, * FROM ({LOAD_FACT_SQL})
+), totals AS (
+    SELECT table_name, '1' AS batch_id, count(n) AS n_rows, count(n) - count(loc_id) AS n_unlocated,
+        count(n) FILTER (prod_id = 0) AS n_unknown_product,
+        coalesce(sum(trans_qty), 0)::DECIMAL(38, 4) AS trans_qty,
+        coalesce(sum(total_sales), 0) AS total_sales
+    FROM (VALUES ('audit_pos'), ('fact_pos')) names(table_name) LEFT JOIN written USING (table_name)
+    GROUP BY ALL
+)
+UNPIVOT totals ON COLUMNS(* EXCLUDE (table_name, batch_id)) INTO NAME total VALUE value
+"""
+
 LOAD_AUDIT_BY_GEOGRAPHY_SQL = f"""
 WITH combinations AS MATERIALIZED (
     SELECT s.* EXCLUDE (prod_id), city_id, state_id, county_id, row_number() OVER () AS row_id

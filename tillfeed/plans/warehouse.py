@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillfeed.operators import resolve, restatement
 from tillfeed.operators.stores import Geography
 from tillfeed.parallel import concurrently
+from tillfeed.plans.corrections import without_withdrawn
 from tillfeed.schemas import CELL_KEY
 from tillfeed.scratch import materialize
 from tillfeed.sinks import tables
@@ -16,14 +17,20 @@ from tillfeed.sinks.lake import START, Batch
 
 
 def load_audit(batch: Batch, staged: DataFrame, geography: Geography) -> DataFrame:
-    """Append every staged row to the audit table, resolved as far as it goes."""
+    """Append the staged rows of all files but withdrawn ones, resolved as far as it goes."""
+    staged = without_withdrawn(batch.lake, staged)
     return batch.append(tables.AUDIT, lambda: resolve.audit_rows(staged, geography))
 
 
+def load_facts(batch: Batch) -> DataFrame:
+    """Append the facts among the batch's stored audit rows."""
+    return batch.append(tables.LOADED_FACTS, resolve.fact_rows(batch.read(tables.AUDIT)))
+
+
 def load_warehouse(batch: Batch, staged: DataFrame, geography: Geography) -> DataFrame:
     """Append to the audit table, and from the stored audit rows to the fact table."""
-    audit = load_audit(batch, staged, geography)
-    return batch.append(tables.LOADED_FACTS, resolve.fact_rows(audit))
+    load_audit(batch, staged, geography)
+    return load_facts(batch)
 
 
 def merge_weeks(
