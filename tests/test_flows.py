@@ -197,6 +197,16 @@ def test_a_repair_keeps_all_rows_of_a_load_that_arrives_in_pieces(spark, shop, t
     assert tuples(lake.read(table, [last]), "prod_id") == [(1,)] * 4 + [(None,)]
 
 
+def test_a_repair_of_other_rows_of_the_same_number_publishes_them(spark, tmp_path):
+    lake, table = Lake(spark, tmp_path / "out"), tables.REPAIRED_STAGING
+    for code in ("7", "8"):
+        shop = open_shop(tmp_path / code)
+        add_rows(shop, schemas.STAGED_ROWS, [{"file_id": 1, "prod_id": 1, "store_code": code}] * 2)
+        warehouse.rematch_unknown_products(spark, shop, lake.root)
+        last = lake.read(table, lake.batch_ids(table.folder)[-1:])
+        assert tuples(last, "store_code") == [(code,)] * 2
+
+
 def test_the_chain_carries_on_what_earlier_jobs_left_in_its_lake(spark, shop, tmp_path):
     # The message is made up for the test.
     message = mail_bytes("feed@alpha.example", attachments=[("pos.csv", csv_bytes(LONG_ROWS))])
@@ -315,9 +325,16 @@ def test_a_second_repair_looks_only_at_what_is_still_unknown_or_new(spark, shop,
 def test_binary_workbooks_give_cells_or_an_error(spark, shop):
     content = xls.legacy_workbook(xls.text_cells([["a", "NA", "c"]]))
     land(shop, 1, {"alpha/old.XLS": content, "alpha/stub.xls": content[:512]})
+    older = xls.legacy_workbook(xls.text_cells([[], ["b"]]))
+    add_rows(shop, schemas.LEGACY_OBJECTS, [stored(1, "pos-files/alpha/older.xls", older)])
     grid = files.read_legacy_workbooks(spark, shop)
-    cells = grid.selectExpr("object_id", "cell", "isnull(error)")
-    assert tuples(cells) == [(1, "a", True), (1, "c", True), (2, None, False)]
+    assert tuples(grid.withColumn("error", grid.error.isNotNull())) == [
+        ("legacy_objects", 1, 1, 0, "b", False),
+        ("stored_objects", 1, 0, 0, "a", False),
+        ("stored_objects", 1, 0, 2, "c", False),
+        ("stored_objects", 2, -1, -1, None, True),
+    ]
+    assert tuples(files.read_legacy_store(spark, shop)) == [(1, 1, 0, "b", None)]
 
 
 def test_a_file_of_many_blocks_is_mapped_by_its_one_header(spark, shop):

@@ -37,8 +37,8 @@ def test_no_step_of_any_job_needs_all_pairs_a_broadcast_or_one_big_window(runs,
     for plan in plans:
         assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
         assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
-        # Only the counted ids that pick payloads are broadcast.
-        assert not re.search(r"BroadcastHashJoin \[(?!(object|file|run)_id#\d+L\])", plan)
+        # Only the counted ids that pick payloads are broadcast, as rows or as a bitmap.
+        assert not re.search(r"BroadcastHashJoin \[(?!(shiftright\()?(object|file|run)_id#)", plan)
 
 
 @pytest.mark.parametrize(

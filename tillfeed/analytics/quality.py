@@ -12,7 +12,8 @@ from tillfeed.analytics.scope import SERIES_KEY, of_listed_products, sold
 from tillfeed.functions.dates import nearest_saturday
 from tillfeed.functions.measures import as_money, total_money
 from tillfeed.functions.text import trimmed_key
-from tillfeed.operators.joins import filled_pattern, join_aggregate
+from tillfeed.operators.joins import join_aggregate
+from tillfeed.operators.keys import fingerprint
 from tillfeed.operators.resolve import LOCATION_KEY, count_locations
 from tillfeed.schemas import (
     CELL_KEY,
@@ -46,12 +47,7 @@ def repeated_loads(staged: DataFrame) -> DataFrame:
     A file is known by its row count and the sums of two 64-bit hashes of its rows. Sums combine
     before the shuffle, so no file is sorted or gathered and no two files are compared.
     """
-    nulls = filled_pattern(SALE_COLUMNS)
-    sums = [
-        F.sum(F.xxhash64(F.lit(seed), nulls, *SALE_COLUMNS).cast("decimal(28,0)")).alias(seed)
-        for seed in ("first_hash", "second_hash")
-    ]
-    files = materialize(staged.groupBy(*FILE_KEY).agg(F.count("*").alias("n_rows"), *sums))
+    files = materialize(staged.groupBy(*FILE_KEY).agg(*fingerprint(SALE_COLUMNS)))
     content = ["vendor", "n_rows", "first_hash", "second_hash"]
     copies = files.groupBy(*content).agg(
         F.min("file_id").alias("original_file_id"), F.count("*").alias("n_copies")

@@ -1,4 +1,4 @@
-"""Small helpers that open one payload inside a task, with the standard library and Arrow only.
+"""Small helpers that open one payload inside a task, with the standard library, NumPy and Arrow.
 
 They travel with the tasks by value, so executors do not need this package installed.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,6 +16,10 @@ HEAD_ROWS = 50
 # A file of up to this many blocks is read once and held; a longer one is read twice instead.
 HELD_BLOCKS = 128
 
+_ROWS = "array<struct<row_idx:bigint,cells:array<string>>>"
+BLOCK_DDL = f"rows {_ROWS}, head {_ROWS}, repaired boolean, error string"
+_CELL_BYTES = 64
+
 GridRow = tuple[int, tuple[str | None, ...]]
 
 
@@ -39,23 +43,46 @@ def read_blocks(extension: str, content: bytes, missing: frozenset[str]) -> Iter
     except MemoryError:
         raise
     except Exception as error:
-        yield Block([], error=f"{type(error).__name__}: {error}")
+        yield Block([], error=describe_error(error))
     else:
         yield from _blocks(extension, content, missing) if is_longer else held
 
 
-def _blocks(extension: str, content: bytes, missing: frozenset[str]) -> Iterator[Block]:
-    repaired, raw_rows = _open(extension, content)
+def filled_rows(
+    raw_rows: Iterable[tuple[int, list[str]]], missing: frozenset[str]
+) -> Iterator[GridRow]:
     blanks = dict.fromkeys(missing)
-    rows = (
+    return (
         (row_idx, tuple(map(blanks.get, cells, cells)))
         for row_idx, cells in raw_rows
         if not missing.issuperset(cells)
     )
-    first = list(islice(rows, BLOCK_ROWS))
-    yield Block(first, None, repaired)
+
+
+def as_blocks(
+    rows: Iterator[GridRow], head: list[GridRow] | None = None, repaired: bool = False
+) -> Iterator[Block]:
+    """Rows in blocks. Without a ``head`` they start their file, and give at least one."""
+    if head is None:
+        first = list(islice(rows, BLOCK_ROWS))
+        yield Block(first, None, repaired)
+        head = first[:HEAD_ROWS]
     while block := list(islice(rows, BLOCK_ROWS)):
-        yield Block(block, first[:HEAD_ROWS], repaired)
+        yield Block(block, head, repaired)
+
+
+def block_bytes(block: Block) -> int:
+    """A rough size, for cutting batches."""
+    return _CELL_BYTES * sum(len(cells) for _, cells in block.rows)
+
+
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _blocks(extension: str, content: bytes, missing: frozenset[str]) -> Iterator[Block]:
+    repaired, raw_rows = _open(extension, content)
+    return as_blocks(filled_rows(raw_rows, missing), None, repaired)
 
 
 def _open(extension: str, content: bytes) -> tuple[bool, Iterator[tuple[int, list[str]]]]:

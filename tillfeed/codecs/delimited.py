@@ -7,13 +7,15 @@ import io
 import re
 from collections.abc import Iterator
 
+UNCLOSED_QUOTE = "unclosed quote in record %d"
+
 # Lone surrogates cannot come out of valid UTF-8, so they are safe as markers.
 _END = "\ud800"
 _RETURN = "\ud801"
 _LONE_RETURN = re.compile("\r(?!\n)")
 
 
-def csv_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
+def csv_rows(content: bytes, first_row: int = 0) -> Iterator[tuple[int, list[str]]]:
     """Yield ``(row_idx, fields)``, skipping empty lines. Records end in LF or CRLF.
 
     Raises ``ValueError`` on invalid UTF-8 or an unclosed quote.
@@ -21,11 +23,11 @@ def csv_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
     csv.field_size_limit(2**31 - 1)
     lone_returns = content.count(b"\r") != content.count(b"\r\n")
     records = filter(None, csv.reader(_lines(content, lone_returns)))
-    for row_idx, fields in enumerate(records):
+    for row_idx, fields in enumerate(records, first_row):
         if fields == [_END, ""]:
             return
         if fields[-1].endswith(f"{_END},"):
-            raise ValueError(f"unclosed quote in record {row_idx}")
+            raise ValueError(UNCLOSED_QUOTE % row_idx)
         yield row_idx, [f.replace(_RETURN, "\r") for f in fields] if lone_returns else fields
 
 

@@ -27,13 +27,13 @@ from tillfeed.schemas import (
     STORED_OBJECTS,
     Table,
 )
-from tillfeed.scratch import materialize
+from tillfeed.scratch import materialize, materialize_all
 from tillfeed.settings import LONG, SYNDICATED, WIDE, Settings
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.star import Star
 from tillfeed.sources import objects
-from tillfeed.sources.grids import grid_cells, of_formats, read_grid_blocks
+from tillfeed.sources.grids import grid_cells, grid_passes, of_formats, read_grid_blocks
 from tillfeed.sources.inputs import Inputs
 
 # A file in the object store is known to users by its object, and a line by its grid row.
@@ -85,13 +85,18 @@ def read_workbook_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
 def read_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the first sheet of landed binary ``.xls`` workbooks as one row per cell.
 
-    A file that cannot be read gives one row with its ``error`` instead.
+    Both object stores are read, and ``source`` names the file's. A file that cannot be read gives
+    one row with its ``error`` instead, at row and column -1.
     """
-    return _legacy_cells(Inputs(spark, data_dir), STORED_OBJECTS)
+    legacy, current = (
+        _legacy_cells(Inputs(spark, data_dir), store).select(F.lit(store.name).alias("source"), "*")
+        for store in (LEGACY_OBJECTS, STORED_OBJECTS)
+    )
+    return legacy.union(current).fillna({"row_idx": -1, "col_idx": -1})
 
 
 def read_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the binary workbooks in ``legacy_objects`` as ``read_legacy_workbooks`` does."""
+    """Read the binary workbooks of ``legacy_objects`` alone, as cells or one error per file."""
     return _legacy_cells(Inputs(spark, data_dir), LEGACY_OBJECTS)
 
 
@@ -187,8 +192,8 @@ def profile_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     files = objects.landed_in_store(inputs.read(STORED_OBJECTS))
     listing = of_formats(files.listing(files.ids), *Settings.formats)
     firsts = listing.groupBy(*objects.DELIVERY_KEY).agg(F.min("file_id").alias("file_id"))
-    blocks = read_grid_blocks(files.with_content(materialize(firsts.drop("sha256"))))
-    return column_profiles(blocks, inputs.read(DIM_PRODUCT), inputs.read(DIM_CITY))
+    passes = files.grids(materialize(firsts))
+    return column_profiles(passes, inputs.read(DIM_PRODUCT), inputs.read(DIM_CITY))
 
 
 def transform_long_feed(
@@ -243,7 +248,8 @@ def _feed_blocks(inputs: Inputs, settings: Settings, *layouts: str) -> DataFrame
 
 
 def _cells(inputs: Inputs, out_dir: str | None, file_format: str) -> DataFrame:
-    blocks = materialize(_blocks(_landed(inputs, (file_format,))).drop("head"))
+    passes = grid_passes(spread(_landed(inputs, (file_format,)), "file_id"))
+    blocks = materialize_all(some.drop("head") for some in passes)
     with Lake(inputs.spark, out_dir).next_batch(f"{file_format}_grid") as batch:
         batch.append(tables.UNREADABLE_FILES, blocks.where(F.col("error").isNotNull()))
     return grid_cells(blocks.where(F.col("error").isNull()))

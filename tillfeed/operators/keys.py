@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillfeed.functions.constants import constant
+from tillfeed.operators.joins import filled_pattern
 from tillfeed.scratch import materialize
 
 LANES = 1_024
@@ -18,6 +19,16 @@ OWN_IDS_FROM = 10**12
 _ROW_BITS = 33
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that tell sets of rows apart, in any order: a count and two sums of hashes."""
+    nulls = filled_pattern(columns)
+    sums = [
+        F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(28,0)")).alias(seed)
+        for seed in ("first_hash", "second_hash")
+    ]
+    return [F.count("*").alias("n_rows"), *sums]
+
+
 def highest_id(table: DataFrame, id_column: str) -> Column:
     """The table's highest id as a scalar subquery; at least 0, which stands for "unknown"."""
     return table.agg(F.greatest(F.max(id_column), F.lit(0))).scalar()

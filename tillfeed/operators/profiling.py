@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +13,18 @@ from tillfeed.functions.text import or_empty, stripped, stripped_key
 from tillfeed.operators.headers import with_header
 from tillfeed.operators.joins import resolve_distinct
 from tillfeed.operators.matching import best_matches
-from tillfeed.scratch import materialize
+from tillfeed.scratch import materialize_all
 
 _COLUMN_KEY = ["vendor", "header"]
 _KINDS = ("numbers", "dates", "barcodes", "cities")
 
 
-def column_profiles(blocks: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
+def column_profiles(
+    passes: Iterable[DataFrame], products: DataFrame, cities: DataFrame
+) -> DataFrame:
     """Per vendor and header, its files and values, and how many of those read as each kind."""
     header, value = or_empty(F.get("header", "col_idx")), stripped("cell")
-    counts = materialize(
+    counts = materialize_all(
         with_header(blocks)
         .select("file_id", "vendor", "header_idx", "header", F.inline("rows"))
         .where(F.col("row_idx") > F.col("header_idx"))
@@ -28,6 +32,7 @@ def column_profiles(blocks: DataFrame, products: DataFrame, cities: DataFrame) -
         .where(value != "")
         .groupBy("file_id", "vendor", header.alias("header"), value.alias("value"))
         .count()
+        for blocks in passes
     )
     values = counts.groupBy(*_COLUMN_KEY, "value").agg(F.sum("count").alias("count"))
     count = F.col("count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,12 @@ from tillfeed.parallel import concurrently
 from tillfeed.plans.dimensions import grow_locations, grow_products
 from tillfeed.plans.mail import publish_events
 from tillfeed.schemas import DIM_LOCATION, DIM_PRODUCT, FACT_POS, FILE_KEY
-from tillfeed.scratch import materialize
+from tillfeed.scratch import materialize, materialize_all
 from tillfeed.settings import LAYOUTS, LONG, SYNDICATED, WIDE, Settings
 from tillfeed.sinks import tables
 from tillfeed.sinks.csv import PART_ROWS, write_sales_csv
 from tillfeed.sinks.lake import Batch
 from tillfeed.sinks.star import Star
-from tillfeed.sources.grids import read_grid_blocks
 from tillfeed.sources.objects import DELIVERY_KEY, LandedFiles
 
 _VERBATIM_COLUMNS = ("store_code", "store_name", "address", "city", "county", "state", "product")
@@ -36,14 +35,14 @@ def inspect_files(
     arrivals: DataFrame, files: LandedFiles, settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
     """Open each new delivery once. Returns a verdict per file, and the lines of those opened."""
-    extracted = materialize(extract_lines(open_files(arrivals, files, settings), settings))
+    passes = open_files(arrivals, files, settings)
+    extracted = materialize_all(extract_lines(blocks, settings) for blocks in passes)
     return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)
 
 
-def open_files(arrivals: DataFrame, files: LandedFiles, settings: Settings) -> DataFrame:
-    """The grid blocks of the arrivals that are worth opening."""
-    wanted = validation.worth_opening(arrivals, settings).select(*FILE_KEY, "file_name")
-    return read_grid_blocks(files.with_content(wanted))
+def open_files(arrivals: DataFrame, files: LandedFiles, settings: Settings) -> Iterable[DataFrame]:
+    """The ``grid_passes`` of the arrivals that are worth opening."""
+    return files.grids(validation.worth_opening(arrivals, settings))
 
 
 def claim_files(batch: Batch, files: LandedFiles, settings: Settings) -> DataFrame:
@@ -101,7 +100,7 @@ def transform_files(
         lambda: claim_files(batch, files, settings),
     )
     # The first batch makes the lake's tables even without files. Later ones need some.
-    if not (batch.lake.batch_ids(tables.TRANSFORMED_MARK) and arrivals.isEmpty()):
+    if batch.total(tables.ARRIVALS) or not batch.lake.batch_ids(tables.TRANSFORMED_MARK):
         judged, lines = inspect_files(arrivals, files, settings)
         publish_files(batch, files, materialize(judged), lines, star, settings, layouts)
 
@@ -152,12 +151,15 @@ def _loadable(
     """Drop wide files whose week the listed facts hold, or another file has claimed."""
     if WIDE not in layouts:
         return files
-    loaded = weeks.loaded_weeks(
-        star.listed(FACT_POS), star.listed(DIM_LOCATION), settings, settings.recent_weeks
-    )
     is_loaded = F.col("decision") == weeks.LOAD
-    taken = weeks.taken_weeks(loaded, batch.lake.read(tables.WEEK_DECISIONS).where(is_loaded))
-    decisions = batch.append(tables.WEEK_DECISIONS, weeks.decide_weeks(files, taken, settings))
+
+    def decide() -> DataFrame:
+        facts, locations = star.listed(FACT_POS), star.listed(DIM_LOCATION)
+        loaded = weeks.blocking_weeks(files, facts, locations, settings)
+        claimed = batch.lake.read(tables.WEEK_DECISIONS).where(is_loaded)
+        return weeks.decide_weeks(files, weeks.taken_weeks(loaded, claimed), settings)
+
+    decisions = batch.append(tables.WEEK_DECISIONS, decide)
     return files.join(decisions.where(~is_loaded), FILE_KEY, "left_anti")
 
 

@@ -15,13 +15,13 @@ from tillfeed.operators.headers import barcode_headers
 from tillfeed.operators.matching import require_products
 from tillfeed.plans.feeds import claim_files, open_files, publish_files
 from tillfeed.schemas import DIM_PRODUCT, FILE_KEY
-from tillfeed.scratch import materialize, scratch_scope
+from tillfeed.scratch import materialize, materialize_all, scratch_scope
 from tillfeed.settings import Settings
 from tillfeed.sinks import tables
 from tillfeed.sinks.keyed import KeyedTable
 from tillfeed.sinks.lake import Batch, Lake
 from tillfeed.sinks.star import Star
-from tillfeed.sources.grids import read_grid_blocks
+from tillfeed.sources.grids import grid_passes
 from tillfeed.sources.objects import LandedFiles
 
 # Tried in this order, so the day comes first only where the month cannot.
@@ -38,7 +38,7 @@ def explain_quarantine(lake: Lake, settings: Settings) -> None:
     """Publish the faults of each batch of quarantined files that has none yet."""
     for batch in lake.pending(tables.QUARANTINE.folder, tables.FILE_FAULTS.folder):
         with scratch_scope(lake.spark):
-            blocks = materialize(read_grid_blocks(batch.read(tables.QUARANTINE)))
+            blocks = materialize_all(grid_passes(batch.read(tables.QUARANTINE)))
             batch.append(tables.FILE_FAULTS, file_faults(blocks, settings))
 
 
@@ -70,9 +70,9 @@ def recover_files(
         .select(*FILE_KEY, F.col("verdict").alias("old_verdict"))
     )
     arrivals = claim_files(batch, replace(files, ids=due), settings)
-    if arrivals.isEmpty():
+    if not batch.total(tables.ARRIVALS):
         return
-    blocks = materialize(open_files(arrivals, files, settings).drop("head"))
+    blocks = materialize_all(some.drop("head") for some in open_files(arrivals, files, settings))
     headers = materialize(barcode_headers(blocks, settings))
     headed = blocks.join(headers, "file_id", "left")
     extracted = materialize(layouts.lines_below_header(headed, settings))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.codecs.batches import expand_rows
 from tillfeed.codecs.store import FileStore
 from tillfeed.folders import Folder
-from tillfeed.sources.objects import LandedFiles
+from tillfeed.sources import long_csv
+from tillfeed.sources.grids import MISSING_MARKS, read_grid_blocks
+from tillfeed.sources.objects import GRID_KEY, LandedFiles
 
 _FILES_PER_TASK = 5_000
 
@@ -40,12 +44,16 @@ def land_files(files: DataFrame, root: str, label: Column) -> DataFrame:
     return expand_rows(described, land, ["place", "content"], "path string, landing_error string")
 
 
-def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
-    """Replace each row's ``path`` by the file's ``content``. No folder has to be listed."""
+def fetch_files(manifest: DataFrame, root: str, n_files: int | None = None) -> DataFrame:
+    """Replace each row's ``path`` by the file's ``content``. No folder has to be listed.
+
+    The rows are counted unless the caller knows ``n_files``.
+    """
     spark = manifest.sparkSession
     store = file_store(spark, root)
     # A few bytes of path stand for a whole file, so by size Spark would start far too few tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _FILES_PER_TASK)
+    n_files = manifest.count() if n_files is None else n_files
+    tasks = max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
     return expand_rows(
         manifest.repartition(tasks, "path"),
         lambda path: [(store.read(path),)],
@@ -55,6 +63,17 @@ def fetch_files(manifest: DataFrame, root: str) -> DataFrame:
     )
 
 
+def fetch_grids(manifest: DataFrame, root: str) -> Iterator[DataFrame]:
+    """Like ``grid_passes``, for rows with a ``path`` and ``size_bytes`` in place of content."""
+    is_long = long_csv.is_long_csv(F.col("size_bytes"))
+    sizes = manifest.agg(F.count_if(~is_long), F.sum(F.when(is_long, F.col("size_bytes"))))
+    n_others, long_bytes = sizes.first()
+    yield read_grid_blocks(fetch_files(manifest.where(~is_long).drop("size_bytes"), root, n_others))
+    if long_bytes:
+        store = file_store(manifest.sparkSession, root)
+        yield long_csv.read_files(manifest.where(is_long), store, long_bytes, MISSING_MARKS)
+
+
 def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
     """Numbered rows of ``land_files`` as files to transform. Only their paths are shuffled."""
     paths = manifest.select("file_id", "path")
@@ -62,5 +81,6 @@ def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
     return LandedFiles(
         listing.select("file_id", "vendor"),
         lambda ids: listing.join(ids, "file_id", "left_semi"),
+        lambda rows: fetch_grids(rows.select(*GRID_KEY, "size_bytes").join(paths, "file_id"), root),
         lambda rows: fetch_files(rows.join(paths, "file_id"), root),
     )

@@ -6,6 +6,8 @@ differ, and it does not number records. So the files are read as grids instead.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillfeed.functions.measures import parse_integer, parse_number
 from tillfeed.functions.paths import second_segment
 from tillfeed.functions.text import non_empty
 from tillfeed.schemas import FILE_KEY, SALE_COLUMNS
-from tillfeed.sources.grids import file_head, read_grid_blocks
+from tillfeed.sources.grids import file_head, grid_passes
 from tillfeed.sources.objects import CANONICAL_PREFIX, describe_files, under
 
 _PARSERS = {
@@ -35,20 +37,23 @@ def canonical_files(finished: DataFrame) -> DataFrame:
     return describe_files(finished, vendor_in=second_segment)
 
 
-def read_by_name(files: DataFrame) -> DataFrame:
-    """One staging row per record. Absent, empty and invalid fields are null.
+def read_by_name(files: DataFrame) -> Iterator[DataFrame]:
+    """One staging row per record, in ``grid_passes``. Absent, empty and invalid fields are null.
 
     Header case and order do not matter; unknown headers and surplus fields are ignored.
     """
     loads = files.select(*FILE_KEY, F.col("modified_at").alias("loaded_at"), "file_name", "content")
+    return map(_staging_rows, grid_passes(loads, missing=frozenset()))
+
+
+def _staging_rows(blocks: DataFrame) -> DataFrame:
     header = F.transform(F.get(file_head(), 0).cells, lambda cell: F.lower(F.trim(cell)))
     positions = F.array(*(F.array_position("header", name) - 1 for name in SALE_COLUMNS))
     fields = {
         name: F.trim(F.get("cells", F.col("positions")[i])) for i, name in enumerate(SALE_COLUMNS)
     }
     return (
-        read_grid_blocks(loads, missing=frozenset())
-        .withColumn("header", header)
+        blocks.withColumn("header", header)
         .withColumn("positions", positions.cast("array<int>"))
         .select(*FILE_KEY, "loaded_at", "positions", F.inline("rows"))
         .where(F.col("row_idx") > 0)

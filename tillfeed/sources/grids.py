@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillfeed.codecs.batches import expand_rows
-from tillfeed.codecs.blocks import HEAD_ROWS, read_blocks
+from tillfeed.codecs.blocks import BLOCK_DDL, HEAD_ROWS, block_bytes, read_blocks
 from tillfeed.functions.paths import extension
+from tillfeed.sources import long_csv
 
 # What spreadsheets and data-frame exports write for "no value".
 MISSING_MARKS = frozenset(
@@ -15,10 +20,6 @@ MISSING_MARKS = frozenset(
     + ("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 )
 
-_ROWS = "array<struct<row_idx:bigint,cells:array<string>>>"
-_BLOCK_DDL = f"rows {_ROWS}, head {_ROWS}, repaired boolean, error string"
-_CELL_BYTES = 64
-
 
 def read_grid_blocks(files: DataFrame, missing: frozenset[str] = MISSING_MARKS) -> DataFrame:
     """Open each file's ``content`` by the extension of its ``file_name``, giving blocks of rows.
@@ -30,11 +31,37 @@ def read_grid_blocks(files: DataFrame, missing: frozenset[str] = MISSING_MARKS)
         files.withColumn("extension", extension(F.col("file_name"))),
         lambda kind, content: read_blocks(kind, content, missing),
         ["extension", "content"],
-        _BLOCK_DDL,
-        weigh=lambda block: _CELL_BYTES * sum(len(cells) for _, cells in block.rows),
+        BLOCK_DDL,
+        block_bytes,
     )
 
 
+def grid_passes(files: DataFrame, missing: frozenset[str] = MISSING_MARKS) -> Iterator[DataFrame]:
+    """``read_grid_blocks`` for rows with a ``file_id``, with long CSV files shared among tasks.
+
+    A payload's size shows only when it is scanned. So the first pass opens all other files and
+    notes the ids of long ones, and a second follows only if there are any. Write each pass, as
+    ``materialize_all`` and ``Batch.append`` do, before asking for the next.
+    """
+    size = F.octet_length("content")
+    is_long, passed_over = long_csv.is_long_csv(size), Observation()
+    long_id = F.when(is_long, F.col("file_id"))
+    extent = [
+        F.sum(F.when(is_long, size)).alias("bytes"),
+        F.min(long_id).alias("low"),
+        F.max(long_id).alias("high"),
+    ]
+    yield read_grid_blocks(files.observe(passed_over, *extent).where(~is_long), missing)
+    noted = None
+    # Spark drops the observation if it drops a join to which the pass gave no rows.
+    with suppress(Py4JJavaError):
+        noted = passed_over.get
+    noted = noted or files.agg(*extent).first()
+    if noted["bytes"]:
+        long = files.where(F.col("file_id").between(noted["low"], noted["high"]) & is_long)
+        yield long_csv.read_payloads(long, noted["bytes"], missing)
+
+
 def of_formats(files: DataFrame, *extensions: str) -> DataFrame:
     return files.where(extension(F.col("file_name")).isin(*extensions))
 

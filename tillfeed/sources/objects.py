@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tillfeed.functions import paths
 from tillfeed.functions.dates import EPOCH
-from tillfeed.sources.payloads import with_payloads
+from tillfeed.sources.grids import grid_passes
+from tillfeed.sources.payloads import IdFilter, with_payloads
 
 MAIL_PREFIX = "mail/"
 LANDING_PREFIX = "pos-files/"
@@ -18,6 +19,7 @@ CANONICAL_PREFIX = "pos_transformed/"
 
 # Files that agree in these are one delivery, however often it arrives.
 DELIVERY_KEY = ["vendor", "file_name", "sha256"]
+GRID_KEY = ["file_id", "vendor", "file_name"]
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,8 @@ class LandedFiles:
     ids: DataFrame
     # For a table of file ids, their vendor, batch_label, file_name, modified_at, size and digest.
     listing: Callable[[DataFrame], DataFrame]
+    # For stored rows of that listing, the ``grid_passes`` of their files, with ``GRID_KEY``.
+    grids: Callable[[DataFrame], Iterable[DataFrame]]
     # Adds ``content`` to stored rows with distinct file ids.
     with_content: Callable[[DataFrame], DataFrame]
 
@@ -66,13 +70,18 @@ def landed_in_store(objects: DataFrame) -> LandedFiles:
     files = describe_files(landed)
 
     def listing(ids: DataFrame) -> DataFrame:
-        wanted = ids.select(F.col("file_id").alias("object_id"))
-        return describe_files(with_payloads(wanted, landed, "object_id")).drop("content")
+        wanted = IdFilter.of(ids, "file_id")
+        return wanted.confirm(describe_files(wanted.sift(landed, "object_id")).drop("content"))
+
+    def grids(rows: DataFrame) -> Iterable[DataFrame]:
+        wanted = IdFilter.of(rows, "file_id")
+        picked = describe_files(wanted.sift(landed, "object_id")).select(*GRID_KEY, "content")
+        return map(wanted.confirm, grid_passes(picked))
 
     def with_content(rows: DataFrame) -> DataFrame:
         return with_payloads(rows, files.select("file_id", "content"), "file_id")
 
-    return LandedFiles(files.select("file_id", "vendor"), listing, with_content)
+    return LandedFiles(files.select("file_id", "vendor"), listing, grids, with_content)
 
 
 def latest_per_prefix(objects: DataFrame) -> DataFrame:

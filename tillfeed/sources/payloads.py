@@ -1,37 +1,107 @@
-"""Picking rows that hold raw bytes by their ids, without moving the bytes through a shuffle."""
+"""Picking rows that hold raw bytes by their ids, inside one scan and without copying the bytes.
+
+The ids travel to the scan as a bitmap of 64-bit words. Ids that are too many and too scattered for
+that travel as a Bloom filter of the same bounded size, which lets some strangers through. Those
+are sorted out by a join later, once hashing or decoding has taken the place of the bytes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.parallel import spread
-from tillfeed.scratch import materialize
 
-# No more than so many rows are broadcast at once.
-ROWS_PER_BROADCAST = 500_000
+# No more than so many rows, or words of a filter, are collected and broadcast.
+ROWS_PER_BROADCAST = 1_000_000
+
+_WORD_BITS = 64
+_BLOOM_BITS_PER_ID = 3
+_PUSHED_RANGES = 32
+
+
+@dataclass(frozen=True)
+class IdFilter:
+    """A set of integer ids in a form that a scan can test."""
+
+    ids: DataFrame
+    n_ids: int
+    # Whether the words are a bitmap, and not a Bloom filter.
+    is_exact: bool
+    # Per ``slot`` its ``bits``, and the ``low`` and ``high`` ends of the ids that set them.
+    words: pa.Table
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> IdFilter:
+        """The filter for a column of cheaply read rows. Nulls and repeats do no harm."""
+        ids = rows.select(key).dropna()
+        for is_exact in (True, False):
+            slot, bits = _position(key, is_exact)
+            words = ids.groupBy(slot).agg(F.bit_or(bits), F.min(key), F.max(key), F.count("*"))
+            words = words.toDF("slot", "bits", "low", "high", "n")
+            words = words.limit(ROWS_PER_BROADCAST + 1).toArrow()
+            if len(words) <= ROWS_PER_BROADCAST:
+                break
+        return cls(ids, int(words["n"].to_numpy().sum()), is_exact, words.sort_by("low"))
+
+    def sift(self, payloads: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` may be one of the ids. Follow this with ``confirm``.
+
+        Ranges of ids are pushed into the scan, so a few new files cost little however long the
+        history is, even with a straggler among them.
+        """
+        if not self.n_ids:
+            return payloads.limit(0)
+        words = self.words.select(["slot", "bits"]).rename_columns(["_slot", "_bits"])
+        slot, bits = _position(key, self.is_exact)
+        is_set = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        in_ranges = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in self._ranges())
+        return spread(payloads.where(in_ranges), key).join(
+            F.broadcast(payloads.sparkSession.createDataFrame(words)), is_set, "left_semi"
+        )
+
+    def confirm(self, rows: DataFrame) -> DataFrame:
+        """Of what was made from sifted rows, exactly that which has one of the ids."""
+        if self.is_exact:
+            return rows
+        return rows.join(self.ids.hint("shuffle_hash"), self.ids.columns, "left_semi")
+
+    def _ranges(self) -> list[tuple[int, int]]:
+        """A few ranges that hold all ids and leave out the widest gaps between them."""
+        lows = self.words["low"].to_numpy()
+        highs = np.maximum.accumulate(self.words["high"].to_numpy())
+        gaps = lows[1:].astype(float) - highs[:-1]
+        widest = np.sort(np.argsort(-gaps)[: _PUSHED_RANGES - 1])
+        cuts = widest[gaps[widest] > _WORD_BITS]
+        return list(zip(lows[np.append(0, cuts + 1)], highs[np.append(cuts, -1)]))
 
 
 def with_payloads(rows: DataFrame, payloads: DataFrame, key: str) -> DataFrame:
     """Join ``rows``, which are cheap to read and unique in an integer ``key``, to ``payloads``.
 
-    Only the range of the keys is scanned, so a few new files cost little however long the history
-    is. The rows travel to that scan. If they are too many, the range is split, and the payloads of
-    one part after the other are copied aside.
+    This is for steps that store the bytes, and so must never see a stranger. The picked bytes cross
+    one shuffle only if the ids do not fit a bitmap, or too many rows have more than their key.
     """
-    parts = list(_joined_ranges(rows, payloads, key))
-    return parts[0] if len(parts) == 1 else reduce(DataFrame.unionByName, map(materialize, parts))
+    wanted = IdFilter.of(rows, key)
+    picked = wanted.confirm(wanted.sift(payloads, key))
+    others = [name for name in rows.columns if name != key]
+    if not others:
+        return picked
+    details = rows.dropna("all", subset=others)
+    are_few = wanted.n_ids <= ROWS_PER_BROADCAST or details.count() <= ROWS_PER_BROADCAST
+    return picked.join(details.hint("broadcast" if are_few else "shuffle_hash"), key, "left")
 
 
-def _joined_ranges(rows: DataFrame, payloads: DataFrame, key: str) -> Iterator[DataFrame]:
-    count, low, high = rows.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count <= ROWS_PER_BROADCAST or low == high:
-        in_range = payloads.where(F.col(key).between(low, high))
-        yield spread(in_range, key).join(F.broadcast(rows), key)
+def _position(key: str, is_exact: bool) -> tuple[Column, Column]:
+    """The slot of an id's word, and the bits that the id sets there."""
+    if is_exact:
+        slot, places = f"shiftright({key}, 6)", [key]
     else:
-        is_lower = F.col(key) <= (low + high) // 2
-        for half in (is_lower, ~is_lower):
-            yield from _joined_ranges(rows.where(half), payloads, key)
+        slot = f"pmod(xxhash64({key}), {ROWS_PER_BROADCAST})"
+        places = [f"xxhash64({key}, {seed})" for seed in range(_BLOOM_BITS_PER_ID)]
+    bits = " | ".join(f"shiftleft(1L, int(pmod({place}, {_WORD_BITS})))" for place in places)
+    return F.expr(slot), F.expr(bits)
