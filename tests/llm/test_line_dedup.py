@@ -7,29 +7,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.texts import documents, prose
+from tests.llm.texts import documents, edit_distance, prose
+from tillfeed.llm import queries
 from tillfeed.llm.line_dedup import remove_duplicate_lines, variant_keys, within_edits
 
 SHORT = st.text("abé", max_size=6)
 
 
-def distance(first: str, second: str) -> int:
-    row = list(range(len(second) + 1))
-    for i, a in enumerate(first, 1):
-        above, row = row, [i]
-        for j, b in enumerate(second, 1):
-            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
-
-
-def one_by_one(rows: list[tuple], max_edits: int, min_chars: int) -> dict[int, str]:
+def one_by_one(rows: list[tuple], max_edits: int) -> dict[int, str]:
     earlier, result = set(), {}
     for doc_id, text in sorted(rows):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
-            long = (other for other in earlier if min(len(other), len(line)) >= min_chars)
-            is_repeat = line in earlier or any(distance(line, other) <= max_edits for other in long)
+            is_repeat = any(edit_distance(line, other) <= max_edits for other in earlier if other)
             if not line or not is_repeat:
                 kept.append(raw)
             earlier.add(line)
@@ -44,22 +35,30 @@ def test_lines_share_a_variant_exactly_if_they_are_near(first, second, edits):
         codes = np.array([ord(character) for character in line], np.uint32)
         return set(np.concatenate(list(variant_keys(codes, edits))))
 
-    near = distance(first, second) <= edits
+    near = edit_distance(first, second) <= edits
     assert bool(variants(first) & variants(second)) == near == within_edits(first, second, edits)
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_lines_go_as_if_each_were_compared_with_all_before_it(spark, max_edits):
     draw = random.Random(max_edits)
-    lines = [prose(seed, 3) for seed in range(12)] + ["", " ", "ab", "ac"]
-    for _ in range(140):
+    lines = [prose(seed, 3) for seed in range(12)] + ["", " ", "ab", "ac", "q", "é", "xyz"]
+    for _ in range(137):
         line = draw.choice(lines)
         at = draw.randint(0, len(line))
         lines.append(line[:at] + draw.choice(["", "x", "😀", " "]) + line[at + draw.randint(0, 1) :])
     draw.shuffle(lines)
     rows = [(7 * n % 40, "\n".join(lines[4 * n : 4 * n + 4])) for n in range(39)]
-    result = remove_duplicate_lines(documents(spark, rows), max_edits, min_chars=6)
-    assert {row.doc_id: row.text for row in result.collect()} == one_by_one(rows, max_edits, 6)
+    result = remove_duplicate_lines(documents(spark, rows), max_edits)
+    assert {row.doc_id: row.text for row in result.collect()} == one_by_one(rows, max_edits)
+
+
+def test_the_query_matches_short_lines_too(spark, tmp_path):
+    lines = ["All rights reserved.", "All rights reserved", "Home", "home", "-", "*", "ab", "Hmoe"]
+    documents(spark, list(enumerate(lines))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.deduplicated_lines(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.text for row in rows} == one_by_one(list(enumerate(lines)), 1)
+    assert sorted(row.doc_id for row in rows if row.n_removed) == [1, 3, 5]
 
 
 def test_a_very_long_line_and_a_line_in_every_document(spark):

@@ -34,21 +34,20 @@ _GAP = 0x110000
 _KEYS_PER_BATCH = 1 << 18
 
 
-def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def remove_duplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Remove each line within ``max_edits`` character edits of an earlier line of the input.
 
     Replaces ``text``, and adds ``n_lines`` and ``n_removed``. Lines end at ``\\n`` and are compared
     without outer white space, in the order of ``doc_id`` and position, also within a document.
-    Blank lines always stay, and lines of under ``min_chars`` characters only match their equals.
+    Blank lines always stay and match nothing. All others take part, however short they are.
     A null text stays null and has no lines. Repeated rows are one document and get one result;
     different texts under one id are ordered by a hash. A line of n characters that has a possible
     partner makes about (2n) ** max_edits keys, so more than one edit suits short lines only.
     """
-    if max_edits < 0 or min_chars <= max_edits:
-        raise ValueError("max_edits must be at least 0 and below min_chars")
+    if max_edits < 0:
+        raise ValueError("max_edits must be at least 0")
     lines = _lines(prepared(docs))
-    segments = F.when(F.col("size") >= min_chars, _segment_keys(max_edits))
-    places = stored(lines.select("place", "digest", segments.alias("segments")))
+    places = stored(lines.select("place", "digest", _segment_keys(max_edits).alias("segments")))
     earliest = stored(places.groupBy("digest", "segments").agg(F.min("place").alias("first")))
 
     removed = places.join(earliest, "digest").where(F.col("place") > F.col("first")).select("place")
