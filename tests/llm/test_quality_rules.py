@@ -33,6 +33,13 @@ def test_covering_finds_planted_conjunctions_and_prunes_noise_away(spark):
     assert dict(statistics.select("doc_id", learned.first_match().isNotNull()).collect()) == is_bad
 
 
+def test_a_rule_can_tell_long_texts_from_longer_ones(spark):
+    rows = [(n, "word " * (1200 if n % 2 else 3600)) for n in range(60)]
+    known = labels(spark, [(n, n % 2) for n, _ in rows])
+    learned = learn_rules(with_statistics(documents(spark, rows)), known)
+    assert learned.rules == ((Condition("word_count", True, 2400.0),),)
+
+
 def test_the_first_matching_rule_is_named(spark):
     rules = DecisionList(((Condition("id", True, 1.5),), (Condition("id", True, 0.5),)))
     named = [row[0] for row in spark.range(3).select(rules.first_match()).collect()]

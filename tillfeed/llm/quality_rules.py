@@ -90,9 +90,10 @@ def learn_rules(
 ) -> DecisionList:
     """Learn rules that reject what ``labels`` (``doc_id``, ``label``) marks 0 rather than 1.
 
-    Covering ends when the best rule's smoothed precision is below ``min_precision``. Rows with a
-    null measure or no usable label are not learned from, and without bad examples the list is
-    empty. Among equally good thresholds, the first measure and the lowest value win.
+    Covering ends when the best rule's smoothed precision is below ``min_precision``. To stay
+    readable, the list has at most ``max_rules`` rules of ``max_conditions`` conditions each. Rows
+    with a null measure or no usable label are not learned from, and without bad examples the list
+    is empty. Among equally good thresholds, the first measure and the lowest value win.
     """
     for_pruning = F.pmod(F.xxhash64("doc_id"), F.lit(_PRUNING_FOLDS)) == 0
     examples = stored(

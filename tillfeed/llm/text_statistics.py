@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.llm.corpus import WORD, derive, spare_name, whole_text
 
-# The columns that rules may test. Each is rounded or clamped to at most about 1,000 values.
+# The columns that rules may test. Each keeps three digits, so that its histogram is small.
 MEASURES = (
     "word_count",
     "mean_word_chars",
@@ -56,8 +56,8 @@ def _measures(others: Column) -> dict[str, Column]:
     # Signs with a measure of their own do not lengthen words, or one fault would pass for another.
     plain_chars = word_chars - symbols - digits - marks
     return {
-        "word_count": F.least(n_words, F.lit(1000)).cast("double"),
-        "mean_word_chars": F.least(_ratio(plain_chars, n_words, digits=1), F.lit(100.0)),
+        "word_count": _three_digits(n_words),
+        "mean_word_chars": _three_digits(_ratio(plain_chars, n_words, digits=1)),
         "symbol_share": _ratio(symbols, word_chars),
         "capital_share": _ratio(capitals, word_chars),
         "digit_share": _ratio(digits, word_chars),
@@ -80,6 +80,11 @@ def _ratio(part: Column, whole: Column, digits: int = 3) -> Column:
     return F.coalesce(F.round(F.try_divide(part, whole), digits), F.lit(0.0))
 
 
+def _three_digits(value: Column) -> Column:
+    """The value to three significant digits, at any magnitude."""
+    return F.format_string("%.2e", value.cast("double")).cast("double")
+
+
 def _sorted_windows(words: Column) -> Column:
     """Each window as a struct of its words and its position, with equal windows side by side."""
     count = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
