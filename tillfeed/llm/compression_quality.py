@@ -1,8 +1,8 @@
 """Scoring quality by which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from good text and one from bad. The difference between the two compressed
-sizes, per byte of text, is calibrated into a probability. Calibration also sees the smaller of the
-sizes: mere repetition shrinks to nothing under both dictionaries, which leaves no difference.
+sizes, per byte of text, is calibrated into a probability by isotonic regression. Noise and mere
+repetition gain nothing from either dictionary, so they leave no difference, and score alike.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.constants import constant
@@ -22,19 +22,21 @@ from tillfeed.llm.corpus import prepared, whole_text
 from tillfeed.llm.labels import labelled_sample, log_odds
 
 # Texts are compressed in blocks, since a long text soon becomes its own best dictionary.
-_BLOCK_BYTES = 1024
+_BLOCK_BYTES = 512
 _LEVEL = 3
-_RIDGE = 0.1
-_NEWTON_STEPS = 50
+# Dictionaries are made of segments this short, so that they hold many words and few sentences.
+_SEGMENT_BYTES = 16
+# There is too little text to train a dictionary smaller than this on.
+_LEAST_TRAINED_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class CompressionModel:
     # The dictionaries of bad and of good text.
     dictionaries: tuple[bytes, bytes]
-    # The log odds of good text are ``intercept`` plus ``slopes`` times the ``size_measures``.
-    intercept: float
-    slopes: np.ndarray
+    # Ascending ``size_differences`` and the log odds of good text at each, linear in between.
+    differences: np.ndarray
+    logits: np.ndarray
 
 
 def train_compression_model(
@@ -42,7 +44,7 @@ def train_compression_model(
     labels: DataFrame,
     sample_per_label: int = 4000,
     training_bytes: int = 4 << 20,
-    dictionary_bytes: int = 64 << 10,
+    dictionary_bytes: int = 256 << 10,
 ) -> CompressionModel:
     """Fit on at most ``sample_per_label`` documents labelled 1 (good) and 0 (bad).
 
@@ -53,41 +55,34 @@ def train_compression_model(
     sample, prior = labelled_sample(docs, labels, sample_per_label)
     calibrating = F.col("draw") % 2 == 0
     texts = _texts_by_label(sample.where(~calibrating), training_bytes)
-    # The dictionaries get one size, so that neither wins by being larger.
-    size = min(dictionary_bytes, *(sum(map(len, some)) // 4 for some in texts))
-    dictionaries = tuple(_build_dictionary(some, size) for some in texts)
-
-    @F.arrow_udf("struct<difference: double, smaller: double>")
-    def measure(batch: pa.Array) -> pa.Array:
-        measures = size_measures(batch.cast(pa.binary()).to_pylist(), dictionaries)
-        return pa.StructArray.from_arrays(list(measures.T), ["difference", "smaller"])
-
-    measured = sample.where(calibrating).select("label", measure("text").alias("sizes"))
-    examples = np.array(sorted(measured.select("label", "sizes.*").collect())).reshape(-1, 3)
-    good = examples[:, 0]
+    dictionaries = tuple(_build_dictionary(some, dictionary_bytes) for some in texts)
+    measured = sample.where(calibrating).select(_difference(F.col("text"), dictionaries), "label")
+    examples = np.array(measured.collect()).reshape(-1, 2)
+    good = examples[:, 1]
     if len(set(good)) < 2:
-        return CompressionModel(dictionaries, prior, np.zeros(2))
-    intercept, slopes = _platt_scaling(examples[:, 1:], good)
+        return CompressionModel(dictionaries, np.zeros(1), np.array([prior]))
+    differences, logits = _isotonic_fit(examples[:, 0], good)
     sampling_shift = prior - log_odds(good.sum(), len(good) - good.sum())
-    return CompressionModel(dictionaries, intercept + sampling_shift, slopes)
+    return CompressionModel(dictionaries, differences, logits + sampling_shift)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is good.
 
-    A null or empty text has nothing to compress, and scores like one that is pure repetition.
+    A null, empty or very short text leaves no difference, and scores like noise or repetition.
     """
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:
-        measures = size_measures(texts.cast(pa.binary()).to_pylist(), model.dictionaries)
-        return pa.array(logistic(model.intercept + (measures * model.slopes).sum(axis=1)))
+        differences = size_differences(texts, model.dictionaries)
+        return pa.array(logistic(np.interp(differences, model.differences, model.logits)))
 
     return prepared(docs).withColumn("score", quality(whole_text()))
 
 
-def size_measures(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
-    """Per text and byte: the bad dictionary's size less the good one's, and the smaller size."""
+def size_differences(batch: pa.Array, dictionaries: Sequence[bytes]) -> np.ndarray:
+    """Per text and byte, the bad dictionary's size less the good one's. Frame headers cancel."""
+    texts = batch.cast(pa.binary()).to_pylist()
     sizes = np.zeros((2, len(texts)))
     for row, dictionary in zip(sizes, dictionaries):
         compress = zstandard.ZstdCompressor(
@@ -97,8 +92,15 @@ def size_measures(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.n
             write_dict_id=False,
         ).compress
         row[:] = [sum(len(compress(block)) for block in _blocks([text])) for text in texts]
-    bad, good = sizes / np.maximum([len(text) for text in texts], 1)
-    return np.column_stack([bad - good, np.minimum(bad, good)])
+    return (sizes[0] - sizes[1]) / np.maximum([len(text) for text in texts], 1)
+
+
+def _difference(text: Column, dictionaries: Sequence[bytes]) -> Column:
+    @F.arrow_udf("double")
+    def difference(texts: pa.Array) -> pa.Array:
+        return pa.array(size_differences(texts, dictionaries))
+
+    return difference(text)
 
 
 def _blocks(texts: Iterable[bytes]) -> Iterator[bytes]:
@@ -119,24 +121,23 @@ def _texts_by_label(sample: DataFrame, budget: int) -> list[list[bytes]]:
     return [[bytes(row.text) for row in rows if row.label == label] for label in (0, 1)]
 
 
-def _build_dictionary(texts: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or plain content where there is too little text to train on."""
-    try:
-        trained = zstandard.train_dictionary(size, list(_blocks(texts)), k=200, d=6, level=_LEVEL)
-    except zstandard.ZstdError:
-        return b"".join(texts)[: 4 * size]
-    return trained.as_bytes()
-
-
-def _platt_scaling(measures: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The intercept and slopes of a lightly penalized logistic regression, by Newton's method."""
-    centre, scale = measures.mean(axis=0), np.maximum(measures.std(axis=0), 1e-6)
-    design = np.column_stack([np.ones(len(labels)), (measures - centre) / scale])
-    fitted = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        predicted = logistic(design @ fitted)
-        curvature = design.T * (predicted * (1 - predicted)) @ design + _RIDGE * np.eye(len(fitted))
-        step = np.linalg.solve(curvature, design.T @ (predicted - labels) + _RIDGE * fitted)
-        fitted -= step / max(1, np.abs(step).max() / 2)
-    slopes = fitted[1:] / scale
-    return float(fitted[0] - centre @ slopes), slopes
+def _build_dictionary(texts: list[bytes], max_bytes: int) -> bytes:
+    """A trained dictionary, or all of the text where there is too little to train on."""
+    size = min(max_bytes, sum(map(len, texts)) // 4)
+    if size < _LEAST_TRAINED_BYTES:
+        return b"".join(texts)
+    blocks = list(_blocks(texts))
+    return zstandard.train_dictionary(size, blocks, k=_SEGMENT_BYTES, d=6, level=_LEVEL).as_bytes()
+
+
+def _isotonic_fit(values: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pool neighbouring values until the share of label 1 rises; give their means and log odds."""
+    distinct, places = np.unique(values, return_inverse=True)
+    counts, ones = np.bincount(places), np.bincount(places, labels)
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([counts, ones, distinct * counts]):
+        while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    counts, ones, sums = np.array(pools).T
+    return sums / counts, np.maximum.accumulate(np.log((ones + 0.5) / (counts - ones + 0.5)))
