@@ -9,8 +9,8 @@ import numpy as np
 
 from tillfeed.llm.arrays import bounds_of, logistic, unroll
 
-# A term's value by its count: 1 for one mention, and slowly more for further ones.
-_VALUES = np.log2(1 + np.log2(1 + np.arange(256))).astype(np.float32)
+# A term's value is kept in one byte, as a number of these steps.
+_VALUE_STEP = np.float32(1 / 32)
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.05
 _WEIGHT_PENALTY = 0.1
@@ -22,11 +22,16 @@ _LEAST_SCALE = 0.1
 
 
 class SparseRows(NamedTuple):
-    """Row after row, the distinct ``terms`` of each and their ``counts`` up to 255."""
+    """Row after row, the distinct ``terms`` of each and their ``term_levels``."""
 
     lengths: np.ndarray
     terms: np.ndarray
-    counts: np.ndarray
+    levels: np.ndarray
+
+
+def term_levels(counts: np.ndarray) -> np.ndarray:
+    """Terms' values in steps: 1 for one mention, and slowly more for any number of further ones."""
+    return np.rint(np.log2(1 + np.log2(1 + counts)) / _VALUE_STEP).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class FactorizationMachine:
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """P(label 1) for each row."""
-        size, values = len(rows.lengths), _VALUES[rows.counts]
+        size, values = len(rows.lengths), rows.levels * _VALUE_STEP
         owners = np.repeat(np.arange(size), rows.lengths)
         singles = np.bincount(owners, values * self.weights[rows.terms], size)
         pairs = _pair_sums(owners, values, self.factors.take(rows.terms, 1), size)[0]
@@ -75,7 +80,7 @@ def fit_machine(
         shown = np.flatnonzero(random.random(len(owners), np.float32) >= dropout)
         owners = owners[shown]
         entries = starts[batch][owners] + places[shown]
-        terms, values = numbers[examples.terms[entries]], _VALUES[examples.counts[entries]]
+        terms, values = numbers[examples.terms[entries]], examples.levels[entries] * _VALUE_STEP
         hits = np.bincount(terms, None, len(seen))
         used, columns = _renumbered(hits)
         columns = columns[terms]

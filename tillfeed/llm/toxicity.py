@@ -6,7 +6,6 @@ mention of a group, where a sum of weights would have to condemn each of them al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import as_lists, bounds_of, slices
+from tillfeed.llm.arrays import as_lists, bounds_of, slices, unroll
 from tillfeed.llm.corpus import prepared, whole_text
-from tillfeed.llm.factorization import FactorizationMachine, SparseRows, fit_machine
+from tillfeed.llm.factorization import FactorizationMachine, SparseRows, fit_machine, term_levels
 from tillfeed.llm.labels import labelled_sample, log_odds
 from tillfeed.llm.words import hashed_words, outside_punctuation
 
 # Every word is hashed to one of so many slots, so the model's size is the same for any vocabulary.
 _SLOTS = 1 << 20
+_WINDOWS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -51,33 +51,49 @@ def train_toxicity_model(
     return ToxicityModel(replace(machine, bias=machine.bias + sampling_shift))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, window_words: int = 512) -> DataFrame:
+    """Add ``score``, the probability that the text is toxic, or has a passage that is.
 
+    Enough harmless words would outweigh any insult. So a text of more than ``window_words`` is also
+    judged in windows of that size, which overlap by half and cover it all, and the highest counts.
     Texts without a word, null and empty ones too, all get the score of the model's bias.
     """
+    stride = max(window_words // 2, 1)
+
+    def highest(texts: pa.Array) -> np.ndarray:
+        slots, lengths = _slots(texts)
+        scores = model.machine.probabilities(_count_terms(slots, lengths))
+        beyond = lengths - window_words
+        owners, numbers = unroll(np.where(beyond > 0, 1 - (-beyond // stride), 0))
+        starts = bounds_of(lengths)[owners] + np.minimum(numbers * stride, beyond[owners])
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = slice(first, first + _WINDOWS_AT_ONCE)
+            windows = slots[starts[some, None] + np.arange(window_words)]
+            terms = _count_terms(windows.ravel(), np.full(len(windows), window_words))
+            np.maximum.at(scores, owners[some], model.machine.probabilities(terms))
+        return scores
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        parts = map(model.machine.probabilities, _count_terms(texts))
+        parts = [highest(texts[rows]) for rows in slices(texts)]
         # Vectorized arithmetic may differ in its last bits with a row's place in the batch.
-        return pa.array(np.concatenate(list(parts)).round(12))
+        return pa.array(np.concatenate(parts).round(12))
 
     return prepared(docs).withColumn("score", toxicity(whole_text()))
 
 
-def _count_terms(texts: pa.Array) -> Iterator[SparseRows]:
-    """For one slice of texts after another, how often each text has each of its terms."""
-    for rows in slices(texts):
-        hashes, lengths = hashed_words(texts[rows], outside_punctuation)
-        slots = (hashes & np.uint64(_SLOTS - 1)).view(np.int64)
-        firsts = np.repeat(np.arange(len(lengths)) * _SLOTS, lengths)
-        cells, counts = np.unique(firsts + slots, return_counts=True)
-        yield SparseRows(
-            np.bincount(cells // _SLOTS, None, len(lengths)),
-            (cells % _SLOTS).astype(np.int32),
-            counts.clip(max=255).astype(np.uint8),
-        )
+def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of all words in order, and each text's number of words."""
+    hashes, lengths = hashed_words(texts, outside_punctuation)
+    return (hashes & np.uint64(_SLOTS - 1)).view(np.int64), lengths
+
+
+def _count_terms(slots: np.ndarray, lengths: np.ndarray) -> SparseRows:
+    """The distinct terms of consecutive runs of words, with the levels of their counts."""
+    firsts = np.repeat(np.arange(len(lengths)) * _SLOTS, lengths)
+    cells, counts = np.unique(firsts + slots, return_counts=True)
+    distinct = np.bincount(cells // _SLOTS, None, len(lengths))
+    return SparseRows(distinct, (cells % _SLOTS).astype(np.int32), term_levels(counts))
 
 
 def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
@@ -85,7 +101,8 @@ def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
 
     @F.arrow_udf("struct<terms: array<int>, counts: array<byte>>")
     def term_counts(texts: pa.Array) -> pa.Array:
-        lengths, terms, counts = map(np.concatenate, zip(*_count_terms(texts)))
+        parts = (_count_terms(*_slots(texts[rows])) for rows in slices(texts))
+        lengths, terms, counts = map(np.concatenate, zip(*parts))
         lists = [as_lists(values, bounds_of(lengths)) for values in (terms, counts.view(np.int8))]
         return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
