@@ -50,6 +50,27 @@ def test_targets_out_of_reach_get_the_least_squares_optimum(memberships):
         gaps = (rates @ tokens - mixture.target_tokens) / tokens.sum(axis=0)
         rates = (rates - posteriors @ gaps).clip(0, 2)
     assert mixture.expected_tokens == pytest.approx(rates @ tokens, rel=0.02)
+    assert "code" in mixture.missed
+
+
+def test_a_corpus_that_is_nearly_all_one_language_meets_its_targets(spark, tmp_path):
+    langs = ["en"] * 188 + ["de", "es", "fr"] * 4
+    rows = [(n, prose(n, 100, [lang, f"{lang}x"]), lang, "web") for n, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source"])
+    docs.write.parquet(f"{tmp_path}/all/documents.parquet")
+    rated = queries.mixing_rates(spark, f"{tmp_path}/all").where("missed_targets = ''")
+    tokens = dict(rated.groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_tokens"))).collect())
+    assert tokens == pytest.approx({"en": 8000, "de": 4000, "es": 4000, "fr": 4000}, rel=0.01)
+    docs.where("lang != 'fr'").write.parquet(f"{tmp_path}/some/documents.parquet")
+    assert queries.mixing_rates(spark, f"{tmp_path}/some").first().missed_targets == "fr"
+
+
+def test_high_rates_repeat_rows_but_not_empty_ones(spark):
+    rows = [(1, 10_000, [1.0, 0.0]), *[(None, 1, [0.0, 1.0])] * 2, (3, 0, [0.0, 1.0])]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
+    mixture = fit_mixture(members, ["web", "code"], {"code": 1}, volume=0.5)
+    mixed = repeat_rows(with_rates(members, mixture))
+    assert dict(mixed.groupBy("doc_id").count().collect()) == {None: pytest.approx(5001, abs=1)}
 
 
 def test_a_mixed_text_belongs_to_both_of_its_domains(spark):

@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.llm.arrays import matrix_as_lists, slices
+from tillfeed.llm.arrays import flat_bytes, matrix_as_lists, slices
 from tillfeed.llm.corpus import prepared, whole_text, with_fields
 from tillfeed.llm.words import hashed_words
 
 # The table of counts, which is collected, has this many slots per domain.
 _SLOTS = 1 << 14
 _MAX_DOMAINS = 256
+_LONGEST_MEAN_TOKEN = 32
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,8 @@ def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     """Add ``n_tokens``, the text's words, and ``posteriors``, in the order of ``model.domains``.
 
     Words are not independent, so their evidence is damped by the root of their number, which keeps
-    memberships of mixed and short texts soft. A null or blank text gets the priors.
+    memberships of mixed and short texts soft. A null or blank text gets the priors. A text with
+    hardly any spaces has a token for every 32 bytes, or repeating it would seem to cost nothing.
     """
 
     @F.arrow_udf("struct<n_tokens: long, posteriors: array<double>>")
@@ -85,6 +87,7 @@ def with_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
         logits = model.log_priors + evidence / np.sqrt(np.maximum(n_tokens, 1))[:, None]
         odds = np.exp(logits - logits.max(axis=1, keepdims=True, initial=-np.inf))
         posteriors = matrix_as_lists(odds / odds.sum(axis=1, keepdims=True))
+        n_tokens = np.maximum(n_tokens, np.diff(flat_bytes(texts)[1]) // _LONGEST_MEAN_TOKEN)
         return pa.StructArray.from_arrays([n_tokens, posteriors], ["n_tokens", "posteriors"])
 
     return with_fields(prepared(docs), memberships(whole_text()), "n_tokens", "posteriors")

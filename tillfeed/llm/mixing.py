@@ -8,6 +8,8 @@ vector, so tasks replay the steps instead of storing rates, and each step is one
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -18,6 +20,10 @@ from pyspark.sql import functions as F
 from tillfeed.functions.constants import constant
 from tillfeed.llm.corpus import spare_name
 
+_COPIES_AT_ONCE = 1024
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -28,6 +34,8 @@ class Mixture:
     steps: tuple[np.ndarray, ...] = ()
     target_tokens: tuple[float, ...] = ()
     expected_tokens: tuple[float, ...] = ()
+    # The domains whose targets the rates do not meet.
+    missed: tuple[str, ...] = ()
 
     def rate(self) -> Column:
         """The rate for a row's ``posteriors``."""
@@ -50,29 +58,42 @@ def fit_mixture(
     domains: Sequence[str],
     weights: Mapping[str, float],
     volume: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` to rows of ``n_tokens`` and ``posteriors`` of ``domains``.
+    """Fit nonnegative rates to rows of ``n_tokens`` and ``posteriors`` of ``domains``.
 
     The targets share ``volume`` times the input's tokens in proportion to the ``weights`` of those
     domains. Fitting ends when no total is off by more than ``tolerance`` of the targets' sum, or
     the totals stand still; targets out of reach thus get the closest totals that are possible.
-    Without tokens or weighted domains, all rates are ``volume``. Every step reads ``memberships``,
-    so pass a stored table.
+    Whatever is still off then, or after ``max_steps``, is logged and named in ``missed``, as is a
+    weighted domain that is not among ``domains``. Without tokens or weighted domains, all rates are
+    ``volume``. Every step reads ``memberships``, so pass a stored table.
     """
     shares = np.array([weights.get(domain, 0.0) for domain in domains], float)
     if (shares < 0).any() or not 0 <= volume <= max_rate:
         raise ValueError("weights must not be negative, and volume must be from 0 to max_rate")
     mixture = Mixture(float(volume), max_rate)
-    if not shares.any():
-        return mixture
-    supply = _domain_tokens(memberships, F.lit(1.0), len(domains))
+    if shares.any():
+        mixture = _descend(mixture, memberships, shares / shares.sum(), tolerance, max_steps)
+    gaps = np.abs(np.subtract(mixture.expected_tokens, mixture.target_tokens))
+    allowed = tolerance * sum(mixture.target_tokens)
+    missed = [domain for domain, gap in zip(domains, gaps) if gap > allowed]
+    missed += [domain for domain, weight in weights.items() if weight and domain not in domains]
+    if missed:
+        _log.warning("the mixture misses the targets of %s", ", ".join(missed))
+    return replace(mixture, missed=tuple(missed))
+
+
+def _descend(
+    mixture: Mixture, memberships: DataFrame, shares: np.ndarray, tolerance: float, max_steps: int
+) -> Mixture:
+    volume, supply = mixture.first_rate, _domain_tokens(memberships, F.lit(1.0), len(shares))
     if not supply.any():
         return mixture
 
-    targets = volume * supply.sum() * shares / shares.sum()
+    targets = volume * supply.sum() * shares
     allowed = tolerance * targets.sum()
     totals = previous = volume * supply
     while len(mixture.steps) < max_steps and np.abs(totals - targets).max() > allowed:
@@ -80,7 +101,7 @@ def fit_mixture(
         ahead = totals + _momentum(len(mixture.steps)) * (totals - previous)
         step = (targets - ahead) / np.maximum(supply, 1)
         mixture = replace(mixture, steps=(*mixture.steps, step))
-        previous, totals = totals, _domain_tokens(memberships, mixture.rate(), len(domains))
+        previous, totals = totals, _domain_tokens(memberships, mixture.rate(), len(shares))
         if np.abs(totals - previous).max() + np.abs(totals - ahead).max() < allowed / 10:
             break
     return replace(mixture, target_tokens=tuple(targets), expected_tokens=tuple(totals))
@@ -90,18 +111,22 @@ def with_rates(memberships: DataFrame, mixture: Mixture, seed: int = 0) -> DataF
     """Add each row's ``rate``, and ``copies``: the rate rounded up or down at random.
 
     The draw is a hash of ``seed``, ``doc_id`` and ``n_tokens``, so reruns, retried tasks and
-    repeated rows agree. Null and empty texts have a rate like any other.
+    repeated rows agree. Null and empty texts bring no tokens, and keep the rate that all began at.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "n_tokens")
     uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
-    rated = memberships.withColumn("rate", mixture.rate())
-    return rated.withColumn("copies", F.floor(F.col("rate") + uniform).cast("int"))
+    rate = F.when(F.col("n_tokens") > 0, mixture.rate()).otherwise(mixture.first_rate)
+    rated = memberships.withColumn("rate", rate)
+    return rated.withColumn("copies", F.floor(F.col("rate") + uniform))
 
 
 def repeat_rows(rated: DataFrame) -> DataFrame:
     """The mixed corpus: each row as many times as its ``copies``, and so perhaps not at all."""
-    copy = spare_name()
-    return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), "copies"))).drop(copy)
+    copy, last = spare_name(), F.col("copies")
+    # In two steps, so that no array grows with the rate.
+    firsts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_COPIES_AT_ONCE)))
+    each = F.sequence(copy, F.least(F.col(copy) + _COPIES_AT_ONCE - 1, last))
+    return rated.withColumn(copy, F.explode(firsts)).withColumn(copy, F.explode(each)).drop(copy)
 
 
 def _momentum(step: int) -> float:

@@ -48,14 +48,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domain posteriors, and how often to draw it to meet ``DOMAIN_WEIGHTS``."""
+    """Each document's domain posteriors, and how often to draw it to meet ``DOMAIN_WEIGHTS``.
+
+    ``missed_targets`` names the domains whose weights the corpus cannot meet, joined by commas.
+    """
     model = domain_model(spark, data_dir)
     docs = with_memberships(read_documents(spark, data_dir), model)
     memberships = stored(docs.select("doc_id", "source", "n_tokens", "posteriors"))
-    rated = with_rates(memberships, fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS))
+    mixture = fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS)
     names = F.lit(list(model.domains)).cast("array<string>")
-    likeliest = F.array_position("posteriors", F.array_max("posteriors")) - 1
-    return rated.withColumn("domain", F.get(names, likeliest.cast("int")))
+    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
+    rated = with_rates(memberships, mixture).withColumn("domain", F.get(names, likeliest))
+    return rated.withColumn("missed_targets", F.lit(",".join(mixture.missed)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
