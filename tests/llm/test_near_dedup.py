@@ -97,6 +97,27 @@ def test_texts_that_share_only_a_template_reach_no_tile(spark, monkeypatch):
     assert 0 < tiled[0].select("node").distinct().count() <= 2 * len(copies)
 
 
+def test_pages_of_shared_paragraphs_are_not_compared_pair_by_pair(spark, monkeypatch):
+    tiles, compared = near_dedup._tiles, []
+
+    def counting_tiles(grouped, buckets, block_bytes):
+        sizes = grouped.join(buckets, "bucket").groupBy("bucket").count().collect()
+        compared.append(sum(size * (size - 1) // 2 for _, size in sizes))
+        return tiles(grouped, buckets, block_bytes)
+
+    def page(number: int) -> str:
+        chosen = random.Random(number).sample(range(1, 1000), 4)
+        return " ".join([prose(0, 150), *(prose(paragraph, 25) for paragraph in chosen)])
+
+    monkeypatch.setattr(near_dedup, "_tiles", counting_tiles)
+    rows = [(n, page(n)) for n in range(2000)]
+    rows += [(2000 + n, f"{page(n)} and a footer") for n in range(0, 2000, 20)]
+    settings = NearDedupSettings(block_bytes=200_000)
+    result = with_duplicate_classes(documents(spark, rows), settings).collect()
+    assert all(row.class_id == row.doc_id % 2000 for row in result)
+    assert sum(compared) < 0.1 * len(rows) ** 2 / 2
+
+
 def test_components_of_long_chains_and_large_stars(spark, monkeypatch):
     monkeypatch.setattr(components, "_EDGES_AT_ONCE", 50)
     draw = random.Random(1)

@@ -2,10 +2,10 @@
 
 Equal texts are one node. Nodes that share a band form a bucket, and each is first compared with its
 bucket's lowest node alone, which settles a group of copies in linear time. Crowded buckets get
-further such pivots for as long as that pays, and then lose the texts that have too much of their
-own to resemble any other, as pages around a common template do. Where a bucket still holds several
-groups, these are compared with each other in tiles of bounded size. So every link within a bucket
-counts, no bucket is capped, and no list of pairs is ever made.
+further such pivots for as long as that pays. What stays crowded, as pages around a common template
+do, is bucketed anew by its rarest shingles, of which any two similar texts share one. Where a
+bucket still holds several groups, these are compared with each other in tiles of bounded size. So
+every link within a bucket counts, no bucket is capped, and no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -127,11 +127,14 @@ def _band_keys(text: Column, settings: NearDedupSettings) -> Column:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
+    return _in_distinct_buckets(nodes.select("node", "bytes", F.explode("keys").alias("bucket")))
+
+
+def _in_distinct_buckets(entries: DataFrame) -> DataFrame:
     """The nodes of each ``bucket`` of two or more, with its lowest as ``pivot``.
 
     Of buckets with the same members, one is enough.
     """
-    entries = nodes.select("node", "bytes", F.explode("keys").alias("bucket"))
     buckets = (
         entries.groupBy("bucket")
         .agg(
@@ -165,7 +168,7 @@ def _links(members: DataFrame, node_texts: DataFrame, settings: NearDedupSetting
         links = links.union(_links_to_pivots(pairs, node_texts, settings))
         links = component_roots(links).toDF("node", "pivot")
     if crowding:
-        grouped = _without_loners(grouped, crowded.select("bucket"), node_texts, settings)
+        grouped = _thinned(grouped, crowded.select("bucket"), node_texts, settings)
         buckets = _open_buckets(grouped)
     return links.union(_links_in_tiles(grouped, buckets, node_texts, settings))
 
@@ -188,21 +191,39 @@ def _open_buckets(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(
+def _thinned(
     grouped: DataFrame, crowded: DataFrame, node_texts: DataFrame, settings: NearDedupSettings
 ) -> DataFrame:
-    """Drop the members of ``crowded`` buckets that cannot be similar to one of another group."""
+    """Bucket the members of ``crowded`` buckets by rare shingles, unless that makes more work.
+
+    A text that is left without a bucket then cannot be similar to one of another group.
+    """
     inside = grouped.join(crowded, "bucket")
-    texts = stored(inside.select("node", "group").distinct().join(node_texts, "node"))
-    weighed = inside.join(_shared_weights(texts, settings.shingle_words), "node")
-    highest = stored(weighed.groupBy("bucket").agg(F.max("shared").alias("highest")))
-    possible = _may_be_similar(F.col("shared"), F.col("highest"), settings)
-    staying = weighed.join(highest, "bucket").where(possible).select(grouped.columns)
-    return stored(staying.unionByName(grouped.join(crowded, "bucket", "left_anti")))
+    nodes = stored(inside.select("node", "group", "bytes").distinct())
+    prefixes = _prefixes(stored(nodes.join(node_texts, "node")), settings)
+    highest = stored(prefixes.groupBy("bucket").agg(F.max("left").alias("highest")))
+    possible = _may_be_similar(F.col("left"), F.col("highest"), settings)
+    entries = prefixes.join(highest, "bucket").where(possible).select("bucket", "node")
+    by_shingle = _in_distinct_buckets(stored(entries.join(nodes, "node")))
+    by_band = inside.join(by_shingle, "node", "left_semi")
+    cheaper = min(by_shingle, by_band, key=_compared_bytes)
+    return stored(cheaper.unionByName(grouped.join(crowded, "bucket", "left_anti")))
+
 
+def _compared_bytes(grouped: DataFrame) -> float:
+    """How much work tiles would be: the sum over buckets of one side's bytes times the other's."""
+    total = F.col("total").cast("double")
+    work = F.sum(total * (total - F.col("largest.bytes")))
+    return _open_buckets(grouped).agg(work).first()[0] or 0.0
 
-def _shared_weights(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per node, how much of its weight is ``shared``: on shingles that another group has too."""
+
+def _prefixes(texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Per node, each shingle, as ``bucket``, that could be the rarest it shares with a similar one.
+
+    ``left`` is its weight on that shingle and the commoner ones. No more can be shared, so it must
+    reach the threshold (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007).
+    """
+    shingle_words = settings.shingle_words
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,9 +235,15 @@ def _shared_weights(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     shingles = texts.mapInArrow(emit, "node long, group long, shingle long, weight double")
     several = (F.min("group") < F.max("group")).alias("several")
-    common = stored(shingles.groupBy("shingle").agg(several).where("several").select("shingle"))
-    shared = F.sum("weight").alias("shared")
-    return stored(shingles.join(common, "shingle", "left_semi").groupBy("node").agg(shared))
+    counts = shingles.groupBy("shingle").agg(several, F.count("*").alias("n"))
+    common = stored(counts.where("several").drop("several"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
+    return stored(
+        shingles.join(common, "shingle")
+        .select("node", "shingle", F.sum("weight").over(commonest_first))
+        .toDF("node", "bucket", "left")
+        .where(F.col("left") >= settings.threshold - _ROUNDING)
+    )
 
 
 def _may_be_similar(
