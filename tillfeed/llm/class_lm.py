@@ -70,10 +70,10 @@ def train_class_model(
 def score_texts(docs: DataFrame, model: ClassModel, cached_words: int = CACHED_WORDS) -> DataFrame:
     """One row per input row, with ``doc_id`` and no other of its columns.
 
-    ``score`` is the log10 probability of the whole text, and ``perplexity`` is per token. Unseen
-    words of one unit count as one word. ``base_score`` is the log10 probability under an additively
-    smoothed unigram model, for comparison. ``n_tokens`` includes the end, so a null or empty text
-    has one; ``n_known`` counts those seen in training. ``cached_words`` does not change results.
+    ``score`` is the log10 probability of the whole text, and ``perplexity`` is per token. An unseen
+    word weighs no more than one seen once. ``base_score`` is the log10 probability under a smoothed
+    unigram model, for comparison. ``n_tokens`` includes the end, so a null or empty text has one;
+    ``n_known`` counts those seen in training. ``cached_words`` does not change results.
     """
     classes, order = len(model.class_counts), model.transitions.ndim
     # A word's probability is its count times this. Classes without any word are never looked up.
@@ -132,7 +132,7 @@ def _looked_up(docs: DataFrame, lexicon: Lexicon, cached_words: int) -> DataFram
 
 def _look_up_cached(text: Column, lexicon: Lexicon, cached: pa.Table) -> Column:
     """What ``cached`` says of a text. Other words get their unit's class, and are its ``rest``."""
-    units, unit_classes, unseen = lexicon.units, lexicon.unit_classes, lexicon.unseen_counts
+    units, unit_classes, unseen = lexicon.units, lexicon.unit_classes, lexicon.unseen_shares
 
     @F.arrow_udf(_LOOKED_UP)
     def look_up(texts: pa.Array) -> pa.Array:

@@ -50,10 +50,12 @@ class Units:
 class Lexicon:
     # Every training ``word``, with its ``count`` and ``word_class``.
     words: DataFrame
-    # An unseen word takes its unit's class, and a count that stands for all of the unit's unseen.
+    # An unseen word takes its unit's class. ``unseen_counts`` stand for all of a unit's unseen
+    # words together, and ``unseen_shares`` for one of them.
     units: Units
     unit_classes: np.ndarray
     unseen_counts: np.ndarray
+    unseen_shares: np.ndarray
 
 
 def cluster_words(
@@ -89,9 +91,9 @@ def cluster_words(
         .sortWithinPartitions("word")
         .mapInArrow(move, "word string, count long, word_class int")
     )
-    unseen = _unseen_counts(counts, units)
-    unseen[0] = not bigrams.any()
-    return Lexicon(words, units, unit_classes, unseen)
+    unseen, shares = _unseen_counts(counts, units)
+    unseen[0] = shares[0] = not bigrams.any()
+    return Lexicon(words, units, unit_classes, unseen, shares)
 
 
 def _count_neighbours(tokens: Tokens, word_classes: np.ndarray, classes: int) -> pa.RecordBatch:
@@ -123,16 +125,21 @@ def _sum_neighbours(
     yield words, contexts
 
 
-def _unseen_counts(counts: DataFrame, units: Units) -> np.ndarray:
-    """Good-Turing: a group's unseen words weigh as much as those seen once, and one more."""
+def _unseen_counts(counts: DataFrame, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    """Per unit, the count of all its unseen words, and that of one.
+
+    By Good-Turing they weigh as much as the words seen once, and one more. They share that evenly,
+    and their number is Chao's estimate from the words seen once and twice.
+    """
 
     @F.arrow_udf("long")
     def unit_of(words: pa.Array) -> pa.Array:
         return pa.array(units.of(words))
 
-    unseen = np.ones(len(units))
-    singles = counts.where("count = 1").select(unit_of("word").alias("unit"))
-    for unit, words in singles.groupBy("unit").count().collect():
-        unseen[unit] += words
+    once, twice = seen = np.zeros((2, len(units)))
+    rare = counts.where("count <= 2").select(unit_of("word"), "count").toDF("unit", "times")
+    for unit, times, words in rare.groupBy("unit", "times").count().collect():
+        seen[times - 1, unit] = words
+    unseen = once + 1
     unseen[: len(units.frequent)] = 0
-    return unseen
+    return unseen, unseen / np.maximum(once * (once - 1) / (2 * twice + 2), once + 1)
