@@ -302,7 +302,7 @@ _NAMES = (
     ("opl", "publication", "open publication LIC"),
     ("ogl", "government", "open government LIC"),
     ("crown-copyright", "crown", "crown copyright"),
-    ("public-domain", "domain", "(released|placed|dedicated|is|are) (in|(in)?to) the public domain"),
+    ("public-domain", "domain", "(released|placed|dedicated|is) (in|into|to) the public domain"),
     ("public-domain", "domain", "public domain (mark|dedication)"),
     ("public-domain", "gemeinfrei", "(ist|sind) gemeinfrei"),
     ("public-domain", "domaine dominio", "dans le domaine public|(de|en el) dominio público"),
