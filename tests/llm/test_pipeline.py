@@ -42,6 +42,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert all(row.round_trip for row in results["bpe"])
 
 
+def test_near_copies_go_although_their_shared_lines_went_first(spark, tmp_path):
+    lines = [prose(n, 40) for n in range(10)]
+    texts = {n: "\n".join([*lines[:n], f"{lines[n]} edited", *lines[n + 1 :]]) for n in (1, 2, 3)}
+    texts[4] = f"{lines[0]}\n{prose(40, 300)}"
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()]
+    docs = spark.createDataFrame(rows, DOCUMENT_DDL)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    # An earlier stage has dropped the first of the three copies.
+    docs = docs.where("doc_id > 1")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stored(stage(spark, docs, str(tmp_path)))
+    assert sorted(row.doc_id for row in docs.collect()) == [2, 4]
+
+
 def test_an_empty_table_stays_empty(spark, corpus_dir):
     assert not any(through_all_stages(spark, odd_documents(spark).limit(0), corpus_dir).values())
 
