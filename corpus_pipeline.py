@@ -17,6 +17,7 @@ from tillfeed.llm.line_dedup import remove_duplicate_lines
 from tillfeed.llm.mixing import fit_mixture, repeat_rows, with_rates
 from tillfeed.llm.near_dedup import drop_near_duplicates
 from tillfeed.llm.queries import DOMAIN_WEIGHTS, TOXIC_FROM, domain_model, toxicity_model
+from tillfeed.llm.remnants import drop_remnants
 from tillfeed.llm.toxicity import score_toxicity
 from tillfeed.scratch import fresh_folder, scratch_scope
 
@@ -40,12 +41,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, repeated rows and blank texts included."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep one row of each group of near duplicates, repeated rows and blank texts included.
+
+    Texts count both as they are and as they were before lines were removed. The lowest id stays.
+    """
+    originals = read_documents(spark, sf_dir)
+    return drop_near_duplicates(drop_remnants(docs.select(*DOCUMENT_COLUMNS), originals))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents, so that as many tokens as before meet the target weights."""
+    """Leave out and repeat documents, so that as many tokens as before meet the target weights.
+
+    A hash of the id rounds each rate, so repeated rows get the same number of copies.
+    """
     model = domain_model(spark, sf_dir)
     members = with_memberships(docs, model)
     memberships = stored(members.select("n_tokens", "posteriors"))
@@ -54,7 +62,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's BPE ``ids``, and whether they decode to its text again."""
+    """Each row's BPE ``ids``, and whether they decode to its text. Repeated rows stay repeated."""
     return round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
