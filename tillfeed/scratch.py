@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, reduce
@@ -23,11 +23,11 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local master may leave that unset."""
+    """The folder in ``spark.checkpoint.dir``. Only a single-JVM session may leave that unset."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file:{_single_machine_folder().name}"
 
@@ -43,11 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor and ends the lineage. Its size is known as well, so Spark can
     decide whether to broadcast it before it starts to shuffle the other side of a join.
     """
-    spark = rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _table_path(rows.sparkSession))
+
+
+def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it materialized on its way."""
+    path = _table_path(spark)
+    with scratch_scope(spark):
+        return _written(build(), path)
 
 
 def materialize_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -75,3 +78,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         Folder(spark, folder).remove()
+
+
+def _table_path(spark: SparkSession) -> str:
+    scope = _scope.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

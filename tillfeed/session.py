@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +26,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
+# Per session and switch, how many blocks of ``switched_on`` are open, and its value before them.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str], str] = {}
+_switching = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Leave ``master`` out under ``spark-submit``."""
@@ -37,3 +45,21 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, key: str) -> Iterator[None]:
+    """Set a boolean setting for a block. Of blocks that overlap, the last to end sets it back."""
+    switch = spark, key
+    with _switching:
+        _values_before.setdefault(switch, spark.conf.get(key))
+        _open_blocks[switch] += 1
+        spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            _open_blocks[switch] -= 1
+            if not _open_blocks[switch]:
+                del _open_blocks[switch]
+                spark.conf.set(key, _values_before.pop(switch))
