@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfeed.scratch import materialize
-from tillfeed.session import SKEW_SETTINGS, set_defaults
+from tillfeed.session import SKEW_SETTINGS, set_defaults, switched_on
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # The columns of ``document_key``.
@@ -68,13 +68,8 @@ def document_key() -> list[Column]:
 
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a table in the shared folder. The shuffle files behind them are given up."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with switched_on(rows.sparkSession, _DROP_SHUFFLE_FILES):
         return materialize(rows)
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
