@@ -33,6 +33,7 @@ from tillfeed.llm.corpus import (
     whole_text,
 )
 from tillfeed.llm.probminhash import band_keys, probability_jaccard, signatures, weighted_shingles
+from tillfeed.scratch import distilled
 
 # What a text weighs in a tile beyond its bytes, which bounds the number of texts in one.
 _ROW_BYTES = 1 << 10
@@ -103,18 +104,21 @@ def _classes(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
         .agg(F.min(F.struct("rank", "digest", "doc_id")).alias("first"), F.count("*").alias("rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _bucket_members(nodes)
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
-    node_texts = texts.join(wanted, ["rank", "digest"]).dropDuplicates(["rank", "digest"])
-    node_texts = stored(node_texts.select("node", "text"))
-
-    roots = component_roots(_links(members, node_texts, settings))
+    roots = distilled(docs.sparkSession, lambda: _roots(nodes, texts, settings))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     summary = [F.min("first").alias("first"), F.sum("rows").alias("class_size")]
     classes = stored(rooted.groupBy("root").agg(*summary))
     return stored(rooted.select("digest", "root").join(classes, "root").drop("root"))
 
 
+def _roots(nodes: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """The ``root`` of each linked node. This stores the texts of all nodes that share a bucket."""
+    members = _bucket_members(nodes)
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
+    node_texts = texts.join(wanted, ["rank", "digest"]).dropDuplicates(["rank", "digest"])
+    return component_roots(_links(members, stored(node_texts.select("node", "text")), settings))
+
+
 def _band_keys(text: Column, settings: NearDedupSettings) -> Column:
     @F.arrow_udf("array<long>")
     def keys(texts: pa.Array) -> pa.Array:

@@ -6,12 +6,12 @@ resembles its original. Such documents are judged by the texts that they had bef
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.llm.corpus import attach, digest, spare_name, stored, whole_text
 from tillfeed.llm.near_dedup import NearDedupSettings, with_duplicate_classes
-from tillfeed.scratch import fresh_folder, scratch_scope
+from tillfeed.scratch import distilled
 
 
 def drop_remnants(
@@ -23,22 +23,26 @@ def drop_remnants(
     row stays, as one with a null id does. A null text is empty, repeated rows go or stay together,
     other columns pass through, and an empty table stays empty.
     """
-    text, spark = whole_text(), docs.sparkSession
-    key = [F.col("doc_id"), digest(text).alias("digest")]
-    found = fresh_folder(spark)
-    # The tables behind the classes hold whole texts, and are not needed afterwards.
-    with scratch_scope(spark):
-        classes = with_duplicate_classes(originals.select("doc_id", "text"), settings)
-        copies = stored(classes.where(F.col("class_size") > 1).select(*key, "class_id"))
-        present = stored(copies.join(docs, "doc_id", "left_semi").distinct())
-        before = originals.select(*key, text.alias("before")).join(present, ["doc_id", "digest"])
-        now = docs.select("doc_id", "text").join(present, "doc_id", "left_semi")
-        new_lines = F.array_except(F.split(text, "\n"), F.split("before", "\n"))
-        members = now.join(before, "doc_id").where(F.size(new_lines) == 0)
-        members = stored(members.select(*key, "class_id"))
-        firsts = stored(members.groupBy("class_id").agg(F.min("doc_id").alias("first")))
-        later = members.join(firsts, "class_id").where(F.col("doc_id") > F.col("first"))
-        later.select("doc_id", "digest").distinct().write.parquet(found)
+    remnants = distilled(docs.sparkSession, lambda: _remnants(docs, originals, settings))
     goes = spare_name()
-    marked = attach(docs, key, spark.read.parquet(found), lambda row: {goes: row.isNotNull()})
+    marked = attach(docs, _key(), remnants, lambda row: {goes: row.isNotNull()})
     return marked.where(~F.col(goes)).drop(goes)
+
+
+def _key() -> list[Column]:
+    return [F.col("doc_id"), digest(whole_text()).alias("digest")]
+
+
+def _remnants(docs: DataFrame, originals: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    text, key = whole_text(), _key()
+    classes = with_duplicate_classes(originals.select("doc_id", "text"), settings)
+    copies = stored(classes.where(F.col("class_size") > 1).select(*key, "class_id"))
+    present = stored(copies.join(docs, "doc_id", "left_semi").distinct())
+    before = originals.select(*key, text.alias("before")).join(present, ["doc_id", "digest"])
+    now = docs.select("doc_id", "text").join(present, "doc_id", "left_semi")
+    new_lines = F.array_except(F.split(text, "\n"), F.split("before", "\n"))
+    members = now.join(before, "doc_id").where(F.size(new_lines) == 0)
+    members = stored(members.select(*key, "class_id"))
+    firsts = stored(members.groupBy("class_id").agg(F.min("doc_id").alias("first")))
+    later = members.join(firsts, "class_id").where(F.col("doc_id") > F.col("first"))
+    return later.select("doc_id", "digest").distinct()
