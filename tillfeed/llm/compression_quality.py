@@ -16,10 +16,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillfeed.functions.constants import constant
 from tillfeed.llm.arrays import logistic
 from tillfeed.llm.corpus import prepared, whole_text
-from tillfeed.llm.labels import labelled_sample, log_odds
+from tillfeed.llm.labels import labelled_sample, log_odds, within_bytes
 
 # Texts are compressed in blocks, since a long text soon becomes its own best dictionary.
 _BLOCK_BYTES = 512
@@ -54,7 +53,7 @@ def train_compression_model(
     """
     sample, prior = labelled_sample(docs, labels, sample_per_label)
     calibrating = F.col("draw") % 2 == 0
-    texts = _texts_by_label(sample.where(~calibrating), training_bytes)
+    texts = _texts_by_label(within_bytes(sample.where(~calibrating), training_bytes))
     dictionaries = tuple(_build_dictionary(some, dictionary_bytes) for some in texts)
     measured = sample.where(calibrating).select(_difference(F.col("text"), dictionaries), "label")
     examples = np.array(measured.collect()).reshape(-1, 2)
@@ -108,16 +107,9 @@ def _blocks(texts: Iterable[bytes]) -> Iterator[bytes]:
         yield from (text[at : at + _BLOCK_BYTES] for at in range(0, len(text), _BLOCK_BYTES))
 
 
-def _texts_by_label(sample: DataFrame, budget: int) -> list[list[bytes]]:
-    """Whole bad and good texts in the order of their draw, as far as each label's budget goes."""
-    left, draws = [budget, budget], []
-    sizes = sample.select("draw", "label", F.octet_length("text")).collect()
-    for draw, label, size in sorted(sizes):
-        if size <= left[label]:
-            left[label] -= size
-            draws.append(draw)
-    fitting = sample.where(F.array_contains(constant(draws, "array<long>"), F.col("draw")))
-    rows = sorted(fitting.select("draw", "label", F.col("text").cast("binary")).collect())
+def _texts_by_label(sample: DataFrame) -> list[list[bytes]]:
+    """The bad and the good texts in the order of their draw."""
+    rows = sorted(sample.select("draw", "label", F.col("text").cast("binary")).collect())
     return [[bytes(row.text) for row in rows if row.label == label] for label in (0, 1)]
 
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfeed.functions.constants import constant
 from tillfeed.llm.corpus import prepared, stored, whole_text
 
 
@@ -61,3 +62,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple
         .agg(F.min("text").alias("text"))
     )
     return stored(sample), log_odds(counts.get(1, 0), counts.get(0, 0))
+
+
+def within_bytes(sample: DataFrame, per_label: int) -> DataFrame:
+    """A sample's whole texts in the order of their draw, as far as each label's bytes go."""
+    left, draws = [per_label, per_label], []
+    sizes = sample.select("draw", "label", F.octet_length("text")).collect()
+    for draw, label, size in sorted(sizes):
+        if size <= left[label]:
+            left[label] -= size
+            draws.append(draw)
+    return sample.where(F.array_contains(constant(draws, "array<long>"), F.col("draw")))

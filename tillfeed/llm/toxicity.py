@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillfeed.llm.arrays import as_lists, bounds_of, slices, unroll
 from tillfeed.llm.corpus import prepared, whole_text
 from tillfeed.llm.factorization import FactorizationMachine, SparseRows, fit_machine, term_levels
-from tillfeed.llm.labels import labelled_sample, log_odds
+from tillfeed.llm.labels import labelled_sample, log_odds, within_bytes
 from tillfeed.llm.words import hashed_words, outside_punctuation
 
 # Every word is hashed to one of so many slots, so the model's size is the same for any vocabulary.
@@ -34,6 +34,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     sample_per_label: int = 10_000,
+    training_bytes: int = 64 << 20,
     rank: int = 8,
     steps: int = 600,
     dropout: float = 0.25,
@@ -41,11 +42,12 @@ def train_toxicity_model(
     """Fit on the whole texts of at most ``sample_per_label`` documents labelled 1 (toxic) and 0.
 
     Terms are lower-cased words without punctuation. Each, however rare, has the weight and factors
-    of its hash slot. Five bytes per distinct term of each sampled document are collected. Null and
-    contradictory labels are ignored. Without any, all texts score below 0.5.
+    of its hash slot. Five bytes per distinct term of each document are collected, so the sample is
+    also bounded by ``training_bytes`` of text per label. Null and contradictory labels are ignored.
+    Without any, all texts score below 0.5.
     """
     sample, prior = labelled_sample(docs, labels, sample_per_label)
-    examples, toxic = _collect_examples(sample)
+    examples, toxic = _collect_examples(within_bytes(sample, training_bytes))
     machine = fit_machine(examples, toxic, _SLOTS, rank, steps, dropout)
     sampling_shift = prior - log_odds(toxic.sum(), len(toxic) - toxic.sum())
     return ToxicityModel(replace(machine, bias=machine.bias + sampling_shift))
