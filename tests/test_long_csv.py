@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,7 @@ from tests.support.one_by_one import OneByOne
 from tests.support.shop import LONG_ROWS, land
 from tillfeed import schemas
 from tillfeed.codecs.blocks import HEAD_ROWS, Block, read_blocks
-from tillfeed.codecs.csv_ranges import cut, piece_blocks
+from tillfeed.codecs.csv_ranges import cut, first_block, piece_blocks
 from tillfeed.jobs import files, warehouse
 from tillfeed.parallel import concurrently
 from tillfeed.scratch import materialize, materialize_all
@@ -52,7 +53,9 @@ def reading(blocks: list[Block]) -> tuple:
 def test_pieces_give_what_the_whole_file_gives(start, n_rows, fragments, range_bytes):
     content = start + b"x,y\n" * n_rows + b"".join(fragments)
     blocks = [b for piece in cut(content, range_bytes) for b in piece_blocks(piece, MISSING_MARKS)]
-    assert reading(blocks) == reading(list(read_blocks("csv", content, MISSING_MARKS)))
+    whole = list(read_blocks("csv", content, MISSING_MARKS))
+    assert reading(blocks) == reading(whole)
+    assert reading([first_block(content, range_bytes, MISSING_MARKS)]) == reading(whole[:1])
 
 
 @pytest.mark.parametrize("place", ["table", "folder"])
@@ -97,6 +100,21 @@ def test_jobs_give_the_same_rows_when_every_file_is_long(spark, awkward_dir, mon
     assert_same(verdicts, files.validate_landed_files(spark, awkward_dir))
 
 
+def test_headers_and_lines_are_the_same_when_every_file_is_long(spark, awkward_dir, monkeypatch):
+    jobs = (files.detect_header_rows, files.map_feed_columns, files.unpivot_wide_weeks)
+    steps = [partial(job, spark, awkward_dir) for job in jobs]
+    expected = concurrently(spark, *steps)
+    monkeypatch.setattr(long_csv, "RANGE_BYTES", 50)
+    monkeypatch.setattr(long_csv, "_RANGES_PER_TASK", 10_000)
+    for in_pieces, whole in zip(concurrently(spark, *steps), expected):
+        assert_same(in_pieces, whole)
+
+
+def test_a_file_that_breaks_far_below_its_header_has_none(spark, shop):
+    land(shop, 1, {"alpha/long.csv": NOTED_SALES, "alpha/cut.csv": NOTED_SALES[:-4]})
+    assert tuples(files.detect_header_rows(spark, shop), "object_id", "header_idx") == [(1, 1)]
+
+
 def test_one_long_file_reaches_the_facts_from_the_store_and_from_mail(spark, shop, monkeypatch):
     monkeypatch.setattr(long_csv, "RANGE_BYTES", 10_000)
     monkeypatch.setattr(payloads, "ROWS_PER_BROADCAST", 1)

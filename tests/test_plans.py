@@ -82,7 +82,10 @@ def test_a_key_with_a_third_of_all_rows_is_split(spark, no_broadcasts, set_conf,
 
 
 def test_headers_are_found_and_applied_without_a_join_or_window(spark, awkward_dir):
-    plan = explain(files.map_feed_columns(spark, awkward_dir))
+    plans = []
+    with recorded_writes(spark, plans):
+        plans.append(explain(files.map_feed_columns(spark, awkward_dir)))
+    plan = "".join(plans)
     assert not re.search("Join|Window", plan) and plan.count("MapInArrow") == 1
 
 

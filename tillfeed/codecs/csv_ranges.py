@@ -91,6 +91,14 @@ def cut(content: bytes, range_bytes: int) -> Iterator[Piece]:
         yield Piece(first_row, content[start:end], content[:head_end])
 
 
+def first_block(content: bytes, range_bytes: int, missing: frozenset[str]) -> Block:
+    """The first block that ``read_blocks`` gives. The rest is checked, but not parsed."""
+    error = next(cut(content, range_bytes)).error
+    if error:
+        return Block([], error=error)
+    return next(as_blocks(filled_rows(csv_rows(content), missing)))
+
+
 def piece_blocks(piece: Piece, missing: frozenset[str]) -> Iterator[Block]:
     """A piece's share of what ``read_blocks`` gives for the whole file."""
     if piece.error:

@@ -33,7 +33,13 @@ from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.star import Star
 from tillfeed.sources import objects
-from tillfeed.sources.grids import grid_cells, grid_passes, of_formats, read_grid_blocks
+from tillfeed.sources.grids import (
+    grid_cells,
+    grid_passes,
+    of_formats,
+    read_first_blocks,
+    read_grid_blocks,
+)
 from tillfeed.sources.inputs import Inputs
 
 # A file in the object store is known to users by its object, and a line by its grid row.
@@ -102,31 +108,28 @@ def read_legacy_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the header row of each landed file beneath its title lines."""
-    headers = list_headers(_blocks(_landed(Inputs(spark, data_dir), Settings.formats)))
+    headers = list_headers(read_first_blocks(_landed(Inputs(spark, data_dir), Settings.formats)))
     return _select(headers, "object_id", "header_idx", "header")
 
 
 def map_feed_columns(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Give the lines of long and syndicated files under canonical names, without total rows."""
-    inputs = Inputs(spark, data_dir)
-    settings = inputs.settings(**options)
-    lines = only_lines(extract_lines(_feed_blocks(inputs, settings, LONG, SYNDICATED), settings))
-    return _select(lines, "object_id", "row_idx", "vendor", *LINE_COLUMNS)
+    columns = (*_LINE, "vendor", *LINE_COLUMNS)
+    return _feed_lines(Inputs(spark, data_dir), (LONG, SYNDICATED), columns, options)
 
 
 def unpivot_wide_weeks(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Reshape files with one column per week into one line per store, item and week."""
-    inputs = Inputs(spark, data_dir)
-    settings = inputs.settings(**options)
-    lines = only_lines(extract_lines(_feed_blocks(inputs, settings, WIDE), settings))
-    return _select(lines, "object_id", "row_idx", "col_idx", "vendor", *WIDE_COLUMNS)
+    columns = (*_LINE, "col_idx", "vendor", *WIDE_COLUMNS)
+    return _feed_lines(Inputs(spark, data_dir), (WIDE,), columns, options)
 
 
 def header_drift(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
     """Show which mapped headers vendors stopped sending, and which unknown ones appeared."""
     inputs = Inputs(spark, data_dir)
     settings = inputs.settings(**options)
-    return header_changes(_feed_blocks(inputs, settings, LONG, SYNDICATED), settings)
+    files = _feed_files(inputs, settings, LONG, SYNDICATED)
+    return header_changes(read_first_blocks(files), settings)
 
 
 def validate_landed_files(
@@ -235,20 +238,26 @@ def _select(rows: DataFrame, *columns: Any) -> DataFrame:
 
 def _landed(inputs: Inputs, formats: tuple[str, ...], store: Table = STORED_OBJECTS) -> DataFrame:
     files = of_formats(objects.landing_zone(inputs.read(store)), *formats)
-    return files.select(*FILE_KEY, "file_name", "modified_at", "content")
+    return spread(files.select(*FILE_KEY, "file_name", "modified_at", "content"), "file_id")
 
 
-def _blocks(files: DataFrame) -> DataFrame:
-    return read_grid_blocks(spread(files, "file_id"))
+def _feed_files(inputs: Inputs, settings: Settings, *layouts: str) -> DataFrame:
+    vendors = settings.configured_vendors(*layouts)
+    return _landed(inputs, settings.formats).where(F.col("vendor").isin(vendors))
 
 
-def _feed_blocks(inputs: Inputs, settings: Settings, *layouts: str) -> DataFrame:
-    vendors = settings.configured_vendors(*layouts)
-    return _blocks(_landed(inputs, settings.formats).where(F.col("vendor").isin(vendors)))
+def _feed_lines(
+    inputs: Inputs, layouts: Sequence[str], columns: Sequence[str], options: dict[str, Any]
+) -> DataFrame:
+    settings = inputs.settings(**options)
+    passes = grid_passes(_feed_files(inputs, settings, *layouts))
+    return materialize_all(
+        _select(only_lines(extract_lines(blocks, settings)), *columns) for blocks in passes
+    )
 
 
 def _cells(inputs: Inputs, out_dir: str | None, file_format: str) -> DataFrame:
-    passes = grid_passes(spread(_landed(inputs, (file_format,)), "file_id"))
+    passes = grid_passes(_landed(inputs, (file_format,)))
     blocks = materialize_all(some.drop("head") for some in passes)
     with Lake(inputs.spark, out_dir).next_batch(f"{file_format}_grid") as batch:
         batch.append(tables.UNREADABLE_FILES, blocks.where(F.col("error").isNotNull()))
@@ -256,7 +265,7 @@ def _cells(inputs: Inputs, out_dir: str | None, file_format: str) -> DataFrame:
 
 
 def _legacy_cells(inputs: Inputs, store: Table) -> DataFrame:
-    cells = grid_cells(_blocks(_landed(inputs, ("xls",), store)))
+    cells = grid_cells(read_grid_blocks(_landed(inputs, ("xls",), store)))
     return _select(cells, "object_id", "row_idx", "col_idx", "cell", "error")
 
 

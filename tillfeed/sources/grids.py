@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillfeed.codecs.batches import expand_rows
-from tillfeed.codecs.blocks import BLOCK_DDL, HEAD_ROWS, block_bytes, read_blocks
+from tillfeed.codecs.blocks import BLOCK_DDL, HEAD_ROWS, Block, block_bytes, read_blocks
+from tillfeed.codecs.csv_ranges import first_block
 from tillfeed.functions.paths import extension
 from tillfeed.sources import long_csv
 
@@ -27,13 +29,19 @@ def read_grid_blocks(files: DataFrame, missing: frozenset[str] = MISSING_MARKS)
     Every block can see its file's first rows, so headers are found and applied without a shuffle.
     An unreadable file gives one empty block with an ``error``. Other columns are carried along.
     """
-    return expand_rows(
-        files.withColumn("extension", extension(F.col("file_name"))),
-        lambda kind, content: read_blocks(kind, content, missing),
-        ["extension", "content"],
-        BLOCK_DDL,
-        block_bytes,
-    )
+    return _opened(files, lambda kind, content: read_blocks(kind, content, missing))
+
+
+def read_first_blocks(files: DataFrame) -> DataFrame:
+    """Each file's first of ``read_grid_blocks``, for which a long CSV file is hardly parsed."""
+    range_bytes = long_csv.RANGE_BYTES
+
+    def first(kind: str, content: bytes) -> Iterable[Block]:
+        if kind == "csv" and content:
+            return [first_block(content, range_bytes, MISSING_MARKS)]
+        return islice(read_blocks(kind, content, MISSING_MARKS), 1)
+
+    return _opened(files, first)
 
 
 def grid_passes(files: DataFrame, missing: frozenset[str] = MISSING_MARKS) -> Iterator[DataFrame]:
@@ -84,3 +92,8 @@ def grid_cells(blocks: DataFrame) -> DataFrame:
         .select(*kept, "row_idx", F.posexplode_outer("cells").alias("col_idx", "cell"))
         .where(F.col("cell").isNotNull() | F.col("error").isNotNull())
     )
+
+
+def _opened(files: DataFrame, read: Callable[[str, bytes], Iterable[Block]]) -> DataFrame:
+    typed = files.withColumn("extension", extension(F.col("file_name")))
+    return expand_rows(typed, read, ["extension", "content"], BLOCK_DDL, block_bytes)
