@@ -11,9 +11,10 @@ from tillfeed.operators import conform, matching, weeks
 from tillfeed.operators.alerts import file_metrics
 from tillfeed.operators.layouts import is_wide
 from tillfeed.operators.stores import Geography
+from tillfeed.parallel import concurrently
 from tillfeed.schemas import DIM_BRAND, DIM_LOCATION, DIM_PRODUCT, FACT_POS, FEED_LINES, FILE_KEY
 from tillfeed.scratch import materialize
-from tillfeed.settings import Settings
+from tillfeed.settings import WIDE, Settings
 from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.tables import BACKFILLED_ROWS, REJECTED_FILES
 from tillfeed.sources.inputs import Inputs
@@ -79,8 +80,11 @@ def select_new_weeks(spark: SparkSession, data_dir: str, **options: Any) -> Data
     settings = inputs.settings(**options)
     profiles = conform.profile_files(inputs.read(FEED_LINES).where(is_wide(settings)), settings)
     dated = profiles.where(~F.col(conform.BAD_DATE)).select(*FILE_KEY, "week_ending", "n_kept")
-    dated = materialize(dated)
-    loaded = weeks.blocking_weeks(dated, inputs.read(FACT_POS), inputs.read(DIM_LOCATION), settings)
+    dated, loaded = concurrently(
+        spark,
+        lambda: materialize(dated),
+        lambda: _loaded_weeks(inputs, settings.only(settings.vendors(WIDE)), settings.recent_weeks),
+    )
     return weeks.decide_weeks(dated, weeks.taken_weeks(loaded), settings)
 
 

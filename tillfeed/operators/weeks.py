@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +58,7 @@ def blocking_weeks(
     vendors, first_day = offered.agg(
         F.collect_set("vendor"), F.unix_date(F.min("week_ending"))
     ).first()
-    theirs = replace(settings, feeds=tuple(f for f in settings.feeds if f.vendor in vendors))
-    return loaded_weeks(facts, locations, theirs, settings.recent_weeks, first_day)
+    return loaded_weeks(facts, locations, settings.only(vendors), settings.recent_weeks, first_day)
 
 
 def taken_weeks(loaded: DataFrame, *claimed: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -91,6 +91,10 @@ class Settings:
         """The vendors that use one of ``layouts`` and have a column map."""
         return [feed.vendor for feed in self.feeds if feed.configured and feed.layout in layouts]
 
+    def only(self, vendors: Collection[str]) -> Settings:
+        """These settings without the feeds of any other vendors."""
+        return replace(self, feeds=tuple(feed for feed in self.feeds if feed.vendor in vendors))
+
     def per_vendor(self, value: Callable[[FeedSpec], Any], data_type: str) -> Column:
         """``value(spec)`` for each row's ``vendor``, null for other vendors. It needs no join."""
         values = {feed.vendor: value(feed) for feed in self.feeds}
