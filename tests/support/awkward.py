@@ -13,6 +13,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from tests.support.builders import add_rows, csv_bytes, mail_bytes, rule, workbook_bytes, zip_bytes
+from tests.support.legacy_workbook import legacy_workbook, text_cells
 from tillfeed import schemas
 
 LONG_MAP = {
@@ -152,12 +153,18 @@ def write_awkward_tables(data_dir: Path, seed: int = 7) -> None:
         schemas.FACT_POS: _facts(draw),
         schemas.STORED_OBJECTS: _objects(draw),
         schemas.REPORT_RUNS: _runs(draw),
-        schemas.LEGACY_OBJECTS: [(1, "pos-files/alpha/empty.xls", datetime(2026, 1, 5), b"")],
+        schemas.LEGACY_OBJECTS: _legacy_objects(),
     }
     for table, rows in tables.items():
         add_rows(data_dir, table, rows)
 
 
+def _legacy_objects() -> list[tuple]:
+    sheet = legacy_workbook(text_cells([["Title"], [], ["NA", " 007 ", "", "Zürich 😀"]] * 40))
+    contents = {"empty.xls": b"", "a.XLS": sheet, "a.xls.bak": sheet, "cut.xls": sheet[:3000]}
+    return [(n, f"pos-files/alpha/{name}", NOON, contents[name]) for n, name in enumerate(contents)]
+
+
 def _dimensions(draw: _Draw) -> dict:
     def location(loc_id: int) -> tuple:
         is_store = draw.random() < 0.7

@@ -12,10 +12,12 @@ from tests.support.compare import assert_same, records, tuples
 from tests.support.one_by_one import OneByOne
 from tests.support.shop import LONG_ROWS, land, wide_file
 from tillfeed import schemas
+from tillfeed.codecs.legacy_workbook import legacy_rows
 from tillfeed.jobs import files, warehouse
 from tillfeed.operators.stores import GEOGRAPHY_TABLES
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
+from tillfeed.sources.grids import MISSING_MARKS
 
 
 @pytest.mark.parametrize("job", [files.explain_rejected_files])
@@ -36,11 +38,22 @@ def test_raw_columns_are_profiled(run, one_by_one):
 
 
 @pytest.mark.parametrize("job", [files.read_legacy_store])
-def test_each_binary_workbook_gives_its_cells_once_or_one_error(run):
-    cells = tuples(run.result.where("error IS NULL"), "object_id", "row_idx", "col_idx")
-    broken = tuples(run.result.where("error IS NOT NULL"), "object_id")
-    assert len(cells) == len(set(cells)) and len(broken) == len(set(broken))
-    assert not set(broken) & {cell[:1] for cell in cells}
+def test_each_binary_workbook_gives_its_cells_once_or_one_error(run, data_dir):
+    cells, broken = [], []
+    for stored in read_rows(data_dir, schemas.LEGACY_OBJECTS):
+        number, key, _, content = stored.values()
+        if not (key.startswith("pos-files/") and key.lower().endswith(".xls")):
+            continue
+        try:
+            rows = list(legacy_rows(content))
+        except Exception:
+            broken.append((number,))
+        else:
+            cells += [(number, r, c, cell) for r, row in rows for c, cell in enumerate(row)]
+    filled = sorted(cell for cell in cells if cell[-1] not in MISSING_MARKS)
+    assert filled and sorted(tuples(run.result.where("error IS NULL").drop("error"))) == filled
+    errors = tuples(run.result.where("error != '' AND cell IS NULL"), "object_id")
+    assert broken and sorted(errors) == sorted(broken)
 
 
 @pytest.mark.parametrize("job", [warehouse.replay_deliveries])
