@@ -1,6 +1,10 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +12,8 @@ from tests.llm.texts import documents, prose
 from tillfeed.llm import queries
 from tillfeed.llm.corpus import read_documents, stored
 from tillfeed.llm.domains import train_domain_model, with_memberships
-from tillfeed.llm.mixing import fit_mixture, repeat_rows, with_rates
+from tillfeed.llm.mixing import dominant_sources, fit_mixture, repeat_rows, with_rates
+from tillfeed.llm.words import hashed_words
 
 DOMAINS = ["web", "books", "code"]
 
@@ -65,6 +70,40 @@ def test_a_corpus_that_is_nearly_all_one_language_meets_its_targets(spark, tmp_p
     assert queries.mixing_rates(spark, f"{tmp_path}/some").first().missed_targets == "fr"
 
 
+def test_a_source_with_a_third_of_the_tokens_is_thinned_in_the_same_fit(memberships):
+    source = F.when(F.col("doc_id") % 3 == 0, "hot").when(F.col("doc_id") % 31 > 0, F.lit("s"))
+    number = F.when(F.col("doc_id") % 3 > 0, (F.col("doc_id") % 31).cast("string")).otherwise("")
+    members = memberships.withColumn("source", F.concat(source, number))
+    shares = dominant_sources(members, 0.1)
+    mixture = fit_mixture(members, DOMAINS, {"web": 6, "books": 2, "code": 2}, shares)
+    assert shares == {"hot": 0.1} and not mixture.missed
+    rows = with_rates(members, mixture).collect()
+    total, hot = sum(row.n_tokens for row in rows), [row for row in rows if row.source == "hot"]
+    assert domain_tokens(rows, "rate") / total == pytest.approx([0.6, 0.2, 0.2], abs=0.001)
+    assert domain_tokens(hot, "rate").sum() / total == pytest.approx(0.1, abs=0.001)
+    assert dominant_sources(members.where("source IN ('hot', 's1')"), 0.1) == {}
+
+
+def test_posteriors_equal_naive_bayes_by_hand(spark):
+    sounds = {"web": ["ka", "lo", "mi"], "books": ["ka", "lo", "or"]}
+    rows = [(prose(n, 20 * len(name), sounds[name]), name) for name in sounds for n in range(3)]
+    model = train_domain_model(spark.createDataFrame(rows, ["text", "source"]), "source", DOMAINS)
+
+    def slots(text: str) -> list[int]:
+        return (hashed_words(pa.array([text]))[0] % 2**14).tolist()
+
+    def odds(text: str, name: str) -> float:
+        counts = Counter(slots(" ".join(known for known, label in rows if label == name)))
+        words = counts.total() + 0.1 * 2**14
+        evidence = sum(math.log((counts[slot] + 0.1) / words) for slot in slots(text))
+        return words * math.exp(evidence / math.sqrt(len(slots(text)) or 1))
+
+    texts = [prose(n, n % 12, ["ka", "lo", "ka", "lo", "mi", "or"]) for n in range(40)]
+    for row in with_memberships(documents(spark, list(enumerate(texts))), model).collect():
+        by_hand = np.array([odds(row.text, name) for name in model.domains])
+        assert row.posteriors == pytest.approx(by_hand / by_hand.sum())
+
+
 def test_high_rates_repeat_rows_but_not_empty_ones(spark):
     rows = [(1, 10_000, [1.0, 0.0]), *[(None, 1, [0.0, 1.0])] * 2, (3, 0, [0.0, 1.0])]
     members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posteriors array<double>")
@@ -102,3 +141,15 @@ def test_odd_rows(on_odd_rows, domains):
 
     rows = on_odd_rows(rate, ["n_tokens", "posteriors", "rate", "copies"])
     assert {(row.rate, row.copies) for row in rows.values()} == {(1, 1)} and rows[1].n_tokens == 0
+
+
+def test_odd_rows_get_rates_other_than_one(on_odd_rows):
+    def rate(docs):
+        model = train_domain_model(docs, "lang", ["en"])
+        members = with_memberships(docs, model)
+        mixture = fit_mixture(members, model.domains, {"en": 1}, {"web": 0.5}, max_steps=2)
+        assert "web" in mixture.missed
+        return with_rates(members, mixture)
+
+    rows = on_odd_rows(rate, ["n_tokens", "posteriors", "rate", "copies"])
+    assert rows[8].rate == rows[4].rate < rows[1].rate == 1 < rows[7].rate

@@ -4,6 +4,8 @@ A document with ``t`` tokens, posteriors ``p`` and rate ``r`` is expected to bri
 tokens of domain ``d``. Rates are fitted by accelerated projected gradient descent on the squared
 gaps between those totals and the targets. A step moves each rate by its posteriors times one small
 vector, so tasks replay the steps instead of storing rates, and each step is one aggregation.
+
+A source can have a target in the same fit. It counts as a domain whose members are certain.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.constants import constant
-from tillfeed.llm.corpus import spare_name
+from tillfeed.llm.corpus import bind, spare_name, stored
 
 _COPIES_AT_ONCE = 1024
 
@@ -31,17 +33,26 @@ class Mixture:
 
     first_rate: float
     max_rate: float
+    # The sources that have targets. In steps and totals, they follow the domains.
+    sources: tuple[str, ...] = ()
     steps: tuple[np.ndarray, ...] = ()
     target_tokens: tuple[float, ...] = ()
     expected_tokens: tuple[float, ...] = ()
-    # The domains whose targets the rates do not meet.
+    # The domains and sources whose targets the rates do not meet.
     missed: tuple[str, ...] = ()
 
+    def belonging(self) -> Column:
+        """How far a row belongs to each domain, and to each of ``sources``."""
+        own = (_source().eqNullSafe(name).cast("double") for name in self.sources)
+        return F.concat("posteriors", F.array(*own).cast("array<double>"))
+
     def rate(self) -> Column:
-        """The rate for a row's ``posteriors``."""
+        """The rate for a row's ``posteriors`` and ``source``."""
+        return bind(self.belonging(), self._replayed)
 
+    def _replayed(self, belonging: Column) -> Column:
         def advance(state: Column, step: Column) -> Column:
-            pushes = F.zip_with("posteriors", step.gaps, lambda share, gap: share * gap)
+            pushes = F.zip_with(belonging, step.gaps, lambda share, gap: share * gap)
             ahead = state.rate + step.momentum * (state.rate - state.previous)
             moved = F.aggregate(pushes, ahead, lambda total, push: total + push)
             allowed = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self.max_rate)))
@@ -57,6 +68,7 @@ def fit_mixture(
     memberships: DataFrame,
     domains: Sequence[str],
     weights: Mapping[str, float],
+    source_shares: Mapping[str, float] | None = None,
     volume: float = 1.0,
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
@@ -65,43 +77,63 @@ def fit_mixture(
     """Fit nonnegative rates to rows of ``n_tokens`` and ``posteriors`` of ``domains``.
 
     The targets share ``volume`` times the input's tokens in proportion to the ``weights`` of those
-    domains. Fitting ends when no total is off by more than ``tolerance`` of the targets' sum, or
+    domains, and each ``source`` named in ``source_shares`` is to bring that share of them.
+
+    Fitting ends when no total is off by more than ``tolerance`` of all tokens that are wanted, or
     the totals stand still; targets out of reach thus get the closest totals that are possible.
     Whatever is still off then, or after ``max_steps``, is logged and named in ``missed``, as is a
     weighted domain that is not among ``domains``. Without tokens or weighted domains, all rates are
     ``volume``. Every step reads ``memberships``, so pass a stored table.
     """
     shares = np.array([weights.get(domain, 0.0) for domain in domains], float)
-    if (shares < 0).any() or not 0 <= volume <= max_rate:
+    sources = source_shares or {}
+    if min([*shares, *sources.values(), volume]) < 0 or volume > max_rate:
         raise ValueError("weights must not be negative, and volume must be from 0 to max_rate")
-    mixture = Mixture(float(volume), max_rate)
-    if shares.any():
-        mixture = _descend(mixture, memberships, shares / shares.sum(), tolerance, max_steps)
-    gaps = np.abs(np.subtract(mixture.expected_tokens, mixture.target_tokens))
-    allowed = tolerance * sum(mixture.target_tokens)
-    missed = [domain for domain, gap in zip(domains, gaps) if gap > allowed]
+    mixture, names = Mixture(float(volume), max_rate, tuple(sources)), [*domains, *sources]
+    supply = _tokens(memberships, mixture, F.lit(1.0), len(names)) if shares.any() else np.zeros(0)
+    missed = list(sources)
+    if supply.any():
+        wanted = volume * supply[: len(domains)].sum()
+        targets = wanted * np.append(shares / shares.sum(), list(sources.values()))
+        mixture = _descend(mixture, memberships, supply, targets, tolerance * wanted, max_steps)
+        gaps = np.abs(mixture.expected_tokens - targets)
+        missed = [name for name, gap in zip(names, gaps) if gap > tolerance * wanted]
     missed += [domain for domain, weight in weights.items() if weight and domain not in domains]
     if missed:
         _log.warning("the mixture misses the targets of %s", ", ".join(missed))
     return replace(mixture, missed=tuple(missed))
 
 
+def dominant_sources(memberships: DataFrame, max_share: float) -> dict[str, float]:
+    """The ``source_shares`` that bring each source with more of the tokens down to ``max_share``.
+
+    Among few sources, each may have twice an even share. Rows without a source count as one, but
+    get no target. Only the large sources are collected, which are fewer than 1 / ``max_share``.
+    """
+    by_source = memberships.where(F.col("n_tokens") > 0).groupBy(_source().alias("source"))
+    tokens = stored(by_source.agg(F.sum("n_tokens").alias("tokens")))
+    n_sources, total = tokens.agg(F.count("*"), F.sum("tokens")).first()
+    share = max(max_share, 2 / max(n_sources, 1))
+    large = tokens.where(F.col("tokens") > share * (total or 0)).dropna()
+    return {row.source: share for row in sorted(large.collect())}
+
+
 def _descend(
-    mixture: Mixture, memberships: DataFrame, shares: np.ndarray, tolerance: float, max_steps: int
+    mixture: Mixture,
+    memberships: DataFrame,
+    supply: np.ndarray,
+    targets: np.ndarray,
+    allowed: float,
+    max_steps: int,
 ) -> Mixture:
-    volume, supply = mixture.first_rate, _domain_tokens(memberships, F.lit(1.0), len(shares))
-    if not supply.any():
-        return mixture
-
-    targets = volume * supply.sum() * shares
-    allowed = tolerance * targets.sum()
-    totals = previous = volume * supply
+    # Totals are linear in the rates. With gaps weighted by 1 / supply a full step is safe, or half
+    # of one where a token counts for a source as well as for its domains.
+    strides = (0.5 if mixture.sources else 1) / np.maximum(supply, 1)
+    totals = previous = mixture.first_rate * supply
     while len(mixture.steps) < max_steps and np.abs(totals - targets).max() > allowed:
-        # Totals are linear in the rates. With gaps weighted by 1 / supply, a full step is safe.
         ahead = totals + _momentum(len(mixture.steps)) * (totals - previous)
-        step = (targets - ahead) / np.maximum(supply, 1)
-        mixture = replace(mixture, steps=(*mixture.steps, step))
-        previous, totals = totals, _domain_tokens(memberships, mixture.rate(), len(shares))
+        mixture = replace(mixture, steps=(*mixture.steps, (targets - ahead) * strides))
+        previous, totals = totals, _tokens(memberships, mixture, mixture.rate(), len(targets))
         if np.abs(totals - previous).max() + np.abs(totals - ahead).max() < allowed / 10:
             break
     return replace(mixture, target_tokens=tuple(targets), expected_tokens=tuple(totals))
@@ -133,7 +165,12 @@ def _momentum(step: int) -> float:
     return step / (step + 3)
 
 
-def _domain_tokens(memberships: DataFrame, rate: Column, domains: int) -> np.ndarray:
-    rows = memberships.select((rate * F.col("n_tokens")).alias("tokens"), "posteriors")
-    sums = [F.sum(F.col("tokens") * F.col("posteriors")[domain]) for domain in range(domains)]
+def _source() -> Column:
+    return F.col("source").cast("string")
+
+
+def _tokens(memberships: DataFrame, mixture: Mixture, rate: Column, n_targets: int) -> np.ndarray:
+    tokens = (rate * F.col("n_tokens")).alias("tokens")
+    rows = memberships.select(tokens, mixture.belonging().alias("belonging"))
+    sums = [F.sum(F.col("tokens") * F.col("belonging")[target]) for target in range(n_targets)]
     return np.array([total or 0.0 for total in rows.agg(*sums).first()])

@@ -15,7 +15,7 @@ from tillfeed.llm.labels import held_out, read_labels
 from tillfeed.llm.license_signatures import SIGNATURES
 from tillfeed.llm.licenses import distinct_labels, scan_licenses
 from tillfeed.llm.line_dedup import remove_duplicate_lines
-from tillfeed.llm.mixing import fit_mixture, with_rates
+from tillfeed.llm.mixing import Mixture, dominant_sources, fit_mixture, with_rates
 from tillfeed.llm.near_dedup import with_duplicate_classes
 from tillfeed.llm.passage_dedup import remove_repeated_passages
 from tillfeed.llm.quality_rules import MIN_WORDS, apply_rules, learn_rules
@@ -30,6 +30,8 @@ TOXIC_FROM = 0.5
 # The column that labels a document's domain, and each domain's share of the mixed corpus's tokens.
 DOMAIN_COLUMN = "lang"
 DOMAIN_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+# A source that has more of the tokens than this gets it as its target.
+MAX_SOURCE_SHARE = 0.1
 PHRASES_PER_LANGUAGE = 2000
 # The signatures whose every match is reported, even inside a more specific one.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
@@ -48,14 +50,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's domain posteriors, and how often to draw it to meet ``DOMAIN_WEIGHTS``.
+    """Each document's domain posteriors, and how often to draw it for the ``corpus_mixture``.
 
-    ``missed_targets`` names the domains whose weights the corpus cannot meet, joined by commas.
+    ``missed_targets`` names the domains and sources whose targets are not met, joined by commas.
     """
     model = domain_model(spark, data_dir)
     docs = with_memberships(read_documents(spark, data_dir), model)
     memberships = stored(docs.select("doc_id", "source", "n_tokens", "posteriors"))
-    mixture = fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS)
+    mixture = corpus_mixture(memberships, model)
     names = F.lit(list(model.domains)).cast("array<string>")
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
     rated = with_rates(memberships, mixture).withColumn("domain", F.get(names, likeliest))
@@ -160,6 +162,12 @@ def domain_model(spark: SparkSession, data_dir: str) -> DomainModel:
     return train_domain_model(read_documents(spark, data_dir), DOMAIN_COLUMN, list(DOMAIN_WEIGHTS))
 
 
+def corpus_mixture(memberships: DataFrame, model: DomainModel) -> Mixture:
+    """Rates that give each domain its weight, and no source more than its share."""
+    sources = dominant_sources(memberships, MAX_SOURCE_SHARE)
+    return fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS, sources)
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_labels(spark, data_dir, column).where(~held_out(LABEL_FOLDS))
 
