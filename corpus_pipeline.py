@@ -14,9 +14,9 @@ from tillfeed.llm.bpe import load_vocabulary, round_trip
 from tillfeed.llm.corpus import DOCUMENT_COLUMNS, WORD, read_documents, stored, whole_text
 from tillfeed.llm.domains import with_memberships
 from tillfeed.llm.line_dedup import remove_duplicate_lines
-from tillfeed.llm.mixing import fit_mixture, repeat_rows, with_rates
+from tillfeed.llm.mixing import repeat_rows, with_rates
 from tillfeed.llm.near_dedup import drop_near_duplicates
-from tillfeed.llm.queries import DOMAIN_WEIGHTS, TOXIC_FROM, domain_model, toxicity_model
+from tillfeed.llm.queries import TOXIC_FROM, corpus_mixture, domain_model, toxicity_model
 from tillfeed.llm.remnants import drop_remnants
 from tillfeed.llm.toxicity import score_toxicity
 from tillfeed.scratch import fresh_folder, scratch_scope
@@ -52,12 +52,12 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents, so that as many tokens as before meet the target weights.
 
-    A hash of the id rounds each rate, so repeated rows get the same number of copies.
+    Languages have weights, and a source that dominates is thinned. A hash of the id rounds each
+    rate, so repeated rows get the same number of copies.
     """
     model = domain_model(spark, sf_dir)
     members = with_memberships(docs, model)
-    memberships = stored(members.select("n_tokens", "posteriors"))
-    mixture = fit_mixture(memberships, model.domains, DOMAIN_WEIGHTS)
+    mixture = corpus_mixture(stored(members.select("source", "n_tokens", "posteriors")), model)
     return repeat_rows(with_rates(members, mixture)).select(*DOCUMENT_COLUMNS)
 
 
