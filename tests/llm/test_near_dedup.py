@@ -87,14 +87,14 @@ def test_texts_that_share_only_a_template_reach_no_tile(spark, monkeypatch):
     tiles, tiled = near_dedup._tiles, []
 
     def recording_tiles(*arguments):
-        tiled.append(tiles(*arguments))
-        return tiled[-1]
+        tiled.append(tiles(*arguments).select("node").distinct().count())
+        return tiles(*arguments)
 
     monkeypatch.setattr(near_dedup, "_tiles", recording_tiles)
     settings = NearDedupSettings(bands=4, band_rows=1, block_bytes=12_000)
     result = with_duplicate_classes(documents(spark, pages + copies), settings).collect()
     assert all(row.class_id == row.doc_id % 1000 for row in result)
-    assert 0 < tiled[0].select("node").distinct().count() <= 2 * len(copies)
+    assert 0 < tiled[0] <= 2 * len(copies)
 
 
 def test_pages_of_shared_paragraphs_are_not_compared_pair_by_pair(spark, monkeypatch):

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import math
 import random
+from itertools import product
 
 from tests.llm.texts import ODD_TEXTS, documents, labels, prose, run_sql
 from tillfeed.llm import queries
 from tillfeed.llm.corpus import read_documents
 from tillfeed.llm.labels import held_out, read_labels
-from tillfeed.llm.quality_rules import Condition, DecisionList, apply_rules, learn_rules
+from tillfeed.llm.quality_rules import Condition, DecisionList, _grow, apply_rules, learn_rules
 from tillfeed.llm.queries_sql import TEXT_COUNTS_SQL
 from tillfeed.llm.text_statistics import MEASURES, with_statistics
 
@@ -33,6 +35,31 @@ def test_covering_finds_planted_conjunctions_and_prunes_noise_away(spark):
     assert dict(statistics.select("doc_id", learned.first_match().isNotNull()).collect()) == is_bad
 
 
+def test_each_grown_condition_is_the_best_of_trying_every_threshold(spark):
+    draw, names = random.Random(2), ["x", "y", "z"]
+    points = [[draw.randrange(6) for _ in names] for _ in range(900)]
+    rows = [(*p, int(sum(p) + draw.gauss(0, 3) < 10), n % 3 == 0) for n, p in enumerate(points)]
+    examples = spark.createDataFrame(rows, [*names, "label", "for_pruning"]).coalesce(2)
+
+    def covered(condition: Condition) -> list[tuple]:
+        at = names.index(condition.measure)
+        return [row for row in rows if (row[at] > condition.threshold) == condition.above]
+
+    def gain(condition: Condition) -> float:
+        after, before = ([r[3] for r in some if not r[4]] for some in (covered(condition), rows))
+        bad = after.count(0)
+        return bad and bad * math.log2(bad / len(after) * len(before) / before.count(0))
+
+    conditions = [Condition(*c) for c in product(names, (False, True), (0.5, 1.5, 2.5, 3.5, 4.5))]
+    grown = list(_grow(examples, names, 3))
+    assert len(grown) == 3
+    for rule, cover in grown:
+        assert rule[-1] == max(conditions, key=gain)
+        rows = covered(rule[-1])
+        kinds = [(row[4], row[3]) for row in rows]
+        assert cover == tuple(map(kinds.count, product((False, True), (0, 1))))
+
+
 def test_a_rule_can_tell_long_texts_from_longer_ones(spark):
     rows = [(n, "word " * (1200 if n % 2 else 3600)) for n in range(60)]
     known = labels(spark, [(n, n % 2) for n, _ in rows])
