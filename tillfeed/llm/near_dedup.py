@@ -40,6 +40,7 @@ _ROW_BYTES = 1 << 10
 _ROUNDING = 1e-9
 # A bucket is crowded if more than so many blocks of it lie outside its largest group.
 _CROWDED_BLOCKS = 4
+_FINEST_SPLIT = 16
 
 
 @dataclass(frozen=True)
@@ -291,11 +292,13 @@ def _links_in_tiles(
 def _tiles(grouped: DataFrame, buckets: DataFrame, block_bytes: int) -> DataFrame:
     """Deal each open bucket into blocks, and copy those to tiles ``low``, ``high``.
 
-    The largest group gets blocks of its own, numbered below 0, which never meet each other.
+    The largest group gets blocks of its own, numbered below 0, which never meet each other. Where
+    little else has to be copied to them they are smaller, so a crowd of copies fills many tasks.
     """
     largest = F.col("largest")
-    own_blocks = F.ceil(largest["bytes"] / block_bytes)
-    other_blocks = F.ceil((F.col("total") - largest["bytes"]) / block_bytes)
+    others = F.col("total") - largest["bytes"]
+    own_bytes = F.least(F.greatest(others, F.lit(block_bytes / _FINEST_SPLIT)), F.lit(block_bytes))
+    own_blocks, other_blocks = F.ceil(largest["bytes"] / own_bytes), F.ceil(others / block_bytes)
     in_largest, draw = F.col("group") == largest["group"], F.xxhash64("node")
     block = F.when(in_largest, -1 - F.pmod(draw, own_blocks)).otherwise(F.pmod(draw, other_blocks))
     partners = F.sequence(F.when(in_largest, 0).otherwise(-own_blocks), other_blocks - 1)
