@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 from struct import iter_unpack, pack, unpack, unpack_from
+from typing import NamedTuple
 
 from tillfeed.codecs.workbook import is_date_format, serial_date
 
@@ -26,8 +27,20 @@ _TRUTHS = {0: "FALSE", 1: "TRUE"}
 _ERRORS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!"}
 
 
-def legacy_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
-    """Yield ``(row_idx, cells)`` like ``Workbook.rows``. Numbers have no exponent."""
+class Sheet(NamedTuple):
+    """The first sheet as it is stored, and the tables of the workbook that its cells refer to."""
+
+    # Per row and column a style and a value: text, a float, or the place of a ``shared`` string.
+    cells: dict[tuple[int, int], tuple[int, str | float | int]]
+    shared: list[str]
+    # Each style's format id, and the codes of the formats that are not built in.
+    styles: list[int]
+    formats: dict[int, str]
+    from_1904: bool
+
+
+def read_sheet(content: bytes) -> Sheet:
+    """A workbook that is broken anywhere raises an error, as one with a dangling reference does."""
     stream = _workbook_stream(content)
     book = defaultdict(list)
     for kind, pieces in _records(stream, 0):
@@ -35,27 +48,42 @@ def legacy_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
     if book[_PASSWORD] or not book[_BOF][0][0].startswith(b"\x00\x06"):
         raise ValueError("the workbook is encrypted, or older than Excel 97")
     formats = {unpack_from("<H", d)[0]: next(_strings([d[2:]])) for d, *_ in book[_FORMAT]}
-    is_date = [is_date_format(unpack_from("<H", d, 2)[0], formats) for d, *_ in book[_STYLE]]
-    from_1904 = any(data[0] for data, *_ in book[_DATE_1904])
+    styles = [unpack_from("<H", data, 2)[0] for data, *_ in book[_STYLE]]
     shared = [s for first, *rest in book[_SHARED_STRINGS] for s in _strings([first[8:], *rest])]
     sheets = [unpack_from("<I", data)[0] for data, *_ in book[_SHEET] if data[5] == 0]
-    rows = defaultdict(dict)
-    for row, column, style, value in _cells(_records(stream, sheets[0]), shared):
+    cells = {cell[:2]: cell[2:] for cell in _cells(_records(stream, sheets[0]))}
+    for style, value in cells.values():
+        lacks_string = isinstance(value, int) and value >= len(shared)
+        if lacks_string or (isinstance(value, float) and style >= len(styles)):
+            raise ValueError("a cell refers to a string or style that the workbook lacks")
+    return Sheet(cells, shared, styles, formats, any(data[0] for data, *_ in book[_DATE_1904]))
+
+
+def legacy_rows(content: bytes) -> Iterator[tuple[int, list[str]]]:
+    """Yield ``(row_idx, cells)`` like ``Workbook.rows``."""
+    sheet, rows = read_sheet(content), defaultdict(dict)
+    is_date = [is_date_format(format_id, sheet.formats) for format_id in sheet.styles]
+    for (row, column), (style, value) in sheet.cells.items():
         if isinstance(value, float):
-            plain = f"{Decimal(repr(value)):f}".removesuffix(".0")
-            value = serial_date(plain, from_1904) if is_date[style] else plain
-        rows[row][column] = value
+            plain = number_text(value)
+            value = serial_date(plain, sheet.from_1904) if is_date[style] else plain
+        rows[row][column] = sheet.shared[value] if isinstance(value, int) else value
     for row, cells in sorted(rows.items()):
         yield row, [cells.get(column, "") for column in range(max(cells) + 1)]
 
 
-def _cells(records: Iterator[tuple[int, list[bytes]]], shared: list[str]) -> Iterator[tuple]:
-    """Yield ``(row, column, style, value)``, where the value is text or a float."""
+def number_text(number: float) -> str:
+    """The shortest digits that read back as the number, without an exponent."""
+    return f"{Decimal(repr(number)):f}".removesuffix(".0")
+
+
+def _cells(records: Iterator[tuple[int, list[bytes]]]) -> Iterator[tuple]:
+    """Yield ``(row, column, style, value)``."""
     formula = None
     for kind, (data, *rest) in records:
         place = unpack_from("<3H", data.ljust(6))
         if kind == _SHARED_TEXT:
-            yield *place, shared[unpack_from("<I", data, 6)[0]]
+            yield *place, unpack_from("<I", data, 6)[0]
         elif kind == _TEXT:
             yield *place, next(_strings([data[6:], *rest]))
         elif kind == _FORMULA and data[12:14] == b"\xff\xff":

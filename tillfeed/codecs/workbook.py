@@ -12,19 +12,19 @@ from xml.etree.ElementTree import Element
 
 _RELATIONSHIPS = "xl/_rels/workbook.xml.rels"
 _DEFAULT_SHEET = "xl/worksheets/sheet1.xml"
-_BUILT_IN_DATE_FORMATS = range(14, 23)
-_DAY_ZERO = datetime(1899, 12, 30)
+BUILT_IN_DATE_FORMATS = range(14, 23)
+DAY_ZERO = datetime(1899, 12, 30)
 # Workbooks that were first made on old Macs say that they count from here instead.
-_DAY_ZERO_1904 = datetime(1904, 1, 1)
+DAY_ZERO_1904 = datetime(1904, 1, 1)
 
 
 def is_date_format(format_id: int, custom_formats: dict[int, str]) -> bool:
-    return format_id in _BUILT_IN_DATE_FORMATS or "yy" in custom_formats.get(format_id, "").lower()
+    return format_id in BUILT_IN_DATE_FORMATS or "yy" in custom_formats.get(format_id, "").lower()
 
 
 def serial_date(serial: str, from_1904: bool) -> str:
     """A day count as ``yyyy-MM-dd HH:mm:ss``; one outside the calendar stays as it is."""
-    day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
+    day_zero = DAY_ZERO_1904 if from_1904 else DAY_ZERO
     try:
         return (day_zero + timedelta(seconds=round(float(serial) * 86_400))).isoformat(" ")
     except (OverflowError, ValueError):

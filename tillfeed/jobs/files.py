@@ -33,14 +33,9 @@ from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Lake
 from tillfeed.sinks.star import Star
 from tillfeed.sources import objects
-from tillfeed.sources.grids import (
-    grid_cells,
-    grid_passes,
-    of_formats,
-    read_first_blocks,
-    read_grid_blocks,
-)
+from tillfeed.sources.grids import grid_cells, grid_passes, of_formats, read_first_blocks
 from tillfeed.sources.inputs import Inputs
+from tillfeed.sources.legacy_cells import read_legacy_cells
 
 # A file in the object store is known to users by its object, and a line by its grid row.
 _STORE_NAMES = {"file_id": "object_id", "first_file_id": "first_object_id", "line_no": "row_idx"}
@@ -265,7 +260,7 @@ def _cells(inputs: Inputs, out_dir: str | None, file_format: str) -> DataFrame:
 
 
 def _legacy_cells(inputs: Inputs, store: Table) -> DataFrame:
-    cells = grid_cells(read_grid_blocks(_landed(inputs, ("xls",), store)))
+    cells = read_legacy_cells(_landed(inputs, ("xls",), store))
     return _select(cells, "object_id", "row_idx", "col_idx", "cell", "error")
 
 
