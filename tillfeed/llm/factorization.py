@@ -47,7 +47,8 @@ class FactorizationMachine:
         size, values = len(rows.lengths), rows.levels * _VALUE_STEP
         owners = np.repeat(np.arange(size), rows.lengths)
         singles = np.bincount(owners, values * self.weights[rows.terms], size)
-        pairs = _pair_sums(owners, values, self.factors.take(rows.terms, 1), size)[0]
+        factors = self.factors.take(rows.terms, 1).astype(np.float32)
+        pairs = _pair_sums(owners, values, factors, size)[0]
         return logistic(self.bias + singles + pairs)
 
 

@@ -6,7 +6,8 @@ mention of a group, where a sum of weights would have to condemn each of them al
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tillfeed.llm.arrays import as_lists, bounds_of, slices, unroll
 from tillfeed.llm.corpus import prepared, whole_text
-from tillfeed.llm.factorization import FactorizationMachine, SparseRows, fit_machine, term_levels
-from tillfeed.llm.labels import labelled_sample, log_odds, within_bytes
+from tillfeed.llm.factorization import FactorizationMachine, SparseRows, term_levels
+from tillfeed.llm.labels import labelled_sample, within_bytes
+from tillfeed.llm.machine_averaging import average_members, fit_members
 from tillfeed.llm.words import hashed_words, outside_punctuation
+from tillfeed.scratch import measured, scratch_scope
 
 # Every word is hashed to one of so many slots, so the model's size is the same for any vocabulary.
 _SLOTS = 1 << 20
@@ -38,19 +41,22 @@ def train_toxicity_model(
     rank: int = 8,
     steps: int = 600,
     dropout: float = 0.25,
+    shard_terms: int = 1 << 20,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``sample_per_label`` documents labelled 1 (toxic) and 0.
 
     Terms are lower-cased words without punctuation. Each, however rare, has the weight and factors
-    of its hash slot. Five bytes per distinct term of each document are collected, so the sample is
-    also bounded by ``training_bytes`` of text per label. Null and contradictory labels are ignored.
-    Without any, all texts score below 0.5.
+    of its hash slot. The sample is also bounded by ``training_bytes`` of text per label. It stays
+    in tasks: each fits a shard whose texts have about ``shard_terms`` terms, and the machines are
+    averaged. Null and contradictory labels are ignored. Without any, all texts score below 0.5.
     """
-    sample, prior = labelled_sample(docs, labels, sample_per_label)
-    examples, toxic = _collect_examples(within_bytes(sample, training_bytes))
-    machine = fit_machine(examples, toxic, _SLOTS, rank, steps, dropout)
-    sampling_shift = prior - log_odds(toxic.sum(), len(toxic) - toxic.sum())
-    return ToxicityModel(replace(machine, bias=machine.bias + sampling_shift))
+    with scratch_scope(docs.sparkSession):
+        sample, prior = labelled_sample(docs, labels, sample_per_label)
+        examples = _examples(within_bytes(sample, training_bytes))
+        examples, size = measured(examples, terms=F.sum(F.size("terms")))
+        shards = math.ceil((size["terms"] or 1) / shard_terms)
+        members = fit_members(examples, shards, rank, steps, dropout)
+        return ToxicityModel(average_members(members, _SLOTS, rank, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, window_words: int = 512) -> DataFrame:
@@ -98,22 +104,15 @@ def _count_terms(slots: np.ndarray, lengths: np.ndarray) -> SparseRows:
     return SparseRows(distinct, (cells % _SLOTS).astype(np.int32), term_levels(counts))
 
 
-def _collect_examples(sample: DataFrame) -> tuple[SparseRows, np.ndarray]:
-    """The sample's term counts and labels, in the order of its draws."""
+def _examples(sample: DataFrame) -> DataFrame:
+    """The sample with each text's distinct ``terms`` and their ``levels`` in its place."""
 
-    @F.arrow_udf("struct<terms: array<int>, counts: array<byte>>")
+    @F.arrow_udf("struct<terms: array<int>, levels: array<byte>>")
     def term_counts(texts: pa.Array) -> pa.Array:
         parts = (_count_terms(*_slots(texts[rows])) for rows in slices(texts))
-        lengths, terms, counts = map(np.concatenate, zip(*parts))
-        lists = [as_lists(values, bounds_of(lengths)) for values in (terms, counts.view(np.int8))]
-        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
+        lengths, terms, levels = map(np.concatenate, zip(*parts))
+        lists = [as_lists(values, bounds_of(lengths)) for values in (terms, levels.view(np.int8))]
+        return pa.StructArray.from_arrays(lists, ["terms", "levels"])
 
     counted = sample.select("draw", "label", term_counts("text").alias("row"))
-    table = counted.select("draw", "label", "row.*").toArrow().sort_by("draw")
-    terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
-    examples = SparseRows(
-        terms.value_lengths().to_numpy(),
-        terms.flatten().to_numpy(),
-        counts.flatten().to_numpy().view(np.uint8),
-    )
-    return examples, table["label"].to_numpy()
+    return counted.select("draw", "label", "row.*")
