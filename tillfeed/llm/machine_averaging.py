@@ -65,9 +65,9 @@ def average_members(
     """The mean of ``fit_members``, for texts among which label 1 has the log odds ``prior``.
 
     A member that lacks a term counts as zero for it. Only the mean is collected, which has at most
-    ``n_terms`` rows however many members there are. Its factors are 16-bit floats.
+    ``n_terms`` rows however many members there are.
     """
-    weights, factors = np.zeros(n_terms, np.float32), np.zeros((rank, n_terms), np.float16)
+    weights, factors = np.zeros(n_terms, np.float32), np.zeros((rank, n_terms), np.float32)
     parts = F.collect_list(F.struct("shard", "factors")).alias("parts")
     summed = stored(members.groupBy("term").agg(F.sum("weight").alias("weight"), parts))
     biases = summed.where(F.col("term") == BIAS_TERM).first()
@@ -79,14 +79,14 @@ def average_members(
 
     @F.arrow_udf("binary")
     def projected(parts: pa.Array) -> pa.Array:
-        narrow = (_side_by_side(parts, shards, rank) @ axes).astype(np.float16)
+        narrow = (_side_by_side(parts, shards, rank) @ axes).astype(np.float32)
         return as_binaries(narrow.ravel(), np.arange(len(parts) + 1) * rank)
 
     weight = (F.col("weight") / len(shards)).cast("float")
     mean = terms.select("term", weight, projected("parts")).toArrow()
     seen, packed = mean[0].to_numpy(), flat_bytes(mean[2].combine_chunks())[0]
     weights[seen] = mean[1].to_numpy()
-    factors[:, seen] = packed.view(np.float16).reshape(len(seen), rank).T
+    factors[:, seen] = packed.view(np.float32).reshape(len(seen), rank).T
     return FactorizationMachine(prior + biases.weight / len(shards), weights, factors)
 
 
