@@ -25,6 +25,8 @@ from tillfeed.scratch import measured, scratch_scope
 # Every word is hashed to one of so many slots, so the model's size is the same for any vocabulary.
 _SLOTS = 1 << 20
 _WINDOWS_AT_ONCE = 128
+# Shards share the steps of a fit, but each takes at least so many, for its factors to find pairs.
+_LEAST_SHARD_STEPS = 200
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ def train_toxicity_model(
         examples = _examples(within_bytes(sample, training_bytes))
         examples, size = measured(examples, terms=F.sum(F.size("terms")))
         shards = math.ceil((size["terms"] or 1) / shard_terms)
-        members = fit_members(examples, shards, rank, steps, dropout)
+        shard_steps = min(steps, max(steps // shards, _LEAST_SHARD_STEPS))
+        members = fit_members(examples, shards, rank, shard_steps, dropout)
         return ToxicityModel(average_members(members, _SLOTS, rank, prior))
 
 
