@@ -15,6 +15,7 @@ from pyarrow import fs
 _MAX_NAME_BYTES = 255
 _BUFFER_BYTES = 1 << 18
 _DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
+_LISTED_TYPES = (fs.FileType.File, fs.FileType.Directory)
 
 
 def safe_path(*names: str) -> str:
@@ -39,11 +40,13 @@ class FileStore:
     def entries(self, folder: str) -> Iterator[tuple[str, int | None]]:
         """The paths in a folder: files with their time in microseconds, and folders with None.
 
-        Only the drafts of ``write`` are left out.
+        The drafts of ``write`` are left out, and so are pipes and the like. A folder that has gone
+        since it was listed is empty, but the root must be there.
         """
         system, root = self._location
-        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder))):
-            if not _DRAFT_NAME.fullmatch(entry.base_name):
+        selector = fs.FileSelector(posixpath.join(root, folder), allow_not_found=bool(folder))
+        for entry in system.get_file_info(selector):
+            if entry.type in _LISTED_TYPES and not _DRAFT_NAME.fullmatch(entry.base_name):
                 modified = entry.mtime_ns // 1000 if entry.is_file else None
                 yield posixpath.join(folder, entry.base_name), modified
 
@@ -61,6 +64,22 @@ class FileStore:
         with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
             return stream.read()
 
+    def read_version(self, path: str, micros: int) -> bytes | None:
+        """A file as ``entries`` listed it, or None if it has been removed or written to since.
+
+        If the root is gone too, this raises: the file may be whole in a store that is out of reach.
+        """
+        system, root = self._location
+        try:
+            content = self.read(path)
+        except OSError:
+            if self.has(path) or system.get_file_info(root).type != fs.FileType.Directory:
+                raise
+            return None
+        now = system.get_file_info(posixpath.join(root, path))
+        # Some stores round a single file's time down, but not the times in a listing.
+        return content if now.is_file and now.mtime_ns // 1000 <= micros else None
+
     def write(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and then rename, so the file appears whole or not at all."""
         system, root = self._location

@@ -9,7 +9,7 @@ from tillfeed.operators.keys import with_ordered_ids
 from tillfeed.schemas import STORED_OBJECTS
 from tillfeed.scratch import measured
 from tillfeed.sinks.lake import Batch
-from tillfeed.sinks.landing import fetch_files
+from tillfeed.sinks.landing import fetch_versions
 
 _VERSION = ["modified_at", "object_key"]
 
@@ -18,7 +18,8 @@ def store_objects(batch: Batch, listed: DataFrame, folder: str) -> None:
     """Append the ``listed`` files of a folder that the store lacks, numbered from the oldest on.
 
     This packs many small files into few large ones, and only new ones are opened. A file that has
-    changed since the last run is stored again, as a new version.
+    changed since the last run is stored again, as a new version. One that was renamed or written to
+    after it was listed, as an upload in progress is, waits for the listing that has its final form.
     """
     if batch.holds(STORED_OBJECTS.folder):
         return
@@ -28,4 +29,4 @@ def store_objects(batch: Batch, listed: DataFrame, folder: str) -> None:
     unseen, totals = measured(listed.join(since, _VERSION, "left_anti"), n=F.count("*"))
     if totals["n"]:
         numbered = with_ordered_ids(unseen, _VERSION, stored, "object_id")
-        batch.append(STORED_OBJECTS, fetch_files(numbered, folder, totals["n"]))
+        batch.append(STORED_OBJECTS, fetch_versions(numbered, folder, totals["n"]))

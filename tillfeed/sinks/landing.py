@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,18 +49,24 @@ def fetch_files(manifest: DataFrame, root: str, n_files: int | None = None) -> D
 
     The rows are counted unless the caller knows ``n_files``.
     """
-    spark = manifest.sparkSession
-    store = file_store(spark, root)
-    # A few bytes of path stand for a whole file, so by size Spark would start far too few tasks.
+    store = file_store(manifest.sparkSession, root)
     n_files = manifest.count() if n_files is None else n_files
-    tasks = max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
-    return expand_rows(
-        manifest.repartition(tasks, "path"),
-        lambda path: [(store.read(path),)],
-        ["path"],
-        "content binary",
-        weigh=lambda record: len(record[0]),
-    )
+    return _fetched(manifest, n_files, lambda path: [(store.read(path),)], ["path"])
+
+
+def fetch_versions(listed: DataFrame, root: str, n_files: int) -> DataFrame:
+    """Like ``fetch_files``, for files that others may still be writing or moving.
+
+    Rows also have the ``micros`` of their file's last change. One whose file has been removed or
+    written to since is left out, so the bytes always belong to the version that was listed.
+    """
+    store = file_store(listed.sparkSession, root)
+
+    def read(path: str, micros: int) -> list[tuple[bytes]]:
+        content = store.read_version(path, micros)
+        return [] if content is None else [(content,)]
+
+    return _fetched(listed, n_files, read, ["path", "micros"])
 
 
 def fetch_grids(manifest: DataFrame, root: str) -> Iterator[DataFrame]:
@@ -84,3 +90,12 @@ def landed_in_folder(manifest: DataFrame, root: str) -> LandedFiles:
         lambda rows: fetch_grids(rows.select(*GRID_KEY, "size_bytes").join(paths, "file_id"), root),
         lambda rows: fetch_files(rows.join(paths, "file_id"), root),
     )
+
+
+def _fetched(
+    manifest: DataFrame, n_files: int, read: Callable[..., list[tuple[bytes]]], inputs: list[str]
+) -> DataFrame:
+    # A few bytes of path stand for a whole file, so by size Spark would start far too few tasks.
+    tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK)
+    dealt = manifest.repartition(tasks, "path")
+    return expand_rows(dealt, read, inputs, "content binary", weigh=lambda record: len(record[0]))

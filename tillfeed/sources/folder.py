@@ -23,7 +23,7 @@ _WHOLE_BACKLOG = {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "tru
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` as ``(path, object_key, modified_at)``, without reading it.
+    """Every file under ``root`` as ``(path, object_key, modified_at, micros)``, left unread.
 
     Paths are relative, and keys are those URL-encoded, as in arrival events. Spark's file sources
     pass over empty files and names that start with ``.`` or ``_``, so tasks list the folders, one
@@ -58,4 +58,5 @@ def _as_objects(files: DataFrame) -> DataFrame:
         "path",
         encode_key(F.col("path")).alias("object_key"),
         in_utc(F.timestamp_micros("micros")).alias("modified_at"),
+        "micros",
     )
