@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillfeed.folders import Folder
 from tillfeed.llm.bpe import load_vocabulary, round_trip
 from tillfeed.llm.corpus import DOCUMENT_COLUMNS, WORD, read_documents, stored, whole_text
 from tillfeed.llm.domains import with_memberships
@@ -83,11 +84,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, handing results on as Parquet in the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to ``documents``, handing results on as Parquet in the shared folder.
+
+    Each such copy of the corpus is removed once the next is complete, so only the last one stays.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
     for _, stage in STAGES[:-1]:
         kept = fresh_folder(spark)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(kept)
-        docs = spark.read.parquet(kept)
+        if previous:
+            Folder(spark, previous).remove()
+        docs, previous = spark.read.parquet(kept), kept
     return STAGES[-1][1](spark, docs, sf_dir)
