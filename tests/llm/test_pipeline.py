@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.texts import DOCUMENT_DDL, odd_documents, prose
 from tillfeed.llm import queries
 from tillfeed.llm.corpus import DOCUMENT_COLUMNS, stored
+from tillfeed.scratch import shared_folder
 
 
 def through_all_stages(spark, docs, data_dir) -> dict[str, list]:
@@ -60,6 +63,21 @@ def test_an_empty_table_stays_empty(spark, corpus_dir):
     assert not any(through_all_stages(spark, odd_documents(spark).limit(0), corpus_dir).values())
 
 
+def test_a_run_leaves_one_copy_of_the_corpus_and_its_input(spark, tmp_path, monkeypatch):
+    def tables() -> set[Path]:
+        return set(Path(shared_folder(spark)).rglob("_SUCCESS"))
+
+    def renumber(spark, docs, data_dir):
+        return docs.selectExpr("doc_id + 1 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("renumber", renumber)] * 4)
+    spark.range(3).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    before = tables()
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == [(4,), (5,), (6,)]
+    assert len(tables() - before) == 1
+    assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == 3
+
+
 def test_a_whole_run_gives_tokens_in_about_the_target_mix(spark, corpus_dir):
     tokens = dict(corpus_pipeline.run(spark, corpus_dir).groupBy("lang").sum("n_tokens").collect())
     shares = {lang: count / sum(tokens.values()) for lang, count in tokens.items()}
