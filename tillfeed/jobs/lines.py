@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillfeed.operators import conform, matching, weeks
+from tillfeed.operators import conform, date_formats, matching, weeks
 from tillfeed.operators.alerts import file_metrics
 from tillfeed.operators.layouts import is_wide
 from tillfeed.operators.stores import Geography
@@ -46,6 +46,8 @@ def stamp_week_ending(
     """Parse each line's date and book its file to a Saturday; record files with a bad date."""
     inputs = Inputs(spark, data_dir)
     lines, settings = inputs.read(FEED_LINES), inputs.settings(**options)
+    if settings.infer_dates:
+        lines = date_formats.respell_dates(lines, settings)
     profiles = materialize(
         conform.profile_files(lines, settings).select(
             *FILE_KEY, "latest_at", "week_ending", conform.BAD_DATE
@@ -56,6 +58,12 @@ def stamp_week_ending(
     return stamped.select("file_id", "line_no", "vendor", "trans_date", "week_ending")
 
 
+def infer_date_formats(spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Work out how each file spells its dates, and count the lines that only this reads right."""
+    inputs = Inputs(spark, data_dir)
+    return date_formats.infer_date_formats(inputs.read(FEED_LINES), inputs.settings(**options))
+
+
 def conform_measures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply vendor defaults and clean measures; record files whose units cannot be derived."""
     inputs = Inputs(spark, data_dir)

@@ -1,5 +1,7 @@
 """What the jobs in ``lines`` return."""
 
+import re
+
 from tillfeed.jobs.common_sql import (
     VENDOR_CTES,
     measure,
@@ -11,6 +13,7 @@ from tillfeed.jobs.common_sql import (
     zip_digits,
 )
 from tillfeed.jobs.dimensions_sql import PRODUCT_CTES, STORE, STORE_CTES
+from tillfeed.operators.date_formats import COMMON_PATTERNS
 
 # Needs a table ``barcodes`` of distinct values ``u``.
 MATCH_CTES = f"""
@@ -180,3 +183,77 @@ SELECT file_id, vendor,
     count(*) FILTER (what = 'product') AS n_new_products
 FROM counted GROUP BY file_id, vendor
 """
+
+# For each piece of a datetime pattern, the column that it fills and its shape.
+_PATTERN_PIECES = {
+    "yyyy": ("y", r"(\d{4})"),
+    "yy": ("yy", r"(\d\d)"),
+    "MMMM": ("month_name", "([a-z]+)"),
+    "MMM": ("month_sign", "([a-z]{3})"),
+    "MM": ("m", r"(\d\d)"),
+    "M": ("m", r"(\d\d?)"),
+    "dd": ("d", r"(\d\d)"),
+    "d": ("d", r"(\d\d?)"),
+    "H": ("h", r"([01]?\d|2[0-3])"),
+    "h": ("clock", "(0?[1-9]|1[0-2])"),
+    "mm": ("mi", r"([0-5]\d)"),
+    "ss": ("s", r"([0-5]\d)"),
+    "a": ("half", "([ap]m)"),
+    "'T'": (None, "t"),
+    "[": (None, "(?:"),
+    "]": (None, ")?"),
+    ".": (None, r"\."),
+}
+
+
+def _fields_sql(place: int, pattern: str) -> str:
+    tokens = re.findall("|".join([*map(re.escape, _PATTERN_PIECES), "."]), pattern)
+    names, shapes = zip(*(_PATTERN_PIECES.get(token, (None, token)) for token in tokens))
+    shape = f"'^{''.join(shapes)}$'"
+    return f"""SELECT *, {place} AS place, $${pattern}$$ AS date_format,
+        unnest(regexp_extract(lower(t), {shape}, {list(filter(None, names))}))
+        FROM cells WHERE regexp_matches(lower(t), {shape})"""
+
+
+INFER_DATE_FORMATS_SQL = f"""
+WITH {VENDOR_CTES}, {_DATE_CTES},
+cells AS MATERIALIZED (
+    SELECT file_id, vendor, t, sold_at, count(*) AS n FROM dated WHERE t IS NOT NULL GROUP BY ALL
+),
+fields AS ({" UNION ALL BY NAME ".join(_fields_sql(*p) for p in enumerate(COMMON_PATTERNS))}),
+readings AS (
+    SELECT *, TRY_CAST(printf(
+        '%04d-%02d-%02d %02d:%02d:%02d',
+        coalesce(nullif(y::INT, 0), 2000 + yy::INT),
+        coalesce(m::INT, month(try_strptime(month_sign, '%b')),
+            month(try_strptime(month_name, '%B'))),
+        d::INT,
+        coalesce(TRY_CAST(h AS INT), clock::INT % 12 + if(half = 'pm', 12, 0), 0),
+        coalesce(TRY_CAST(mi AS INT), 0),
+        coalesce(TRY_CAST(s AS INT), 0)
+    ) AS TIMESTAMP) AS moment
+    FROM fields
+),
+fits AS (
+    SELECT file_id, vendor, place, date_format, sum(n)::BIGINT AS n_read,
+        sum(n) FILTER (sold_at IS NULL)::BIGINT AS n_refused,
+        sum(n) FILTER (sold_at != moment)::BIGINT AS n_misread,
+        min(moment) AS first_at, max(moment) AS latest_at,
+        list((t, moment) ORDER BY t) AS reading,
+        sum(sum(n)) OVER (PARTITION BY vendor, place) AS habit
+    FROM readings WHERE moment IS NOT NULL GROUP BY file_id, vendor, place, date_format
+),
+best AS (
+    SELECT *, count(DISTINCT reading) OVER (PARTITION BY file_id, vendor, n_read) AS n_readings
+    FROM fits
+    QUALIFY row_number() OVER (
+        PARTITION BY file_id, vendor
+        ORDER BY n_read DESC, habit DESC, latest_at::DATE - first_at::DATE, place
+    ) = 1
+)
+SELECT file_id, vendor, date_format, coalesce(n_readings > 1, false) AS is_ambiguous, n_dated,
+    coalesce(n_read, 0) AS n_read, coalesce(n_refused, 0) AS n_refused,
+    coalesce(n_misread, 0) AS n_misread, first_at, latest_at
+FROM (SELECT file_id, vendor, sum(n)::BIGINT AS n_dated FROM cells GROUP BY ALL)
+LEFT JOIN best USING (file_id, vendor)
+"""

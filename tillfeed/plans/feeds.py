@@ -13,6 +13,7 @@ from tillfeed.functions.text import non_empty
 from tillfeed.operators import validation, weeks
 from tillfeed.operators.alerts import file_events
 from tillfeed.operators.conform import conform_measures, stamp_week_ending
+from tillfeed.operators.date_formats import respell_dates
 from tillfeed.operators.layouts import extract_lines, only_lines
 from tillfeed.operators.matching import match_products, require_products
 from tillfeed.operators.stores import store_mentions
@@ -37,6 +38,8 @@ def inspect_files(
     """Open each new delivery once. Returns a verdict per file, and the lines of those opened."""
     passes = open_files(arrivals, files, settings)
     extracted = materialize_all(extract_lines(blocks, settings) for blocks in passes)
+    if settings.infer_dates:
+        extracted = respell_dates(extracted, settings)
     return validation.judge_files(arrivals, extracted, settings), only_lines(extracted)
 
 

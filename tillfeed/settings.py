@@ -69,6 +69,8 @@ class Settings:
     retry_rejected: bool = False
     # Datetime patterns, such as "dd.MM.yyyy", for dates that no built-in spelling fits.
     date_formats: tuple[str, ...] = ()
+    # Whether a landed file's dates are read in the one spelling that fits them best as a whole.
+    infer_dates: bool = False
 
     @classmethod
     def from_rules(cls, feed_rules: DataFrame, **options: Any) -> Settings:
