@@ -51,6 +51,27 @@ class FactorizationMachine:
         return logistic(self.bias + singles + pairs)
 
 
+@dataclass(frozen=True)
+class PackedMachine:
+    """A machine in which all terms without weight and factors share one column of zeros."""
+
+    # Per term, its column in ``machine``.
+    columns: np.ndarray
+    machine: FactorizationMachine
+
+    @classmethod
+    def of(cls, full: FactorizationMachine) -> PackedMachine:
+        is_fitted = (full.weights != 0) | full.factors.any(axis=0)
+        weights = np.pad(full.weights[is_fitted], (1, 0))
+        factors = np.pad(full.factors.compress(is_fitted, axis=1), ((0, 0), (1, 0)))
+        columns = is_fitted.cumsum(dtype=np.int32) * is_fitted
+        return cls(columns, FactorizationMachine(full.bias, weights, factors))
+
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        """Exactly those of the full machine."""
+        return self.machine.probabilities(rows._replace(terms=self.columns[rows.terms]))
+
+
 def fit_machine(
     examples: SparseRows, labels: np.ndarray, n_terms: int, rank: int, steps: int, dropout: float
 ) -> FactorizationMachine:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillfeed.llm.arrays import as_lists, bounds_of, slices, unroll
 from tillfeed.llm.corpus import prepared, whole_text
-from tillfeed.llm.factorization import FactorizationMachine, SparseRows, term_levels
+from tillfeed.llm.factorization import FactorizationMachine, PackedMachine, SparseRows, term_levels
 from tillfeed.llm.labels import labelled_sample, within_bytes
 from tillfeed.llm.machine_averaging import average_members, fit_members
 from tillfeed.llm.words import hashed_words, outside_punctuation
@@ -70,10 +70,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, window_words: int = 51
     Texts without a word, null and empty ones too, all get the score of the model's bias.
     """
     stride = max(window_words // 2, 1)
+    # Its size is bounded by the slots. In the closure, each worker would hold it pickled as well.
+    machine = docs.sparkSession.sparkContext.broadcast(PackedMachine.of(model.machine))
 
     def highest(texts: pa.Array) -> np.ndarray:
         slots, lengths = _slots(texts)
-        scores = model.machine.probabilities(_count_terms(slots, lengths))
+        scores = machine.value.probabilities(_count_terms(slots, lengths))
         beyond = lengths - window_words
         owners, numbers = unroll(np.where(beyond > 0, 1 - (-beyond // stride), 0))
         starts = bounds_of(lengths)[owners] + np.minimum(numbers * stride, beyond[owners])
@@ -81,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, window_words: int = 51
             some = slice(first, first + _WINDOWS_AT_ONCE)
             windows = slots[starts[some, None] + np.arange(window_words)]
             terms = _count_terms(windows.ravel(), np.full(len(windows), window_words))
-            np.maximum.at(scores, owners[some], model.machine.probabilities(terms))
+            np.maximum.at(scores, owners[some], machine.value.probabilities(terms))
         return scores
 
     @F.arrow_udf("double")
