@@ -30,6 +30,15 @@ def join_aggregate(
     return join_null_safe(rows, aggregate.dropna(subset=list(keys)), keys, how)
 
 
+def shuffled(index: DataFrame) -> DataFrame:
+    """Mark a table of lookup keys for a join that shuffles it and never broadcasts it.
+
+    Spark sizes such a table by the compressed columns that it is made of, however many keys each
+    row gives. It would mistake hundreds of megabytes for a few, and gather them in the driver.
+    """
+    return index.hint("merge")
+
+
 def resolve_distinct(
     rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -80,11 +89,11 @@ def containment_pairs(needles: DataFrame, texts: DataFrame) -> DataFrame:
     widest = F.array_max(F.filter(F.lit(_GRAM_WIDTHS), lambda width: width <= F.length("needle")))
     rarest = (
         _with_grams(needles.select("needle").distinct().withColumn("width", widest), "needle")
-        .transform(join_aggregate, postings.groupBy("gram").count(), ["gram"], "left")
+        .transform(join_aggregate, shuffled(postings.groupBy("gram").count()), ["gram"], "left")
         .groupBy("needle")
         .agg(F.min(F.struct("count", "gram")).gram.alias("gram"))
     )
-    return rarest.join(postings, "gram").where(F.contains("text", "needle")).drop("gram")
+    return rarest.join(shuffled(postings), "gram").where(F.contains("text", "needle")).drop("gram")
 
 
 def _with_grams(rows: DataFrame, column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillfeed.functions.barcodes import (
     tier_keys,
 )
 from tillfeed.functions.text import non_blank, or_empty, stripped
-from tillfeed.operators.joins import join_aggregate, join_null_safe, resolve_distinct
+from tillfeed.operators.joins import join_aggregate, join_null_safe, resolve_distinct, shuffled
 from tillfeed.operators.listings import sorted_listings
 from tillfeed.schemas import FILE_KEY, UNKNOWN_PRODUCT
 from tillfeed.scratch import materialize
@@ -55,6 +55,12 @@ def tier_probes(barcodes: DataFrame) -> DataFrame:
     )
 
 
+def probe_index(barcodes: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """The ``tier_probes`` of barcodes, joined to the ``barcode_index`` of products."""
+    index = shuffled(barcode_index(products))
+    return join_aggregate(tier_probes(barcodes), index, ["match_tier", "match_key"], how)
+
+
 def best_matches(barcodes: DataFrame, products: DataFrame) -> DataFrame:
     """Add to distinct rows with a stripped ``product_upc`` its lowest tier and lowest product.
 
@@ -63,8 +69,7 @@ def best_matches(barcodes: DataFrame, products: DataFrame) -> DataFrame:
     tier = F.col("match_tier")
     hit_tier = F.when(F.col("n_products").isNotNull(), tier)
     return (
-        tier_probes(barcodes)
-        .transform(join_aggregate, barcode_index(products), ["match_tier", "match_key"], "left")
+        probe_index(barcodes, products, "left")
         .groupBy(*barcodes.columns)
         .agg(
             F.coalesce(F.min_by("lowest_prod_id", hit_tier), F.lit(UNKNOWN_PRODUCT)).alias(
@@ -90,7 +95,7 @@ def match_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     def all_matches(barcodes: DataFrame) -> DataFrame:
         return (
             best_matches(barcodes, products)
-            .join(exact, "product_upc", "left")
+            .join(shuffled(exact), "product_upc", "left")
             .select("product_upc", F.coalesce("exact_id", "prod_id").alias("prod_id"), "match_tier")
         )
 

@@ -17,7 +17,7 @@ from tillfeed.functions.barcodes import EXACT_TIER, TIERS
 from tillfeed.functions.text import non_blank, non_empty, or_empty, stripped_key
 from tillfeed.operators.joins import join_aggregate, join_null_safe, with_wildcards
 from tillfeed.operators.keys import own_id_floor, with_ordered_ids
-from tillfeed.operators.matching import barcode_index, tier_probes
+from tillfeed.operators.matching import probe_index
 from tillfeed.operators.places import area_keys, city_keys, lowest_ids
 from tillfeed.operators.resolve import LOCATION_KEY, match_locations
 from tillfeed.operators.stores import STORE_COLUMNS, Geography, column_sets, unknown_stores
@@ -58,8 +58,7 @@ def match_as_of(lines: DataFrame, products: DataFrame) -> DataFrame:
     exact = products.select(non_blank("upc"), F.lit(EXACT_TIER), "prod_id")
     exact = exact.toDF("product_upc", "match_tier", "exact")
     periods = materialize(
-        tier_probes(lines.select("product_upc").distinct())
-        .transform(join_aggregate, barcode_index(products), ["match_tier", "match_key"])
+        probe_index(lines.select("product_upc").distinct(), products)
         .join(products.select(F.col("prod_id").alias("lowest_prod_id"), "since"), "lowest_prod_id")
         .withColumn("until", F.min("since").over(better))
         .join(exact, ["product_upc", "match_tier"], "left")

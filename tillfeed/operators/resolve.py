@@ -17,6 +17,7 @@ from tillfeed.operators.joins import (
     join_aggregate,
     join_null_safe,
     resolve_distinct,
+    shuffled,
     with_wildcards,
 )
 from tillfeed.operators.places import area_keys, city_keys, lowest_ids
@@ -84,7 +85,7 @@ def match_locations(sites: DataFrame, locations: DataFrame) -> DataFrame:
 def count_locations(sites: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``n_locations`` to each distinct site: its ``match_locations``, without listing them."""
     keys = [*_site_code_keys(), "_name"]
-    counts = _chain_index(locations).groupBy(*keys).count()
+    counts = shuffled(_chain_index(locations).groupBy(*keys).count())
     return (
         join_null_safe(_probes(sites, _site_code_keys()), counts, keys, "left")
         .groupBy(*sites.columns)
@@ -141,7 +142,7 @@ def _probes(sites: DataFrame, code_keys: Mapping[str, Column]) -> DataFrame:
 
 def _matches(sites: DataFrame, code_keys: Mapping[str, Column], index: DataFrame) -> DataFrame:
     probes = _probes(sites, code_keys).where(_has_key())
-    hits = join_null_safe(probes, index, [*code_keys, "_name"], "inner")
+    hits = join_null_safe(probes, shuffled(index), [*code_keys, "_name"], "inner")
     found = hits.select(*sites.columns, "loc_id").distinct()
     return join_null_safe(sites, found, sites.columns, "left")
 
@@ -165,7 +166,7 @@ def _with_places(
         )
     )
     return (
-        join_null_safe(sites.withColumns(keys), cities, ["_city", "_postal_code"], "left")
+        join_null_safe(sites.withColumns(keys), shuffled(cities), ["_city", "_postal_code"], "left")
         .transform(join_aggregate, states, ["_state"], "left")
         .transform(join_aggregate, counties, ["_county"], "left")
         .drop(*keys)
