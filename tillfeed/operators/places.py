@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.text import name_key, non_empty, stripped, zip_digits
-from tillfeed.operators.joins import join_aggregate, join_null_safe, with_wildcards
+from tillfeed.operators.joins import join_aggregate, join_null_safe, shuffled, with_wildcards
 from tillfeed.operators.keys import with_new_ids
 from tillfeed.operators.stores import STORE_COLUMNS, Geography
 from tillfeed.schemas import STORE_TYPE
@@ -70,7 +70,7 @@ def look_up_cities(rows: DataFrame, cities: DataFrame) -> DataFrame:
         "known_city_id", F.when(F.col("postal_code").isNull(), F.col("namesake_id"))
     )
     return (
-        join_null_safe(numbered, listed, CITY_KEY, "left")
+        join_null_safe(numbered, shuffled(listed), CITY_KEY, "left")
         .transform(join_aggregate, namesakes, ["city"], "left")
         .withColumns({"city_id": F.coalesce(shared_id, "city_id"), "added": shared_id.isNull()})
         .drop("namesake_id")

@@ -12,7 +12,7 @@ from tillfeed.functions.attributes import (
     pouch_count,
 )
 from tillfeed.functions.text import name_key, non_blank, stripped
-from tillfeed.operators.joins import join_aggregate
+from tillfeed.operators.joins import join_aggregate, shuffled
 from tillfeed.operators.keys import with_new_ids
 from tillfeed.schemas import FILE_KEY
 from tillfeed.settings import SYNDICATED, Settings
@@ -39,7 +39,7 @@ def find_new_products(
         lines.where(F.col("vendor").isin(settings.vendors(SYNDICATED)))
         .withColumn("upc", stripped("product_upc"))
         .where(F.col("upc") != "")
-        .transform(join_aggregate, barcodes, ["upc"], "left_anti")
+        .transform(join_aggregate, shuffled(barcodes), ["upc"], "left_anti")
     )
     candidates = (
         _first(unlisted, [*FILE_KEY, "upc"], ["line_no", *_DESCRIPTION])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillfeed.functions.text import non_empty, or_empty, stripped, stripped_key, zip_digits
-from tillfeed.operators.joins import filled_pattern, join_null_safe, with_wildcards
+from tillfeed.operators.joins import filled_pattern, join_null_safe, shuffled, with_wildcards
 from tillfeed.schemas import (
     DIM_CITY,
     DIM_COUNTY,
@@ -116,7 +116,7 @@ def unknown_stores(stores: DataFrame, geography: Geography) -> DataFrame:
         .select(*(or_empty(stripped_key(name)).alias(name) for name in STORE_COLUMNS))
     )
     known = with_wildcards(listed, STORE_COLUMNS, column_sets(stores)).distinct()
-    return join_null_safe(stores, known, STORE_COLUMNS, "left_anti")
+    return join_null_safe(stores, shuffled(known), STORE_COLUMNS, "left_anti")
 
 
 def column_sets(stores: DataFrame) -> list[int]:
