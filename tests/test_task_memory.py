@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import csv_bytes
+from tests.support.builders import add_rows, csv_bytes
 from tests.support.compare import tuples
 from tests.support.plans import explain
+from tillfeed import schemas
 from tillfeed.codecs.batches import expand_rows
 from tillfeed.codecs.blocks import read_blocks
+from tillfeed.jobs.warehouse import export_canonical_csv
+from tillfeed.sinks import csv
 from tillfeed.sinks.landing import fetch_grids
 from tillfeed.sources.grids import grid_cells
 
@@ -53,3 +57,19 @@ def test_landed_files_are_read_and_parsed_by_one_worker(spark, tmp_path):
     (blocks,) = fetch_grids(manifest, str(tmp_path))
     assert explain(blocks).count("MapInArrow") == 1
     assert tuples(grid_cells(blocks), "row_idx", "cell") == [(0, "a"), (1, "b"), (1, "c")]
+
+
+def test_exported_files_are_read_back_by_one_worker(spark, tmp_path):
+    sale = {"file_id": 1, "vendor": "alpha", "loaded_at": 0, "store": "NA", "product": 'a,"b"\n'}
+    add_rows(tmp_path, schemas.STAGED_ROWS, [sale] * 2)
+    exported = export_canonical_csv(spark, tmp_path)
+    assert explain(exported).count("MapInArrow") == 1
+    assert tuples(exported, "store", "product") == [("NA", 'a,"b"\n')] * 2
+
+
+@pytest.mark.parametrize("n_files", [4, 5])
+def test_a_manifest_in_several_batches_lists_each_file_once(spark, tmp_path, monkeypatch, n_files):
+    monkeypatch.setattr(csv, "_MANIFEST_BATCH_ROWS", 2)
+    add_rows(tmp_path, schemas.STAGED_ROWS, [(n, "alpha", 0) for n in range(n_files)])
+    exported = export_canonical_csv(spark, tmp_path)
+    assert tuples(exported, "file_id") == [(n,) for n in range(n_files)]
