@@ -6,6 +6,7 @@ from datetime import date
 
 from tests.support.builders import add_rows, frame
 from tests.support.compare import tuples
+from tests.support.plans import explain
 from tillfeed import schemas
 from tillfeed.jobs import corrections, warehouse
 from tillfeed.plans.corrections import withdraw_files
@@ -81,3 +82,43 @@ def test_any_files_can_be_withdrawn_and_other_batches_are_left_alone(spark, shop
     assert files_in(lake) == [{2: 1, 9: 1}, {2: 2}, {2: 2}]
     revised = [some.batch_ids(tables.STAGING.folder) for some in lake.revisions(tables.STAGING)]
     assert revised == [[START], [START]]
+
+
+def test_batches_that_lose_facts_are_not_searched_again(spark, shop, tmp_path, monkeypatch):
+    stage_files(shop, {1: [1], 2: [2]})
+    lake = Lake(spark, tmp_path / "out")
+    corrections.withdraw_repeated_loads(spark, shop, lake.root)
+    listed, searches = frame(spark, tables.WITHDRAWN_FILES, [(2, "alpha")]), []
+    collect = type(listed).collect
+
+    def recording_collect(rows):
+        searches.append(explain(rows))
+        return collect(rows)
+
+    with monkeypatch.context() as patch, lake.next_batch("by_hand") as batch:
+        patch.setattr(type(listed), "collect", recording_collect)
+        withdraw_files(batch, listed)
+    assert searches == []
+    assert files_in(lake) == [{1: 1}, {1: 2}, {1: 2}]
+
+
+def test_rows_are_withdrawn_from_whichever_batches_hold_them(spark, tmp_path):
+    lake, due, other = Lake(spark, tmp_path / "out"), (2, "alpha"), (1, "alpha")
+    keyless = [(None, "alpha"), (2, None)]
+    held = {
+        tables.STAGING: {"a": [other, *keyless], "b": [due, due], "c": [due]},
+        tables.AUDIT: {"a": [due, due, *keyless], "b": [other], "c": [due]},
+        tables.LOADED_FACTS: {"a": [due, due, *keyless], "b": [other], "d": [due]},
+    }
+    for table, batches in held.items():
+        for batch_id, files in batches.items():
+            rows = [dict(zip(schemas.FILE_KEY, file)) for file in files]
+            with lake.batch(batch_id) as batch:
+                batch.append(table, frame(spark, table, rows))
+    for listed in ([due, due, *keyless], [(7, "alpha")], []):
+        with lake.next_batch("by_hand") as batch:
+            withdraw_files(batch, frame(spark, tables.WITHDRAWN_FILES, listed))
+    assert files_in(lake) == [{1: 1, 2: 1, None: 1}] * 3
+    assert tuples(lake.read(tables.WITHDRAWN_FACTS), *schemas.FILE_KEY) == [due] * 3
+    revised = [[some.batch_ids(t.folder) for some in lake.revisions(t)] for t in LOADED_TABLES]
+    assert revised == [[["b", "c"]], [["a", "c"]], [["a", "d"]]]

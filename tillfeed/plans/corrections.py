@@ -14,12 +14,10 @@ from tillfeed.analytics import consolidation
 from tillfeed.analytics.consolidation import LOCATIONS, PRODUCTS, Dimension
 from tillfeed.parallel import concurrently
 from tillfeed.schemas import BATCH_ID, FILE_KEY, Table
+from tillfeed.scratch import measured
 from tillfeed.sinks import tables
 from tillfeed.sinks.lake import Batch, Lake
 
-# Facts go first, so that a withdrawal that breaks off leaves no fact without its audit row.
-_WITHDRAWN_FROM = (tables.LOADED_FACTS, tables.AUDIT, tables.STAGING)
-
 
 def consolidate(
     batch: Batch, facts: DataFrame, products: DataFrame, locations: DataFrame
@@ -58,15 +56,33 @@ def withdraw_files(batch: Batch, files: DataFrame) -> None:
     if not batch.total(tables.WITHDRAWN_FILES):
         return
 
-    def their_rows(table: Table) -> DataFrame:
-        return lake.read(table).join(due, FILE_KEY, "left_semi")
+    def their_rows(table: Table, batch_ids: list[str] | None = None) -> DataFrame:
+        return lake.read(table, batch_ids).join(due, FILE_KEY, "left_semi")
+
+    def search(table: Table, settled: set[str]) -> set[str]:
+        """The batches that hold their rows, among those that are not settled yet."""
+        others = [name for name in lake.batch_ids(table.folder) if name not in settled]
+        found = their_rows(table, others).select(BATCH_ID).distinct().collect() if others else []
+        return {name for (name,) in found}
 
-    batch.append(tables.WITHDRAWN_FACTS, their_rows(tables.LOADED_FACTS))
-    for table in _WITHDRAWN_FROM:
-        for (batch_id,) in their_rows(table).select(BATCH_ID).distinct().collect():
+    def take_out(table: Table, batch_ids: set[str]) -> None:
+        for batch_id in sorted(batch_ids):
             loaded = Batch(lake, batch_id)
             loaded.revise(table, loaded.read(table).join(due, FILE_KEY, "left_anti"))
 
+    removed, seen = measured(their_rows(tables.LOADED_FACTS), batch_ids=F.collect_set(BATCH_ID))
+    batch.append(tables.WITHDRAWN_FACTS, removed)
+    loads = set(seen["batch_ids"])
+    # Facts go first, so that a withdrawal that breaks off leaves no fact without its audit row.
+    take_out(tables.LOADED_FACTS, loads)
+    # A batch's facts are made of its own audit rows, so those batches need no search.
+    audited = loads.intersection(lake.batch_ids(tables.AUDIT.folder))
+    take_out(tables.AUDIT, audited | search(tables.AUDIT, loads))
+    # A load is mostly staged under its own id too, which the first of their rows confirms.
+    likely = loads.intersection(lake.batch_ids(tables.STAGING.folder))
+    staged = {name for name in likely if not their_rows(tables.STAGING, [name]).isEmpty()}
+    take_out(tables.STAGING, staged | search(tables.STAGING, loads))
+
 
 def without_withdrawn(lake: Lake, rows: DataFrame) -> DataFrame:
     """The rows whose file has not been withdrawn from the lake."""
