@@ -15,7 +15,7 @@ from tests.support.compare import assert_same, tuples
 from tillfeed.analytics import models, segments, word_sets
 from tillfeed.analytics.duplicates import location_clusters
 from tillfeed.analytics.quality import repeated_loads
-from tillfeed.analytics.similarity import similar_products
+from tillfeed.analytics.similarity import similar_products, suggest_products
 from tillfeed.analytics.sketches import brand_reach
 from tillfeed.analytics.volume_index import volume_index
 from tillfeed.schemas import DIM_LOCATION, DIM_PRODUCT, FACT_POS, STAGED_ROWS
@@ -182,3 +182,31 @@ def test_long_names_from_few_words_make_few_candidates_and_no_heavy_task(spark,
     assert sum(per_task([set(draw.sample(words, 13)) for _ in range(8_000)])) < 8_000
     crowded = per_task([{*words[:11], f"a{n}", f"b{n}"} for n in range(1_500)])
     assert max(crowded) < sum(crowded) / 3
+
+
+def test_short_sets_get_only_the_keys_that_a_long_partner_can_share(spark):
+    sets = sets_table(spark, [{f"w{n}" for n in range(size)} for size in (6, 7, 8, 9)])
+    n_keys = F.size(word_sets._keys(Fraction(3, 5))).alias("n_keys")
+    counted = sets.withColumn("size", F.size("words")).select("size", n_keys)
+    assert tuples(counted) == [(6, 1), (7, 1), (8, 13), (9, 18)]
+
+
+def test_short_and_long_names_match_right_up_to_the_threshold(spark):
+    sizes = [(short, long) for short in range(6, 10) for long in range(10, 16)]
+    cases = [
+        (*pair, shared)
+        for short, long in sizes
+        for pair in ((short, long), (long, short))
+        for shared in range(short - 2, short + 1)
+    ]
+    products = [{"prod_id": -n, "prod_name": name} for n, name in enumerate((None, "", "?"), 1)]
+    staged = [{"product": text} for text in (None, " ", "?")]
+    expected = {"?": (1, None, None)}
+    for number, (asked, listed, shared) in enumerate(cases):
+        words = [f"C{number}W{n}" for n in range(asked + listed - shared)]
+        description, similarity = " ".join(words[:asked]), shared / len(words)
+        products += [{"prod_id": number, "prod_name": " ".join(words[-listed:])}] * 2
+        staged += [{"product": description}] * 2
+        expected[description] = (2, number, similarity) if similarity >= 0.6 else (2, None, None)
+    found = suggest_products(frame(spark, STAGED_ROWS, staged), frame(spark, DIM_PRODUCT, products))
+    assert {row.description: row[1:] for row in found.collect()} == expected

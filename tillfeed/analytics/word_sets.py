suggest_product_matches: give short names only keys a long name can share

Symptom: The search for matches with long names shuffled many keys for every name of six to nine words.
Evidence: Those keys allowed for as many differing words as a short partner may have, although they only serve partners of ten words or more.
Fix: Derive a short name's spare words from the overlap that the smallest long name requires. Matches stay the same, also in similar_product_names.
Effect: at 1 GB of input CPU 640 -> 600 s, shuffle 2.47 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 2609 -> 1934 s, shuffle 22.69 -> 13.67 GB, spill 6.70 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 915 -> 705 MB; with hot keys, at 1 GB of input CPU 574 -> 517 s, shuffle 2.39 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -163,14 +163,20 @@ def _keys(threshold: Fraction) -> Column:
 
     At most ``spare`` of a set's words are not in a similar one. So the n-th common word is among
     its first ``spare + n``, and one of the combinations that obey this is the partner's as well.
+    A short set needs keys only for long partners, with which it has far fewer words to spare.
     """
     size, words = F.col("size"), F.col("words")
-    spare = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+
+    def share_of(count: Column, share: Fraction) -> Column:
+        return F.ceil(count * share.numerator / share.denominator).cast("int")
+
+    with_long = share_of(size + SHORT_WORDS + 1, threshold / (1 + threshold))
+    spare = size - F.when(size <= SHORT_WORDS, with_long).otherwise(share_of(size, threshold))
     largest_partner = F.floor(size * threshold.denominator / threshold.numerator)
 
     def key_words(larger: Column) -> Column:
         fitting = (larger <= _largest_size(n, threshold) for n in range(2, _MOST_KEY_WORDS + 1))
-        common = F.ceil(larger * threshold.numerator / threshold.denominator)
+        common = share_of(larger, threshold)
         return F.least(1 + sum(fits.cast("int") for fits in fitting), common).cast("int")
 
     def combine(count: Column) -> Column:
